@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.identity import surrogate_key
+from tideledger.jobs import job
 from tideledger.operators.edit_distance import one_edit_pairs
 from tideledger.sources.scratch import materialize
 from tideledger.sources.warehouse import Warehouse
@@ -51,12 +52,14 @@ def hull_typos(bookings: DataFrame) -> DataFrame:
     return pairs.select("hull_a", "hull_b", "bookings_a", "bookings_b", same_name.alias("same_name"))
 
 
+@job
 def build_boats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the boat table: one record per hull id, with the fullest spelling of its name."""
     boats = boat_records(dedupe_bookings(spark, data_dir))
     return Warehouse(spark, warehouse_dir)["boats"].replace(boats).read()
 
 
+@job
 def near_duplicate_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boat records whose hull ids differ by one character and probably name the same vessel."""
     return hull_typos(dedupe_bookings(spark, data_dir))

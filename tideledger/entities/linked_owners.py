@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.entities.owners import hull_name_key, with_identity
+from tideledger.jobs import job
 from tideledger.operators.components import with_component
-from tideledger.operators.joins import Lookup, keep_keys, with_group_totals
+from tideledger.operators.joins import Lookup, with_group_totals
 from tideledger.operators.reshape import union_all
 from tideledger.sources.raw import read_raw, sync_horizon, synced_before
 from tideledger.sources.scratch import materialize
@@ -80,12 +81,14 @@ def add_to_components(table: Table, bookings: DataFrame) -> Table:
     return table.replace(union_all([resolved.where(F.isnull("old_component_id")).select(*kept), renamed]))
 
 
+@job
 def resolve_owners_transitive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's fully linked owner, named after its least booking_id, and that owner's size."""
     links = booking_links(with_identity(dedupe_bookings(spark, data_dir)))
     return owner_components(links).select("booking_id", "component_id", "component_size")
 
 
+@job
 def extend_owner_components(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: int = 30
 ) -> DataFrame:
@@ -102,7 +105,7 @@ def _touched_components(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """For each link that new bookings share with a stored component, a row that stands for it."""
     link = F.explode(F.array_compact(F.array("contact_link", "hull_link"))).alias("link")
     stored_links = stored.select("booking_id", "old_component_id", link)
-    touched = keep_keys(stored_links, arrivals.select(link), "link", "booking_id")
+    touched = Lookup(arrivals.select(link).distinct(), ["link"]).join_to(stored_links, "booking_id", "left_semi")
     return touched.select(
         F.col("old_component_id").alias("booking_id"),
         F.col("link").alias("contact_link"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tideledger.entities.boats import name_candidate
 from tideledger.functions.identity import name_key
 from tideledger.functions.text import non_empty
+from tideledger.jobs import job
 from tideledger.operators.joins import salted_join
 from tideledger.sources.raw import read_raw, sync_horizon, synced_before
 from tideledger.sources.scratch import materialize
@@ -108,18 +109,21 @@ def owner_id_moves(old: DataFrame, new: DataFrame) -> DataFrame:
     return flagged.select(*moves.columns, F.isnotnull("in_use").alias("old_id_survives"))
 
 
+@job
 def assign_booking_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's owner and the rule that matched it: EMAIL, PHONE, HULL_NAME or NONE."""
     assigned = assign_owners(stored_identities(dedupe_bookings(spark, data_dir)))
     return assigned.select("booking_id", "contact", "name_key", "match_rule", "owner_key", "owner_id")
 
 
+@job
 def build_owners(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the owner table from the current bookings."""
     owners = owner_records(dedupe_bookings(spark, data_dir))
     return Warehouse(spark, warehouse_dir)["owners"].replace(owners).read()
 
 
+@job
 def owner_id_changes(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Old and new owner ids where the last days' bookings changed the resolution."""
     raw = read_raw(spark, data_dir, "raw_bookings")

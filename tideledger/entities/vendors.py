@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tideledger.functions.identity import surrogate_key
 from tideledger.functions.text import fold, is_blank
+from tideledger.jobs import job
 from tideledger.operators.components import with_component
 from tideledger.operators.edit_distance import one_edit_links
 from tideledger.operators.joins import with_group_totals
@@ -28,14 +29,14 @@ def vendor_records(orders: DataFrame) -> DataFrame:
     return vendors.where(F.isnotnull("vendor_name")).select(vendor_id().alias("vendor_id"), "*")
 
 
-def vendor_spellings(orders: DataFrame) -> DataFrame:
-    """Each non-blank vendor name with the ``canonical_name`` and the size of its cluster.
+def cluster_names(jobs_per_name: DataFrame) -> DataFrame:
+    """Each non-blank ``vendor_name`` and its ``jobs``, with its cluster's ``canonical_name`` and size.
 
     Names are linked if, apart from case and padding, they are equal or one edit apart. A cluster
     follows links through any chain and is named after its busiest spelling.
     """
-    names = orders.groupBy("vendor_name").agg(F.count("*").alias("jobs")).where(~is_blank("vendor_name"))
-    names = materialize(names.withColumn("form", fold("vendor_name")), "vendor-names")
+    names = jobs_per_name.where(~is_blank("vendor_name")).withColumn("form", fold("vendor_name"))
+    names = materialize(names, "vendor-names")
     clustered = with_component(names, "form", one_edit_links(names.select("form").distinct()), "vendor_name")
     totals = {
         "canonical_name": F.min_by("vendor_name", F.struct(-F.col("jobs"), "vendor_name")),
@@ -46,12 +47,14 @@ def vendor_spellings(orders: DataFrame) -> DataFrame:
     return clusters.select("vendor_name", "jobs", *totals)
 
 
+@job
 def build_vendor_dimension(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the star schema's vendor table."""
     vendors = vendor_records(read_work_orders(spark, data_dir))
     return Warehouse(spark, warehouse_dir)["vendors"].replace(vendors).read()
 
 
+@job
 def cluster_vendor_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings that split one vendor's KPIs, and choose a canonical name for each group."""
-    return vendor_spellings(read_work_orders(spark, data_dir))
+    return cluster_names(vendor_records(read_work_orders(spark, data_dir)).select("vendor_name", "jobs"))

@@ -12,7 +12,7 @@ _EMAIL = r"^[^@\s]++@[^@\s][^@\s.]*+\.[^@\s]++\z"
 
 def is_email(contact: Column | str) -> Column:
     """Whether the stripped contact is one email address and nothing else."""
-    return strip(contact).rlike(_EMAIL)
+    return F.contains(contact, F.lit("@")) & strip(contact).rlike(_EMAIL)
 
 
 def contact_email(contact: Column | str) -> Column:
@@ -22,12 +22,12 @@ def contact_email(contact: Column | str) -> Column:
 
 def contact_phone(contact: Column | str) -> Column:
     """The ASCII digits, possibly none, of a contact that is not an email; else null."""
-    return F.when(~is_email(contact), F.regexp_replace(contact, "[^0-9]+", ""))
+    return F.when(~is_email(contact), F.regexp_replace(contact, r"\D+", ""))
 
 
 def normalize_hull_id(hull_id: Column | str) -> Column:
     """The ASCII letters and digits of a hull id, upper-cased."""
-    return F.upper(F.regexp_replace(hull_id, "[^A-Za-z0-9]+", ""))
+    return F.upper(F.regexp_replace(hull_id, r"\P{Alnum}+", ""))
 
 
 def name_key(name: Column | str) -> Column:

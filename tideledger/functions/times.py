@@ -24,7 +24,8 @@ def parse_instant(text: Column | str) -> Column:
         stripped_match(text, _DATE + _TIME + _ZONE),
         F.concat(non_empty(stripped_match(text, _DATE)), F.lit("T00:00:00Z")),
     )
-    return F.coalesce(*(F.try_to_timestamp(spelling) for spelling in spellings))
+    could_hold_a_date = F.octet_length(text) >= len("yyyy-MM-dd")
+    return F.when(could_hold_a_date, F.coalesce(*(F.try_to_timestamp(spelling) for spelling in spellings)))
 
 
 def day_number(instant: Column | str) -> Column:

@@ -10,8 +10,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideledger.functions.numbers import money_or_zero
 from tideledger.functions.text import fold
 from tideledger.functions.times import DAY_MICROS, micros_between
+from tideledger.jobs import job
 from tideledger.learning.training import OddsModel
 from tideledger.sources.raw import sync_horizon
 from tideledger.sources.scratch import materialize
@@ -48,16 +50,18 @@ def snapshots(events: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 
 
 def churn_probabilities(events: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
-    """``sub_id``, ``mrr_amount`` and ``churn_probability`` of the subscriptions active at the cutoff."""
+    """The subscriptions active at the cutoff, with plan, amount and ``churn_probability``."""
     moments = [cutoff - horizon * back for back in range(TRAINING_SNAPSHOTS + 1)]
     active_next = F.lead("is_active").over(Window.partitionBy("sub_id").orderBy("as_of"))
     states = snapshots(events, moments).withColumn("is_gone_next", ~active_next)
     active = materialize(states.where("is_active"), "subscription-snapshots")
     model = OddsModel.fit(active.where(F.isnotnull("is_gone_next")), CHURN_FEATURES, "is_gone_next", prior_weight=5.0)
     scored = model.with_probability(active.where(F.col("as_of") == F.lit(cutoff)), "churn_probability")
-    return scored.select("sub_id", "mrr_amount", "churn_probability").fillna(model.base_rate, "churn_probability")
+    scored = scored.fillna(model.base_rate, "churn_probability")
+    return scored.select("sub_id", "plan", "mrr_amount", "churn_probability")
 
 
+@job
 def predict_subscription_churn(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
     """A back-test: churn predicted ``days`` before the last sync, beside what has happened since."""
     events = read_subscription_events(spark, data_dir)
@@ -67,6 +71,19 @@ def predict_subscription_churn(spark: SparkSession, data_dir: str, days: int = 6
     return predicted.join(outcomes, "sub_id").select("sub_id", "mrr_amount", "churned", "churn_probability")
 
 
+@job
+def revenue_at_risk(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+    """A forecast per plan: the subscriptions and MRR expected to be gone ``days`` after the last sync."""
+    events = read_subscription_events(spark, data_dir)
+    predicted = churn_probabilities(events, sync_horizon(events), timedelta(days=days))
+    return predicted.groupBy("plan").agg(
+        F.count("*").alias("active_subscriptions"),
+        money_or_zero(F.sum("mrr_amount")).alias("active_mrr"),
+        F.round(F.sum("churn_probability"), 2).alias("expected_cancellations"),
+        money_or_zero(F.sum(F.col("mrr_amount") * F.col("churn_probability"))).alias("expected_lost_mrr"),
+    )
+
+
 def _as_class(number: Column, top_class: int) -> Column:
     """A non-negative number as one of the classes '0' to ``top_class``, which takes all above it."""
     return F.least(F.floor(number), F.lit(top_class)).cast("string")

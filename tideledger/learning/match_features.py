@@ -30,17 +30,15 @@ def booking_profiles(bookings: DataFrame) -> DataFrame:
     """``booking_id`` and a ``profile`` struct of comparable parts; what says nothing is null."""
     without_remark = F.regexp_replace(F.lower("customer_full_name"), r"(?s)\s(?:--|\().*", "")
     given_first = F.regexp_replace(without_remark, r"(?s)^([^,]*+),(.*)", "$2 $1")
-    parts = bookings.select(
-        "*",
-        F.array_except(words(given_first), F.lit(NAME_SUFFIXES)).alias("name_words"),
-        F.try_element_at(words(F.substring_index("customer_email", "@", 1)), F.lit(-1)).alias("mailbox_end"),
-    )
+    parts = bookings.withColumn("name_words", F.array_except(words(given_first), F.lit(NAME_SUFFIXES)))
+    # People carry what they add to their name, like the 77 of 'ann.lee.77', from provider to provider.
+    mailbox_end = F.slice(words(F.substring_index("customer_email", "@", 1)), -1, 1)
+    handle = F.get(F.array_except(mailbox_end, F.coalesce("name_words", F.array())), 0)
     profile = F.struct(
         F.try_element_at("name_words", F.lit(1)).alias("given"),
         F.try_element_at("name_words", F.lit(-1)).alias("family"),
         F.col("customer_email").alias("email"),
-        # People carry the end of their mailbox name, like 'ann.lee.77', from provider to provider.
-        F.when(~F.coalesce(F.array_contains("name_words", F.col("mailbox_end")), F.lit(False)), F.col("mailbox_end")).alias("handle"),
+        handle.alias("handle"),
         F.when(F.length("customer_phone") >= MIN_PHONE_DIGITS, F.col("customer_phone")).alias("phone"),
         F.when(F.length("hull_id") >= MIN_HULL_LENGTH, F.col("hull_id")).alias("hull"),
         non_empty(F.array_join(words(F.lower("boat_name")), "")).alias("boat"),

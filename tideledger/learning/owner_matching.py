@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tideledger.entities.boats import name_candidate
 from tideledger.functions.identity import surrogate_key
 from tideledger.functions.text import non_empty
+from tideledger.jobs import job
 from tideledger.learning.match_features import MATCH_FEATURES, MIN_PHONE_DIGITS, booking_profiles, compare_pairs
 from tideledger.learning.training import OddsModel, is_held_out
 from tideledger.operators.components import with_component
@@ -67,7 +68,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     )
 
 
-def learned_assignments(bookings: DataFrame, reviews: DataFrame, link_probability: float = LINK_PROBABILITY) -> DataFrame:
+def learned_assignments(bookings: DataFrame, reviews: DataFrame, threshold: float = LINK_PROBABILITY) -> DataFrame:
     """Give every one of the stored bookings an ``owner_id``; likely matches chain into one owner."""
     profiles = materialize(booking_profiles(bookings), "profiles")
     model, candidates = run_together(
@@ -78,10 +79,10 @@ def learned_assignments(bookings: DataFrame, reviews: DataFrame, link_probabilit
     compared = compare_pairs(candidates.withColumn("pair", F.hash("booking_a", "booking_b")), profiles, "pair")
     # Without verdicts of both kinds there is no model, and only plain agreement links.
     agree_plainly = (F.col("family_names") == "same") & (F.col("contacts") == "same")
-    is_link = F.coalesce(F.col("match_probability") >= link_probability, agree_plainly)
-    links = model.with_probability(compared, "match_probability").select("booking_a", "booking_b", is_link.alias("is_link"))
-    links = materialize(links, "scored-pairs").where("is_link").drop("is_link")
-    linked = with_component(bookings, "booking_id", links, "booking_id")
+    is_link = F.coalesce(F.col("match_probability") >= threshold, agree_plainly)
+    scored = model.with_probability(compared, "match_probability")
+    judged = materialize(scored.select("booking_a", "booking_b", is_link.alias("is_link")), "judged-pairs")
+    linked = with_component(bookings, "booking_id", judged.where("is_link").drop("is_link"), "booking_id")
     owner_id = surrogate_key(F.lit("owner"), F.min("booking_id"))
     return with_group_totals(linked, "component", "booking_id", owner_id=owner_id).drop("component")
 
@@ -100,6 +101,7 @@ def learned_owner_records(assignments: DataFrame) -> DataFrame:
     )
 
 
+@job
 def score_owner_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reviewed pair of existing bookings, the learned probability that they have one owner."""
     profiles = materialize(booking_profiles(dedupe_bookings(spark, data_dir)), "profiles")
@@ -109,6 +111,7 @@ def score_owner_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*reviews.columns, "held_out", "match_probability")
 
 
+@job
 def resolve_owners_learned(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Resolve all bookings with the match model, store the owners, and return each booking's owner."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.text import character_grams, words
+from tideledger.jobs import job
 from tideledger.learning.training import PREDICTION_PLACES, is_held_out
 from tideledger.sources.raw import read_raw
 from tideledger.staging.work_orders import UNKNOWN_CATEGORY, dedupe_work_orders
@@ -39,13 +40,18 @@ def propose_categories(reviews: DataFrame, texts: DataFrame) -> DataFrame:
     # Each review weighs the same in total, so that a long note doesn't drown the short texts.
     examples = _with_features(labelled).withColumns({"label": label, "weight": 20 / (F.size("grams") + 1)})
     model = NaiveBayes(smoothing=0.1, weightCol="weight").fit(examples)
-    return model.transform(_with_features(texts)).select(
+    scored = model.transform(_with_features(texts)).withColumn("scores", vector_to_array(F.col("rawPrediction")))
+    # Overlapping runs count each character several times, which would overstate the confidence.
+    odds = F.transform("scores", lambda score: F.exp((score - F.array_max("scores")) / GRAM_LENGTH))
+    confidence = 1 / F.aggregate(odds, F.lit(0.0), lambda total, term: total + term)
+    return scored.select(
         *texts.columns,
         categories[F.col("prediction").cast("int")].alias("predicted_category"),
-        F.round(F.array_max(vector_to_array(F.col("probability"))), PREDICTION_PLACES).alias("confidence"),
+        F.round(confidence, PREDICTION_PLACES).alias("confidence"),
     )
 
 
+@job
 def classify_service_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for each 'Unknown' service type, and for the held-out reviews' texts."""
     reviews = read_raw(spark, data_dir, "service_type_reviews")

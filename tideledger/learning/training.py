@@ -42,7 +42,7 @@ class OddsModel:
         fitted = None
         if len(counts) == 2:
             regression = LogisticRegression(
-                weightCol="count", regParam=prior_weight / total, standardization=False, maxIter=50, tol=1e-5
+                weightCol="count", regParam=prior_weight / total, standardization=False, maxIter=30, tol=1e-4
             )
             fitted = regression.fit(hasher.transform(patterns))
         return cls(hasher, fitted, base_rate=(counts.get(1.0, 0) + 1) / (total + 2))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.text import words
+from tideledger.jobs import job
 from tideledger.learning.training import PREDICTION_PLACES
 from tideledger.operators.joins import Lookup
 from tideledger.sources.raw import read_raw, sync_horizon
@@ -48,6 +49,7 @@ def forecast_turnaround(orders: DataFrame, cutoff: datetime) -> DataFrame:
     return predicted.select("work_order_id", "actual_hours", "predicted_hours")
 
 
+@job
 def predict_turnaround(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
     """Predicted and, where known, actual hours of the orders created in the last ``days`` days."""
     cutoff = sync_horizon(read_raw(spark, data_dir, "raw_work_orders")) - timedelta(days=days)
@@ -72,5 +74,5 @@ def _predict(history: DataFrame, new_orders: DataFrame) -> DataFrame:
     )
     orders = Lookup(materialize(vendors, "vendor-effects"), ["vendor_name"]).join_to(new_orders, "work_order_id")
     log_hours = F.greatest(F.col("prediction") + F.coalesce("slowness", F.lit(0.0)), F.lit(0.0))
-    hours = F.least(F.expm1(log_hours), F.lit(float(LONGEST_PLAUSIBLE_HOURS)))
-    return work_model.transform(hashing.transform(orders)).withColumn("predicted_hours", F.round(hours, PREDICTION_PLACES))
+    hours = F.round(F.least(F.expm1(log_hours), F.lit(float(LONGEST_PLAUSIBLE_HOURS))), PREDICTION_PLACES)
+    return work_model.transform(hashing.transform(orders)).withColumn("predicted_hours", hours)

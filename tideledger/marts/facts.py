@@ -7,6 +7,7 @@ from tideledger.entities.boats import boat_id, boat_records
 from tideledger.entities.owners import assign_owners, owner_records, with_identity
 from tideledger.entities.vendors import vendor_id, vendor_records
 from tideledger.functions.times import utc_day
+from tideledger.jobs import job
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.sequences import state_changes
 from tideledger.quality.relationships import Relationship, require_parents
@@ -58,6 +59,7 @@ def subscription_periods(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def build_work_order_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the work order facts and the vendors; fail if a fact's vendor is missing."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -71,6 +73,7 @@ def build_work_order_facts(spark: SparkSession, data_dir: str, warehouse_dir: st
     return facts
 
 
+@job
 def build_booking_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the booking facts, owners and boats; fail if a fact's owner or boat is missing."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -88,6 +91,7 @@ def build_booking_facts(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return facts
 
 
+@job
 def subscription_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription log as gapless periods, for questions about any past moment."""
     return subscription_periods(read_subscription_events(spark, data_dir))

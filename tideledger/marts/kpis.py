@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.entities.owners import owner_records
+from tideledger.jobs import job
 from tideledger.marts.metrics import METRIC_KEY, with_metric_id
 from tideledger.marts.revenue import revenue_metric_rows
 from tideledger.marts.vendor_metrics import vendor_metric_rows, vendor_totals
@@ -54,12 +55,14 @@ def metric_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+@job
 def build_executive_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the KPI table from the raw logs, one row per metric and slice."""
     kpis = stamped(kpis_from_logs(RawLogs.read(spark, data_dir)), column="calculated_at")
     return Warehouse(spark, warehouse_dir)["kpis"].replace(kpis).read().drop("calculated_at")
 
 
+@job
 def kpi_changes_between_runs(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Every metric that appeared, vanished or changed since a build some days before the last sync."""
     logs = RawLogs.read(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tideledger.entities.owners import owner_records
 from tideledger.functions.numbers import MONEY, money_sum
+from tideledger.jobs import job
 from tideledger.marts.metrics import Metric, metric_rows, slice_totals
 from tideledger.operators.joins import salted_join
 from tideledger.sources.scratch import materialize
@@ -59,12 +60,14 @@ def revenue_metric_rows(events: DataFrame, owners: DataFrame) -> DataFrame:
     return metric_rows(slices, [monthly, Metric("REVENUE", "ARR", "USD", annualized())])
 
 
+@job
 def attribute_active_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active subscription with its resolved owner, keeping those that have none."""
     owners = owner_records(dedupe_bookings(spark, data_dir))
     return attribute_subscriptions(read_subscription_events(spark, data_dir), owners)
 
 
+@job
 def revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and annual recurring revenue for the company and per owner, as metric rows."""
     owners = owner_records(dedupe_bookings(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.numbers import rounded_ratio
+from tideledger.jobs import job
 from tideledger.marts.metrics import Metric, metric_rows, slice_totals
 from tideledger.staging.work_orders import is_completed, read_work_orders, turnaround_minutes
 
@@ -68,6 +69,7 @@ def turnarounds(orders: DataFrame) -> DataFrame:
     return completed.withColumn("turnaround_hours", F.col("turnaround_minutes") / 60)
 
 
+@job
 def work_order_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from creation to completion of each completed order, in whole minutes and in hours."""
     return turnarounds(read_work_orders(spark, data_dir)).select(
@@ -80,11 +82,13 @@ def work_order_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def vendor_utilization_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billable hours, jobs and hours per job of each vendor, as metric rows."""
     return vendor_metric_rows(vendor_totals(read_work_orders(spark, data_dir)), utilization_metrics())
 
 
+@job
 def vendor_response_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean response time and completed jobs of each vendor, and the company's mean, as metric rows."""
     return vendor_metric_rows(vendor_totals(read_work_orders(spark, data_dir)), response_metrics())

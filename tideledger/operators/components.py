@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
     edges = edges.toDF("source", "target").where(F.col("source") != F.col("target"))
     levels = []
     while not levels or not edges.isEmpty():
-        pieces = materialize(_contract(edges, len(levels), edges_per_piece), "pieces")
+        pieces = materialize(_shrink(edges, len(levels), edges_per_piece), "pieces")
         levels.append(pieces.where("is_first").select("node", "component"))
         ties = pieces.where(F.col("piece") != F.col("component"))
         edges = ties.select(F.col("piece").alias("source"), F.col("component").alias("target"))
@@ -56,7 +56,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, row_id: str) ->
     return materialize(labelled.withColumn("component", F.coalesce("component", node)), "components")
 
 
-def _contract(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
+def _shrink(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
     """One row per node and piece that holds it; ``component`` is the piece it follows from now on."""
     low, high = F.least("source", "target"), F.greatest("source", "target")
     both_ways = F.array(

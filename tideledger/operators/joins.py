@@ -78,9 +78,14 @@ class Lookup:
         return salted_join(facts, self.rows, self.key, row_id, how)
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, row_id: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``; they are not shuffled if few keys are wanted."""
-    return Lookup(wanted.select(key).distinct(), [key]).join_to(rows, row_id, "left_semi")
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose key occurs in ``wanted``, for a step that other rows only slow down.
+
+    Few keys are broadcast to filter the scan. Many would need a shuffle of all rows, which is what
+    the filter was to save, so then all rows stay.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
 def with_group_totals(rows: DataFrame, key: str, row_id: str, **totals: Column) -> DataFrame:

@@ -14,13 +14,23 @@ from tideledger.sources.scratch import cached
 from tideledger.sources.tables import Table
 
 
+def load_all(table: Table, rows: DataFrame, key: str) -> Table:
+    """The first load or a full refresh: make the rows the whole table, and note its key."""
+    return table.replace(rows, marks={"key": key})
+
+
+def is_keyed(table: Table) -> bool:
+    """Whether the table exists and was filled by these loads, so that it has one row per key."""
+    return "key" in table.version().marks
+
+
 def insert_new(table: Table, rows: DataFrame, key: str, among: Column | None = None) -> Table:
     """Add the rows whose key the table lacks; stored rows never change.
 
     ``among`` narrows the search to the stored rows that could have one of these keys.
     """
     if not table.exists():
-        return table.replace(rows)
+        return load_all(table, rows, key)
     stored = table.read() if among is None else table.read().where(among)
     return table.append(rows.join(stored.select(key), key, "left_anti"))
 
@@ -32,10 +42,11 @@ def upsert(table: Table, rows: DataFrame, key: str, newest_first: Sequence[Colum
     that hold one of the keys or receive a row are rewritten, so a row that moves leaves no copy.
     """
     if not table.exists():
-        return table.replace(rows)
+        return load_all(table, rows, key)
     partition = table.layout.partition_by
     with cached(table.layout.with_partition(rows)) as incoming:
-        _require_unique(incoming, key)
+        if not newest_first:
+            _require_unique(incoming, key)
         matched = table.read().join(incoming.select(key), key, "left_semi")
         touched = table.partitions_of(incoming.select(partition).union(matched.select(partition)))
         stored = table.read(touched)

@@ -13,5 +13,7 @@ def best_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     key has, each input task sends at most one of them. Unused columns are still pruned at the
     scan, which an aggregate over whole rows would prevent.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    # Spark sorts fastest when rows differ in their first 8 bytes, which ids like 'WO-0000123' don't.
+    scatter = [F.hash(key[0])] if dict(rows.dtypes)[key[0]] == "string" else []
+    rank = F.row_number().over(Window.partitionBy(*scatter, *key).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

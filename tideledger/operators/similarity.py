@@ -16,10 +16,12 @@ from tideledger.operators.joins import Lookup, salted_join
 from tideledger.sources.scratch import materialize
 
 # A bucket is split if joining it would make this many times more rows than splitting it.
-SPLIT_FACTOR = 16
+SPLIT_FACTOR = 100
 # Texts that still share a bucket after this many of their rarest trigrams are joined with salts.
 MAX_DEPTH = 6
 
+_BITMAP_WORDS = ("low_bits", "high_bits")
+
 
 def similar_texts(
     left: DataFrame, right: DataFrame, threshold: float, split_factor: float = SPLIT_FACTOR
@@ -39,7 +41,8 @@ def similar_texts(
         buckets = materialize(_buckets(members, split_factor, may_split=depth < MAX_DEPTH), "buckets")
         placed = Lookup(buckets, ["bucket"]).join_to(members, "text", "inner")
         # A very short text may share no further trigram with its match, so it is paired now.
-        candidates.append(_candidates(placed.where(~F.col("is_crowded") | (F.col("needed") <= depth)), threshold))
+        settled = placed.where(~F.col("is_crowded") | (F.col("needed") <= depth))
+        candidates.append(_candidates(settled, threshold))
         if buckets.where("is_crowded").isEmpty():
             break
         members = placed.where("is_crowded").drop("is_crowded")
@@ -58,7 +61,8 @@ def trigram_similarity(a: Column | str, b: Column | str) -> Column:
 def _leading_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     """Per text: its ``size`` in trigrams, how many a match must share, and its rarest trigrams.
 
-    ``slack`` is the number of trigrams that a match may still lack.
+    ``slack`` is the number of trigrams that a match may still lack. Each trigram also flips one bit
+    of a bitmap, so two texts differ in at least as many trigrams as their bitmaps do in bits.
     """
     grams = texts.withColumn("gram", F.explode(character_grams("text", 3)))
     frequencies = materialize(grams.groupBy("gram").agg(F.count("*").alias("frequency")), "trigrams")
@@ -66,11 +70,17 @@ def _leading_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     # The margin keeps floating-point error from asking for one trigram too many.
     needed = F.ceil(F.col("size") * threshold - 1e-9).cast("int")
     slack = F.col("size") - needed
+    slot = F.pmod(F.hash("gram"), F.lit(64 * len(_BITMAP_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
+    bitmap = (
+        F.bit_xor(F.when(F.shiftright(slot, 6) == word, bit).otherwise(0)).alias(name)
+        for word, name in enumerate(_BITMAP_WORDS)
+    )
     return (
         Lookup(frequencies, ["gram"])
         .join_to(grams, "text", "inner")
         .groupBy("text", "is_left")
-        .agg(rare_first.alias("upcoming"), F.count("*").cast("int").alias("size"))
+        .agg(rare_first.alias("upcoming"), F.count("*").cast("int").alias("size"), *bitmap)
         .withColumns({"needed": needed, "slack": slack, "upcoming": F.slice("upcoming", 1, slack + MAX_DEPTH)})
     )
 
@@ -100,7 +110,7 @@ def _buckets(members: DataFrame, split_factor: float, may_split: bool) -> DataFr
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs in a bucket that could reach the threshold with the trigrams they haven't skipped."""
+    """The pairs in a bucket that neither their skipped trigrams nor their bitmaps rule out."""
 
     def side(name: str, rows: DataFrame) -> DataFrame:
         return rows.select(
@@ -108,10 +118,13 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
             F.col("text").alias(f"{name}_text"),
             F.col("size").alias(f"{name}_size"),
             (F.col("needed") + F.col("slack")).alias(f"{name}_unskipped"),
+            *(F.col(word).alias(f"{name}_{word}") for word in _BITMAP_WORDS),
         )
 
     left, right = side("left", members.where("is_left")), side("right", members.where(~F.col("is_left")))
-    most_shared = F.least("left_unskipped", "right_unskipped")
-    best_case = most_shared / (F.col("left_size") + F.col("right_size") - most_shared)
+    sizes = F.col("left_size") + F.col("right_size")
+    differing = sum(F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}"))) for word in _BITMAP_WORDS)
+    most_shared = F.least("left_unskipped", "right_unskipped", (sizes - differing) / 2)
+    best_case = most_shared / (sizes - most_shared)
     pairs = salted_join(right, left, ["bucket"], "right_text", "inner")
     return pairs.where(best_case >= threshold).select("left_text", "right_text")

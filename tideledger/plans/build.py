@@ -13,6 +13,7 @@ from tideledger.entities.owners import owner_records
 from tideledger.marts.kpis import executive_kpis
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.joins import Lookup
+from tideledger.operators.merge import is_keyed
 from tideledger.quality.rules import check_tables
 from tideledger.sources.category_lookup import lookup_entries, service_categories
 from tideledger.sources.raw import RawLogs, read_raw
@@ -76,10 +77,12 @@ class FullBuild:
         return service_categories(self.warehouse["category_lookup"].read())
 
     def current_bookings(self) -> DataFrame:
-        return first_versions(self.warehouse["bookings"].read())
+        staged = self.warehouse["bookings"]
+        return staged.read() if is_keyed(staged) else first_versions(staged.read())
 
     def current_work_orders(self) -> DataFrame:
-        return latest_reports(self.warehouse["work_orders"].read())
+        staged = self.warehouse["work_orders"]
+        return staged.read() if is_keyed(staged) else latest_reports(staged.read())
 
     def subscription_events(self) -> DataFrame:
         return self.logs.subscriptions
@@ -110,12 +113,6 @@ class IncrementalBuild(FullBuild):
         else:
             super().build_table(table)
 
-    def current_bookings(self) -> DataFrame:
-        return self.warehouse["bookings"].read()
-
-    def current_work_orders(self) -> DataFrame:
-        return self.warehouse["work_orders"].read()
-
     def subscription_events(self) -> DataFrame:
         return self.logs.as_of(self.run_time).subscriptions
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideledger.jobs import job
 from tideledger.marts.kpis import KPI_SCHEMA
 from tideledger.operators.concurrency import run_together
 from tideledger.plans.build import CHECKED_LAYERS, FullBuild, check_layers
@@ -61,6 +62,7 @@ def publish_if_valid(build: FullBuild) -> list[Step]:
     return steps
 
 
+@job
 def run_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a gated run gets on all raw rows, and how far on the records that pass the quarantine."""
     raw, clean = run_together(
@@ -76,6 +78,7 @@ def run_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, rows, "scenario string, step_no int, step string, status string, failed_checks bigint")
 
 
+@job
 def publish_validated_kpis(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideledger.jobs import job
 from tideledger.operators.reshape import union_all
 from tideledger.plans.build import LAYER_OF, FullBuild
 from tideledger.sources.tables import Layout
@@ -40,6 +41,7 @@ def resume_build(build: FullBuild) -> list[str]:
     return pending
 
 
+@job
 def resume_warehouse_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop a build while it writes the owners, restart it, and tell who built what."""
     build = FullBuild.from_folders(spark, data_dir, warehouse_dir)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tideledger.jobs import job
 from tideledger.operators.reshape import union_all
 from tideledger.plans.build import CHECKED_LAYERS, LAYER_OF, LAYERS, FullBuild, IncrementalBuild, check_layers
 from tideledger.sources.warehouse import Warehouse
@@ -41,6 +42,7 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     return sizes.join(outcomes, "table_name", "left").fillna(0)
 
 
+@job
 def run_warehouse_full(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def run_warehouse_full(
     return warehouse_summary(build.warehouse)
 
 
+@job
 def run_warehouse_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:

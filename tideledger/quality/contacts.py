@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tideledger.entities.owners import contact_type, with_identity
 from tideledger.functions.text import non_empty
+from tideledger.jobs import job
 from tideledger.sources.raw import read_raw
 from tideledger.staging.bookings import clean_bookings, dedupe_bookings
 
@@ -44,7 +45,8 @@ def frequent_contacts(bookings: DataFrame, min_share: float = 0.003) -> DataFram
             F.count("contact").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouped, because an ungrouped merge fails in any task that has no sketch.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("rows"),
     )
@@ -57,11 +59,13 @@ def frequent_contacts(bookings: DataFrame, min_share: float = 0.003) -> DataFram
     )
 
 
+@job
 def shared_contact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails and phones used under many names, which merge different people into one owner."""
     return shared_contacts(dedupe_bookings(spark, data_dir))
 
 
+@job
 def approx_frequent_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few emails and phones that dominate the raw bookings, found without a shuffle of rows."""
     return frequent_contacts(clean_bookings(read_raw(spark, data_dir, "raw_bookings")))

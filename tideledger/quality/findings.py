@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tideledger.functions.numbers import parse_currency, parse_double
 from tideledger.functions.text import fold, is_blank
 from tideledger.functions.times import parse_instant
+from tideledger.jobs import job
 from tideledger.operators.reshape import fan_out, union_all
 from tideledger.quality.rules import has_bad_status, time_problem
 from tideledger.sources.raw import read_raw
@@ -47,6 +48,7 @@ def unmapped_work(orders: DataFrame) -> DataFrame:
     return groups.where("is_unknown").drop("is_unknown").withColumn("job_share", F.col("jobs") / all_jobs)
 
 
+@job
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that break the staged tables' uniqueness, telling copies from competing versions."""
     return union_all(
@@ -55,6 +57,7 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_accepted_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work order statuses outside the accepted ones, with the rows and vendors that use them."""
     return (
@@ -69,6 +72,7 @@ def check_accepted_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of completed work whose times are missing or reversed."""
     in_order = F.coalesce(F.col("completed_at_utc") >= F.col("created_at_utc"), F.lit(False))
@@ -80,6 +84,7 @@ def check_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unreadable_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank fees, hours and times that staging turns into null, as they were written."""
     lost = []
@@ -97,6 +102,7 @@ def unreadable_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unmapped_service_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service types that fall to 'Unknown', with the work behind them, to extend the lookup by."""
     return unmapped_work(dedupe_work_orders(spark, data_dir))

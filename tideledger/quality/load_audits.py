@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tideledger.functions.numbers import MONEY, whole_quotient
 from tideledger.functions.times import DAY_MICROS, micros_between, utc_day
+from tideledger.jobs import job
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.reshape import fan_out, union_all
 from tideledger.operators.series import with_running_total
@@ -105,6 +106,7 @@ def arrival_lags(orders: DataFrame) -> DataFrame:
     return totals.select("lag_days", "orders", covered_share.alias("covered_share"))
 
 
+@job
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row of each source and sync day."""
     logs = RawLogs.read(spark, data_dir)
@@ -116,17 +118,20 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(rows.select(F.lit(source).alias("source"), "*") for source, rows in accounts.items())
 
 
+@job
 def ignored_booking_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later corrections to bookings that the insert-only load never applies, column by column."""
     return ignored_corrections(read_raw(spark, data_dir, "raw_bookings"))
 
 
+@job
 def lookback_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the incremental load and a full refresh disagree."""
     raw = read_raw(spark, data_dir, "raw_work_orders")
     return missed_reports(raw, closing_runs(sync_horizon(raw)))
 
 
+@job
 def work_order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of orders that a lookback of each length would catch in their final state."""
     return arrival_lags(read_work_orders(spark, data_dir))

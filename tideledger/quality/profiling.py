@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.text import is_blank
+from tideledger.jobs import job
 from tideledger.operators.reshape import union_all
 from tideledger.sources.literals import literal_rows
 from tideledger.sources.raw import RawLogs
@@ -41,6 +42,7 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+@job
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, greatest length and commonest value of each raw text column."""
     return profile_text_columns(RawLogs.read(spark, data_dir).by_table())

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideledger.jobs import job
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.reshape import union_all
@@ -58,6 +59,7 @@ def screen_logs(logs: RawLogs, warehouse: Warehouse) -> RawLogs:
     return RawLogs(*(table.read([CLEAN]).drop("reasons", "verdict") for table in tables))
 
 
+@job
 def quarantine_staged_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split every source into clean and quarantined records; list the latter with their reasons."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tideledger.entities.boats import boat_records
 from tideledger.entities.owners import owner_records
 from tideledger.functions.text import fold
+from tideledger.jobs import job
 from tideledger.operators.reshape import union_all
 from tideledger.sources.literals import literal_rows
 from tideledger.sources.raw import RawLogs, read_raw
@@ -70,6 +71,7 @@ def require_parents(*relationships: Relationship) -> None:
         raise OrphanRowsError(", ".join(f"{row.relationship}: {row.orphan_rows} rows" for row in broken))
 
 
+@job
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bookings, boats, subscriptions and work orders whose parent record is missing."""
     logs = RawLogs.read(spark, data_dir)

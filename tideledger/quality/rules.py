@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tideledger.entities.boats import boat_records
 from tideledger.entities.owners import owner_records
+from tideledger.jobs import job
 from tideledger.marts.kpis import kpis_from_logs
 from tideledger.marts.metrics import METRIC_KEY
 from tideledger.quality.checks import Check, accepted_values, not_null, run_checks, unique
@@ -95,6 +96,7 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return run_checks({name: (rows, CHECKS[name]()) for name, rows in tables.items()})
 
 
+@job
 def validate_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each check on the fully refreshed bookings and work orders."""
     bookings = clean_bookings(read_raw(spark, data_dir, "raw_bookings"))
@@ -103,12 +105,14 @@ def validate_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_tables({"bookings": bookings, "work_orders": work_orders})
 
 
+@job
 def validate_intermediate_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each check on the owners and boats."""
     bookings = dedupe_bookings(spark, data_dir)
     return check_tables({"owners": owner_records(bookings), "boats": boat_records(bookings)})
 
 
+@job
 def validate_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each check on the KPI table."""
     kpis = kpis_from_logs(RawLogs.read(spark, data_dir))

@@ -1,19 +1,23 @@
-"""Bookings and slip fees by owner and by marina."""
+"""Bookings by owner, by marina and by boat."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.entities.boats import name_candidate
+from tideledger.entities.boats import MIN_HULL_LENGTH, boat_id, name_candidate
+from tideledger.entities.linked_owners import booking_links, owner_components, without_stand_ins
 from tideledger.entities.owners import assign_owners, owner_records, stored_identities, with_identity
 from tideledger.functions.numbers import MONEY, money_or_zero, money_sum
 from tideledger.functions.text import non_empty
+from tideledger.jobs import job
 from tideledger.marts.facts import booking_facts
 from tideledger.marts.revenue import owners_by_email, revenue_by_email
 from tideledger.operators.reshape import fan_out, union_all
+from tideledger.operators.sequences import state_changes
 from tideledger.sources.literals import literal_rows
 from tideledger.sources.scratch import materialize
 from tideledger.staging.bookings import dedupe_bookings
 from tideledger.staging.subscriptions import read_subscription_events
+from tideledger.staging.versions import SYNC_ORDER
 
 
 def summarize_owners(identities: DataFrame, events: DataFrame) -> DataFrame:
@@ -46,7 +50,10 @@ def summarize_owners(identities: DataFrame, events: DataFrame) -> DataFrame:
 
 def summarize_marinas(facts: DataFrame) -> DataFrame:
     """Totals of the booking facts per marina and for the company, whose row always exists."""
-    levels = fan_out({"level": "MARINA", "marina_code": F.col("marina_code")}, {"level": "COMPANY", "marina_code": None})
+    levels = fan_out(
+        {"level": "MARINA", "marina_code": F.col("marina_code")},
+        {"level": "COMPANY", "marina_code": None},
+    )
     rows = facts.select(levels, "owner_id", "boat_id", F.col("slip_fee").cast(MONEY))
     company = literal_rows(facts.sparkSession, [("COMPANY",)], "level string")
     return (
@@ -62,12 +69,43 @@ def summarize_marinas(facts: DataFrame) -> DataFrame:
     )
 
 
+def ownership_periods(identities: DataFrame) -> DataFrame:
+    """Per boat, each stretch of consecutive bookings by one fully linked owner.
+
+    Bookings without a name are left out: nothing would tie most of them to the boat's owner.
+    """
+    owners = owner_components(booking_links(without_stand_ins(identities))).select("booking_id", "component_id")
+    named = identities.where((F.length("hull_id") >= MIN_HULL_LENGTH) & F.isnotnull("name_key"))
+    events = named.join(owners, "booking_id").select(
+        "hull_id",
+        F.struct(*SYNC_ORDER).alias("position"),
+        F.struct("component_id").alias("state"),
+        F.lit(1).alias("weight"),
+    )
+    return state_changes(materialize(events, "boat-bookings"), "hull_id", prefer=["state"]).select(
+        boat_id().alias("boat_id"),
+        "hull_id",
+        F.col("change_no").alias("period_no"),
+        "state.component_id",
+        F.col("position.synced_at").alias("valid_from"),
+        F.col("next_position.synced_at").alias("valid_to"),
+    )
+
+
+@job
+def boat_ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who booked each boat from when to when; a second period shows that it changed hands."""
+    return ownership_periods(stored_identities(dedupe_bookings(spark, data_dir), *SYNC_ORDER))
+
+
+@job
 def owner_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per owner, with bookings, boats, marinas, slip fees and active recurring revenue."""
     identities = materialize(with_identity(dedupe_bookings(spark, data_dir)).drop("boat_name"), "bookings")
     return summarize_owners(identities, read_subscription_events(spark, data_dir))
 
 
+@job
 def marina_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, distinct owners and boats, and slip fees per marina and for the company."""
     identities = stored_identities(dedupe_bookings(spark, data_dir), "marina_code", "slip_fee", "synced_at")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideledger.functions.times import day_number, utc_month
+from tideledger.jobs import job
 from tideledger.operators.reshape import fan_out
 from tideledger.operators.series import fill_gaps, with_running_total
 from tideledger.sources.raw import EPOCH, read_raw, sync_period
@@ -25,7 +26,7 @@ def response_rollup(orders: DataFrame) -> DataFrame:
         {"level": "ALL", "service_category": None, "month": None},
     )
     histogram = (
-        orders.select(category, utc_month("completed_at_utc").alias("completed_month"), turnaround_minutes().alias("minutes"))
+        orders.withColumns({"completed_month": utc_month("completed_at_utc"), "minutes": turnaround_minutes()})
         .groupBy(category, month, "minutes")
         .agg(F.count("minutes").alias("orders"))
         .where(F.col("orders") > 0)
@@ -74,11 +75,13 @@ def open_backlog(orders: DataFrame, start: datetime, end: datetime) -> DataFrame
     )
 
 
+@job
 def category_response_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and 90th percentile of response time by category and month, category and overall."""
     return response_rollup(dedupe_work_orders(spark, data_dir))
 
 
+@job
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work orders opened, closed and still open at the end of each synced day, per category."""
     period = sync_period(read_raw(spark, data_dir, "raw_work_orders"))

@@ -7,6 +7,7 @@ from tideledger.entities.linked_owners import booking_links, label_links, withou
 from tideledger.entities.owners import owner_records, stored_identities
 from tideledger.functions.numbers import money_sum
 from tideledger.functions.text import fold, non_empty, strip
+from tideledger.jobs import job
 from tideledger.marts.revenue import UNMATCHED, annualized, revenue_by_email, revenue_with_owners
 from tideledger.operators.joins import salted_join
 from tideledger.operators.reshape import union_all
@@ -108,23 +109,27 @@ def revenue_by_component(events: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+@job
 def top_owners_by_revenue(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The owners with the highest active recurring revenue, and their share of the company's."""
     owners = owner_records(dedupe_bookings(spark, data_dir))
     return rank_owners(read_subscription_events(spark, data_dir), owners, count)
 
 
+@job
 def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and inactive subscriptions with monthly and annual recurring revenue for each plan."""
     return summarize_plans(read_subscription_events(spark, data_dir))
 
 
+@job
 def unmatched_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UNMATCHED revenue slice explained: which emails find no owner, why, and what they pay."""
     bookings = dedupe_bookings(spark, data_dir)
     return explain_unmatched(read_subscription_events(spark, data_dir), owner_records(bookings), bookings)
 
 
+@job
 def approx_unmatched_email_matches(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
     """Suggest owners for unmatched revenue: those whose email closely resembles the billing email."""
     bookings = dedupe_bookings(spark, data_dir)
@@ -133,6 +138,7 @@ def approx_unmatched_email_matches(spark: SparkSession, data_dir: str, threshold
     return suggest_owners(unmatched, owners, threshold)
 
 
+@job
 def revenue_by_transitive_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active revenue per fully linked owner, ignoring stand-in contacts that would merge strangers."""
     identities = stored_identities(dedupe_bookings(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.times import utc_month
+from tideledger.jobs import job
 from tideledger.sources.raw import read_raw
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.work_orders import read_work_orders, turnaround_minutes
@@ -48,12 +49,14 @@ def response_percentiles(orders: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_vendor_job_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a sketch per vendor and month of the report log, and roll distinct jobs up from those."""
     sketches = monthly_job_sketches(read_raw(spark, data_dir, "raw_work_orders"))
     return roll_up_job_sketches(Warehouse(spark, warehouse_dir)["vendor_job_sketches"].replace(sketches).read())
 
 
+@job
 def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of response time for each vendor and for the company."""
     return response_percentiles(read_work_orders(spark, data_dir))

@@ -1,5 +1,6 @@
 -- uses: work_order_turnaround
-SELECT CASE grouping(service_category, month) WHEN 0 THEN 'CATEGORY_MONTH' WHEN 1 THEN 'CATEGORY' ELSE 'ALL' END AS level,
+SELECT
+    CASE grouping(service_category, month) WHEN 0 THEN 'CATEGORY_MONTH' WHEN 1 THEN 'CATEGORY' ELSE 'ALL' END AS level,
     service_category, month, count(*) AS jobs, avg(hours) AS avg_hours,
     list_sort(list(hours))[(5 * count(*) + 9) // 10] AS p50_hours,
     list_sort(list(hours))[(9 * count(*) + 9) // 10] AS p90_hours

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tideledger.functions.numbers import MONEY, money_or_zero
 from tideledger.functions.times import month_number, month_start
+from tideledger.jobs import job
 from tideledger.operators.series import fill_gaps
 from tideledger.staging.subscriptions import latest_events, read_subscription_events
 
@@ -81,11 +82,13 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def month_end_mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR at each month's end, with the starts, rises, drops and cancellations behind its change."""
     return mrr_movements(read_subscription_events(spark, data_dir))
 
 
+@job
 def subscription_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the subscriptions begun in one month, how many are active later on and what they pay."""
     return cohort_retention(read_subscription_events(spark, data_dir))

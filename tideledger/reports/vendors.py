@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideledger.entities.vendors import cluster_names
 from tideledger.functions.times import day_number, month_number, month_start
+from tideledger.jobs import job
 from tideledger.marts.vendor_metrics import vendor_metric_rows, vendor_totals
 from tideledger.operators.joins import salted_join
 from tideledger.operators.series import with_running_total
@@ -51,6 +53,16 @@ def scorecard(kpis: DataFrame) -> DataFrame:
     )
 
 
+def metrics_by_canonical_name(orders: DataFrame) -> DataFrame:
+    """The vendor metric rows with every spelling's orders counted under its cluster's name."""
+    totals = materialize(vendor_totals(orders), "vendor-totals")
+    names = cluster_names(totals.select("vendor_name", "jobs")).select("vendor_name", "canonical_name")
+    renamed = totals.join(names, "vendor_name", "left").withColumn(
+        "vendor_name", F.coalesce("canonical_name", "vendor_name")
+    )
+    return vendor_metric_rows(renamed.drop("canonical_name"))
+
+
 def monthly_performance(orders: DataFrame) -> DataFrame:
     """Unrounded totals per vendor and month of creation, with the change in jobs since the last."""
     months = (
@@ -106,21 +118,31 @@ def vendor_activity(work_orders: Table, days: list[date]) -> DataFrame:
     )
 
 
+@job
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard row per vendor, with its response time compared with the company's."""
     return scorecard(materialize(vendor_metric_rows(vendor_totals(read_work_orders(spark, data_dir))), "kpis"))
 
 
+@job
+def canonical_vendor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor utilization and response metrics with each vendor's misspellings merged into it."""
+    return metrics_by_canonical_name(read_work_orders(spark, data_dir))
+
+
+@job
 def vendor_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utilization and response time of each vendor month by month."""
     return monthly_performance(read_work_orders(spark, data_dir))
 
 
+@job
 def rolling_vendor_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's mean response time over a moving period of 30 days."""
     return rolling_response(read_work_orders(spark, data_dir))
 
 
+@job
 def read_recent_vendor_days(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Store the current orders by created day, and serve the last days' vendor activity from them."""
     raw = read_raw(spark, data_dir, "raw_work_orders")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.text import fold, non_empty
+from tideledger.jobs import job
 from tideledger.operators.joins import Lookup
 from tideledger.sources.raw import SCHEMAS, read_raw
 from tideledger.sources.scratch import scratch_path
@@ -54,6 +55,7 @@ def read_service_categories(spark: SparkSession, data_dir: str) -> Lookup:
     return service_categories(read_raw(spark, data_dir, "service_category_map"))
 
 
+@job
 def load_category_lookup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the lookup as CSV, load that file as the lookup table, and flag conflicting entries."""
     csv_path = scratch_path(spark, "category-csv")

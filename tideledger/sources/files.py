@@ -9,15 +9,16 @@ class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._hadoop_path(path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder doesn't exist."""
-        if not self._files.exists(self._path):
+        if not self._files.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -38,14 +39,14 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"another writer has published {self._path.toString()}/{name}")
+            raise FileExistsError(f"another writer has published {self.path}/{name}")
 
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        if self._files.exists(self._location):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
 
     def _child(self, name: str):
-        return self._hadoop_path(self._path, name)
+        return self._hadoop_path(self._location, name)

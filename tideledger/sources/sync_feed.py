@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DecimalType, LongType, StructType, Times
 
 from tideledger.functions.numbers import parse_decimal, parse_integer
 from tideledger.functions.times import parse_instant
+from tideledger.jobs import job
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.merge import insert_new
 from tideledger.sources.raw import SCHEMAS, read_raw, sync_period
@@ -88,6 +89,7 @@ def land_records(records: DataFrame, warehouse: Warehouse, stream_names: Iterabl
     run_together(warehouse.spark, *inserts)
 
 
+@job
 def ingest_sync_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the feed in the three raw tables, set unusable records aside, and tell each one's fate."""
     records = materialize(classify_records(read_raw(spark, data_dir, "sync_feed")), "sync-records")

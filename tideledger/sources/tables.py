@@ -24,7 +24,7 @@ from tideledger.sources.files import Folder
 from tideledger.sources.literals import literal_rows
 
 Partition = date | str | None
-Marks = Mapping[str, int | str]
+Marks = Mapping[str, int | str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,7 +62,7 @@ class Version:
     """One state of a table; number 0 is a table that was never written.
 
     ``marks`` are notes that writers publish together with their rows, such as the last stream
-    batch applied. They carry over to later versions.
+    batch applied. They carry over to later versions until the whole table is replaced.
     """
 
     number: int = 0
@@ -80,6 +80,7 @@ class Table:
         self.layout = layout
         self._versions = Folder(spark, f"{path}/_versions")
         self._last_seen = Version()
+        self._last_read: tuple[tuple, DataFrame] | None = None
 
     def version(self) -> Version:
         """The latest published version."""
@@ -92,6 +93,7 @@ class Table:
         return seen
 
     def exists(self) -> bool:
+        """Whether any write has been finished."""
         return self.version().number > 0
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
@@ -103,8 +105,13 @@ class Table:
         folders = version.folders if partitions is None else self._folders_of(version, partitions)
         if not folders:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        # Listing a large table's files is a job of its own, so a repeated read reuses the last.
+        wanted, last_read = (version.number, folders), self._last_read
+        if last_read is None or last_read[0] != wanted:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+            last_read = self._last_read = (wanted, rows)
+        return last_read[1]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The distinct values that the rows have in this table's partition column."""
@@ -113,7 +120,7 @@ class Table:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Make these rows, and their columns, the whole table."""
-        return self._write(rows, self.version(), [], marks)
+        return self._write(rows, self.version().number + 1, [], marks or {})
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Add rows. Columns that the table lacks are appended, and are null in older rows."""
@@ -128,11 +135,12 @@ class Table:
             rows = self.read(partitions=[]).limit(0).unionByName(rows, allowMissingColumns=True)
             _require_same_types(StructType.fromJson(base.schema), rows.schema)
         dropped = set(self._folders_of(base, partitions))
-        return self._write(rows, base, [folder for folder in base.folders if folder not in dropped], marks)
+        kept = [folder for folder in base.folders if folder not in dropped]
+        return self._write(rows, base.number + 1, kept, {**base.marks, **(marks or {})})
 
     def compact(self) -> "Table":
         """Rewrite the table, merging the small files that many appends leave."""
-        return self.replace(self.read())
+        return self.replace(self.read(), self.version().marks)
 
     def unused_writes(self) -> list[str]:
         """Paths of replaced or unfinished writes, for a retention job to expire."""
@@ -140,7 +148,7 @@ class Table:
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
 
-    def _write(self, rows: DataFrame, base: Version, kept: list[str], marks: Marks | None) -> "Table":
+    def _write(self, rows: DataFrame, number: int, kept: list[str], marks: Marks) -> "Table":
         rows = self.layout.with_partition(rows)
         write = f"write=w{uuid4().hex}"
         self.layout.write(rows, f"{self.path}/{write}")
@@ -148,8 +156,8 @@ class Table:
         if self.layout.partition_by:
             names = Folder(self.spark, f"{self.path}/{write}").names()
             added = [f"{write}/{name}" for name in names if name.startswith(f"{self.layout.partition_by}=")]
-        version = Version(base.number + 1, rows.schema.jsonValue(), kept + added, {**base.marks, **(marks or {})})
-        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        version = Version(number, rows.schema.jsonValue(), kept + added, marks)
+        self._versions.publish_text(_version_file(number), json.dumps(asdict(version)))
         return self
 
     def _folders_of(self, version: Version, partitions: Iterable[Partition]) -> list[str]:

@@ -10,8 +10,8 @@ from tideledger.sources.files import Folder
 from tideledger.sources.scratch import scratch_path
 from tideledger.sources.tables import Layout, Table
 
-# Logs are appended in time order, so inside a month the files' statistics locate a day.
-_SYNC_LOG = Layout("synced_month", lambda: utc_month("synced_at"), ("synced_month",), ("synced_at",))
+# Logs are appended in time order, so they need no shuffle, and the files' statistics locate a day.
+_SYNC_LOG = Layout("synced_month", lambda: utc_month("synced_at"), cluster_by=("synced_at",))
 _SCREENED = Layout("verdict")
 _LEDGER = Layout("batch_id")
 _METRICS = Layout(gather_by=("metric_group", "dimension_type"), cluster_by=("metric_group", "dimension_type"))
@@ -19,8 +19,12 @@ _METRICS = Layout(gather_by=("metric_group", "dimension_type"), cluster_by=("met
 # Tables that are not listed are plain Parquet folders.
 LAYOUTS = {
     # A load fills one day only, so its rows are gathered by marina rather than by day.
-    "bookings": Layout("loaded_day", lambda: utc_day("loaded_at"), ("marina_code",), ("marina_code",)),
-    "work_orders": Layout("created_day", lambda: utc_day("created_at_utc"), ("created_day",), ("vendor_name",)),
+    "bookings": Layout(
+        "loaded_day", lambda: utc_day("loaded_at"), gather_by=("marina_code",), cluster_by=("marina_code",)
+    ),
+    "work_orders": Layout(
+        "created_day", lambda: utc_day("created_at_utc"), gather_by=("created_day",), cluster_by=("vendor_name",)
+    ),
     "kpis": _METRICS,
     "published_kpis": _METRICS,
     "live_vendor_kpis": _METRICS,
@@ -38,7 +42,7 @@ LAYOUTS = {
     "status_changes": _SYNC_LOG,
     "uncounted_reports": _SYNC_LOG,
     "on_time_reports": Layout("created_day", gather_by=("created_day",)),
-    "vendor_daily_jobs": Layout("created_month", lambda: F.trunc("created_day", "month"), ("created_month",)),
+    "vendor_daily_jobs": Layout("created_month", lambda: F.trunc("created_day", "month"), cluster_by=("created_day",)),
 }
 
 

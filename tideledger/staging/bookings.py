@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tideledger.functions.identity import contact_email, contact_phone, normalize_hull_id
 from tideledger.functions.numbers import parse_currency
 from tideledger.functions.text import strip
+from tideledger.jobs import job
 from tideledger.operators.ranking import best_per_key
 from tideledger.sources.raw import read_raw
 from tideledger.sources.warehouse import Warehouse
@@ -49,6 +50,7 @@ def current_bookings(raw: DataFrame) -> DataFrame:
     return clean_bookings(first_versions(raw))
 
 
+@job
 def stage_bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Full refresh of the staged bookings: every raw row cleaned, stored by load day and marina."""
     cleaned = clean_bookings(read_raw(spark, data_dir, "raw_bookings"))
@@ -56,6 +58,7 @@ def stage_bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return table.read().select(*cleaned.columns)
 
 
+@job
 def dedupe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking log reduced to one cleaned row per booking; the first version wins."""
     return current_bookings(read_raw(spark, data_dir, "raw_bookings"))

@@ -1,7 +1,8 @@
 """Loading the staged tables run by run instead of rebuilding them.
 
 Bookings are insert-only. Work orders are merged, but only those created within the lookback, so
-late reports on older orders wait for a repair of their days or for a full refresh.
+late reports on older orders wait for a repair of their days or for a full refresh. A run that finds
+a table with all raw rows, as a full build leaves it, starts over with one row per id.
 """
 
 from datetime import date, datetime, timedelta
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.times import micros_between, parse_instant, utc_day
-from tideledger.operators.joins import Lookup, keep_keys
-from tideledger.operators.merge import insert_new, upsert
+from tideledger.jobs import job
+from tideledger.operators.joins import Lookup, narrow_to_keys
+from tideledger.operators.merge import insert_new, is_keyed, load_all, upsert
 from tideledger.sources.category_lookup import read_service_categories
 from tideledger.sources.raw import read_raw, sync_horizon, synced_before
 from tideledger.sources.scratch import cached
@@ -42,8 +44,8 @@ def within_lookback(moment: str, lookback: timedelta = LOOKBACK) -> Column:
 def load_new_bookings(table: Table, raw: DataFrame, run_time: datetime, full_refresh: bool = False) -> Table:
     """One run of the bookings load: insert the first version of each id that the table lacks."""
     visible = synced_before(raw, run_time)
-    if full_refresh or not table.exists():
-        return table.replace(stamped(current_bookings(visible), run_time))
+    if full_refresh or not is_keyed(table):
+        return load_all(table, stamped(current_bookings(visible), run_time), "booking_id")
     # Whatever landed before the newest stored row was seen by an earlier run.
     seen_until = table.read().agg(F.unix_micros(F.max("synced_at"))).first()[0]
     if seen_until is not None:
@@ -61,15 +63,16 @@ def merge_work_orders(
 ) -> Table:
     """One run of the work order load: upsert the orders whose latest report is in the lookback."""
     visible = synced_before(raw, run_time)
-    if full_refresh or not table.exists():
-        return table.replace(stamped(categorize(current_work_orders(visible), categories), run_time))
+    if full_refresh or not is_keyed(table):
+        orders = categorize(current_work_orders(visible), categories)
+        return load_all(table, stamped(orders, run_time), "work_order_id")
 
     # Only the log's tail is shuffled. An older report can matter only if its order was dated ahead.
     window_start = F.lit(run_time - lookback)
     tail = visible.where(F.col("synced_at") >= window_start)
     older = visible.where(F.col("synced_at") < window_start)
     with cached(older.where(parse_instant("created_at") >= window_start).select("work_order_id")) as ahead:
-        reports = tail.unionByName(keep_keys(older, ahead, "work_order_id", "record_id"))
+        reports = tail.unionByName(narrow_to_keys(older, ahead, "work_order_id"))
         recent = current_work_orders(reports).where(F.col("created_at_utc") >= window_start)
         return upsert(table, stamped(categorize(recent, categories), run_time), "work_order_id")
 
@@ -91,6 +94,7 @@ def repair_created_days(
         return upsert(table, rows, "work_order_id")
 
 
+@job
 def load_bookings_incremental(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the bookings in three runs up to the last sync; ``loaded_at`` tells which run added a row."""
     raw = read_raw(spark, data_dir, "raw_bookings")
@@ -100,6 +104,7 @@ def load_bookings_incremental(spark: SparkSession, data_dir: str, warehouse_dir:
     return table.read().drop("loaded_day")
 
 
+@job
 def load_work_orders_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -112,11 +117,12 @@ def load_work_orders_incremental(
     return table.read().select(*WORK_ORDER_COLUMNS, "loaded_at")
 
 
+@job
 def backfill_work_order_days(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Repair the last seven created days of the stored work orders, loading them first if absent."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse["work_orders"]
-    if not table.exists():
+    if not is_keyed(table):
         load_work_orders_incremental(spark, data_dir, warehouse.folder)
     raw = read_raw(spark, data_dir, "raw_work_orders")
     horizon = sync_horizon(raw)

@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideledger.jobs import job
 from tideledger.operators.merge import upsert
 from tideledger.sources.raw import read_raw
 from tideledger.sources.scratch import cached
@@ -65,6 +66,7 @@ def field_usage(feed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def evolve_work_order_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the feed's work orders in three batches, the table gaining columns as fields appear."""
     feed = read_raw(spark, data_dir, "sync_feed")
@@ -80,6 +82,7 @@ def evolve_work_order_schema(spark: SparkSession, data_dir: str, warehouse_dir:
     return stored.withColumns(nulls).select(*shown)
 
 
+@job
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each stream really sends, marking those that its raw table doesn't declare."""
     return field_usage(read_raw(spark, data_dir, "sync_feed"))

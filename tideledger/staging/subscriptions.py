@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideledger.jobs import job
 from tideledger.operators.ranking import best_per_key
 from tideledger.sources.raw import read_raw
 from tideledger.staging.versions import SYNC_ORDER
@@ -35,6 +36,7 @@ def read_subscription_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "raw_subscription_events")
 
 
+@job
 def latest_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log collapsed to each subscription's latest event, and whether it is still active."""
     return latest_events(read_subscription_events(spark, data_dir)).select(

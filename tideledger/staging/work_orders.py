@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tideledger.functions.numbers import parse_double
 from tideledger.functions.text import fold
 from tideledger.functions.times import parse_instant, whole_minutes_between
+from tideledger.jobs import job
 from tideledger.operators.joins import Lookup
 from tideledger.operators.ranking import best_per_key
 from tideledger.sources.category_lookup import read_service_categories
@@ -76,6 +77,7 @@ def turnaround_minutes() -> Column:
     return F.when(F.col("status") == COMPLETED, whole_minutes_between("created_at_utc", "completed_at_utc"))
 
 
+@job
 def stage_work_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Full refresh of the staged work orders: every report cleaned, stored by created day and vendor."""
     cleaned = clean_work_orders(read_raw(spark, data_dir, "raw_work_orders"))
@@ -83,6 +85,7 @@ def stage_work_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return Warehouse(spark, warehouse_dir)["work_orders"].replace(staged).read().select(*WORK_ORDER_COLUMNS)
 
 
+@job
 def dedupe_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report log reduced to one cleaned, categorized row per order; the latest report wins."""
     return categorize(read_work_orders(spark, data_dir), read_service_categories(spark, data_dir))

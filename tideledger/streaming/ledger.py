@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideledger.operators.joins import keep_keys
+from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.reshape import fan_out
 from tideledger.sources.scratch import cached
@@ -41,14 +41,14 @@ def post_versions(
         with cached(best_per_key(versions, [key], newest_first)) as arrivals:
             entries = arrivals.withColumn("sign", F.lit(1))
             if ledger.exists():
-                posted = keep_keys(ledger.read().where("sign = 1"), arrivals, key, "batch_id")
+                posted = narrow_to_keys(ledger.read().where("sign = 1"), arrivals, key)
                 entries = _replacements(arrivals, best_per_key(posted, [key], newest_first), key, order)
             ledger.append(entries.withColumn("batch_id", F.lit(batch_id)), batch_mark(batch_id))
     return ledger.read([str(batch_id)])
 
 
 def signed(amount: Column) -> Column:
-    """An entry's amount as it moves a total. Multiplying by the sign would cost a decimal digits."""
+    """An entry's amount as it moves a total. Multiplying by the sign would round long decimals."""
     return F.when(F.col("sign") > 0, amount).otherwise(-amount)
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tideledger.entities.owners import build_owners
-from tideledger.functions.numbers import money_sum
+from tideledger.functions.numbers import MONEY
+from tideledger.jobs import job
 from tideledger.marts.metrics import with_metric_id
 from tideledger.marts.revenue import UNMATCHED, annualized, billing_email, owners_by_email
 from tideledger.marts.vendor_metrics import order_measures, vendor_metric_rows
+from tideledger.operators.joins import Lookup
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.subscriptions import EVENT_ORDER, is_active
 from tideledger.staging.versions import SYNC_ORDER
@@ -20,27 +22,26 @@ from tideledger.streaming.ledger import moved_totals, post_versions, signed
 
 
 def track_owner_mrr(events: DataFrame, warehouse: Warehouse, owners: DataFrame) -> DataStreamWriter:
-    """Keep ``owner_mrr`` at each owner's active revenue. ``owners`` must not change meanwhile."""
+    """Keep ``owner_mrr`` at each owner's active revenue.
+
+    An amount is taken back from the owner who was credited, even if ``owners`` has changed since.
+    """
     # The prefix makes the events without an id one subscription, apart from that with an empty id.
     subscription = F.coalesce(F.concat(F.lit("#"), "sub_id"), F.lit("")).alias("subscription")
     versions = events.select(subscription, *EVENT_ORDER, billing_email(), "mrr_amount", is_active().alias("is_active"))
+    payers = Lookup(owners_by_email(owners).drop("owner_name"), ["email"])
     ledger, totals = warehouse["subscription_ledger"], warehouse["owner_mrr"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if has_batch(totals, batch_id):
             return
-        entries = post_versions(ledger, batch, batch_id, "subscription", EVENT_ORDER)
-        changes = (
-            entries.where("is_active")
-            .groupBy("email")
-            .agg(
-                F.sum("sign").alias("active_subscriptions"),
-                F.sum(signed(F.isnotnull("mrr_amount").cast("int"))).alias("priced"),
-                money_sum(signed(F.col("mrr_amount"))).alias("active_mrr"),
-            )
-            .join(owners_by_email(owners).drop("owner_name"), "email", "left")
-            .fillna(UNMATCHED, "owner_id")
-            .drop("email")
+        credited = payers.join_to(batch, "record_id").fillna(UNMATCHED, "owner_id").drop("email")
+        entries = post_versions(ledger, credited, batch_id, "subscription", EVENT_ORDER)
+        changes = entries.where("is_active").select(
+            "owner_id",
+            F.col("sign").alias("active_subscriptions"),
+            signed(F.isnotnull("mrr_amount").cast("int")).alias("priced"),
+            signed(F.col("mrr_amount")).cast(MONEY).alias("active_mrr"),
         )
         moved = moved_totals(totals, changes, ["owner_id"], "active_subscriptions")
         moved = moved.withColumn("active_mrr", F.when(F.col("priced") > 0, F.col("active_mrr")))
@@ -72,6 +73,7 @@ def track_vendor_kpis(reports: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return batch_writer(versions, warehouse, "vendor_kpis", apply)
 
 
+@job
 def stream_owner_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the subscription events as a stream and return each owner's active recurring revenue."""
     job = partial(track_owner_mrr, owners=build_owners(spark, data_dir))
@@ -79,6 +81,7 @@ def stream_owner_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read().select("owner_id", "active_subscriptions", "active_mrr", "arr")
 
 
+@job
 def stream_vendor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reports as a stream and return the vendor utilization and response KPIs."""
     return replay(spark, data_dir, "raw_work_orders", track_vendor_kpis)["live_vendor_kpis"].read()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tideledger.functions.times import utc_day
+from tideledger.jobs import job
 from tideledger.operators.concurrency import run_together
-from tideledger.operators.joins import keep_keys
+from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.sequences import state_changes
 from tideledger.quality.quarantine import work_order_faults
@@ -69,7 +70,7 @@ def emit_status_changes(reports: DataFrame, warehouse: Warehouse) -> DataStreamW
         marks = {**batch_mark(batch_id), "synced_until": _require_sync_order(table, batch)}
         events = _status_events(batch.withColumn("change_no", F.lit(1)), is_new=True)
         if table.exists():
-            earlier = keep_keys(table.read(), batch, "work_order_id", "record_id")
+            earlier = narrow_to_keys(table.read(), batch, "work_order_id")
             last_changes = best_per_key(earlier, ["work_order_id"], [F.desc("change_no")])
             events = events.union(_status_events(last_changes, is_new=False))
         with cached(events):
@@ -107,18 +108,21 @@ def monitor_quality(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     return batch_writer(days, warehouse, "report_quality", apply).outputMode("complete")
 
 
+@job
 def stream_vendor_daily_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reports as a stream and return each vendor's on-time jobs per day of creation."""
     warehouse = replay(spark, data_dir, "raw_work_orders", count_daily_jobs)
     return warehouse["vendor_daily_jobs"].read().drop("created_month")
 
 
+@job
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reports as a stream and return every order's numbered status changes."""
     warehouse = replay(spark, data_dir, "raw_work_orders", emit_status_changes)
     return warehouse["status_changes"].read().drop("synced_month")
 
 
+@job
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reports as a stream and return the violations of the row checks per sync day."""
     return replay(spark, data_dir, "raw_work_orders", monitor_quality)["report_quality"].read()
