@@ -15,7 +15,7 @@ LONG_NOTE = "call first " * 300
 
 NAMES = [
     *(f"{given} {family}" for given in ("Ann", "bo", "Éva", "C.") for family in ("Lee", "STRÖM", "Ruiz")),
-    *("　Ann Lee\r\n", "Lee, Ann", "Ann\tLee", "Ann\xa0Lee", "🐚 Lee", "Cher", "", " \t", None, LONG_NOTE),
+    *("\u3000Ann Lee\r\n", "Lee, Ann", "Ann\tLee", "Ann\xa0Lee", "🐚 Lee", "Cher", "", " \t", None, LONG_NOTE),
 ]
 EMAILS = [
     *("ann.lee.1984@harbour.example", " ANN.lee.1984@Harbour.Example\xa0", "ann.lee.1985@harbour.example"),
@@ -26,7 +26,7 @@ HULLS = [
     *("abc-12345-d678", "ABC12345D678", "ABC12345D679", "ABC12345D67", "ABC112345D678", "BAC12345D678"),
     *("XYZ–99999–é000", "N/A", "--", "", None),
 ]
-FEES = ["$1,234.505", "-2.345", "-$0.001", " $ 80　", ".5", "3.", "1e2", "1e40", "(1)", "€7", "1.2.3", "", None]
+FEES = ["$1,234.505", "-2.345", "-$0.001", " $ 80\u3000", ".5", "3.", "1e2", "1e40", "(1)", "€7", "1.2.3", "", None]
 VENDORS = ["Yard", "Yard", "yard ", "Yarn", "Yarns", "Élec", "Elec", "🐚", "ALL", "Skippers", "", " ", None]
 SERVICES = ["wash", " WASH\n", "Bilge", 'say "hi", twice', "Révision", "odd job", "", " ", None, LONG_NOTE]
 HOURS = ["2.5", "20.1", "0.005", "1.005", "-1", " .5\xa0", "1e1", "+3.", "4d", "NaN", "1e999", "2,5", "", None]

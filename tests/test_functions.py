@@ -27,7 +27,7 @@ def utc(*parts):
 
 
 CASES = {
-    text.strip: {"\t a b \n": "a b", "\xa0a　\x85": "a", "​a": "​a", "\x1fa": "\x1fa", None: None},
+    text.strip: {"\t a b \n": "a b", "\xa0a\u3000\x85": "a", "\u200ba": "\u200ba", "\x1fa": "\x1fa", None: None},
     text.is_blank: {"": True, text.WHITE_SPACE: True, " a": False, None: None},
     text.last_word: {"a b\tc": "c", "a\xa0b": "a\xa0b", "": None},
     identity.contact_email: {"A@B.c\n": "a@b.c", "a@b..": "a@b..", "a@.b": None, "a@b.": None, "a@b.c d": None},
@@ -84,6 +84,11 @@ def test_minutes_are_cut_toward_zero(evaluate):
     assert evaluate(lambda end: times.whole_minutes_between(F.lit(start), end), cases) == cases
 
 
+def test_the_cheap_date_filter_allows_for_padding_and_zones(evaluate):
+    cases = {"\t2025-07-10": True, "2025-07-09T23:00:00-05:00": True, "\u30002025-07-08 23:59:59": False}
+    assert evaluate(lambda written: times.may_be_since(written, date(2025, 7, 10)), cases) == cases
+
+
 def test_days_and_months_are_those_of_utc(evaluate):
     days = {utc(2025, 7, 1): date(2025, 7, 1), utc(1969, 12, 31, 23, 59, 59, 999_999): date(1969, 12, 31)}
     months = {instant: day.replace(day=1) for instant, day in days.items()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, bag, settings, values
 from tideledger.operators import components
 from tideledger.operators.edit_distance import one_edit_links, one_edit_pairs
-from tideledger.operators.joins import Lookup, salted_join
+from tideledger.operators.joins import Lookup, narrow_to_keys, salted_join
 from tideledger.operators.sequences import state_changes
 from tideledger.operators.series import fill_gaps, with_running_total
 from tideledger.operators.similarity import similar_texts
@@ -51,7 +51,7 @@ def skewed_facts(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed_facts, how):
-    dimension = spark.createDataFrame([(1, "a"), (1, "b"), (4, "c"), (None, "d"), (-1, "e")], "key long, tag string")
+    dimension = spark.createDataFrame([(1, "a"), (1, "b"), (4, "c"), (None, "d"), (-1, "e")], "key int, tag string")
     salted = salted_join(skewed_facts, dimension, ["key"], "id", how, hot_key_rows=50)
     assert bag(salted) == bag(skewed_facts.join(dimension, "key", how))
 
@@ -68,6 +68,21 @@ def test_lookup_is_broadcast_only_if_it_fits(spark, skewed_facts):
     assert bag(small.join_to(skewed_facts, "id")) == bag(large.join_to(skewed_facts, "id"))
 
 
+def test_salted_join_finds_a_hot_key_at_its_default_threshold(spark):
+    facts = spark.range(3_000_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999))
+    joined = salted_join(facts, facts.groupBy("key").count(), ["key"], "id")
+    task_rows = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows"))
+    assert task_rows.agg(F.sum("rows"), F.max("rows") < 700_000).first() == (3_000_000, True)
+
+
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (64, 400)])
+def test_narrowing_never_loses_a_wanted_key_even_if_the_filter_is_full(spark, words, most_kept):
+    wanted = spark.range(200).select(F.col("id").cast("int"))
+    kept = {row.id for row in narrow_to_keys(spark.range(20_000), wanted, "id", words).collect()}
+    assert kept >= set(range(200))
+    assert len(kept) <= most_kept
+
+
 def test_components_of_a_long_chain_a_hub_and_noise_take_few_passes(spark, monkeypatch):
     draw = random.Random(1).randrange
     edges = [

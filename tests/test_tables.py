@@ -37,7 +37,7 @@ def test_a_crashed_write_leaves_the_table_as_it_was(table, rows):
     with crash_at("items"):
         upsert(table, rows(("a", "two", 9)), "id")
     assert values(table.read(), "id", "amount") == [("a", 1), ("b", 2), ("c", 3)]
-    assert len(table.unused_writes()) == 1
+    assert len(table.unused_folders()) == 1
 
 
 def test_a_reader_keeps_its_version_and_a_new_one_sees_the_latest(spark, table, rows):
@@ -61,6 +61,7 @@ def test_upsert_moves_rows_and_leaves_other_partitions_alone(table, rows):
     assert values(table.read(), "*") == [("a", "three", 9), ("b", "two", 2), ("c", "three", 8), ("d", None, 7)]
     assert table.read(["two"]).inputFiles() == untouched
     assert table.read(["one"]).inputFiles() == []
+    assert not [folder for folder in table.unused_folders() if folder.endswith("=two")]
 
 
 def test_ordered_upsert_never_goes_back(table, rows):

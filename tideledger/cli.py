@@ -101,6 +101,16 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
+def _tidy(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(_session(options), options.warehouse_dir)
+    for name in options.compact:
+        warehouse[name].compact()
+    for name in warehouse.table_names():
+        for path in warehouse[name].unused_folders():
+            print(path)
+    return 0
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or (local_session(options.local) if options.local else cluster_session())
 
@@ -146,4 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing_dir")
     stream.add_argument("warehouse_dir")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default, stop when caught up")
+
+    tidy = commands.add_parser("tidy", help="list the folders that no table uses any more; deletes nothing")
+    tidy.set_defaults(command=_tidy)
+    tidy.add_argument("warehouse_dir")
+    tidy.add_argument("--compact", nargs="+", default=(), metavar="TABLE", help="first merge these tables' small files")
     return parser

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideledger.entities.owners import hull_name_key, with_identity
 from tideledger.jobs import job
 from tideledger.operators.components import with_component
-from tideledger.operators.joins import Lookup, with_group_totals
+from tideledger.operators.joins import Lookup, narrow_to_keys, with_group_totals
 from tideledger.operators.reshape import union_all
 from tideledger.sources.raw import read_raw, sync_horizon, synced_before
 from tideledger.sources.scratch import materialize
@@ -67,7 +67,8 @@ def add_to_components(table: Table, bookings: DataFrame) -> Table:
         return table.replace(first_build.withColumn("old_component_id", F.lit(None).cast("string")))
 
     stored = table.read().select(*links.columns, F.col("component_id").alias("old_component_id"))
-    arrivals = materialize(links.join(stored, "booking_id", "left_anti"), "new-links")
+    known = narrow_to_keys(stored, links, "booking_id")
+    arrivals = materialize(links.join(known, "booking_id", "left_anti"), "new-links")
     if arrivals.isEmpty():
         return table
 

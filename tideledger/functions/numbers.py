@@ -60,6 +60,11 @@ def rounded_ratio(dividend: Column, count: Column) -> Column:
     return F.round(thousandths * thousandth, 2).cast("double")
 
 
+def one_bit(position: Column) -> Column:
+    """A bigint in which only the bit at ``position`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))
+
+
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: the exact sum of the non-null amounts, or null if there is none."""
     return F.sum(amount).cast(MONEY)

@@ -1,10 +1,12 @@
 """Instants, days and months in UTC, whatever the session's time zone is."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tideledger.functions.numbers import whole_quotient
-from tideledger.functions.text import non_empty, stripped_match
+from tideledger.functions.text import WHITE_SPACE, non_empty, stripped_match
 
 MINUTE_MICROS = 60_000_000
 DAY_MICROS = 86_400_000_000
@@ -28,6 +30,14 @@ def parse_instant(text: Column | str) -> Column:
     return F.when(could_hold_a_date, F.coalesce(*(F.try_to_timestamp(spelling) for spelling in spellings)))
 
 
+def may_be_since(text: Column | str, day: date) -> Column:
+    """True for every text that ``parse_instant`` reads as that UTC day or later, and a few more.
+
+    Comparing text is far cheaper than parsing it. A zone moves the written date by a day at most.
+    """
+    return F.ltrim(text, F.lit(WHITE_SPACE)) >= (day - timedelta(days=1)).isoformat()
+
+
 def day_number(instant: Column | str) -> Column:
     """UTC days since 1970-01-01."""
     return F.floor(F.unix_seconds(instant) / 86_400).cast("int")

@@ -70,6 +70,8 @@ def _shrink(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
         .select(F.inline(both_ways))
         .hint("rebalance", "source")
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
+        # A task that is run again must cut the same pieces, whatever order its shuffle blocks come in.
+        .sortWithinPartitions("source_priority", "target_priority", "source", "target")
         .mapInArrow(
             partial(_merge_edges, edges_per_piece=edges_per_piece),
             f"node {node_type}, piece {node_type}, has_own_edges boolean",

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideledger.functions.numbers import one_bit
+
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 50_000
 # Only the largest keys are listed, which bounds the list at 16 bytes times this number. A key
@@ -19,6 +21,9 @@ MAX_SALTS = 4_096
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
+# 16 MiB of bits. With ten million wanted keys, about one in a hundred other rows gets through.
+BLOOM_WORDS = 1 << 21
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``_key_hash`` and ``_key_rows`` of the largest keys with more than ``hot_key_rows`` rows."""
@@ -45,12 +50,15 @@ def salted_join(
     deals them the same way, and only that key's dimension rows are repeated per salt. The facts'
     keys are read twice: pass stored rows if they are costly to compute.
     """
-    salts = F.least(F.ceil(F.col("_key_rows") / hot_key_rows), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(hot_keys(facts, key, hot_key_rows).select("_key_hash", salts.alias("_salts")))
+    # Rough counts are enough to choose the number of salts; every row is joined whatever they say.
+    stride = max(hot_key_rows // 1_000, 1)
+    counted = hot_keys(facts.where(F.xxhash64(row_id) % stride == 0), key, hot_key_rows // stride)
+    salts = F.least(F.ceil(F.col("_key_rows") * stride / hot_key_rows), F.lit(MAX_SALTS)).cast("int")
+    hot = F.broadcast(counted.select("_key_hash", salts.alias("_salts")))
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        sized = rows.withColumn("_key_hash", F.xxhash64(*key)).join(hot, "_key_hash", "left")
+        sized = rows.withColumn("_key_hash", _hash_as_in(facts, key)).join(hot, "_key_hash", "left")
         return sized.select(*rows.columns, salt.alias("_salt"))
 
     dealt = salted(facts, F.pmod(F.hash(row_id), salt_count))
@@ -78,14 +86,20 @@ class Lookup:
         return salted_join(facts, self.rows, self.key, row_id, how)
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """At least the rows whose key occurs in ``wanted``, for a step that other rows only slow down.
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str, words: int = BLOOM_WORDS) -> DataFrame:
+    """The rows whose key occurs in ``wanted`` and a few others, found without shuffling the rows.
 
-    Few keys are broadcast to filter the scan. Many would need a shuffle of all rows, which is what
-    the filter was to save, so then all rows stay.
+    This spares a following exact join or aggregation most of a large table. The wanted keys set
+    bits in a Bloom filter, which is broadcast as at most ``words`` rows however many keys there are.
     """
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    key_hash = _hash_as_in(rows, [key])
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(words))
+    bits = F.lit(0)
+    for offset in (0, 6, 12):
+        bits = bits.bitwiseOR(one_bit(F.shiftright(key_hash, offset)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
 
 
 def with_group_totals(rows: DataFrame, key: str, row_id: str, **totals: Column) -> DataFrame:
@@ -95,3 +109,8 @@ def with_group_totals(rows: DataFrame, key: str, row_id: str, **totals: Column)
     """
     groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
     return salted_join(rows, groups, [key], row_id)
+
+
+def _hash_as_in(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The key's hash under the types that it has in these rows; an int and a bigint hash differently."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))

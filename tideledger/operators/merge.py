@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
 from tideledger.sources.scratch import cached
 from tideledger.sources.tables import Table
@@ -27,11 +28,12 @@ def is_keyed(table: Table) -> bool:
 def insert_new(table: Table, rows: DataFrame, key: str, among: Column | None = None) -> Table:
     """Add the rows whose key the table lacks; stored rows never change.
 
-    ``among`` narrows the search to the stored rows that could have one of these keys.
+    ``among`` marks the stored rows that could have one of these keys, if that is known. Otherwise
+    all stored keys are scanned, but only likely matches are shuffled.
     """
     if not table.exists():
         return load_all(table, rows, key)
-    stored = table.read() if among is None else table.read().where(among)
+    stored = narrow_to_keys(table.read(), rows, key) if among is None else table.read().where(among)
     return table.append(rows.join(stored.select(key), key, "left_anti"))
 
 
@@ -47,7 +49,7 @@ def upsert(table: Table, rows: DataFrame, key: str, newest_first: Sequence[Colum
     with cached(table.layout.with_partition(rows)) as incoming:
         if not newest_first:
             _require_unique(incoming, key)
-        matched = table.read().join(incoming.select(key), key, "left_semi")
+        matched = narrow_to_keys(table.read(), incoming, key).join(incoming.select(key), key, "left_semi")
         touched = table.partitions_of(incoming.select(partition).union(matched.select(partition)))
         stored = table.read(touched)
         if newest_first:

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideledger.functions.numbers import one_bit
 from tideledger.functions.text import character_grams
 from tideledger.operators.joins import Lookup, salted_join
 from tideledger.sources.scratch import materialize
@@ -71,9 +72,8 @@ def _leading_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     needed = F.ceil(F.col("size") * threshold - 1e-9).cast("int")
     slack = F.col("size") - needed
     slot = F.pmod(F.hash("gram"), F.lit(64 * len(_BITMAP_WORDS)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
     bitmap = (
-        F.bit_xor(F.when(F.shiftright(slot, 6) == word, bit).otherwise(0)).alias(name)
+        F.bit_xor(F.when(F.shiftright(slot, 6) == word, one_bit(slot)).otherwise(0)).alias(name)
         for word, name in enumerate(_BITMAP_WORDS)
     )
     return (

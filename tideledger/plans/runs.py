@@ -20,8 +20,9 @@ def run_all_layers(build: FullBuild) -> list[Row]:
     """Build every layer, then check all of them in one job; failed checks are logged and returned."""
     build.build_layers(*LAYERS)
     failed = [check for check in check_layers(build.warehouse, CHECKED_LAYERS, build.run_time) if not check.passed]
-    for check in failed:
-        logger.info("%s.%s: %d failures of %s", check.table_name, check.column_name, check.failures, check.check_name)
+    if failed:
+        findings = (f"{check.table_name}.{check.column_name} {check.check_name} ({check.failures})" for check in failed)
+        logger.warning("checks failed in the run of %s: %s", build.run_time, ", ".join(findings))
     return failed
 
 

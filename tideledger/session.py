@@ -18,6 +18,9 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Keeps all cores busy on inputs of a few megabytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # By default every task would clear a 64 MiB page before sorting a few thousand rows.
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # On a local disk, listing a year of day folders is faster than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

@@ -142,24 +142,26 @@ class Table:
         """Rewrite the table, merging the small files that many appends leave."""
         return self.replace(self.read(), self.version().marks)
 
-    def unused_writes(self) -> list[str]:
-        """Paths of replaced or unfinished writes, for a retention job to expire."""
-        used = {folder.split("/")[0] for folder in self.version().folders}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
+    def unused_folders(self) -> list[str]:
+        """Paths of replaced or unfinished data, which may go once nothing reads or writes them."""
+        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
+        written = {folder for write in writes for folder in self._folders_in(write)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(self.version().folders))]
 
     def _write(self, rows: DataFrame, number: int, kept: list[str], marks: Marks) -> "Table":
         rows = self.layout.with_partition(rows)
         write = f"write=w{uuid4().hex}"
         self.layout.write(rows, f"{self.path}/{write}")
-        added = [write]
-        if self.layout.partition_by:
-            names = Folder(self.spark, f"{self.path}/{write}").names()
-            added = [f"{write}/{name}" for name in names if name.startswith(f"{self.layout.partition_by}=")]
-        version = Version(number, rows.schema.jsonValue(), kept + added, marks)
+        version = Version(number, rows.schema.jsonValue(), kept + self._folders_in(write), marks)
         self._versions.publish_text(_version_file(number), json.dumps(asdict(version)))
         return self
 
+    def _folders_in(self, write: str) -> list[str]:
+        if not self.layout.partition_by:
+            return [write]
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return [f"{write}/{name}" for name in names if name.startswith(f"{self.layout.partition_by}=")]
+
     def _folders_of(self, version: Version, partitions: Iterable[Partition]) -> list[str]:
         values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in version.folders if folder.rpartition("=")[2] in values]

@@ -5,18 +5,17 @@ late reports on older orders wait for a repair of their days or for a full refre
 a table with all raw rows, as a full build leaves it, starts over with one row per id.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.functions.times import micros_between, parse_instant, utc_day
+from tideledger.functions.times import may_be_since, micros_between, parse_instant, utc_day
 from tideledger.jobs import job
 from tideledger.operators.joins import Lookup, narrow_to_keys
 from tideledger.operators.merge import insert_new, is_keyed, load_all, upsert
 from tideledger.sources.category_lookup import read_service_categories
 from tideledger.sources.raw import read_raw, sync_horizon, synced_before
-from tideledger.sources.scratch import cached
 from tideledger.sources.tables import Table
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.bookings import current_bookings
@@ -71,10 +70,10 @@ def merge_work_orders(
     window_start = F.lit(run_time - lookback)
     tail = visible.where(F.col("synced_at") >= window_start)
     older = visible.where(F.col("synced_at") < window_start)
-    with cached(older.where(parse_instant("created_at") >= window_start).select("work_order_id")) as ahead:
-        reports = tail.unionByName(narrow_to_keys(older, ahead, "work_order_id"))
-        recent = current_work_orders(reports).where(F.col("created_at_utc") >= window_start)
-        return upsert(table, stamped(categorize(recent, categories), run_time), "work_order_id")
+    dated_ahead = older.where(may_be_since("created_at", (run_time - lookback).astimezone(UTC).date()))
+    reports = tail.unionByName(narrow_to_keys(older, dated_ahead, "work_order_id"))
+    recent = current_work_orders(reports).where(F.col("created_at_utc") >= window_start)
+    return upsert(table, stamped(categorize(recent, categories), run_time), "work_order_id")
 
 
 def repair_created_days(
@@ -84,14 +83,16 @@ def repair_created_days(
 
     The rows written are marked ``backfilled``. Other days are rewritten only if an order moves.
     """
-    stored = table.read(days).select("work_order_id", F.lit(True).alias("was_stored"))
-    reported = raw.where(utc_day(parse_instant("created_at")).isin(days)).select("work_order_id", F.lit(False))
-    suspects = stored.union(reported).groupBy("work_order_id").agg(F.max("was_stored").alias("was_stored"))
-    with cached(suspects):
-        latest = current_work_orders(Lookup(suspects, ["work_order_id"]).join_to(raw, "record_id", "inner"))
-        repaired = latest.where(F.col("was_stored") | utc_day("created_at_utc").isin(days)).drop("was_stored")
-        rows = stamped(categorize(repaired, categories), run_time).withColumn("backfilled", F.lit(True))
-        return upsert(table, rows, "work_order_id")
+    stored = table.read(days).select("work_order_id")
+    reported = raw.where(may_be_since("created_at", min(days)) & utc_day(parse_instant("created_at")).isin(days))
+    suspects = narrow_to_keys(raw, stored.union(reported.select("work_order_id")), "work_order_id")
+    repaired = (
+        current_work_orders(suspects)
+        .join(stored.withColumn("backfilled", F.lit(True)), "work_order_id", "left")
+        .where(F.col("backfilled") | utc_day("created_at_utc").isin(days))
+        .fillna(True, "backfilled")
+    )
+    return upsert(table, stamped(categorize(repaired, categories), run_time), "work_order_id")
 
 
 @job
