@@ -10,7 +10,7 @@ from tests.support import crash_at, values
 from tideledger.operators.merge import insert_new, upsert
 from tideledger.sources.files import Folder
 from tideledger.sources.literals import literal_rows
-from tideledger.sources.scratch import materialize, shared_folder
+from tideledger.sources.scratch import materialize, shared_folder, short_lived_scratch
 from tideledger.sources.tables import Layout, Table
 
 
@@ -105,6 +105,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared_folder(spark).removeprefix("file:"))
 
 
+def test_a_block_removes_its_own_scratch_and_nothing_else(spark, tmp_path):
+    outside = materialize(spark.range(3), "outside")
+    with short_lived_scratch(spark):
+        [file] = materialize(spark.range(3).coalesce(1), "inside").inputFiles()
+    assert not Path(file.removeprefix("file:")).exists()
+    assert outside.count() == 3
+    with pytest.raises(FileExistsError), Folder(spark, str(tmp_path)).created_for_block():
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
-from tideledger.sources.scratch import cached
+from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Table
 
 
@@ -46,18 +46,18 @@ def upsert(table: Table, rows: DataFrame, key: str, newest_first: Sequence[Colum
     if not table.exists():
         return load_all(table, rows, key)
     partition = table.layout.partition_by
-    with cached(table.layout.with_partition(rows)) as incoming:
-        if not newest_first:
-            _require_unique(incoming, key)
-        matched = narrow_to_keys(table.read(), incoming, key).join(incoming.select(key), key, "left_semi")
-        touched = table.partitions_of(incoming.select(partition).union(matched.select(partition)))
-        stored = table.read(touched)
-        if newest_first:
-            merged = best_per_key(stored.unionByName(incoming, allowMissingColumns=True), [key], newest_first)
-        else:
-            unmatched = stored.join(incoming.select(key), key, "left_anti")
-            merged = unmatched.unionByName(incoming, allowMissingColumns=True)
-        return table.replace_partitions(merged, touched)
+    incoming = materialize(table.layout.with_partition(rows), "incoming")
+    if not newest_first:
+        _require_unique(incoming, key)
+    matched = narrow_to_keys(table.read(), incoming, key).join(incoming.select(key), key, "left_semi")
+    touched = table.partitions_of(incoming.select(partition).union(matched.select(partition)))
+    stored = table.read(touched)
+    if newest_first:
+        merged = best_per_key(stored.unionByName(incoming, allowMissingColumns=True), [key], newest_first)
+    else:
+        unmatched = stored.join(incoming.select(key), key, "left_anti")
+        merged = unmatched.unionByName(incoming, allowMissingColumns=True)
+    return table.replace_partitions(merged, touched)
 
 
 def _require_unique(rows: DataFrame, key: str) -> None:

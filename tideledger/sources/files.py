@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is set up for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,10 +45,22 @@ class Folder:
 
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
+        self._create_new()
+        self._files.deleteOnExit(self._location)
+
+    @contextmanager
+    def created_for_block(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it when the block ends."""
+        self._create_new()
+        try:
+            yield
+        finally:
+            self._files.delete(self._location, True)
+
+    def _create_new(self) -> None:
         if self._files.exists(self._location):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
 
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -7,6 +7,7 @@ They live in one folder per application, made inside the shared folder that the
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -16,6 +17,7 @@ from tideledger.sources.files import Folder
 
 _application_folders: dict[str, str] = {}
 _creation_lock = Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,14 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet and that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    with _creation_lock:
-        if application not in _application_folders:
-            folder = f"{shared_folder(spark).rstrip('/')}/tideledger-{uuid4().hex}"
-            Folder(spark, folder).create_until_exit()
-            _application_folders[application] = folder
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    """A path that nothing uses yet. It lasts as long as the application or the enclosing block."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -54,10 +50,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the actions inside the block; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, so that a stream that never ends leaves nothing."""
+    folder = Folder(spark, scratch_path(spark, "block"))
+    with folder.created_for_block():
+        token = _block_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _creation_lock:
+        if application not in _application_folders:
+            folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/tideledger-{uuid4().hex}")
+            folder.create_until_exit()
+            _application_folders[application] = folder.path
+    return _application_folders[application]

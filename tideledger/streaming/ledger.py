@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.reshape import fan_out
-from tideledger.sources.scratch import cached
+from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Table
 from tideledger.streaming.batches import batch_mark, has_batch
 
@@ -38,12 +38,13 @@ def post_versions(
         if len(ledger.version().folders) >= max_batches:
             standing = best_per_key(ledger.read().where("sign = 1"), [key], newest_first)
             ledger.replace(standing.withColumn("batch_id", F.lit(-1)), ledger.version().marks)
-        with cached(best_per_key(versions, [key], newest_first)) as arrivals:
-            entries = arrivals.withColumn("sign", F.lit(1))
-            if ledger.exists():
-                posted = narrow_to_keys(ledger.read().where("sign = 1"), arrivals, key)
-                entries = _replacements(arrivals, best_per_key(posted, [key], newest_first), key, order)
-            ledger.append(entries.withColumn("batch_id", F.lit(batch_id)), batch_mark(batch_id))
+        arrivals = best_per_key(versions, [key], newest_first)
+        entries = arrivals.withColumn("sign", F.lit(1))
+        if ledger.exists():
+            arrivals = materialize(arrivals, "arrivals")
+            posted = narrow_to_keys(ledger.read().where("sign = 1"), arrivals, key)
+            entries = _replacements(arrivals, best_per_key(posted, [key], newest_first), key, order)
+        ledger.append(entries.withColumn("batch_id", F.lit(batch_id)), batch_mark(batch_id))
     return ledger.read([str(batch_id)])
 
 

@@ -11,7 +11,7 @@ from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.sequences import state_changes
 from tideledger.quality.quarantine import work_order_faults
-from tideledger.sources.scratch import cached
+from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Table
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.incremental import within_lookback
@@ -40,7 +40,7 @@ def count_daily_jobs(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     accepted = warehouse["on_time_reports"]
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        _append_once(warehouse["uncounted_reports"], batch.where(~is_on_time), batch_id)
+        _append_once(warehouse["uncounted_reports"], batch.where(~is_on_time).distinct(), batch_id)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         on_time = batch.where(is_on_time).select(
@@ -50,8 +50,8 @@ def count_daily_jobs(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         _recount_days(warehouse["vendor_daily_jobs"], accepted, accepted.partitions_of(on_time))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(clean_work_orders(batch.dropDuplicates(["record_id"]))) as records:
-            run_together(warehouse.spark, lambda: set_aside(records, batch_id), lambda: count(records, batch_id))
+        records = materialize(clean_work_orders(batch), "reports")
+        run_together(warehouse.spark, lambda: set_aside(records, batch_id), lambda: count(records, batch_id))
 
     return batch_writer(reports, warehouse, "vendor_daily_jobs", apply)
 
@@ -73,17 +73,17 @@ def emit_status_changes(reports: DataFrame, warehouse: Warehouse) -> DataStreamW
             earlier = narrow_to_keys(table.read(), batch, "work_order_id")
             last_changes = best_per_key(earlier, ["work_order_id"], [F.desc("change_no")])
             events = events.union(_status_events(last_changes, is_new=False))
-        with cached(events):
-            changes = state_changes(events, "work_order_id", prefer=["is_new"]).where("is_new")
-            rows = changes.select(
-                "work_order_id",
-                F.col("change_no").cast("int"),
-                "position.record_id",
-                F.col("previous_state.status").alias("previous_status"),
-                "state.status",
-                "position.synced_at",
-            )
-            table.append(rows, marks)
+        events = materialize(events, "status-events")
+        changes = state_changes(events, "work_order_id", prefer=["is_new"]).where("is_new")
+        rows = changes.select(
+            "work_order_id",
+            F.col("change_no").cast("int"),
+            "position.record_id",
+            F.col("previous_state.status").alias("previous_status"),
+            "state.status",
+            "position.synced_at",
+        )
+        table.append(rows, marks)
 
     with_id = clean_work_orders(reports.where(F.isnotnull("work_order_id")))
     return batch_writer(with_id.select("work_order_id", "status", *SYNC_ORDER), warehouse, "status_changes", apply)
