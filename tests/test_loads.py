@@ -69,6 +69,16 @@ def test_bookings_load_survives_a_crash_and_takes_new_columns(spark, warehouse):
     ]
 
 
+def test_bookings_that_land_with_an_old_sync_time_are_still_loaded(spark, warehouse):
+    log, table = [booking(1, 1, synced_at=day(3))], warehouse["bookings"]
+    load_new_bookings(table, raw_frame(spark, "raw_bookings", log), day(4))
+    log.append(booking(2, 2, synced_at=day(1)))
+    load_new_bookings(table, raw_frame(spark, "raw_bookings", log), day(5))
+    assert values(table.read(), "booking_id", "loaded_at") == [("1", day(4)), ("2", day(5))]
+    load_new_bookings(table, raw_frame(spark, "raw_bookings", log), day(6), full_refresh=True)
+    assert values(table.read(), "booking_id", "loaded_at") == [("1", day(6)), ("2", day(6))]
+
+
 def test_merge_misses_old_orders_until_their_days_are_repaired(spark, warehouse, categories):
     reports = [
         report(1, "late", status="in progress"),

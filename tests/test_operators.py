@@ -109,17 +109,26 @@ def test_components_when_a_task_can_hold_only_some_of_its_edges(spark):
     assert sorted(Counter(row.component for row in labels).values()) == [2, 200]
 
 
-def test_one_edit_pairs_and_links(spark):
+@pytest.mark.parametrize("block_length", [1, 3, 1_024])
+def test_one_edit_pairs_and_links(spark, block_length):
     choose = random.Random(2)
     texts = sorted({"".join(choose.choices("ab🐚", k=choose.randrange(8))) for _ in range(150)})
     expected = [pair for pair in combinations(texts, 2) if is_one_edit(*pair)]
-    assert values(one_edit_pairs(text_frame(spark, texts)), "lesser", "greater") == expected
+    pairs = one_edit_pairs(text_frame(spark, [*texts, None]), "text", block_length).collect()
+    assert sorted((a.text, b.text) for a, b in pairs) == expected
 
-    links = one_edit_links(text_frame(spark, texts)).collect()
+    links = one_edit_links(text_frame(spark, texts), block_length).collect()
     assert all(is_one_edit(*link) for link in links)
     assert groups_of(links) == groups_of(expected)
 
 
+def test_one_edit_is_found_anywhere_in_a_very_long_text(spark):
+    long = "".join(random.Random(6).choices("abcdef", k=40_000))
+    texts = [long, long[:-1], long[:30_000] + "x" + long[30_001:], "yy" + long]
+    pairs = one_edit_pairs(text_frame(spark, texts), "text").collect()
+    assert sorted((texts.index(a.text), texts.index(b.text)) for a, b in pairs) == [(0, 2), (1, 0)]
+
+
 @pytest.mark.parametrize(("threshold", "split_factor"), [(0.75, 100), (0.75, 0), (0.6, 0.5)])
 def test_similar_texts_finds_every_pair_however_buckets_are_split(spark, threshold, split_factor):
     choose = random.Random(3)

@@ -45,11 +45,13 @@ def hull_typos(bookings: DataFrame) -> DataFrame:
     """The pairs of boats whose hull ids are one typing error apart, with evidence for a merge."""
     boats = boats_with_bookings(bookings).where(F.length("hull_id") >= MIN_HULL_LENGTH)
     boats = materialize(boats.select("hull_id", "bookings", F.lower("boat_name").alias("name")), "boats")
-    pairs = one_edit_pairs(boats.select("hull_id")).toDF("hull_a", "hull_b")
-    for side in "ab":
-        pairs = pairs.join(boats.toDF(f"hull_{side}", f"bookings_{side}", f"name_{side}"), f"hull_{side}")
-    same_name = F.coalesce(F.col("name_a") == F.col("name_b"), F.lit(False))
-    return pairs.select("hull_a", "hull_b", "bookings_a", "bookings_b", same_name.alias("same_name"))
+    return one_edit_pairs(boats, "hull_id").select(
+        F.col("a.hull_id").alias("hull_a"),
+        F.col("b.hull_id").alias("hull_b"),
+        F.col("a.bookings").alias("bookings_a"),
+        F.col("b.bookings").alias("bookings_b"),
+        F.coalesce(F.col("a.name") == F.col("b.name"), F.lit(False)).alias("same_name"),
+    )
 
 
 @job

@@ -7,7 +7,7 @@ from tideledger.functions.identity import surrogate_key
 from tideledger.functions.text import fold, is_blank
 from tideledger.jobs import job
 from tideledger.operators.components import with_component
-from tideledger.operators.edit_distance import one_edit_links
+from tideledger.operators.edit_distance import one_edit_links, text_key
 from tideledger.operators.joins import with_group_totals
 from tideledger.sources.scratch import materialize
 from tideledger.sources.warehouse import Warehouse
@@ -35,9 +35,9 @@ def cluster_names(jobs_per_name: DataFrame) -> DataFrame:
     Names are linked if, apart from case and padding, they are equal or one edit apart. A cluster
     follows links through any chain and is named after its busiest spelling.
     """
-    names = jobs_per_name.where(~is_blank("vendor_name")).withColumn("form", fold("vendor_name"))
+    names = jobs_per_name.where(~is_blank("vendor_name")).withColumn("form", text_key(fold("vendor_name")))
     names = materialize(names, "vendor-names")
-    clustered = with_component(names, "form", one_edit_links(names.select("form").distinct()), "vendor_name")
+    clustered = with_component(names, "form", one_edit_links(names.select(fold("vendor_name"))), "vendor_name")
     totals = {
         "canonical_name": F.min_by("vendor_name", F.struct(-F.col("jobs"), "vendor_name")),
         "cluster_names": F.count("*"),

@@ -22,7 +22,7 @@ def contact_email(contact: Column | str) -> Column:
 
 def contact_phone(contact: Column | str) -> Column:
     """The ASCII digits, possibly none, of a contact that is not an email; else null."""
-    return F.when(~is_email(contact), F.regexp_replace(contact, r"\D+", ""))
+    return F.when(is_email(contact), None).otherwise(F.regexp_replace(contact, r"\D+", ""))
 
 
 def normalize_hull_id(hull_id: Column | str) -> Column:

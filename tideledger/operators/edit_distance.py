@@ -6,43 +6,71 @@ their rests. A rest can come from at most one text per position and character of
 which bounds every group whatever the number of texts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A long text is edited block by block, with digests for what lies around the block. Spelling out
+# each of its rests would take the square of its length.
+BLOCK_LENGTH = 1_024
+
 _WHOLE = 0
+_REST = ("inside", "before", "after")
+
+
+def text_key(text: Column) -> Column:
+    """A short text itself, or the SHA-256 of one that is at least as long as that digest."""
+    return F.when(F.length(text) < 64, text).otherwise(F.sha2(text, 256))
 
 
-def one_edit_pairs(texts: DataFrame) -> DataFrame:
-    """Every pair ``lesser``, ``greater`` at distance 1 in a column of distinct non-null texts."""
+def one_edit_pairs(rows: DataFrame, text: str, block_length: int = BLOCK_LENGTH) -> DataFrame:
+    """Every two rows, as structs ``a`` and ``b``, whose texts are one edit apart; a's is the lesser.
+
+    The texts must be distinct. The rows are read three times.
+    """
     # Rests travel as hashes, which halves the shuffle; the final distance check removes collisions.
-    rests = _rests(texts).withColumn("rest", F.xxhash64("rest"))
-    a, b = F.col("a.text"), F.col("b.text")
-    replaced = (F.col("a.dropped") == F.col("b.dropped")) & (a < b)
-    inserted = (F.col("a.dropped") == _WHOLE) & (F.col("b.dropped") != _WHOLE)
-    return (
-        rests.alias("a")
-        .join(rests.alias("b"), "rest")
-        .where((replaced | inserted) & (F.levenshtein(a, b, 1) == 1))
-        .select(F.least(a, b).alias("lesser"), F.greatest(a, b).alias("greater"))
-        .distinct()
-    )
+    rests = _rests(rows.select(text), block_length).select("key", "dropped", F.xxhash64(*_REST).alias("rest"))
+    replaced = (F.col("x.dropped") == F.col("y.dropped")) & (F.col("x.key") < F.col("y.key"))
+    inserted = (F.col("x.dropped") == _WHOLE) & (F.col("y.dropped") != _WHOLE)
+    meetings = rests.alias("x").join(rests.alias("y"), "rest").where(replaced | inserted)
+    pairs = meetings.select("x.key", "y.key").toDF("x_key", "y_key").distinct()
+
+    records = rows.select(text_key(F.col(text)), F.struct(text, *rows.drop(text).columns))
+    for side in "xy":
+        pairs = pairs.join(records.toDF(f"{side}_key", side), f"{side}_key")
+    verified = pairs.where(F.levenshtein(F.col("x")[text], F.col("y")[text], 1) == 1)
+    return verified.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Enough pairs at distance 1 to connect the same texts as all pairs do, in linear number."""
-    least_replacement = F.min("text").over(Window.partitionBy("rest", "dropped"))
-    shortened = F.min(F.when(F.col("dropped") == _WHOLE, F.col("text"))).over(Window.partitionBy("rest"))
+def one_edit_links(texts: DataFrame, block_length: int = BLOCK_LENGTH) -> DataFrame:
+    """Pairs of ``text_key`` that connect the same texts as all pairs at distance 1, in linear number."""
+    least_replacement = F.min("key").over(Window.partitionBy(*_REST, "dropped"))
+    shortened = F.min(F.when(F.col("dropped") == _WHOLE, F.col("key"))).over(Window.partitionBy(*_REST))
     return (
-        _rests(texts)
-        .repartition("rest")
-        .select("text", F.array(least_replacement, shortened).alias("partners"))
-        .select("text", F.explode("partners").alias("partner"))
-        .where(F.col("text") != F.col("partner"))
+        _rests(texts.distinct(), block_length)
+        .repartition(*_REST)
+        .select("key", F.array(least_replacement, shortened).alias("partners"))
+        .select("key", F.explode("partners").alias("partner"))
+        .where(F.col("key") != F.col("partner"))
     )
 
 
-def _rests(texts: DataFrame) -> DataFrame:
-    """Each ``text`` once whole and once per ``dropped`` position, with the ``rest`` that is left."""
-    positions = F.explode(F.sequence(F.lit(_WHOLE), F.length("text")))
-    rest = F.concat(F.left("text", F.col("dropped") - 1), F.substr("text", F.col("dropped") + 1))
-    return texts.toDF("text").withColumn("dropped", positions).withColumn("rest", rest)
+def _rests(texts: DataFrame, block_length: int) -> DataFrame:
+    """Each block of each text once whole and once per ``dropped`` position, with what is left."""
+    text, start, dropped = F.col("text"), F.col("start"), F.col("dropped")
+    starts = F.explode(F.sequence(F.lit(0), F.length(text), F.lit(block_length)))
+    # The window has one character more than a block, since dropping one pulls the next in.
+    blocks = texts.toDF("text").withColumn("start", starts).select(
+        text_key(text).alias("key"),
+        text_key(F.left(text, start)).alias("before"),
+        F.substr(text, start + 1, F.lit(block_length + 1)).alias("window"),
+        text_key(F.substr(text, start + block_length + 1)).alias("after_block"),
+        text_key(F.substr(text, start + block_length + 2)).alias("after_window"),
+    )
+    shortened = F.concat(F.left("window", dropped - 1), F.substr("window", dropped + 1))
+    inside = F.when(dropped == _WHOLE, F.left("window", F.lit(block_length))).otherwise(shortened)
+    after = F.when(dropped == _WHOLE, F.col("after_block")).otherwise(F.col("after_window"))
+    return (
+        blocks.withColumn("dropped", F.explode(F.sequence(F.lit(_WHOLE), F.length("window"))))
+        .select("key", "dropped", "before", inside.alias("inside"), after.alias("after"))
+        .withColumn("inside", text_key(F.col("inside")))
+    )

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
 from tideledger.sources.scratch import materialize
-from tideledger.sources.tables import Table
+from tideledger.sources.tables import Marks, Table
 
 
-def load_all(table: Table, rows: DataFrame, key: str) -> Table:
+def load_all(table: Table, rows: DataFrame, key: str, marks: Marks | None = None) -> Table:
     """The first load or a full refresh: make the rows the whole table, and note its key."""
-    return table.replace(rows, marks={"key": key})
+    return table.replace(rows, {"key": key, **(marks or {})})
 
 
 def is_keyed(table: Table) -> bool:
@@ -25,16 +25,18 @@ def is_keyed(table: Table) -> bool:
     return "key" in table.version().marks
 
 
-def insert_new(table: Table, rows: DataFrame, key: str, among: Column | None = None) -> Table:
+def insert_new(
+    table: Table, rows: DataFrame, key: str, marks: Marks | None = None, among: Column | None = None
+) -> Table:
     """Add the rows whose key the table lacks; stored rows never change.
 
     ``among`` marks the stored rows that could have one of these keys, if that is known. Otherwise
     all stored keys are scanned, but only likely matches are shuffled.
     """
     if not table.exists():
-        return load_all(table, rows, key)
+        return load_all(table, rows, key, marks)
     stored = narrow_to_keys(table.read(), rows, key) if among is None else table.read().where(among)
-    return table.append(rows.join(stored.select(key), key, "left_anti"))
+    return table.append(rows.join(stored.select(key), key, "left_anti"), marks)
 
 
 def upsert(table: Table, rows: DataFrame, key: str, newest_first: Sequence[Column] = ()) -> Table:

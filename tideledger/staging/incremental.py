@@ -41,15 +41,22 @@ def within_lookback(moment: str, lookback: timedelta = LOOKBACK) -> Column:
 
 
 def load_new_bookings(table: Table, raw: DataFrame, run_time: datetime, full_refresh: bool = False) -> Table:
-    """One run of the bookings load: insert the first version of each id that the table lacks."""
+    """One run of the bookings load: insert the first version of each id that the table lacks.
+
+    Each run notes how many log rows it saw. If the log still has just that many up to the last
+    run's time, they are skipped; if rows have landed with an earlier time, all are read again.
+    """
     visible = synced_before(raw, run_time)
-    if full_refresh or not is_keyed(table):
-        return load_all(table, stamped(current_bookings(visible), run_time), "booking_id")
-    # Whatever landed before the newest stored row was seen by an earlier run.
-    seen_until = table.read().agg(F.unix_micros(F.max("synced_at"))).first()[0]
-    if seen_until is not None:
-        visible = visible.where(F.col("synced_at") >= F.timestamp_micros(F.lit(seen_until)))
-    return insert_new(table, stamped(current_bookings(visible), run_time), "booking_id")
+    starts_over = full_refresh or not is_keyed(table)
+    last_run = {} if starts_over else table.version().marks
+    seen_until = datetime.fromisoformat(last_run.get("seen_until", run_time.isoformat()))
+    was_seen = F.col("synced_at") < F.lit(seen_until)
+    earlier_rows, visible_rows = visible.agg(F.count_if(was_seen), F.count("*")).first()
+    unseen = visible.where(~was_seen) if earlier_rows == last_run.get("seen_rows") else visible
+
+    load = load_all if starts_over else insert_new
+    marks = {"seen_until": run_time.isoformat(), "seen_rows": visible_rows}
+    return load(table, stamped(current_bookings(unseen), run_time), "booking_id", marks)
 
 
 def merge_work_orders(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.reshape import fan_out
-from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Table
 from tideledger.streaming.batches import batch_mark, has_batch
 
@@ -31,19 +30,17 @@ def post_versions(
 ) -> DataFrame:
     """Post the batch's versions that are their key's greatest by ``order``; return its entries.
 
-    Keys must not be null.
+    Null is a key like any other. Versions that are equal in ``order`` are taken for copies.
     """
     if not has_batch(ledger, batch_id):
-        newest_first = [F.desc(name) for name in order]
         if len(ledger.version().folders) >= max_batches:
-            standing = best_per_key(ledger.read().where("sign = 1"), [key], newest_first)
+            standing = best_per_key(ledger.read().where("sign = 1"), [key], [F.desc(name) for name in order])
             ledger.replace(standing.withColumn("batch_id", F.lit(-1)), ledger.version().marks)
-        arrivals = best_per_key(versions, [key], newest_first)
-        entries = arrivals.withColumn("sign", F.lit(1))
+        rivals = versions.withColumn("is_posted", F.lit(False))
         if ledger.exists():
-            arrivals = materialize(arrivals, "arrivals")
-            posted = narrow_to_keys(ledger.read().where("sign = 1"), arrivals, key)
-            entries = _replacements(arrivals, best_per_key(posted, [key], newest_first), key, order)
+            posted = narrow_to_keys(ledger.read().where("sign = 1"), versions, key)
+            rivals = rivals.union(posted.select(*versions.columns, F.lit(True)))
+        entries = _replacements(rivals, key, order)
         ledger.append(entries.withColumn("batch_id", F.lit(batch_id)), batch_mark(batch_id))
     return ledger.read([str(batch_id)])
 
@@ -61,13 +58,16 @@ def moved_totals(totals: Table, changes: DataFrame, group: Sequence[str], count:
     return changes.groupBy(*group).agg(*sums).where(F.col(count) > 0)
 
 
-def _replacements(arrivals: DataFrame, standing: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    version = F.struct(*arrivals.columns)
-    paired = arrivals.select(key, version.alias("new")).join(standing.select(key, version.alias("old")), key, "left")
-    new_rank, old_rank = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("new", "old"))
+def _replacements(rivals: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The entries of the keys whose greatest new version outranks their greatest posted one."""
+    values = [name for name in rivals.columns if name not in (key, "is_posted", *order)]
+    version = F.struct(F.struct(*order).alias("rank"), F.struct(*values).alias("content"))
+    is_posted = F.col("is_posted")
     return (
-        paired.where(F.isnull("old") | (new_rank > old_rank))
-        .select(fan_out({"version": F.col("new"), "sign": 1}, {"version": F.col("old"), "sign": -1}))
+        rivals.groupBy(key)
+        .agg(F.max(F.when(~is_posted, version)).alias("new"), F.max(F.when(is_posted, version)).alias("old"))
+        .where(F.isnull("old") | (F.col("new.rank") > F.col("old.rank")))
+        .select(key, fan_out({"version": F.col("new"), "sign": 1}, {"version": F.col("old"), "sign": -1}))
         .where(F.isnotnull("version"))
-        .select("version.*", "sign")
+        .select(key, "version.rank.*", "version.content.*", "sign")
     )

@@ -26,9 +26,7 @@ def track_owner_mrr(events: DataFrame, warehouse: Warehouse, owners: DataFrame)
 
     An amount is taken back from the owner who was credited, even if ``owners`` has changed since.
     """
-    # The prefix makes the events without an id one subscription, apart from that with an empty id.
-    subscription = F.coalesce(F.concat(F.lit("#"), "sub_id"), F.lit("")).alias("subscription")
-    versions = events.select(subscription, *EVENT_ORDER, billing_email(), "mrr_amount", is_active().alias("is_active"))
+    versions = events.select("sub_id", *EVENT_ORDER, billing_email(), "mrr_amount", is_active().alias("is_active"))
     payers = Lookup(owners_by_email(owners).drop("owner_name"), ["email"])
     ledger, totals = warehouse["subscription_ledger"], warehouse["owner_mrr"]
 
@@ -36,7 +34,7 @@ def track_owner_mrr(events: DataFrame, warehouse: Warehouse, owners: DataFrame)
         if has_batch(totals, batch_id):
             return
         credited = payers.join_to(batch, "record_id").fillna(UNMATCHED, "owner_id").drop("email")
-        entries = post_versions(ledger, credited, batch_id, "subscription", EVENT_ORDER)
+        entries = post_versions(ledger, credited, batch_id, "sub_id", EVENT_ORDER)
         changes = entries.where("is_active").select(
             "owner_id",
             F.col("sign").alias("active_subscriptions"),
@@ -53,14 +51,14 @@ def track_owner_mrr(events: DataFrame, warehouse: Warehouse, owners: DataFrame)
 def track_vendor_kpis(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``live_vendor_kpis`` at the utilization and response metrics of the latest reports."""
     measures = order_measures()
-    versions = clean_work_orders(reports.where(F.isnotnull("work_order_id"))).select(
-        "work_order_id", *SYNC_ORDER, "vendor_name", *(value.alias(name) for name, value in measures.items())
-    )
     ledger, totals = warehouse["work_order_ledger"], warehouse["vendor_totals"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(totals, batch_id):
-            entries = post_versions(ledger, batch, batch_id, "work_order_id", SYNC_ORDER)
+            versions = clean_work_orders(batch).select(
+                "work_order_id", *SYNC_ORDER, "vendor_name", *(value.alias(name) for name, value in measures.items())
+            )
+            entries = post_versions(ledger, versions, batch_id, "work_order_id", SYNC_ORDER)
             # Subtracting huge floats would leave a residue, so each has a row that vanishes with it.
             changes = entries.select(
                 "vendor_name",
@@ -70,7 +68,7 @@ def track_vendor_kpis(reports: DataFrame, warehouse: Warehouse) -> DataStreamWri
             totals.replace(moved_totals(totals, changes, ["vendor_name", "outlier"], "jobs"), batch_mark(batch_id))
         warehouse["live_vendor_kpis"].replace(with_metric_id(vendor_metric_rows(totals.read().drop("outlier"))))
 
-    return batch_writer(versions, warehouse, "vendor_kpis", apply)
+    return batch_writer(reports.where(F.isnotnull("work_order_id")), warehouse, "vendor_kpis", apply)
 
 
 @job
