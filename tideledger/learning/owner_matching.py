@@ -44,6 +44,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     part = F.col("profile").getField
     contact = F.coalesce(part("handle"), part("email"), F.right(part("phone"), F.lit(MIN_PHONE_DIGITS)))
     given, family, hull = part("given"), part("family"), part("hull")
+    given_in_full = F.when(F.length(given) > 1, given)
     agreements = [
         (contact, family),
         (contact, given),
@@ -51,17 +52,17 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
         (hull, family),
         (hull, given),
         (part("boat"), family),
-        (F.when(F.length(given) > 1, given), family),
+        (given_in_full, family),
     ]
     blocks = (
         F.when(first.isNotNull() & second.isNotNull(), F.xxhash64(F.lit(number), first, second))
         for number, (first, second) in enumerate(agreements)
     )
-    gaps = sum(_is_missing(value) for value in (agreements[-1][0], contact, hull))
+    gaps = sum(value.isNull().cast("int") for value in (given_in_full, contact, hull))
     members = profiles.select("booking_id", gaps.alias("gaps"), F.explode(F.array(*blocks)).alias("block")).dropna()
     anchor = F.min(F.struct("gaps", "booking_id"))["booking_id"]
     return (
-        with_group_totals(members, "block", "booking_id", anchor=anchor)
+        with_group_totals(materialize(members, "blocks"), "block", "booking_id", anchor=anchor)
         .where(F.col("booking_id") != F.col("anchor"))
         .select(F.col("booking_id").alias("booking_a"), F.col("anchor").alias("booking_b"))
         .distinct()
@@ -120,7 +121,3 @@ def resolve_owners_learned(spark: SparkSession, data_dir: str, warehouse_dir: st
     stored = warehouse["learned_booking_owners"].replace(assignments).read()
     warehouse["learned_owners"].replace(learned_owner_records(stored))
     return stored.select("booking_id", "owner_id", "customer_full_name", "customer_email", "customer_phone", "hull_id")
-
-
-def _is_missing(value: Column) -> Column:
-    return value.isNull().cast("int")

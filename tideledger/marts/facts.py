@@ -70,7 +70,7 @@ def build_work_order_facts(spark: SparkSession, data_dir: str, warehouse_dir: st
         lambda: warehouse["vendors"].replace(vendor_records(orders)).read(),
     )
     require_parents(Relationship("work_order_vendor", facts.select("vendor_id"), vendors.select("vendor_id")))
-    return facts
+    return facts.drop("created_month")
 
 
 @job
@@ -88,7 +88,7 @@ def build_booking_facts(spark: SparkSession, data_dir: str, warehouse_dir: str |
         Relationship("booking_owner", facts.select("owner_id"), owners.select("owner_id")),
         Relationship("booking_boat", facts.select("boat_id"), boats.select("boat_id")),
     )
-    return facts
+    return facts.drop("synced_month")
 
 
 @job

@@ -31,7 +31,8 @@ def one_edit_pairs(rows: DataFrame, text: str, block_length: int = BLOCK_LENGTH)
     rests = _rests(rows.select(text), block_length).select("key", "dropped", F.xxhash64(*_REST).alias("rest"))
     replaced = (F.col("x.dropped") == F.col("y.dropped")) & (F.col("x.key") < F.col("y.key"))
     inserted = (F.col("x.dropped") == _WHOLE) & (F.col("y.dropped") != _WHOLE)
-    meetings = rests.alias("x").join(rests.alias("y"), "rest").where(replaced | inserted)
+    # Spark's size estimate ignores the explode, so without the hint it might broadcast all rests.
+    meetings = rests.alias("x").join(rests.alias("y").hint("merge"), "rest").where(replaced | inserted)
     pairs = meetings.select("x.key", "y.key").toDF("x_key", "y_key").distinct()
 
     records = rows.select(text_key(F.col(text)), F.struct(text, *rows.drop(text).columns))

@@ -12,6 +12,7 @@ from tideledger.sources.tables import Layout, Table
 
 # Logs are appended in time order, so they need no shuffle, and the files' statistics locate a day.
 _SYNC_LOG = Layout("synced_month", lambda: utc_month("synced_at"), cluster_by=("synced_at",))
+_BY_CREATED_MONTH = Layout("created_month", lambda: F.trunc("created_day", "month"), cluster_by=("created_day",))
 _SCREENED = Layout("verdict")
 _LEDGER = Layout("batch_id")
 _METRICS = Layout(gather_by=("metric_group", "dimension_type"), cluster_by=("metric_group", "dimension_type"))
@@ -25,6 +26,8 @@ LAYOUTS = {
     "work_orders": Layout(
         "created_day", lambda: utc_day("created_at_utc"), gather_by=("created_day",), cluster_by=("vendor_name",)
     ),
+    "work_order_facts": _BY_CREATED_MONTH,
+    "booking_facts": Layout("synced_month", lambda: F.trunc("synced_day", "month"), cluster_by=("synced_day",)),
     "kpis": _METRICS,
     "published_kpis": _METRICS,
     "live_vendor_kpis": _METRICS,
@@ -42,7 +45,7 @@ LAYOUTS = {
     "status_changes": _SYNC_LOG,
     "uncounted_reports": _SYNC_LOG,
     "on_time_reports": Layout("created_day", gather_by=("created_day",)),
-    "vendor_daily_jobs": Layout("created_month", lambda: F.trunc("created_day", "month"), cluster_by=("created_day",)),
+    "vendor_daily_jobs": _BY_CREATED_MONTH,
 }
 
 
