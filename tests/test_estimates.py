@@ -6,15 +6,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, bag, day, duck, event, raw_frame, report, settings, values
+from tests.support import AS_IF_LARGE, bag, booking, day, duck, event, raw_frame, report, settings, values
 from tideledger.learning.churn import churn_probabilities, predict_subscription_churn, revenue_at_risk
-from tideledger.learning.owner_matching import resolve_owners_learned, score_owner_matches
+from tideledger.learning.match_features import booking_profiles
+from tideledger.learning.owner_matching import candidate_pairs, resolve_owners_learned, score_owner_matches
 from tideledger.learning.service_types import classify_service_types, propose_categories
 from tideledger.learning.turnaround import predict_turnaround
 from tideledger.quality.contacts import approx_frequent_contacts, frequent_contacts
 from tideledger.reports.revenue import revenue_by_plan
 from tideledger.reports.sketches import PERCENTILES, approx_response_percentiles, approx_vendor_job_counts
 from tideledger.sources.literals import literal_rows
+from tideledger.staging.bookings import clean_bookings
 from tideledger.staging.subscriptions import read_subscription_events
 
 
@@ -135,6 +137,16 @@ def test_learned_owners_agree_with_held_out_verdicts(spark, medium_dir, warehous
     assert {(row.owner_id,): row.bookings for row in owners.collect()} == bag(resolved.select(["owner_id"]))
 
 
+def test_a_name_alone_pairs_bookings_only_while_it_seems_to_be_one_persons(spark):
+    def pairs(*contacts):
+        rows = [booking(n, n, raw_contact=contact, hull_id=f"HULL000{n}") for n, contact in enumerate(contacts)]
+        return values(candidate_pairs(booking_profiles(clean_bookings(raw_frame(spark, "raw_bookings", rows)))), "*")
+
+    # Made-up contacts of people who are all called Ann Lee.
+    assert pairs("ann.lee.84@mail.example", "555-0100") == [("1", "0")]
+    assert pairs("ann.lee.84@mail.example", "555-0100", "ann.lee.x7@mail.example") == []
+
+
 def test_turnaround_beats_the_best_constant(spark, medium_dir):
     logs = predict_turnaround(spark, medium_dir).dropna().select(F.log1p("actual_hours"), F.log1p("predicted_hours"))
     frame = logs.toDF("actual", "predicted").toPandas()

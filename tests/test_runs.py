@@ -1,10 +1,11 @@
 """Whole runs and the command line: what gets written when things go wrong. Rows are made up."""
 
+import json
 from dataclasses import replace
 
 import pytest
 
-from tests.support import bag, booking, crash_at, day, event, report, values
+from tests.support import bag, booking, crash_at, day, event, raw_frame, report, values
 from tideledger.cli import main
 from tideledger.plans.build import FullBuild
 from tideledger.plans.gates import publish_validated_kpis, run_gated
@@ -28,6 +29,13 @@ def test_a_failed_gate_keeps_its_results_and_nothing_later_is_written(spark, war
     assert (results.count(), values(results.where("NOT passed"), "column_name")) == (14, [("hull_id",)])
 
 
+def test_the_snapshot_of_a_gated_run_leaves_landed_records_alone(spark, warehouse, sound_dir):
+    landed = warehouse["raw_bookings"].replace(raw_frame(spark, "raw_bookings", [booking(9, 9)]))
+    ingested = FullBuild.from_folders(spark, sound_dir, warehouse.folder).ingest()
+    assert values(ingested.logs.bookings, "record_id") == [(1,)]
+    assert values(landed.read(), "record_id") == [(9,)]
+
+
 def test_a_failed_run_leaves_the_published_kpis(spark, warehouse, sound_dir, empty_dir):
     published = bag(publish_validated_kpis(spark, sound_dir, warehouse.folder))
     assert publish_validated_kpis(spark, empty_dir, warehouse.folder).isEmpty()
@@ -68,6 +76,15 @@ def test_command_line_builds_and_checks_single_layers(spark, warehouse, data_dir
     assert capsys.readouterr().out.count("FAILED") == 1
 
 
+def test_command_line_builds_from_all_feeds_that_have_landed(spark, warehouse, data_dir_with):
+    for number in (1, 2):
+        payload = json.dumps({"sub_id": f"s{number}", "mrr_amount": "10", "event_type": "created"})
+        record = {"record_id": number, "stream_name": "subscriptions", "payload": payload, "synced_at": day(number)}
+        data_dir = data_dir_with(sync_feed=[record])
+        assert main(["build", data_dir, warehouse.folder, "--from-feed", "--mode", "incremental"]) == 0
+    assert set(values(warehouse["kpis"].read().where("metric_name = 'ACTIVE_MRR'"), "metric_value")) == {(20,)}
+
+
 def test_command_line_lists_and_runs_jobs(spark, sound_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "revenue_by_plan" in capsys.readouterr().out

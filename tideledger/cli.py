@@ -14,6 +14,7 @@ from tideledger.plans.gates import all_succeeded, publish_if_valid, run_gated
 from tideledger.plans.recovery import resume_build
 from tideledger.session import cluster_session, local_session
 from tideledger.sources.category_lookup import read_category_csv, service_categories
+from tideledger.sources.sync_feed import ingest_sync_feed, landed_logs
 from tideledger.sources.warehouse import Warehouse
 from tideledger.streaming import live_kpis, loads, monitors
 from tideledger.streaming.batches import StreamJob, read_landed
@@ -66,6 +67,9 @@ def _build(options: argparse.Namespace) -> int:
     spark = _session(options)
     kind = IncrementalBuild if options.mode == "incremental" else FullBuild
     build = kind.from_folders(spark, options.data_dir, options.warehouse_dir, options.run_time)
+    if options.from_feed:
+        ingest_sync_feed(spark, options.data_dir, options.warehouse_dir)
+        build = replace(build, logs=landed_logs(build.warehouse))
     if options.lookup_csv:
         build = replace(build, category_map=read_category_csv(spark, options.lookup_csv))
 
@@ -143,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--mode", choices=("full", "incremental", "gated", "publish", "resume"), default="full")
     build.add_argument("--layers", nargs="+", choices=LAYERS)
     build.add_argument("--run-time", **run_time)
+    build.add_argument("--from-feed", action="store_true", help="land the sync feed and build from all that has landed")
     build.add_argument("--lookup-csv", help="take the service categories from this CSV file")
 
     check = commands.add_parser("check", help="run the data checks on stored layers")

@@ -12,6 +12,7 @@ from tideledger.learning.training import OddsModel, is_held_out
 from tideledger.operators.components import with_component
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.joins import with_group_totals
+from tideledger.operators.reshape import fan_out
 from tideledger.sources.raw import read_raw
 from tideledger.sources.scratch import materialize
 from tideledger.sources.warehouse import Warehouse
@@ -34,36 +35,47 @@ def fit_match_model(compared: DataFrame) -> OddsModel:
     return OddsModel.fit(training, MATCH_FEATURES, "same_owner", prior_weight=1.0)
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Each booking paired with the anchor of every block that it belongs to.
+def block_members(profiles: DataFrame) -> DataFrame:
+    """One row per booking and ``block``, the bookings that agree with it in two parts.
 
-    A block is the bookings that agree in two parts, so that a typo, a new contact or a new boat
-    spoils only some of a booking's blocks, and a front-desk email alone makes none. Its anchor is
-    its most complete booking. The pairs are linear in the bookings however large a block is.
+    A typo, a new contact or a new boat spoils only some of a booking's blocks, and a front-desk
+    email alone makes none. Blocks that rest on names only also carry the booking's ``own_handle``.
     """
     part = F.col("profile").getField
     contact = F.coalesce(part("handle"), part("email"), F.right(part("phone"), F.lit(MIN_PHONE_DIGITS)))
     given, family, hull = part("given"), part("family"), part("hull")
     given_in_full = F.when(F.length(given) > 1, given)
+    own_handle = F.when(part("email").contains(family), F.xxhash64(part("handle")))
     agreements = [
-        (contact, family),
-        (contact, given),
-        (contact, hull),
-        (hull, family),
-        (hull, given),
-        (part("boat"), family),
-        (given_in_full, family),
+        (contact, family, None),
+        (contact, given, None),
+        (contact, hull, None),
+        (hull, family, None),
+        (hull, given, None),
+        (part("boat"), family, own_handle),
+        (given_in_full, family, own_handle),
     ]
     blocks = (
-        F.when(first.isNotNull() & second.isNotNull(), F.xxhash64(F.lit(number), first, second))
-        for number, (first, second) in enumerate(agreements)
+        {"block": F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(F.lit(number), a, b)), "own_handle": handle}
+        for number, (a, b, handle) in enumerate(agreements)
     )
     gaps = sum(value.isNull().cast("int") for value in (given_in_full, contact, hull))
-    members = profiles.select("booking_id", gaps.alias("gaps"), F.explode(F.array(*blocks)).alias("block")).dropna()
-    anchor = F.min(F.struct("gaps", "booking_id"))["booking_id"]
+    return profiles.select("booking_id", gaps.alias("gaps"), fan_out(*blocks)).where(F.isnotnull("block"))
+
+
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Each booking paired with the most complete booking of each of its blocks.
+
+    The pairs are linear in the bookings however large a block is. Namesakes multiply as the data
+    grows, so a shared name counts for nothing once different people's emails appear under it.
+    """
+    totals = {
+        "anchor": F.min(F.struct("gaps", "booking_id"))["booking_id"],
+        "seems_one_person": F.min("own_handle").eqNullSafe(F.max("own_handle")),
+    }
     return (
-        with_group_totals(materialize(members, "blocks"), "block", "booking_id", anchor=anchor)
-        .where(F.col("booking_id") != F.col("anchor"))
+        with_group_totals(materialize(block_members(profiles), "blocks"), "block", "booking_id", **totals)
+        .where(F.col("seems_one_person") & (F.col("booking_id") != F.col("anchor")))
         .select(F.col("booking_id").alias("booking_a"), F.col("anchor").alias("booking_b"))
         .distinct()
     )

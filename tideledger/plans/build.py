@@ -96,8 +96,8 @@ class FullBuild:
             run_together(self.warehouse.spark, *(partial(self.build_table, table) for table in LAYERS[layer]))
 
     def ingest(self) -> "FullBuild":
-        """Store the lookup and the raw logs in the warehouse; the build returned reads those."""
-        writes = [partial(self.warehouse[name].replace, log) for name, log in self.logs.by_table().items()]
+        """Store the lookup and a snapshot of the raw logs; the build returned reads those."""
+        writes = [partial(self.warehouse[f"input_{name}"].replace, log) for name, log in self.logs.by_source().items()]
         *raw_tables, _ = run_together(self.warehouse.spark, *writes, partial(self.build_layers, "lookup"))
         return replace(self, logs=RawLogs(*(table.read().drop("synced_month") for table in raw_tables)))
 

@@ -18,12 +18,13 @@ def source_freshness(logs: RawLogs, stale_after: timedelta) -> DataFrame:
 
     Times are counted in clock hours, the sync's rhythm. A source without rows is stale.
     """
-    syncs = union_all(log.select(F.lit(source).alias("source"), "synced_at") for source, log in vars(logs).items())
+    by_source = logs.by_source()
+    syncs = union_all(log.select(F.lit(source).alias("source"), "synced_at") for source, log in by_source.items())
     hours = syncs.groupBy("source", F.floor(F.unix_seconds("synced_at") / HOUR.seconds).alias("hour")).agg(
         F.max("synced_at").alias("synced_at")
     )
     gaps = hours.withColumn("gap", F.col("hour") - F.lag("hour").over(Window.partitionBy("source").orderBy("hour")))
-    every_source = literal_rows(hours.sparkSession, [(source,) for source in vars(logs)], "source string")
+    every_source = literal_rows(hours.sparkSession, [(source,) for source in by_source], "source string")
     sources = union_all([gaps, every_source]).groupBy("source").agg(
         F.max("synced_at").alias("last_synced_at"), F.max("hour").alias("hour"), F.max("gap").alias("longest_gap_hours")
     )

@@ -1,6 +1,6 @@
 """The raw tables as the sync lands them, read with declared schemas."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -71,6 +71,9 @@ class RawLogs:
             read_raw(spark, data_dir, "raw_subscription_events"),
         )
 
+    def by_source(self) -> dict[str, DataFrame]:
+        return {"bookings": self.bookings, "work_orders": self.work_orders, "subscriptions": self.subscriptions}
+
     def by_table(self) -> dict[str, DataFrame]:
         return {
             "raw_bookings": self.bookings,
@@ -82,4 +85,4 @@ class RawLogs:
         return sync_horizon(self.bookings, self.work_orders, self.subscriptions)
 
     def as_of(self, moment: datetime) -> "RawLogs":
-        return replace(self, **{source: synced_before(log, moment) for source, log in vars(self).items()})
+        return RawLogs(**{source: synced_before(log, moment) for source, log in self.by_source().items()})

@@ -13,7 +13,7 @@ from tideledger.functions.times import parse_instant
 from tideledger.jobs import job
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.merge import insert_new
-from tideledger.sources.raw import SCHEMAS, read_raw, sync_period
+from tideledger.sources.raw import SCHEMAS, RawLogs, read_raw, sync_period
 from tideledger.sources.scratch import materialize
 from tideledger.sources.warehouse import Warehouse
 
@@ -89,6 +89,12 @@ def land_records(records: DataFrame, warehouse: Warehouse, stream_names: Iterabl
     run_together(warehouse.spark, *inserts)
 
 
+def landed_logs(warehouse: Warehouse) -> RawLogs:
+    """Everything that has been landed in the warehouse's raw tables, as the input of a build."""
+    logs = {name: warehouse[stream.table].read().drop("synced_month") for name, stream in STREAMS.items()}
+    return RawLogs(**logs)
+
+
 @job
 def ingest_sync_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the feed in the three raw tables, set unusable records aside, and tell each one's fate."""

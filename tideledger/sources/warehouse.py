@@ -35,6 +35,9 @@ LAYOUTS = {
     "raw_work_orders": _SYNC_LOG,
     "raw_subscription_events": _SYNC_LOG,
     "rejected_records": _SYNC_LOG,
+    "input_bookings": _SYNC_LOG,
+    "input_work_orders": _SYNC_LOG,
+    "input_subscriptions": _SYNC_LOG,
     "synced_work_orders": _SYNC_LOG,
     "screened_bookings": _SCREENED,
     "screened_work_orders": _SCREENED,
