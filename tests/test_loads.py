@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, booking, crash_at, day, raw_frame, report, values
+from tideledger.marts.kpis import build_executive_kpis
 from tideledger.sources.category_lookup import service_categories
 from tideledger.sources.sync_feed import STREAMS, ingest_sync_feed
+from tideledger.staging.bookings import stage_bookings
 from tideledger.staging.incremental import load_new_bookings, merge_work_orders, repair_created_days
 from tideledger.staging.schema_evolution import column_name, merge_evolving_batch
 from tideledger.staging.work_orders import stage_work_orders
@@ -54,6 +56,26 @@ def test_full_refresh_replaces_the_table_by_day_and_vendor(spark, warehouse, dat
     assert pq.ParquetFile(file.removeprefix("file:")).read()["vendor_name"].to_pylist() == ["A", "B", "C"]
 
 
+@pytest.mark.parametrize(("job", "name"), [(stage_bookings, "bookings"), (build_executive_kpis, "kpis")])
+def test_stored_files_are_sorted_by_their_clustering(spark, small_dir, warehouse, job, name):
+    job(spark, small_dir, warehouse.folder)
+    table = warehouse[name]
+    for file in table.read().inputFiles():
+        stored = pq.ParquetFile(file.removeprefix("file:")).read(table.layout.cluster_by)
+        order = [(column, "ascending") for column in table.layout.cluster_by]
+        assert stored == stored.sort_by(order, null_placement="at_start")
+
+
+def test_orders_at_the_ends_of_the_calendar_can_move(spark, warehouse, categories):
+    ends = ["9999-12-31 23:00:00-05:00", "0001-01-01 00:00:00+05:30", "1582-10-10"]
+    reports = [report(number, text, created_at=text) for number, text in enumerate(ends)]
+    reports += [report(n, text, created_at="2025-07-09", synced_at=day(9)) for n, text in enumerate(ends, 10)]
+    raw, table = raw_frame(spark, "raw_work_orders", reports), warehouse["work_orders"]
+    for run_time in (day(2), day(10)):
+        merge_work_orders(table, raw, categories, run_time)
+    assert values(table.read(), "record_id") == [(10,), (11,), (12,)]
+
+
 def test_bookings_load_survives_a_crash_and_takes_new_columns(spark, warehouse):
     versions = [booking(1, 1), booking(2, 1, boat_name="Renamed", synced_at=day(3)), booking(3, 2, synced_at=day(3))]
     raw, table = raw_frame(spark, "raw_bookings", versions), warehouse["bookings"]

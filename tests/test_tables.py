@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import crash_at, values
+from tests.support import crash_at, settings, values
 from tideledger.operators.merge import insert_new, upsert
 from tideledger.sources.files import Folder
 from tideledger.sources.literals import literal_rows
@@ -88,6 +88,15 @@ def test_columns_are_appended_and_never_dropped_or_retyped(table, rows):
         table.append(rows(("e", "one", 0.5), schema="id string, part string, amount double"))
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+    part = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 100).cast("string"))
+    rows = spark.range(0, 300_000, 1, 16).select(F.xxhash64("id").alias("id"), part.alias("part"))
+    table = Table(spark, str(tmp_path), Layout("part", gather_by=("part",), cluster_by=("id",)))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        table.replace(rows)
+    assert len(table.read(["hot"]).inputFiles()) > 3
+
+
 def test_compaction_keeps_rows_and_marks(table, rows):
     before = values(table.append(rows(("d", "one", 4)), {"batch_id": 3}).read(), "*")
     version = table.compact().version()

@@ -95,6 +95,17 @@ class FullBuild:
         for layer in layers:
             run_together(self.warehouse.spark, *(partial(self.build_table, table) for table in LAYERS[layer]))
 
+    def build_all(self) -> None:
+        """Build every layer. Owners and boats need only the bookings, so they don't wait for the orders."""
+
+        def from_bookings() -> None:
+            self.build_table("bookings")
+            self.build_layers("intermediate")
+
+        self.build_layers("lookup")
+        run_together(self.warehouse.spark, from_bookings, partial(self.build_table, "work_orders"))
+        self.build_layers("marts")
+
     def ingest(self) -> "FullBuild":
         """Store the lookup and a snapshot of the raw logs; the build returned reads those."""
         writes = [partial(self.warehouse[f"input_{name}"].replace, log) for name, log in self.logs.by_source().items()]

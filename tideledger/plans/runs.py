@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideledger.jobs import job
 from tideledger.operators.reshape import union_all
-from tideledger.plans.build import CHECKED_LAYERS, LAYER_OF, LAYERS, FullBuild, IncrementalBuild, check_layers
+from tideledger.plans.build import CHECKED_LAYERS, LAYER_OF, FullBuild, IncrementalBuild, check_layers
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.incremental import closing_runs
 
@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 def run_all_layers(build: FullBuild) -> list[Row]:
     """Build every layer, then check all of them in one job; failed checks are logged and returned."""
-    build.build_layers(*LAYERS)
+    build.build_all()
     failed = [check for check in check_layers(build.warehouse, CHECKED_LAYERS, build.run_time) if not check.passed]
     if failed:
         findings = (f"{check.table_name}.{check.column_name} {check.check_name} ({check.failures})" for check in failed)

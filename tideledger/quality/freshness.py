@@ -16,7 +16,8 @@ HOUR = timedelta(hours=1)
 def source_freshness(logs: RawLogs, stale_after: timedelta) -> DataFrame:
     """Per source: its last sync, how far that is behind the freshest source's, and its longest gap.
 
-    Times are counted in clock hours, the sync's rhythm. A source without rows is stale.
+    Times are counted in clock hours, the sync's rhythm, so the windows see one row per hour at most.
+    A source without rows is stale.
     """
     by_source = logs.by_source()
     syncs = union_all(log.select(F.lit(source).alias("source"), "synced_at") for source, log in by_source.items())

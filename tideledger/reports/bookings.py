@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tideledger.entities.boats import MIN_HULL_LENGTH, boat_id, name_candidate
 from tideledger.entities.linked_owners import booking_links, owner_components, without_stand_ins
-from tideledger.entities.owners import assign_owners, owner_records, stored_identities, with_identity
+from tideledger.entities.owners import assign_owners, stored_identities, with_identity
 from tideledger.functions.numbers import MONEY, money_or_zero, money_sum
 from tideledger.functions.text import non_empty
 from tideledger.jobs import job
 from tideledger.marts.facts import booking_facts
-from tideledger.marts.revenue import owners_by_email, revenue_by_email
+from tideledger.marts.revenue import revenue_by_email
 from tideledger.operators.reshape import fan_out, union_all
 from tideledger.operators.sequences import state_changes
 from tideledger.sources.literals import literal_rows
@@ -27,6 +27,7 @@ def summarize_owners(identities: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("owner_key")
         .agg(
             F.min(name_candidate("customer_full_name"))["name"].alias("owner_name"),
+            F.max("customer_email").alias("owner_email"),
             F.count("*").alias("bookings"),
             F.count_distinct(non_empty("hull_id")).alias("boats"),
             F.count_distinct(non_empty("marina_code")).alias("marinas"),
@@ -35,8 +36,9 @@ def summarize_owners(identities: DataFrame, events: DataFrame) -> DataFrame:
         .where(F.isnotnull("owner_key"))
         .withColumn("owner_id", F.md5("owner_key"))
     )
-    paying = revenue_by_email(events).join(owners_by_email(owner_records(identities)).drop("owner_name"), "email")
-    return booked.join(paying, "owner_id", "left").select(
+    # Owners without an email travel under their own id; under null they would all meet in one task.
+    pays = (F.coalesce("owner_email", "owner_id") == F.col("email")) & F.isnotnull("owner_email")
+    return booked.join(revenue_by_email(events), pays, "left").select(
         "owner_id",
         "owner_name",
         "bookings",

@@ -23,6 +23,7 @@ def rank_owners(events: DataFrame, owners: DataFrame, count: int) -> DataFrame:
     total = revenue.agg(F.sum("active_mrr").cast("double")).scalar()
     order = (F.desc("active_mrr"), "owner_id")
     top = revenue.where(F.isnotnull("owner_id") & F.isnotnull("active_mrr")).orderBy(*order).limit(count)
+    # The window sees only the listed owners.
     down_the_list = Window.orderBy(*order)
     return top.select(
         F.row_number().over(down_the_list).alias("position"),
