@@ -12,7 +12,7 @@ from tideledger.marts.kpis import build_executive_kpis
 from tideledger.sources.category_lookup import service_categories
 from tideledger.sources.sync_feed import STREAMS, ingest_sync_feed
 from tideledger.staging.bookings import stage_bookings
-from tideledger.staging.incremental import load_new_bookings, merge_work_orders, repair_created_days
+from tideledger.staging.incremental import deciding_reports, load_new_bookings, merge_work_orders, repair_created_days
 from tideledger.staging.schema_evolution import column_name, merge_evolving_batch
 from tideledger.staging.work_orders import stage_work_orders
 
@@ -101,6 +101,18 @@ def test_bookings_that_land_with_an_old_sync_time_are_still_loaded(spark, wareho
     assert values(table.read(), "booking_id", "loaded_at") == [("1", day(6)), ("2", day(6))]
 
 
+def test_a_merge_shuffles_only_the_tail_and_the_orders_dated_ahead(spark):
+    reports = [
+        report(1, "in the tail", synced_at=day(7)),
+        report(2, "ahead", created_at="2025-07-06 20:00:00-05:00"),
+        report(3, "ahead", synced_at=day(2)),
+        report(4, "just before", created_at="2025-07-06 22:00:00", synced_at=day(6, 23)),
+        report(5, "long before"),
+    ]
+    kept = deciding_reports(raw_frame(spark, "raw_work_orders", reports), day(7))
+    assert values(kept, "record_id") == [(1,), (2,), (3,)]
+
+
 def test_merge_misses_old_orders_until_their_days_are_repaired(spark, warehouse, categories):
     reports = [
         report(1, "late", status="in progress"),

@@ -5,7 +5,7 @@ late reports on older orders wait for a repair of their days or for a full refre
 a table with all raw rows, as a full build leaves it, starts over with one row per id.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,17 @@ def load_new_bookings(table: Table, raw: DataFrame, run_time: datetime, full_ref
     return load(table, stamped(current_bookings(unseen), run_time), "booking_id", marks)
 
 
+def deciding_reports(raw: DataFrame, start: datetime) -> DataFrame:
+    """Enough of the log to find the latest report of every order ever dated ``start`` or later.
+
+    That is the log's tail and, of the rest, only the few orders that were dated ahead of their sync.
+    """
+    tail, older = raw.where(F.col("synced_at") >= F.lit(start)), synced_before(raw, start)
+    maybe_ahead = older.where(may_be_since("created_at", start.astimezone(UTC).date()))
+    dated_ahead = maybe_ahead.where(parse_instant("created_at") >= F.lit(start))
+    return tail.unionByName(narrow_to_keys(older, dated_ahead, "work_order_id"))
+
+
 def merge_work_orders(
     table: Table,
     raw: DataFrame,
@@ -72,14 +83,8 @@ def merge_work_orders(
     if full_refresh or not is_keyed(table):
         orders = categorize(current_work_orders(visible), categories)
         return load_all(table, stamped(orders, run_time), "work_order_id")
-
-    # Only the log's tail is shuffled. An older report can matter only if its order was dated ahead.
-    window_start = F.lit(run_time - lookback)
-    tail = visible.where(F.col("synced_at") >= window_start)
-    older = visible.where(F.col("synced_at") < window_start)
-    dated_ahead = older.where(may_be_since("created_at", (run_time - lookback).astimezone(UTC).date()))
-    reports = tail.unionByName(narrow_to_keys(older, dated_ahead, "work_order_id"))
-    recent = current_work_orders(reports).where(F.col("created_at_utc") >= window_start)
+    start = run_time - lookback
+    recent = current_work_orders(deciding_reports(visible, start)).where(F.col("created_at_utc") >= F.lit(start))
     return upsert(table, stamped(categorize(recent, categories), run_time), "work_order_id")
 
 
@@ -92,7 +97,8 @@ def repair_created_days(
     """
     stored = table.read(days).select("work_order_id")
     reported = raw.where(may_be_since("created_at", min(days)) & utc_day(parse_instant("created_at")).isin(days))
-    suspects = narrow_to_keys(raw, stored.union(reported.select("work_order_id")), "work_order_id")
+    reports = deciding_reports(raw, datetime.combine(min(days), time(), UTC))
+    suspects = narrow_to_keys(reports, stored.union(reported.select("work_order_id")), "work_order_id")
     repaired = (
         current_work_orders(suspects)
         .join(stored.withColumn("backfilled", F.lit(True)), "work_order_id", "left")
