@@ -40,7 +40,10 @@ TIMES = [
 EVENT_TYPES = ["created", "renewed", "Upgraded", "payment_failed", "CHURNED", "cancelled", "canceled ", "", None]
 EVENT_TIMES = [day(-150), day(-61), day(1), day(1) - timedelta(microseconds=1), day(20), day(28), day(70), None]
 AMOUNTS = [Decimal("29.00"), Decimal("29.00"), Decimal("161.07"), Decimal("0.00"), Decimal("-25.00"), None]
-BROKEN_PAYLOADS = ['{"sub_id":"s', "[]", '[{"a":1}]', "null", "", None, "{}", '{"a":1} x', "{'a':1}", "{}{}", "7"]
+BROKEN_PAYLOADS = [
+    *('{"sub_id":"s', '{"a":{"b":1}', "[]", '[{"a":1}]', "null", "7", "", None, "{}"),
+    *('{"a":1} x', "{'a':1}", "{}{}", "{},{}", "{}] [{}"),
+]
 CATEGORY_MAP = [
     ("wash", "Detailing"),
     ("wash", "Detailing"),

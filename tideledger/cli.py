@@ -36,6 +36,7 @@ STREAMS: dict[str, tuple[str, StreamJob]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Carry out a command, by default that of the process, and return the exit status."""
     options = _parser().parse_args(arguments)
     return options.command(options)
 

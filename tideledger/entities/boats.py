@@ -25,6 +25,7 @@ def name_candidate(name: str) -> Column:
 
 
 def boat_id(hull_id: Column | str = "hull_id") -> Column:
+    """A key that depends on the cleaned hull id alone; null and the empty id share one."""
     return surrogate_key(F.lit("boat"), hull_id)
 
 

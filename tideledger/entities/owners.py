@@ -34,6 +34,7 @@ def stored_identities(bookings: DataFrame, *keep: str) -> DataFrame:
 
 
 def contact_type(contact: str = "contact") -> Column:
+    """EMAIL or PHONE, for a cleaned, non-null contact."""
     return F.when(F.col(contact).contains("@"), "EMAIL").otherwise("PHONE")
 
 

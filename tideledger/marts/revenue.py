@@ -16,6 +16,7 @@ UNMATCHED = "UNMATCHED"
 
 
 def annualized(mrr: str = "active_mrr") -> Column:
+    """Annual recurring revenue from monthly."""
     return (F.col(mrr) * 12).cast(MONEY)
 
 

@@ -39,6 +39,7 @@ def vendor_totals(orders: DataFrame) -> DataFrame:
 
 
 def utilization_metrics() -> list[Metric]:
+    """Hours, jobs and hours per job of each vendor, over orders of any status."""
     group, is_vendor = "VENDOR_UTILIZATION", F.col("dimension_type") == "VENDOR"
     return [
         Metric(group, "TOTAL_BILLABLE_HOURS", "HOURS", _hours_per(F.lit(1)), is_vendor),
@@ -48,6 +49,7 @@ def utilization_metrics() -> list[Metric]:
 
 
 def response_metrics() -> list[Metric]:
+    """Mean turnaround and completed jobs of each vendor that has any, and the company's mean."""
     group, is_company = "VENDOR_RESPONSE_TIME", F.col("dimension_type") == "COMPANY"
     has_completed = ~is_company & (F.col("completed_jobs") > 0)
     mean_hours = rounded_ratio(F.col("minutes"), F.col("timed_jobs") * 60)

@@ -78,6 +78,7 @@ class Lookup:
         self.is_small = fits_broadcast(rows, max_bytes)
 
     def join_to(self, facts: DataFrame, row_id: str, how: str = "left") -> DataFrame:
+        """Join the facts to this table on its key; ``row_id`` tells facts of one key apart."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
         return salted_join(facts, self.rows, self.key, row_id, how)

@@ -46,6 +46,7 @@ class FullBuild:
     def from_folders(
         cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
     ) -> "FullBuild":
+        """A run on the raw tables in a folder. ``run_time`` needs a zone and defaults to now."""
         return cls(
             Warehouse(spark, warehouse_dir),
             RawLogs.read(spark, data_dir),
@@ -74,20 +75,25 @@ class FullBuild:
         raise KeyError(table)
 
     def categories(self) -> Lookup:
+        """The stored lookup, ready for joining."""
         return service_categories(self.warehouse["category_lookup"].read())
 
     def current_bookings(self) -> DataFrame:
+        """One stored row per booking, whichever way staging was loaded."""
         staged = self.warehouse["bookings"]
         return staged.read() if is_keyed(staged) else first_versions(staged.read())
 
     def current_work_orders(self) -> DataFrame:
+        """One stored row per order, whichever way staging was loaded."""
         staged = self.warehouse["work_orders"]
         return staged.read() if is_keyed(staged) else latest_reports(staged.read())
 
     def subscription_events(self) -> DataFrame:
+        """The events that this run sees. They have no staged table."""
         return self.logs.subscriptions
 
     def build_table(self, table: str) -> None:
+        """Bring one stored table up to date."""
         self.warehouse[table].replace(self.rows(table))
 
     def build_layers(self, *layers: str) -> None:

@@ -32,6 +32,7 @@ class Check:
 
 
 def not_null(column: str) -> Check:
+    """Every row has a value; the empty string is one."""
     return Check("not_null", column, F.isnull(column))
 
 

@@ -28,15 +28,18 @@ CLEAN, QUARANTINED = "clean", "quarantined"
 
 
 def screen_bookings(raw: DataFrame) -> DataFrame:
+    """Each booking's first version, and each record without an id, with its verdict."""
     faults = {name: F.isnull(name) for name in REQUIRED_IN_BOOKINGS}
     return _screen(_candidates(raw, "booking_id", list(SYNC_ORDER)), clean_bookings, faults)
 
 
 def screen_work_orders(raw: DataFrame) -> DataFrame:
+    """Each order's latest report, and each record without an id, with its verdict."""
     return _screen(_candidates(raw, "work_order_id", newest_first()), clean_work_orders, work_order_faults())
 
 
 def screen_subscriptions(events: DataFrame) -> DataFrame:
+    """Each active subscription's latest event with its verdict."""
     active = active_subscriptions(events).drop("is_active")
     return _screen(active, lambda rows: rows, {"mrr_amount": F.isnull("mrr_amount")})
 

@@ -31,6 +31,7 @@ class Relationship:
     parents: DataFrame
 
     def values(self) -> DataFrame:
+        """Both sides' values as text, marked by ``is_child``."""
         children = self.children.toDF("value").withColumn("is_child", F.lit(True))
         both = children.union(self.parents.toDF("value").withColumn("is_child", F.lit(False)))
         return both.select(F.lit(self.name).alias("relationship"), F.col("value").cast("string"), "is_child")

@@ -39,6 +39,7 @@ KPI_LABELS = {
 
 
 def has_bad_status() -> Column:
+    """Whether a cleaned report has a status that is not accepted. A missing one passes."""
     return F.coalesce(~F.col("status").isin(*STATUSES), F.lit(False))
 
 
@@ -53,10 +54,12 @@ def time_problem() -> Column:
 
 
 def booking_checks() -> list[Check]:
+    """Every booking is complete and staged once."""
     return [*map(not_null, REQUIRED_IN_BOOKINGS), unique("booking_id")]
 
 
 def work_order_checks() -> list[Check]:
+    """Every order is complete and staged once, with a known status and, if done, possible times."""
     return [
         *map(not_null, (*REQUIRED_IN_WORK_ORDERS, "service_category")),
         unique("work_order_id"),
@@ -67,14 +70,17 @@ def work_order_checks() -> list[Check]:
 
 
 def owner_checks() -> list[Check]:
+    """Every owner has a name and an id of their own."""
     return [not_null("owner_id"), not_null("owner_name"), unique("owner_id")]
 
 
 def boat_checks() -> list[Check]:
+    """Every boat has a key and a hull id of its own."""
     return [not_null("boat_id"), not_null("hull_id"), unique("boat_id"), unique("hull_id")]
 
 
 def kpi_checks() -> list[Check]:
+    """Every metric row is complete, occurs once and has labels that dashboards know."""
     return [
         *map(not_null, ("metric_id", *METRIC_KEY, "metric_value", "unit", "calculated_at")),
         unique("metric_id"),

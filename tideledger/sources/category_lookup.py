@@ -52,6 +52,7 @@ def service_categories(category_map: DataFrame) -> Lookup:
 
 
 def read_service_categories(spark: SparkSession, data_dir: str) -> Lookup:
+    """The lookup in a folder of raw tables, ready for joining."""
     return service_categories(read_raw(spark, data_dir, "service_category_map"))
 
 

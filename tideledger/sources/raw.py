@@ -82,7 +82,9 @@ class RawLogs:
         }
 
     def horizon(self) -> datetime:
+        """The first UTC midnight after the last sync of any of the logs."""
         return sync_horizon(self.bookings, self.work_orders, self.subscriptions)
 
     def as_of(self, moment: datetime) -> "RawLogs":
+        """The logs as a run at that moment saw them."""
         return RawLogs(**{source: synced_before(log, moment) for source, log in self.by_source().items()})

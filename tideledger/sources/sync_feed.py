@@ -44,11 +44,14 @@ STREAMS = {
 
 def payload_fields(payload: Column | str = "payload") -> Column:
     """The top-level fields as a map to text; null unless the payload is one whole JSON object."""
-    # The parser ignores whatever follows a first value. Inside brackets it has to read on.
-    bracketed = F.concat(F.lit("["), payload, F.lit("]"))
+    # The parser ignores whatever follows a first value. So the payload is read as an array's first
+    # element, and is whole if the very next one is a marker that no payload could contain.
+    marker = F.xxhash64(payload).cast("string")
+    bracketed = F.concat(F.lit("["), payload, F.lit(',{"end":"'), marker, F.lit('"}]'))
     objects = F.from_json(bracketed, "array<map<string,string>>", _STRICT_JSON)
-    is_closed = F.rlike(payload, F.lit(r"\}\s*+\z"))
-    return F.when(is_closed & (F.size(objects) == 1), F.get(objects, 0))
+    # Passing the array to a lambda has it parsed once for both of its uses.
+    whole = F.transform(F.array(objects), lambda read: F.when(F.get(read, 1)["end"] == marker, F.get(read, 0)))
+    return whole[0]
 
 
 def classify_records(feed: DataFrame) -> DataFrame:

@@ -44,11 +44,13 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition column."""
         if self.partition_value is None:
             return rows
         return rows.withColumn(self.partition_by, self.partition_value())
 
     def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows that have their partition column to a new folder."""
         partitioning = [self.partition_by] if self.partition_by else []
         if self.gather_by:
             rows = rows.hint("rebalance", *self.gather_by)

@@ -17,6 +17,7 @@ _STRIP = r"regexp_replace(%s, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', '
 
 
 def defined_names() -> frozenset[str]:
+    """The names of all results that have a file, shared steps included."""
     return frozenset(_texts())
 
 
