@@ -6,10 +6,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import tideledger
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("sources", "staging", "entities", "marts", "quality", "plans", "reports", "streaming", "learning")
+
 _jobs: dict[str, Job] = {}
 
 
@@ -21,6 +21,8 @@ def job(function: Job) -> Job:
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by module."""
-    for module in pkgutil.walk_packages(tideledger.__path__, "tideledger."):
-        import_module(module.name)
+    for name in JOB_PACKAGES:
+        package = import_module(f"tideledger.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            import_module(module.name)
     return dict(sorted(_jobs.items(), key=lambda entry: entry[1].__module__))

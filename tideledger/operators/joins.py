@@ -65,7 +65,7 @@ def salted_join(
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure whether the rows are small enough to send to every executor."""
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
