@@ -1,53 +1,53 @@
 """Proposing a category for the free-text service types that the lookup doesn't know."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideledger.functions.text import character_grams, words
 from tideledger.jobs import job
 from tideledger.learning.training import PREDICTION_PLACES, is_held_out
+from tideledger.operators.joins import Lookup
 from tideledger.sources.raw import read_raw
+from tideledger.sources.scratch import materialize
 from tideledger.staging.work_orders import UNKNOWN_CATEGORY, dedupe_work_orders
 
-# The model holds one weight per hashed feature and category, so both are bounded.
-FEATURES = 1 << 16
-MAX_CATEGORIES = 256
 GRAM_LENGTH = 4
+# The share of a text's grams that is taken to say nothing about its category.
+SMOOTHING = 0.05
+
+# Sums of these are exact, so equal texts get equal scores in whatever order they are added.
+_EXACT = "decimal(18,9)"
 
 
 def propose_categories(reviews: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add a ``predicted_category`` and its ``confidence`` to each ``raw_service_type``.
+    """Add a ``predicted_category`` and its ``confidence`` to each distinct row with a ``raw_service_type``.
 
     Naive Bayes learns in one pass from the runs of characters in the reviewed texts, which survive
-    typos that whole words don't. Both columns are null if no review has a text and a category.
+    typos that whole words don't. The model is a table with a row per gram and category, so it has
+    no limit on either. Both columns are null if no review has a text and a category.
     """
     labelled = reviews.dropna(subset=["raw_service_type", "reviewed_category"])
-    distinct = labelled.select("reviewed_category").distinct().limit(MAX_CATEGORIES + 1)
-    names = sorted(name for (name,) in distinct.collect())
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"the reviews name more than {MAX_CATEGORIES} categories")
-    if len(names) < 2:
-        category, confidence = (names[0], 1.0) if names else (None, None)
-        return texts.withColumns(
-            {"predicted_category": F.lit(category).cast("string"), "confidence": F.lit(confidence).cast("double")}
-        )
+    labelled = labelled.select("raw_service_type", F.col("reviewed_category").alias("category"))
+    priors = labelled.groupBy("category").agg((F.count("*") / labelled.agg(F.count("*")).scalar()).alias("prior"))
+    commonest, its_prior = priors.orderBy(F.desc("prior"), "category").first() or (None, None)
+    evidence = Lookup(materialize(_gram_evidence(labelled, priors), "gram-evidence"), ["gram"])
+
+    # A category that shares no gram with a text keeps its prior, so of those only the commonest can win.
+    fallback = texts.withColumns({"category": F.lit(commonest), "prior": F.lit(its_prior), "evidence": F.lit(0)})
+    found = evidence.join_to(_with_grams(texts), "raw_service_type", "inner").select(*fallback.columns)
+    # Overlapping runs count each character several times, which would overstate the evidence.
+    score = F.log("prior") + F.sum("evidence").cast("double") / GRAM_LENGTH
+    scores = found.union(fallback).groupBy(*texts.columns, "category", "prior").agg(score.alias("score"))
 
-    categories = F.lit(names)
-    label = F.array_position(categories, F.col("reviewed_category")) - 1
-    # Each review weighs the same in total, so that a long note doesn't drown the short texts.
-    examples = _with_features(labelled).withColumns({"label": label, "weight": 20 / (F.size("grams") + 1)})
-    model = NaiveBayes(smoothing=0.1, weightCol="weight").fit(examples)
-    scored = model.transform(_with_features(texts)).withColumn("scores", vector_to_array(F.col("rawPrediction")))
-    # Overlapping runs count each character several times, which would overstate the confidence.
-    odds = F.transform("scores", lambda score: F.exp((score - F.array_max("scores")) / GRAM_LENGTH))
-    confidence = 1 / F.aggregate(odds, F.lit(0.0), lambda total, term: total + term)
-    return scored.select(
-        *texts.columns,
-        categories[F.col("prediction").cast("int")].alias("predicted_category"),
-        F.round(confidence, PREDICTION_PLACES).alias("confidence"),
+    unshared = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
+    confidence = 1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + unshared)
+    return (
+        scores.withColumn("best", F.max("score").over(Window.partitionBy(*texts.columns)))
+        .groupBy(*texts.columns)
+        .agg(
+            F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category"),
+            F.round(confidence, PREDICTION_PLACES).alias("confidence"),
+        )
     )
 
 
@@ -66,7 +66,22 @@ def classify_service_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_categories(reviews.where(~is_held_out()), texts)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``gram`` of each text. A text's ``weight`` is 1 in all, however long it is."""
     spaced = F.concat(F.lit(" "), F.array_join(words(F.lower("raw_service_type")), " "), F.lit(" "))
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("grams", character_grams(spaced, GRAM_LENGTH)))
+    grams = rows.withColumn("grams", character_grams(spaced, GRAM_LENGTH))
+    weighed = grams.withColumn("weight", F.try_divide(F.lit(1), F.size("grams")).cast(_EXACT))
+    return weighed.select(*rows.columns, "weight", F.explode("grams").alias("gram"))
+
+
+def _gram_evidence(labelled: DataFrame, priors: DataFrame) -> DataFrame:
+    """Per gram and category that has it: the log of how much likelier the gram is there than where it is new."""
+    weights = _with_grams(labelled).groupBy("gram", "category").agg(F.sum("weight").alias("weight"))
+    weights = materialize(weights, "gram-weights")
+    categories = weights.groupBy("category").agg(F.sum("weight").alias("in_category")).join(priors, "category")
+    in_all = weights.agg(F.sum("weight").cast("double")).scalar()
+    usual_share = F.sum("weight").over(Window.partitionBy("gram")) / in_all
+    lift = F.col("weight").cast("double") / F.col("in_category") / usual_share
+    evidence = F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).cast(_EXACT)
+    joined = Lookup(materialize(categories, "categories"), ["category"]).join_to(weights, "gram", "inner")
+    return joined.select("gram", "category", "prior", evidence.alias("evidence"))

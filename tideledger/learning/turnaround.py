@@ -22,8 +22,6 @@ from tideledger.staging.work_orders import UNKNOWN_CATEGORY, dedupe_work_orders,
 
 # A vendor's effect is pulled toward 0 as if it had this many more orders of average speed.
 VENDOR_PRIOR_ORDERS = 3
-# The words of a long note could add up to any duration, so predictions end at a year.
-LONGEST_PLAUSIBLE_HOURS = 24 * 365
 
 
 def forecast_turnaround(orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -43,7 +41,11 @@ def forecast_turnaround(orders: DataFrame, cutoff: datetime) -> DataFrame:
     history = (
         described.where(F.col("is_past") & F.isnotnull("actual_hours"))
         .groupBy("vendor_name", "work")
-        .agg(F.count("*").alias("orders"), F.sum(F.log1p("actual_hours")).alias("log_hours"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(F.log1p("actual_hours")).alias("log_hours"),
+            F.max("actual_hours").alias("longest"),
+        )
     )
     predicted = _predict(materialize(history, "turnaround-history"), described.where("is_new"))
     return predicted.select("work_order_id", "actual_hours", "predicted_hours")
@@ -57,7 +59,8 @@ def predict_turnaround(spark: SparkSession, data_dir: str, days: int = 60) -> Da
 
 
 def _predict(history: DataFrame, new_orders: DataFrame) -> DataFrame:
-    if history.isEmpty():
+    longest = history.agg(F.max("longest")).first()[0]
+    if longest is None:
         return new_orders.withColumn("predicted_hours", F.lit(None).cast("double"))
     hashing = HashingTF(inputCol="work", outputCol="features", numFeatures=1 << 15, binary=True)
     kinds = history.groupBy("work").agg(
@@ -74,5 +77,6 @@ def _predict(history: DataFrame, new_orders: DataFrame) -> DataFrame:
     )
     orders = Lookup(materialize(vendors, "vendor-effects"), ["vendor_name"]).join_to(new_orders, "work_order_id")
     log_hours = F.greatest(F.col("prediction") + F.coalesce("slowness", F.lit(0.0)), F.lit(0.0))
-    hours = F.round(F.least(F.expm1(log_hours), F.lit(float(LONGEST_PLAUSIBLE_HOURS))), PREDICTION_PLACES)
+    # The words of a long note could add up to any duration, so none exceeds the longest that was seen.
+    hours = F.round(F.least(F.expm1(log_hours), F.lit(longest)), PREDICTION_PLACES)
     return work_model.transform(hashing.transform(orders)).withColumn("predicted_hours", hours)

@@ -20,8 +20,6 @@ from tideledger.staging.work_orders import latest_reports
 
 # Fields are stored as text unless named here. Guessing types would make them depend on the batch.
 FIELD_TYPES = {"crew_size": "bigint"}
-# More fields than this mean that a source uses data as field names, which no table should absorb.
-MAX_FIELDS = 1_000
 
 _BATCH_CUTS = (datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC))
 
@@ -38,9 +36,7 @@ def merge_evolving_batch(table: Table, feed: DataFrame) -> Table:
     """Upsert a batch's work order records, with one column for each field that the batch contains."""
     records = feed.where(F.col("stream_name") == "work_orders").withColumn("fields", payload_fields())
     records = materialize(records, "records")
-    names = records.select(F.explode(F.map_keys("fields"))).distinct().limit(MAX_FIELDS + 1).collect()
-    if len(names) > MAX_FIELDS:
-        raise ValueError(f"the batch has more than {MAX_FIELDS} different fields")
+    names = records.select(F.explode(F.map_keys("fields"))).distinct().collect()
     fields = sorted({"work_order_id", *(name for (name,) in names)})
     rows = records.select(*SYNC_COLUMNS, *(_value(field).alias(column_name(field)) for field in fields))
     return upsert(table, latest_reports(rows), "work_order_id", newest_first())
