@@ -3,11 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tideledger.functions.text import fold, last_word, strip
+from tideledger.functions.text import fold, last_word, strip, words
 
 # A@B.C, each piece non-empty and free of '@' and white space. It never backtracks, so a long
 # note in the contact field costs linear time.
 _EMAIL = r"^[^@\s]++@[^@\s][^@\s.]*+\.[^@\s]++\z"
+_NAME_SUFFIXES = ["jr", "sr", "ii", "iii"]
 
 
 def is_email(contact: Column | str) -> Column:
@@ -35,6 +36,13 @@ def name_key(name: Column | str) -> Column:
     return F.concat(F.lower(last_word(name)), F.lit("_"), F.lower(F.substring(name, 1, 1)))
 
 
+def name_words(name: Column | str) -> Column:
+    """A person's name as lower-case words, given name first, without remarks and suffixes like 'Jr.'."""
+    without_remark = F.regexp_replace(F.lower(name), r"(?s)\s(?:--|\().*", "")
+    given_first = F.regexp_replace(without_remark, r"(?s)^([^,]*+),(.*)", "$2 $1")
+    return F.array_except(words(given_first), F.lit(_NAME_SUFFIXES))
+
+
 def surrogate_key(*parts: Column | str) -> Column:
     """Hex MD5 of text parts joined by '|', with null counting as the empty string."""
     return F.md5(F.array_join(F.array(*parts), "|", null_replacement=""))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideledger.entities.boats import MIN_HULL_LENGTH
+from tideledger.functions.identity import name_words
 from tideledger.functions.text import non_empty, words
 from tideledger.operators.joins import salted_join
 
-NAME_SUFFIXES = ["jr", "sr", "ii", "iii"]
 # Fewer digits are a radio channel or the remains of a broken email, not a phone number.
 MIN_PHONE_DIGITS = 7
 
@@ -28,9 +28,7 @@ MATCH_FEATURES = (
 
 def booking_profiles(bookings: DataFrame) -> DataFrame:
     """``booking_id`` and a ``profile`` struct of comparable parts; what says nothing is null."""
-    without_remark = F.regexp_replace(F.lower("customer_full_name"), r"(?s)\s(?:--|\().*", "")
-    given_first = F.regexp_replace(without_remark, r"(?s)^([^,]*+),(.*)", "$2 $1")
-    parts = bookings.withColumn("name_words", F.array_except(words(given_first), F.lit(NAME_SUFFIXES)))
+    parts = bookings.withColumn("name_words", name_words("customer_full_name"))
     # People carry what they add to their name, like the 77 of 'ann.lee.77', from provider to provider.
     mailbox_end = F.slice(words(F.substring_index("customer_email", "@", 1)), -1, 1)
     handle = F.get(F.array_except(mailbox_end, F.coalesce("name_words", F.array())), 0)

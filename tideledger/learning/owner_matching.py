@@ -1,5 +1,7 @@
 """Learning from clerks' verdicts whether two bookings have one owner, and resolving owners by it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tideledger.learning.training import OddsModel, is_held_out
 from tideledger.operators.components import with_component
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.joins import with_group_totals
-from tideledger.operators.reshape import fan_out
+from tideledger.operators.reshape import fan_out, union_all
 from tideledger.sources.raw import read_raw
 from tideledger.sources.scratch import materialize
 from tideledger.sources.warehouse import Warehouse
@@ -21,6 +23,11 @@ from tideledger.staging.bookings import dedupe_bookings
 # Matches chain, and one wrong link joins two whole owners, so a link must be well above even odds.
 LINK_PROBABILITY = 0.8
 
+PART_BITS = {name: 1 << place for place, name in enumerate(("contact", "family", "given", "hull", "boat", "marina"))}
+# The pairs of parts in which bookings must agree to be compared.
+BLOCKS = (("contact", "family"), ("contact", "given"), ("contact", "hull"), ("hull", "family"), ("hull", "given"))
+NAME_BLOCKS = (("boat", "family"), ("given", "family"))
+
 
 def compare_reviews(reviews: DataFrame, profiles: DataFrame) -> DataFrame:
     """The reviews whose two bookings exist, stored with their features and ``held_out``."""
@@ -36,66 +43,75 @@ def fit_match_model(compared: DataFrame) -> OddsModel:
 
 
 def block_members(profiles: DataFrame) -> DataFrame:
-    """One row per booking and ``block``, the bookings that agree with it in two parts.
+    """One row per booking and ``block``, the bookings that agree with it in the ``agreed`` two of its ``parts``.
 
     A typo, a new contact or a new boat spoils only some of a booking's blocks, and a front-desk
-    email alone makes none. Blocks that rest on names only also carry the booking's ``own_handle``.
+    email alone makes none. Namesakes multiply as the data grows, so a block that rests on names
+    alone is split by marina once different people's emails appear in it.
     """
-    part = F.col("profile").getField
-    contact = F.coalesce(part("handle"), part("email"), F.right(part("phone"), F.lit(MIN_PHONE_DIGITS)))
-    given, family, hull = part("given"), part("family"), part("hull")
-    given_in_full = F.when(F.length(given) > 1, given)
-    own_handle = F.when(part("email").contains(family), F.xxhash64(part("handle")))
-    agreements = [
-        (contact, family, None),
-        (contact, given, None),
-        (contact, hull, None),
-        (hull, family, None),
-        (hull, given, None),
-        (part("boat"), family, own_handle),
-        (given_in_full, family, own_handle),
-    ]
-    blocks = (
-        {"block": F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(F.lit(number), a, b)), "own_handle": handle}
-        for number, (a, b, handle) in enumerate(agreements)
+    field = F.col("profile").getField
+    contact = F.coalesce(field("handle"), field("email"), F.right(field("phone"), F.lit(MIN_PHONE_DIGITS)))
+    parts = {name: contact if name == "contact" else field(name) for name in PART_BITS}
+    given_in_full = F.when(F.length(parts["given"]) > 1, parts["given"])
+    own_handle = F.when(field("email").contains(parts["family"]), F.xxhash64(field("handle")))
+
+    def block(one: str, other: str) -> dict[str, Column | None]:
+        by_names = (one, other) in NAME_BLOCKS
+        first = given_in_full if by_names and one == "given" else parts[one]
+        agreed = F.when(first.isNotNull() & parts[other].isNotNull(), PART_BITS[one] | PART_BITS[other])
+        return {"agreed": agreed, "own_handle": own_handle if by_names else None}
+
+    members = profiles.select(
+        "booking_id",
+        sum(value.isNull().cast("int") for value in (given_in_full, contact, parts["hull"])).alias("gaps"),
+        F.array(*(F.xxhash64(value) for value in parts.values())).alias("parts"),
+        fan_out(*(block(*pair) for pair in (*BLOCKS, *NAME_BLOCKS))),
     )
-    gaps = sum(value.isNull().cast("int") for value in (given_in_full, contact, hull))
-    return profiles.select("booking_id", gaps.alias("gaps"), fan_out(*blocks)).where(F.isnotnull("block"))
+    members = materialize(_with_block(members.where(F.isnotnull("agreed"))), "blocks")
+    mixed = with_group_totals(members, "block", "booking_id", is_mixed=F.min("own_handle") < F.max("own_handle"))
+    agreed = F.col("agreed").bitwiseOR(F.when(F.col("is_mixed"), PART_BITS["marina"]).otherwise(0))
+    return _with_block(mixed.select("booking_id", "gaps", "parts", agreed.alias("agreed")))
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Each booking paired with the most complete booking of each of its blocks.
+def matched_pairs(members: DataFrame, links_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The links (``booking_a``, ``booking_b``) that are found in the stored blocks.
 
-    The pairs are linear in the bookings however large a block is. Namesakes multiply as the data
-    grows, so a shared name counts for nothing once different people's emails appear under it.
+    Each member is compared with its block's anchor, the most complete booking. Those who match no
+    anchor are split by each further part and get new anchors, until no two of them agree in more.
+    So the comparisons are linear in the bookings however large a block is.
     """
-    totals = {
-        "anchor": F.min(F.struct("gaps", "booking_id"))["booking_id"],
-        "seems_one_person": F.min("own_handle").eqNullSafe(F.max("own_handle")),
-    }
-    return (
-        with_group_totals(materialize(block_members(profiles), "blocks"), "block", "booking_id", **totals)
-        .where(F.col("seems_one_person") & (F.col("booking_id") != F.col("anchor")))
-        .select(F.col("booking_id").alias("booking_a"), F.col("anchor").alias("booking_b"))
-        .distinct()
-    )
+    anchor = F.min(F.struct("gaps", "booking_id"))["booking_id"]
+    agreed = F.col("agreed")
+    finer = F.explode(F.array_remove(F.array(*map(agreed.bitwiseOR, PART_BITS.values())), agreed)).alias("agreed")
+    links = []
+    while True:
+        anchored = with_group_totals(members, "block", "booking_id", anchor=anchor)
+        followers = materialize(anchored.where("booking_id != anchor"), "followers")
+        if links and followers.isEmpty():
+            return union_all(links)
+        links.append(links_among(followers.select("booking_id", "anchor").distinct().toDF("booking_a", "booking_b")))
+        unmatched = followers.join(links[-1], F.col("booking_id") == F.col("booking_a"), "left_anti")
+        members = materialize(_with_block(unmatched.select("booking_id", "gaps", "parts", finer).distinct()), "blocks")
 
 
 def learned_assignments(bookings: DataFrame, reviews: DataFrame, threshold: float = LINK_PROBABILITY) -> DataFrame:
     """Give every one of the stored bookings an ``owner_id``; likely matches chain into one owner."""
     profiles = materialize(booking_profiles(bookings), "profiles")
-    model, candidates = run_together(
+    model, members = run_together(
         bookings.sparkSession,
         lambda: fit_match_model(compare_reviews(reviews, profiles)),
-        lambda: materialize(candidate_pairs(profiles), "candidate-pairs"),
+        lambda: materialize(block_members(profiles), "blocks"),
     )
-    compared = compare_pairs(candidates.withColumn("pair", F.hash("booking_a", "booking_b")), profiles, "pair")
-    # Without verdicts of both kinds there is no model, and only plain agreement links.
-    agree_plainly = (F.col("family_names") == "same") & (F.col("contacts") == "same")
-    is_link = F.coalesce(F.col("match_probability") >= threshold, agree_plainly)
-    scored = model.with_probability(compared, "match_probability")
-    judged = materialize(scored.select("booking_a", "booking_b", is_link.alias("is_link")), "judged-pairs")
-    linked = with_component(bookings, "booking_id", judged.where("is_link").drop("is_link"), "booking_id")
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        compared = compare_pairs(pairs.withColumn("pair", F.hash("booking_a", "booking_b")), profiles, "pair")
+        # Without verdicts of both kinds there is no model, and only plain agreement links.
+        agree_plainly = (F.col("family_names") == "same") & (F.col("contacts") == "same")
+        is_link = F.coalesce(F.col("match_probability") >= threshold, agree_plainly)
+        judged = model.with_probability(compared, "match_probability").select(*pairs.columns, is_link.alias("is_link"))
+        return materialize(judged, "judged-pairs").where("is_link").drop("is_link")
+
+    linked = with_component(bookings, "booking_id", matched_pairs(members, links_among), "booking_id")
     owner_id = surrogate_key(F.lit("owner"), F.min("booking_id"))
     return with_group_totals(linked, "component", "booking_id", owner_id=owner_id).drop("component")
 
@@ -133,3 +149,10 @@ def resolve_owners_learned(spark: SparkSession, data_dir: str, warehouse_dir: st
     stored = warehouse["learned_booking_owners"].replace(assignments).read()
     warehouse["learned_owners"].replace(learned_owner_records(stored))
     return stored.select("booking_id", "owner_id", "customer_full_name", "customer_email", "customer_phone", "hull_id")
+
+
+def _with_block(members: DataFrame) -> DataFrame:
+    """Name each member's block after its agreed parts; a part that two bookings both lack counts as equal."""
+    bits = enumerate(PART_BITS.values())
+    values = (F.when(F.col("agreed").bitwiseAND(bit) > 0, F.col("parts")[place]) for place, bit in bits)
+    return members.withColumn("block", F.xxhash64("agreed", *values))
