@@ -1,23 +1,23 @@
 """Bookings by owner, by marina and by boat."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideledger.entities.boats import MIN_HULL_LENGTH, boat_id, name_candidate
-from tideledger.entities.linked_owners import booking_links, owner_components, without_stand_ins
+from tideledger.entities.linked_owners import without_stand_ins
 from tideledger.entities.owners import assign_owners, stored_identities, with_identity
+from tideledger.functions.identity import name_words
 from tideledger.functions.numbers import MONEY, money_or_zero, money_sum
 from tideledger.functions.text import non_empty
+from tideledger.functions.times import utc_day
 from tideledger.jobs import job
 from tideledger.marts.facts import booking_facts
 from tideledger.marts.revenue import revenue_by_email
 from tideledger.operators.reshape import fan_out, union_all
-from tideledger.operators.sequences import state_changes
 from tideledger.sources.literals import literal_rows
 from tideledger.sources.scratch import materialize
 from tideledger.staging.bookings import dedupe_bookings
 from tideledger.staging.subscriptions import read_subscription_events
-from tideledger.staging.versions import SYNC_ORDER
 
 
 def summarize_owners(identities: DataFrame, events: DataFrame) -> DataFrame:
@@ -72,32 +72,46 @@ def summarize_marinas(facts: DataFrame) -> DataFrame:
 
 
 def ownership_periods(identities: DataFrame) -> DataFrame:
-    """Per boat, each stretch of consecutive bookings by one fully linked owner.
+    """Per boat, the periods between its changes of hands, each with the fullest name of its first day.
 
-    Bookings without a name are left out: nothing would tie most of them to the boat's owner.
+    A boat changes hands on a day if nobody who booked it before does so then or later. People are
+    recognized by any word of their name, by their initial with either end of their family name,
+    or by a contact that is no stand-in. So neither a typo, nor 'Last, First', nor two people who
+    take turns count as a sale. Bookings without a name are left out.
     """
-    owners = owner_components(booking_links(without_stand_ins(identities))).select("booking_id", "component_id")
-    named = identities.where((F.length("hull_id") >= MIN_HULL_LENGTH) & F.isnotnull("name_key"))
-    events = named.join(owners, "booking_id").select(
-        "hull_id",
-        F.struct(*SYNC_ORDER).alias("position"),
-        F.struct("component_id").alias("state"),
-        F.lit(1).alias("weight"),
+    name = F.col("name")
+    initial, family = F.left(F.get(name, 0), F.lit(1)), F.try_element_at(name, F.lit(-1))
+    ends = (F.concat(initial, F.lit(tag), end(family, F.lit(3))) for tag, end in (("<", F.left), (">", F.right)))
+    clues = F.concat(F.filter(name, lambda word: F.length(word) > 1), F.array_compact(F.array("contact", *ends)))
+    sighting = F.struct(utc_day("synced_at").alias("day"), name_candidate("customer_full_name").alias("candidate"))
+    # One row per boat and day remains, so the window over a boat is no longer than the calendar.
+    arrivals = (
+        without_stand_ins(identities)
+        .where(F.length("hull_id") >= MIN_HULL_LENGTH)
+        .withColumn("name", name_words("customer_full_name"))
+        .select("hull_id", sighting.alias("sighting"), F.explode(F.when(F.size(name) > 0, clues)).alias("clue"))
+        .groupBy("hull_id", "clue")
+        .agg(F.min("sighting").alias("first"), F.max("sighting.day").alias("last_day"))
+        .groupBy("hull_id", F.col("first.day").alias("day"))
+        .agg(F.min("first.candidate").alias("candidate"), F.max("last_day").alias("last_day"))
     )
-    return state_changes(materialize(events, "boat-bookings"), "hull_id", prefer=["state"]).select(
+    history = Window.partitionBy("hull_id").orderBy("day")
+    earlier_people_until = F.max("last_day").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    handovers = arrivals.withColumn("until", earlier_people_until).where("until IS NULL OR until < day")
+    return handovers.select(
         boat_id().alias("boat_id"),
         "hull_id",
-        F.col("change_no").alias("period_no"),
-        "state.component_id",
-        F.col("position.synced_at").alias("valid_from"),
-        F.col("next_position.synced_at").alias("valid_to"),
+        F.row_number().over(history).cast("bigint").alias("period_no"),
+        F.col("candidate.name").alias("owner_name"),
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(history).alias("valid_to"),
     )
 
 
 @job
 def boat_ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who booked each boat from when to when; a second period shows that it changed hands."""
-    return ownership_periods(stored_identities(dedupe_bookings(spark, data_dir), *SYNC_ORDER))
+    """Who had each boat from which day to which; a second period shows that it changed hands."""
+    return ownership_periods(stored_identities(dedupe_bookings(spark, data_dir), "customer_full_name", "synced_at"))
 
 
 @job
