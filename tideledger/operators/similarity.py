@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tideledger.functions.numbers import one_bit
 from tideledger.functions.text import character_grams
-from tideledger.operators.joins import Lookup, salted_join
+from tideledger.operators.joins import Lookup
 from tideledger.sources.scratch import materialize
 
 # A bucket is split if joining it would make this many times more rows than splitting it.
 SPLIT_FACTOR = 100
-# Texts that still share a bucket after this many of their rarest trigrams are joined with salts.
+# Texts that still share a bucket after this many of their rarest trigrams are joined.
 MAX_DEPTH = 6
+# A bucket is joined in tiles with about this many texts of each side, whichever side is the larger.
+TILE_TEXTS = 2_000
 
 _BITMAP_WORDS = ("low_bits", "high_bits")
 
@@ -46,7 +48,7 @@ def similar_texts(
         candidates.append(_candidates(settled, threshold))
         if buckets.where("is_crowded").isEmpty():
             break
-        members = placed.where("is_crowded").drop("is_crowded")
+        members = placed.where("is_crowded").select(*members.columns)
 
     pairs = reduce(DataFrame.union, candidates).distinct()
     scored = pairs.withColumn("similarity", trigram_similarity("left_text", "right_text"))
@@ -102,29 +104,36 @@ def _split(members: DataFrame) -> DataFrame:
 
 
 def _buckets(members: DataFrame, split_factor: float, may_split: bool) -> DataFrame:
-    """The buckets with texts from both sides, and whether each is too crowded to join."""
-    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
-    sized = members.groupBy("bucket").agg(pairs.alias("pairs"), F.sum(F.col("slack") + 1).alias("splits"))
-    is_crowded = F.lit(may_split) & (F.col("pairs") > F.col("splits") * split_factor)
-    return sized.where(F.col("pairs") > 0).select("bucket", is_crowded.alias("is_crowded"))
+    """The buckets with texts from both sides, whether each is too crowded to join, and each side's salts."""
+    sized = members.groupBy("bucket").agg(
+        F.count_if("is_left").alias("left"),
+        F.count_if(~F.col("is_left")).alias("right"),
+        F.sum(F.col("slack") + 1).alias("splits"),
+    )
+    pairs = F.col("left").cast("double") * F.col("right")
+    is_crowded = F.lit(may_split) & (pairs > F.col("splits") * split_factor)
+    salts = (F.ceil(F.col(side) / TILE_TEXTS).alias(f"{side}_salts") for side in ("left", "right"))
+    return sized.where(pairs > 0).select("bucket", is_crowded.alias("is_crowded"), *salts)
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """The pairs in a bucket that neither their skipped trigrams nor their bitmaps rule out."""
 
-    def side(name: str, rows: DataFrame) -> DataFrame:
+    def side(name: str, other: str, rows: DataFrame) -> DataFrame:
         return rows.select(
             "bucket",
+            F.pmod(F.hash("text"), F.col(f"{name}_salts")).alias(f"{name}_salt"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_salts") - 1)).alias(f"{other}_salt"),
             F.col("text").alias(f"{name}_text"),
             F.col("size").alias(f"{name}_size"),
             (F.col("needed") + F.col("slack")).alias(f"{name}_unskipped"),
             *(F.col(word).alias(f"{name}_{word}") for word in _BITMAP_WORDS),
         )
 
-    left, right = side("left", members.where("is_left")), side("right", members.where(~F.col("is_left")))
+    left, right = side("left", "right", members.where("is_left")), side("right", "left", members.where("NOT is_left"))
     sizes = F.col("left_size") + F.col("right_size")
     differing = sum(F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}"))) for word in _BITMAP_WORDS)
     most_shared = F.least("left_unskipped", "right_unskipped", (sizes - differing) / 2)
     best_case = most_shared / (sizes - most_shared)
-    pairs = salted_join(right, left, ["bucket"], "right_text", "inner")
+    pairs = right.join(left, ["bucket", "left_salt", "right_salt"])
     return pairs.where(best_case >= threshold).select("left_text", "right_text")
