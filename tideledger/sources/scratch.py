@@ -8,6 +8,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
@@ -24,12 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
+    if not configured and context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tideledger-"))
-    return context.getCheckpointDir()
+    return configured or _single_machine_folder()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -61,6 +60,11 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{Path(tempfile.mkdtemp(prefix='tideledger-')).resolve()}"
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _creation_lock:

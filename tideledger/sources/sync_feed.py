@@ -71,8 +71,8 @@ def unpack_stream(records: DataFrame, stream_name: str) -> DataFrame:
     texts = F.from_json("payload", ", ".join(f"{column.name} string" for column in sent), _STRICT_JSON)
     return (
         records.where((F.col("stream_name") == stream_name) & (F.col("outcome") == LOADED))
-        .select(*SYNC_COLUMNS, texts.alias("texts"))
-        .withColumns({column.name: _typed(F.col("texts")[column.name], column.dataType) for column in sent})
+        .select(*SYNC_COLUMNS, "payload", texts.alias("texts"))
+        .withColumns({column.name: _typed(column.name, column.dataType) for column in sent})
         .select(*schema.names)
     )
 
@@ -111,7 +111,8 @@ def ingest_sync_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return records.select("record_id", "stream_name", "outcome", source_key.alias("source_key"), "synced_at")
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
+def _typed(field: str, data_type: DataType) -> Column:
+    text = F.col("texts")[field]
     match data_type:
         case LongType():
             return parse_integer(text)
@@ -119,4 +120,6 @@ def _typed(text: Column, data_type: DataType) -> Column:
             return parse_decimal(text, data_type)
         case TimestampType():
             return parse_instant(text)
-    return text
+    # An object or an array is read as its JSON text, and only the payload tells it from a string like that.
+    sent_type = F.schema_of_variant(F.variant_get(F.try_parse_json("payload"), f"$.{field}", "variant"))
+    return F.when(F.left(text, F.lit(1)).isin("{", "[") & (sent_type != "STRING"), None).otherwise(text)
