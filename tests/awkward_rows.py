@@ -130,4 +130,11 @@ def tables(seed=7):
             }
             for n in range(150)
         ],
+        "revised_category_map": [
+            {"raw_service_type": text, "standard_category": name} for text, name in [*CATEGORY_MAP[2:], ("odd job", "")]
+        ],
+        "erasure_requests": [
+            {"request_id": n, "raw_contact": contact}
+            for n, contact in enumerate([EMAILS[1], "555 01 00", "ONCE7@mail.example", "x@y.z", "n/a", "", None] * 2)
+        ],
     }

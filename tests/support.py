@@ -88,14 +88,18 @@ def duck(data_dir, *defined):
 
 
 def bag(rows):
-    """The rows of a DataFrame or Arrow table as a multiset, with floats cut to ten digits."""
+    """The rows of a DataFrame or Arrow table as a multiset, with floats cut to ten digits but never to whole cents."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     return Counter(
-        tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row.values())
+        tuple(_cut(value) if isinstance(value, float) else value for value in row.values())
         for row in table.to_pylist()
     )
 
 
+def _cut(value):
+    return float(f"{value:.10g}") if abs(value) < 1e7 else round(value, 3)
+
+
 def values(rows, *columns):
     """The given columns as a sorted list of tuples."""
     return sorted(bag(rows.select(*columns)).elements(), key=lambda row: [(v is not None, v) for v in row])

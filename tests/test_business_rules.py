@@ -5,7 +5,7 @@ from hashlib import md5
 import pytest
 
 from tests.support import bag, booking, day, event, raw_frame, report, values
-from tideledger.entities.linked_owners import add_to_components
+from tideledger.entities.linked_owners import add_to_components, extend_owner_components, stored_components
 from tideledger.entities.owners import assign_booking_owners
 from tideledger.marts.revenue import revenue_metrics
 from tideledger.marts.vendor_metrics import vendor_response_metrics, vendor_utilization_metrics
@@ -57,6 +57,21 @@ def test_hours_are_summed_as_written_and_absurd_ones_do_not_overflow(spark, data
     assert per_job == {"Half": 5.03, "Huge": 1e30, "None": None}
 
 
+def test_hours_of_any_size_are_summed_exactly(spark, data_dir_with):
+    hours = {
+        "Net": ["100000000.005", "-100000000"],
+        "Six": ["100000000", "0.05", *[""] * 4],
+        "Wide": ["1.1e21", "2.2e21", "-3.3e21", "5", "-0.005"],
+        "Negative": ["-5", "0.005"],
+    }
+    given = [(vendor, text) for vendor, texts in hours.items() for text in texts]
+    reports = [report(n, str(n), vendor_name=vendor, hours_spent=text) for n, (vendor, text) in enumerate(given)]
+    metrics = vendor_utilization_metrics(spark, data_dir_with(raw_work_orders=reports)).collect()
+    found = {(row.dimension_value, row.unit): row.metric_value for row in metrics}
+    assert [found[vendor, "HOURS"] for vendor in hours] == [0.01, 100000000.05, 5.0, -5.0]
+    assert found["Six", "HOURS_PER_JOB"] == 16666666.68
+
+
 def test_company_response_is_a_mean_over_orders_not_vendors(spark, data_dir_with):
     reports = [report(1, "a"), report(2, "b"), report(3, "c", vendor_name="ALL", completed_at="2025-07-01 16:00:00")]
     metrics = vendor_response_metrics(spark, data_dir_with(raw_work_orders=reports)).where("unit = 'HOURS'")
@@ -68,20 +83,31 @@ def test_company_response_is_a_mean_over_orders_not_vendors(spark, data_dir_with
 
 
 def test_a_new_booking_bridges_stored_components_once(spark, warehouse):
-    def add(*bookings):
+    def add(moment, *bookings):
         batch = current_bookings(raw_frame(spark, "raw_bookings", bookings))
-        return add_to_components(warehouse["owner_components"], batch).read()
+        return stored_components(add_to_components(warehouse["owner_components"], batch, moment))
 
-    add(booking(1, 5), booking(2, 7, raw_contact="555", hull_id="B"), booking(3, 8, raw_contact=None, hull_id=None))
+    alone = booking(3, 8, raw_contact="777", hull_id=None)
+    add(day(1), booking(1, 5), booking(2, 7, raw_contact="555", hull_id="B"), alone)
+    first_files = warehouse["owner_components"].read(["bookings"]).inputFiles()
     batch = booking(4, 10, hull_id="B"), booking(5, 8)
-    extended = add(*batch)
+    extended = add(day(2), *batch)
     assert values(extended, "booking_id", "old_component_id", "component_id") == [
         ("10", None, "10"),
         ("5", "5", "10"),
         ("7", "7", "10"),
         ("8", "8", "8"),
     ]
-    assert bag(add(*batch)) == bag(extended)
+    assert bag(add(day(2), *batch)) == bag(extended)
+    renamed_again = values(add(day(3), booking(6, 1, raw_contact="777")), "old_component_id", "component_id")
+    assert renamed_again == [(None, "1"), *[("10", "1")] * 3, ("8", "1")]
+    assert set(first_files) < set(warehouse["owner_components"].read().inputFiles())
+
+
+@pytest.mark.parametrize("booking_id", [5, None])
+def test_a_batch_without_new_bookings_keeps_the_old_components(spark, data_dir_with, booking_id):
+    data_dir = data_dir_with(raw_bookings=[booking(1, 5), booking(2, 7), booking(3, booking_id, synced_at=day(60))])
+    assert values(extend_owner_components(spark, data_dir), "*") == [("5", "5", "5"), ("7", "5", "5")]
 
 
 def test_a_check_reports_as_many_failures_as_it_lists(spark):

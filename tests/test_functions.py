@@ -74,7 +74,12 @@ def test_surrogate_key_treats_null_as_empty(evaluate):
 
 def test_rounded_ratio_rounds_exact_halves_away_from_zero(evaluate):
     cases = {"20.1": 5.03, "-20.1": -5.03, "20.099999999999999999": 5.02, "0.01": 0.0}
-    assert evaluate(lambda total: numbers.rounded_ratio(total.cast("decimal(38,18)"), F.lit(4)), cases) == cases
+    for whole in (-21, 0, 21):
+
+        def quarter(total, whole=whole):
+            return numbers.rounded_ratio(F.lit(whole), F.lit(4), total.cast("decimal(28,18)") - whole)
+
+        assert evaluate(quarter, cases) == cases
     assert evaluate(lambda count: numbers.rounded_ratio(F.lit(3), count), [120, 0]) == {120: 0.03, 0: None}
 
 
@@ -84,11 +89,6 @@ def test_minutes_are_cut_toward_zero(evaluate):
     assert evaluate(lambda end: times.whole_minutes_between(F.lit(start), end), cases) == cases
 
 
-def test_the_cheap_date_filter_allows_for_padding_and_zones(evaluate):
-    cases = {"\t2025-07-10": True, "2025-07-09T23:00:00-05:00": True, "\u30002025-07-08 23:59:59": False}
-    assert evaluate(lambda written: times.may_be_since(written, date(2025, 7, 10)), cases) == cases
-
-
 def test_days_and_months_are_those_of_utc(evaluate):
     days = {utc(2025, 7, 1): date(2025, 7, 1), utc(1969, 12, 31, 23, 59, 59, 999_999): date(1969, 12, 31)}
     months = {instant: day.replace(day=1) for instant, day in days.items()}

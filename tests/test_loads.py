@@ -1,6 +1,7 @@
 """What the loads store, beyond the rows that they return. All rows are made up for the tests."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -9,10 +10,18 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, booking, crash_at, day, raw_frame, report, values
 from tideledger.marts.kpis import build_executive_kpis
+from tideledger.plans.runs import run_warehouse_incremental
 from tideledger.sources.category_lookup import service_categories
+from tideledger.sources.scratch import materialize
 from tideledger.sources.sync_feed import STREAMS, ingest_sync_feed
 from tideledger.staging.bookings import stage_bookings
-from tideledger.staging.incremental import deciding_reports, load_new_bookings, merge_work_orders, repair_created_days
+from tideledger.staging.incremental import (
+    backfill_work_order_days,
+    load_new_bookings,
+    load_work_orders_incremental,
+    merge_work_orders,
+    repair_created_days,
+)
 from tideledger.staging.schema_evolution import column_name, merge_evolving_batch
 from tideledger.staging.work_orders import stage_work_orders
 
@@ -29,8 +38,8 @@ def record(record_id, stream_name, payload):
 
 def test_ingest_types_values_keeps_rejects_and_adds_nothing_twice(spark, warehouse, data_dir_with):
     feed = [
-        record(1, "bookings", '{"hull_id": "H", "booking_id": 12, "extra": {"a": 1}}'),
-        record(2, "bookings", '{"booking_id": "twelve", "hull_id": "I"}'),
+        record(1, "bookings", '{"hull_id": "H", "booking_id": 12, "extra": {"a": 1}, "boat_name": {"a": 1}}'),
+        record(2, "bookings", '{"booking_id": "twelve", "hull_id": "I", "boat_name": "[1]"}'),
         record(3, "subscriptions", '{"mrr_amount": "1.005", "event_timestamp": "soon"}'),
         record(4, "work_orders", '{"work_order_id": "W'),
         record(40, "fuel", "{}"),
@@ -38,7 +47,8 @@ def test_ingest_types_values_keeps_rejects_and_adds_nothing_twice(spark, warehou
     ingest_sync_feed(spark, data_dir_with(sync_feed=feed[:4] * 2), warehouse.folder)
     ingest_sync_feed(spark, data_dir_with(sync_feed=feed), warehouse.folder)
 
-    assert values(warehouse["raw_bookings"].read(), "hull_id", "booking_id") == [("H", 12), ("I", None)]
+    bookings = values(warehouse["raw_bookings"].read(), "hull_id", "booking_id", "boat_name")
+    assert bookings == [("H", 12, None), ("I", None, "[1]")]
     events = warehouse["raw_subscription_events"].read()
     assert values(events, "mrr_amount", "event_timestamp") == [(Decimal("1.01"), None)]
     rejects = values(warehouse["rejected_records"].read(), "outcome", "payload")
@@ -101,16 +111,57 @@ def test_bookings_that_land_with_an_old_sync_time_are_still_loaded(spark, wareho
     assert values(table.read(), "booking_id", "loaded_at") == [("1", day(6)), ("2", day(6))]
 
 
-def test_a_merge_shuffles_only_the_tail_and_the_orders_dated_ahead(spark):
+def test_later_runs_read_only_the_tail_and_still_take_orders_dated_ahead(spark, warehouse, categories):
     reports = [
-        report(1, "in the tail", synced_at=day(7)),
-        report(2, "ahead", created_at="2025-07-06 20:00:00-05:00"),
-        report(3, "ahead", synced_at=day(2)),
-        report(4, "just before", created_at="2025-07-06 22:00:00", synced_at=day(6, 23)),
-        report(5, "long before"),
+        report(1, "long before"),
+        report(2, "ahead", created_at="2025-07-20", synced_at=day(3)),
+        report(3, "withdrawn", created_at="2025-07-20"),
+        report(4, "withdrawn", created_at="2025-06-02", synced_at=day(3)),
+        report(5, "in the tail", created_at="2025-07-08", synced_at=day(8)),
+        report(6, "missed", created_at="2025-07-06", synced_at=day(9)),
     ]
-    kept = deciding_reports(raw_frame(spark, "raw_work_orders", reports), day(7))
-    assert values(kept, "record_id") == [(1,), (2,), (3,)]
+    raw, table = raw_frame(spark, "raw_work_orders", reports), warehouse["work_orders"]
+    for run_time in (day(2), day(4), day(6)):
+        merge_work_orders(table, raw, categories, run_time)
+
+    stored_log = materialize(raw, "log")
+    trap = F.when(F.col("synced_at") < F.lit(day(6)), F.raise_error("an old report was read"))
+    guarded = stored_log.withColumns({name: trap.otherwise(F.col(name)) for name in ("created_at", "status")})
+    merge_work_orders(table, guarded, categories, day(10))
+    assert values(table.read(), "record_id", "loaded_at") == [(1, day(4)), (2, day(10)), (3, day(2)), (5, day(10))]
+    repair_created_days(table, guarded, categories, date(2025, 7, 6), date(2025, 7, 7), day(10))
+    assert values(table.read().where("repair_id IS NOT NULL"), "record_id") == [(6,)]
+
+
+def test_a_longer_lookback_and_a_repair_find_what_a_gap_between_runs_lost(spark, warehouse, categories):
+    reports = [report(n, str(n), created_at=f"2025-07-{n}", synced_at=day(3)) for n in (10, 15)]
+    raw, table = raw_frame(spark, "raw_work_orders", reports), warehouse["work_orders"]
+    for run_time in (day(2), day(20)):
+        assert merge_work_orders(table, raw, categories, run_time).read().isEmpty()
+    merge_work_orders(table, raw, categories, day(21), lookback=timedelta(days=7))
+    assert values(table.read(), "record_id") == [(15,)]
+    repair_created_days(table, raw, categories, date(2025, 7, 10), date(2025, 7, 11), day(21))
+    assert values(table.read(), "record_id") == [(10,), (15,)]
+
+
+@pytest.mark.parametrize("job", [load_work_orders_incremental, run_warehouse_incremental])
+def test_daily_calls_on_one_warehouse_never_restore_an_older_report(spark, warehouse, data_dir_with, job):
+    reports = [
+        report(1, "a", created_at="2025-07-08", status="in progress", synced_at=day(8)),
+        report(2, "a", created_at="2025-07-08", completed_at="2025-07-10", synced_at=day(10)),
+    ]
+    for later in ([], [report(3, "b", created_at="2025-07-11", synced_at=day(11))]):
+        job(spark, data_dir_with(raw_work_orders=reports + later), warehouse.folder)
+        assert values(warehouse["work_orders"].read().where("work_order_id = 'a'"), "status") == [("COMPLETED",)]
+
+
+def test_a_repair_takes_a_range_and_flags_only_its_own_rows(spark, warehouse, data_dir_with):
+    reports = [report(n, str(n), created_at=f"2025-07-{n:02}", synced_at=day(20)) for n in (1, 8, 15)]
+    data_dir = data_dir_with(raw_work_orders=reports)
+    for start, expected in [(1, [(1, True)]), (8, [(1, False), (8, True)])]:
+        week = {"start": date(2025, 7, start), "end": date(2025, 7, start + 7)}
+        repaired = backfill_work_order_days(spark, data_dir, warehouse.folder, **week)
+        assert values(repaired, "record_id", "backfilled") == expected
 
 
 def test_merge_misses_old_orders_until_their_days_are_repaired(spark, warehouse, categories):
@@ -129,9 +180,11 @@ def test_merge_misses_old_orders_until_their_days_are_repaired(spark, warehouse,
     merge_work_orders(table, raw, categories, day(10))
     assert values(table.read(), "record_id") == [(1,), (4,), (5,), (6,)]
 
-    repaired = bag(repair_created_days(table, raw, categories, [date(2025, 7, 1)], day(10)).read())
-    assert values(table.read(), "record_id", "backfilled") == [(2, True), (4, None), (5, None), (6, None)]
-    assert bag(repair_created_days(table, raw, categories, [date(2025, 7, 1)], day(10)).read()) == repaired
+    first_day = date(2025, 7, 1), date(2025, 7, 2)
+    repaired = bag(repair_created_days(table, raw, categories, *first_day, day(10)).read())
+    flags = values(table.read(), "record_id", F.isnotnull("repair_id"))
+    assert flags == [(2, True), (4, False), (5, False), (6, False)]
+    assert bag(repair_created_days(table, raw, categories, *first_day, day(10)).read()) == repaired
     assert table.read([date(2025, 6, 1)]).inputFiles() == quiet_files
 
 
@@ -141,3 +194,9 @@ def test_evolving_batches_append_columns_and_replace_whole_rows(spark, warehouse
     for number, payload in enumerate(payloads):
         merge_evolving_batch(table, raw_frame(spark, "sync_feed", [record(number, "work_orders", payload)]))
     assert values(table.read(), "status", "crew_size", column_name("Status")) == [(None, 2, "x")]
+
+
+def test_a_batch_may_bring_any_number_of_fields(spark, warehouse):
+    payload = json.dumps({"work_order_id": "a"} | {f"f{number}": number for number in range(1_001)})
+    feed = raw_frame(spark, "sync_feed", [record(1, "work_orders", payload)])
+    assert values(merge_evolving_batch(warehouse["synced_work_orders"], feed).read(), "f0", "f1000") == [("0", "1000")]

@@ -8,14 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_rows
-from tests.support import bag, crash_at, day, duck, raw_table, report, values
+from tests.support import bag, crash_at, day, duck, event, raw_table, report, values
 from tideledger.cli import STREAMS, main
 from tideledger.entities.owners import build_owners
 from tideledger.sources.category_lookup import load_category_lookup
 from tideledger.sources.literals import literal_rows
 from tideledger.sql_definitions import definition
 from tideledger.streaming.batches import batch_mark, has_batch
-from tideledger.streaming.ledger import post_versions
+from tideledger.streaming.ledger import Ledger, new_versions, replacements
+from tideledger.streaming.live_kpis import live_owner_mrr
 
 # Stream, its result table, that table's SQL definition, and whether records may come in any order.
 CASES = [
@@ -37,10 +38,10 @@ def deliver(warehouse, tmp_path):
     landing, numbers = tmp_path / "landing", count()
     landing.mkdir()
 
-    def land_and_run(stream, rows=()):
-        if rows:
+    def land_and_run(stream, *files, options=()):
+        for rows in files:
             pq.write_table(raw_table(STREAMS[stream][0], rows), landing / f"{next(numbers)}.parquet")
-        main(["stream", stream, str(landing), warehouse.folder])
+        main(["stream", stream, str(landing), warehouse.folder, *options])
 
     return land_and_run
 
@@ -64,7 +65,8 @@ def test_stream_ends_at_the_batch_result(spark, warehouse, awkward_dir, deliver,
     deliver(stream)
 
     expected = duck(awkward_dir).sql(definition(defined)).to_arrow_table()
-    assert bag(warehouse[table].read().select(*expected.column_names)) == bag(expected)
+    stored = live_owner_mrr(warehouse) if table == "owner_mrr" else warehouse[table].read()
+    assert bag(stored.select(*expected.column_names)) == bag(expected)
 
 
 def test_reports_that_do_not_count_are_set_aside(warehouse, deliver):
@@ -87,13 +89,40 @@ def test_status_changes_refuse_reports_out_of_sync_order(deliver):
         deliver("status_changes", [report(1, "a", synced_at=day(1))])
 
 
-def test_a_folded_ledger_still_takes_back_the_right_version(spark, warehouse):
-    ledger = warehouse["work_order_ledger"]
-    for batch_id, versions in enumerate([[("a", 1), ("b", 5)], [("a", 2)], [("a", 3), ("b", 4)]]):
-        rows = literal_rows(spark, versions, "key string, version int")
-        entries = post_versions(ledger, rows, batch_id, "key", ["version"], max_batches=2)
-    assert values(entries, "key", "version", "sign") == [("a", 2, -1), ("a", 3, 1)]
-    assert len(ledger.version().folders) == 2
+def test_a_folded_ledger_still_takes_back_the_right_version(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tideledger.streaming.ledger.BATCHES_PER_FOLD", 2)
+    ledger = Ledger(warehouse["subscription_ledger"], "sub_id")
+    batches = [[(None, 1), ("b", 5)], [(None, 2)], [], [("c", 1)], [(None, 3), ("b", 4)]]
+    for batch_id, versions in enumerate(batches):
+        entries = replacements(ledger, literal_rows(spark, versions, "sub_id string, version int"), ["version"])
+        ledger.record(new_versions(entries), batch_id)
+    assert values(entries, "sub_id", "version", "sign") == [(None, 2, -1), (None, 3, 1)]
+    assert len(ledger.table.version().folders) == 2
+    assert values(ledger.current(), "*") == [(None, 3), ("b", 5), ("c", 1)]
+
+
+def test_one_event_writes_one_total_and_its_lookup_is_pushed_to_the_scan(spark, warehouse, deliver, capsys):
+    owners = [(f"owner{n}", "Ann Lee", f"{n}@mail.example") for n in range(50)]
+    warehouse["owners"].replace(literal_rows(spark, owners, "owner_id string, owner_name string, owner_email string"))
+    deliver("owner_mrr", [event(n, f"s{n}", customer_email=f"{n}@mail.example") for n in range(50)])
+    deliver("owner_mrr", [event(99, "s7", event_type="canceled", event_timestamp=day(2))])
+    assert values(warehouse["owner_mrr"].read(["1"]), "owner_id", "active_subscriptions") == [("owner7", 0)]
+    assert warehouse["owner_mrr"].unused_folders() == []
+    assert live_owner_mrr(warehouse).count() == 49
+
+    one_key = literal_rows(spark, [("s7",)], "sub_id string")
+    Ledger(warehouse["subscription_ledger"], "sub_id").rows_for(one_key).explain("formatted")
+    assert "GreaterThanOrEqual(sub_id,s7), LessThanOrEqual(sub_id,s7)" in capsys.readouterr().out
+
+
+def test_large_hours_stay_exact_while_a_backlog_is_worked_off_in_small_batches(warehouse, deliver):
+    hours = [("Net", "100000000.005"), ("Net", "-100000000"), ("Six", "100000000"), ("Six", "0.05"), *[("Six", "")] * 4]
+    reports = [report(n, str(n), vendor_name=vendor, hours_spent=text) for n, (vendor, text) in enumerate(hours)]
+    deliver("vendor_kpis", reports[::2], reports[1::2], options=["--max-bytes", "1"])
+    rows = warehouse["live_vendor_kpis"].read().collect()
+    kpis = {(row.dimension_value, row.metric_name): row.metric_value for row in rows}
+    assert (kpis["Net", "TOTAL_BILLABLE_HOURS"], kpis["Six", "UTILIZATION_HOURS_PER_JOB"]) == (0.01, 16666666.68)
+    assert warehouse["vendor_totals"].version().marks["batch_id"] == 1
 
 
 def test_a_lost_checkpoint_is_noticed(spark, warehouse):

@@ -4,17 +4,18 @@ The graph's nodes are the values that link bookings, and a booking is the edge b
 values. So a contact with a million bookings is one node, and no two bookings are ever paired.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.entities.owners import hull_name_key, with_identity
 from tideledger.jobs import job
 from tideledger.operators.components import with_component
-from tideledger.operators.joins import Lookup, narrow_to_keys, with_group_totals
+from tideledger.operators.joins import Lookup, salted_join, with_group_totals
 from tideledger.operators.reshape import union_all
-from tideledger.sources.raw import read_raw, sync_horizon, synced_before
+from tideledger.sources.literals import literal_rows
+from tideledger.sources.raw import read_raw, sync_horizon, synced_before, synced_since
 from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Table
 from tideledger.sources.warehouse import Warehouse
@@ -23,6 +24,8 @@ from tideledger.staging.bookings import current_bookings, dedupe_bookings
 # A contact used under more names than this belongs to a front desk, not to a person.
 MAX_NAMES_PER_CONTACT = 10
 
+_RENAMES_SCHEMA = "stored_id string, old_component_id string, component_id string"
+
 
 def booking_links(identities: DataFrame) -> DataFrame:
     """``booking_id`` with its ``contact_link`` and ``hull_link``; prefixes keep the kinds apart."""
@@ -43,7 +46,7 @@ def without_stand_ins(identities: DataFrame, max_names: int = MAX_NAMES_PER_CONT
 
 def label_links(links: DataFrame) -> DataFrame:
     """The rows of ``booking_links``, stored, with a ``component`` value shared by all linked rows."""
-    node = F.coalesce("contact_link", "hull_link", F.concat(F.lit("b"), "booking_id"))
+    node = F.coalesce("contact_link", "hull_link", _own_link())
     links = materialize(links.withColumn("node", node), "links")
     return with_component(links, "node", links.select("contact_link", "hull_link"), "booking_id").drop("node")
 
@@ -54,32 +57,50 @@ def owner_components(links: DataFrame) -> DataFrame:
     return with_group_totals(label_links(links), "component", "booking_id", **totals).drop("component")
 
 
-def add_to_components(table: Table, bookings: DataFrame) -> Table:
-    """Add the bookings that the stored components lack, merging the components that they bridge.
+def store_components(table: Table, bookings: DataFrame, synced_until: datetime) -> Table:
+    """Resolve all the bookings, and make their components the whole table."""
+    batch = synced_until.astimezone(UTC).isoformat()
+    resolved = owner_components(booking_links(with_identity(bookings)))
+    return table.replace(_table_rows(resolved, literal_rows(table.spark, [], _RENAMES_SCHEMA), batch), {"batch": batch})
+
+
+def add_to_components(table: Table, bookings: DataFrame, synced_until: datetime) -> Table:
+    """Add a batch's unknown bookings to the stored components, merging the components that they bridge.
 
-    Only the new bookings and the components they touch, each shrunk to one node, are resolved.
-    ``old_component_id`` keeps each booking's component from before the last change.
+    A booking is stored once, under its component at that time (``stored_id``). A second, small
+    partition maps the stored ids that have been merged or renamed since to today's. Only the new
+    bookings and the components they touch, each shrunk to one node, are resolved. ``synced_until``
+    names the batch, so that applying it again changes nothing.
     """
-    links = booking_links(with_identity(bookings))
-    kept = [*links.columns, "component_id"]
     if not table.exists():
-        first_build = owner_components(links).select(*kept)
-        return table.replace(first_build.withColumn("old_component_id", F.lit(None).cast("string")))
-
-    stored = table.read().select(*links.columns, F.col("component_id").alias("old_component_id"))
-    known = narrow_to_keys(stored, links, "booking_id")
-    arrivals = materialize(links.join(known, "booking_id", "left_anti"), "new-links")
-    if arrivals.isEmpty():
+        return store_components(table, bookings, synced_until)
+    batch = synced_until.astimezone(UTC).isoformat()
+    links = materialize(booking_links(with_identity(bookings)), "batch-links")
+    touched = materialize(_touched_components(table, links), "touched-components")
+    arrivals = materialize(links.join(touched, _own_link() == F.col("link"), "left_anti"), "new-links")
+    if table.version().marks.get("batch") == batch and arrivals.isEmpty():
         return table
+    shrunk = touched.select(
+        F.col("before").alias("booking_id"),
+        F.col("link").alias("contact_link"),
+        F.concat(F.lit("s"), "before").alias("hull_link"),
+        "before",
+    )
+    resolved = materialize(owner_components(union_all([arrivals, shrunk])), "merged-components")
+    merges = resolved.where(F.col("before") != F.col("component_id")).select("before", "component_id").distinct()
+    rows = _table_rows(resolved.where(F.isnull("before")), _renames_after(table, merges), batch)
+    return table.replace_partitions(rows, ["renames"], {"batch": batch})
 
-    resolved = owner_components(union_all([arrivals, _touched_components(stored, arrivals)]))
-    resolved = materialize(resolved, "merged-components")
-    renames = resolved.where(F.col("component_id") != F.col("old_component_id"))
-    renames = Lookup(renames.select("old_component_id", "component_id").distinct(), ["old_component_id"])
-    renamed = renames.join_to(stored, "booking_id").withColumn(
-        "component_id", F.coalesce("component_id", "old_component_id")
+
+def stored_components(table: Table) -> DataFrame:
+    """Each booking's ``component_id``, and as ``old_component_id`` that before the last batch, if it had one."""
+    bookings = Lookup(_renames(table), ["stored_id"]).join_to(_stored_bookings(table), "booking_id")
+    was_stored = F.col("batch") != table.version().marks["batch"]
+    return bookings.select(
+        "booking_id",
+        F.when(was_stored, F.coalesce("old_component_id", "stored_id")).alias("old_component_id"),
+        F.coalesce("component_id", "stored_id").alias("component_id"),
     )
-    return table.replace(union_all([resolved.where(F.isnull("old_component_id")).select(*kept), renamed]))
 
 
 @job
@@ -95,21 +116,49 @@ def extend_owner_components(
 ) -> DataFrame:
     """Store the components as they were some days ago, then add the bookings that arrived since."""
     raw = read_raw(spark, data_dir, "raw_bookings")
-    cutoff = sync_horizon(raw) - timedelta(days=days)
+    horizon = sync_horizon(raw)
+    cutoff = horizon - timedelta(days=days)
     table = Warehouse(spark, warehouse_dir)["owner_components"]
-    for batch in (synced_before(raw, cutoff), raw.where(F.col("synced_at") >= F.lit(cutoff))):
-        add_to_components(table, current_bookings(batch))
-    return table.read().select("booking_id", "old_component_id", "component_id")
-
-
-def _touched_components(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """For each link that new bookings share with a stored component, a row that stands for it."""
-    link = F.explode(F.array_compact(F.array("contact_link", "hull_link"))).alias("link")
-    stored_links = stored.select("booking_id", "old_component_id", link)
-    touched = Lookup(arrivals.select(link).distinct(), ["link"]).join_to(stored_links, "booking_id", "left_semi")
-    return touched.select(
-        F.col("old_component_id").alias("booking_id"),
-        F.col("link").alias("contact_link"),
-        F.concat(F.lit("s"), "old_component_id").alias("hull_link"),
-        "old_component_id",
-    ).distinct()
+    if not table.exists():
+        store_components(table, current_bookings(synced_before(raw, cutoff)), cutoff)
+    since = min(cutoff, datetime.fromisoformat(table.version().marks["batch"]))
+    return stored_components(add_to_components(table, current_bookings(synced_since(raw, since)), horizon))
+
+
+def _own_link() -> Column:
+    return F.concat(F.lit("b"), "booking_id")
+
+
+def _table_rows(added: DataFrame, renames: DataFrame, batch: str) -> DataFrame:
+    bookings = added.select("booking_id", "contact_link", "hull_link", F.col("component_id").alias("stored_id"))
+    bookings = bookings.withColumns({"batch": F.lit(batch), "kind": F.lit("bookings")})
+    return union_all([bookings, renames.withColumn("kind", F.lit("renames"))])
+
+
+def _stored_bookings(table: Table) -> DataFrame:
+    return table.read(["bookings"]).drop("old_component_id", "component_id")
+
+
+def _renames(table: Table) -> DataFrame:
+    return table.read(["renames"]).select("stored_id", "old_component_id", "component_id")
+
+
+def _touched_components(table: Table, links: DataFrame) -> DataFrame:
+    """Each id, contact and hull ``link`` of the batch that is stored, with its component ``before`` the batch."""
+    link = F.explode(F.array_compact(F.array(_own_link(), "contact_link", "hull_link"))).alias("link")
+    stored = _stored_bookings(table).select("booking_id", "stored_id", link)
+    touched = Lookup(links.select(link).distinct(), ["link"]).join_to(stored, "booking_id", "left_semi")
+    touched = materialize(touched.select("link", "stored_id").distinct(), "touched-links")
+    renamed = salted_join(touched, _renames(table), ["stored_id"], "link")
+    return renamed.select("link", F.coalesce("component_id", "stored_id").alias("before")).distinct()
+
+
+def _renames_after(table: Table, merges: DataFrame) -> DataFrame:
+    """The map of stored ids, once each component ``before`` has become part of its ``component_id``."""
+    earlier = _renames(table).select("stored_id", F.col("component_id").alias("before"))
+    moved = salted_join(earlier, merges, ["before"], "stored_id")
+    return union_all([moved, merges.withColumn("stored_id", F.col("before"))]).select(
+        "stored_id",
+        F.col("before").alias("old_component_id"),
+        F.coalesce("component_id", "before").alias("component_id"),
+    )

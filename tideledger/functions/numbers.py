@@ -49,15 +49,32 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def rounded_ratio(dividend: Column, count: Column) -> Column:
-    """``dividend / count`` to 2 places, halves away from zero; null for a count of 0.
+def decimal_parts(value: Column) -> tuple[Column, Column, Column]:
+    """A double as it is written, in a whole and a fractional part whose sums over ten billion rows are exact.
 
-    Cutting the exact quotient after three places keeps it on its side of every half, which
-    neither floating-point division nor Spark's rounding decimal division guarantees.
+    No decimal type could sum a value with over 22 whole digits. Both parts are 0 for it, as for null,
+    and it is returned third, still as a double.
     """
-    thousandth = F.lit(Decimal("0.001"))
-    thousandths = whole_quotient(dividend, F.nullif(count, F.lit(0)) * thousandth)
-    return F.round(thousandths * thousandth, 2).cast("double")
+    written = value.try_cast(DecimalType(38, 22))
+    whole = F.coalesce(whole_quotient(written, 1), value.try_cast(DecimalType(22, 0)))
+    zero = F.lit(Decimal(0)).cast(DecimalType(1, 0))
+    return F.coalesce(whole, zero), F.coalesce(written % 1, zero), F.when(whole.isNull(), value)
+
+
+def rounded_ratio(whole: Column, count: Column, fraction: Column | int = 0) -> Column:
+    """``(whole + fraction) / count`` to 2 places, halves away from zero; null for a count of 0.
+
+    The dividend is cut after three places, which keeps the quotient on its side of every half, and
+    is then made a multiple of the divisor, because Spark's own decimal division would round.
+    """
+    scaled, scaled_fraction = whole.cast(DecimalType(32, 0)) * 1_000, F.lit(fraction) * 1_000
+    below = scaled + F.floor(scaled_fraction)
+    is_negative = below < 0
+    thousandths = F.when(is_negative, -scaled - F.ceil(scaled_fraction)).otherwise(below)
+    count = F.nullif(count, F.lit(0))
+    raised = thousandths + count * 5
+    size = (raised - raised % (count * 10)) / (count * 1_000)
+    return F.when(is_negative, -size).otherwise(size).cast("double")
 
 
 def one_bit(position: Column) -> Column:

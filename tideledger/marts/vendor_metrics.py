@@ -9,24 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.functions.numbers import rounded_ratio
+from tideledger.functions.numbers import decimal_parts, rounded_ratio
 from tideledger.jobs import job
 from tideledger.marts.metrics import Metric, metric_rows, slice_totals
 from tideledger.staging.work_orders import is_completed, read_work_orders, turnaround_minutes
 
-# Hours are summed as the decimals that were written, so that row order can't move a rounded
-# result. Absurd values, which would overflow that sum, are kept apart in floating point.
-OUTSIZE_HOURS = 1e8
-
 
 def order_measures() -> dict[str, Column]:
-    """What one current order adds to its vendor's totals."""
+    """What one current order adds to its vendor's totals.
+
+    Hours are summed as the decimals that were written, so that row order can't move a rounded result.
+    """
     hours = F.col("hours_spent")
+    whole, fraction, overflow = decimal_parts(hours)
     return {
         "jobs": F.lit(1),
         "jobs_with_hours": hours.isNotNull().cast("int"),
-        "exact_hours": F.when(F.abs(hours) < OUTSIZE_HOURS, hours).cast("decimal(26,18)"),
-        "outsize_hours": F.when(F.abs(hours) >= OUTSIZE_HOURS, hours),
+        "whole_hours": whole,
+        "fractional_hours": fraction,
+        "overflow_hours": overflow,
         "completed_jobs": is_completed().cast("int"),
         "timed_jobs": turnaround_minutes().isNotNull().cast("int"),
         "minutes": turnaround_minutes(),
@@ -97,8 +98,5 @@ def vendor_response_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hours_per(count: Column) -> Column:
-    exact = F.col("exact_hours")
-    is_ordinary = F.isnull("outsize_hours") & (F.abs(exact) < 1e15)
-    approximate = F.coalesce("outsize_hours", F.lit(0.0)) + F.coalesce(exact.cast("double"), F.lit(0.0))
-    value = F.when(is_ordinary, rounded_ratio(exact, count)).otherwise(F.round(approximate / count, 2))
-    return F.when(F.col("jobs_with_hours") > 0, value)
+    exact = rounded_ratio(F.col("whole_hours"), count, F.col("fractional_hours"))
+    return F.when(F.col("jobs_with_hours") > 0, exact + F.coalesce(F.col("overflow_hours") / count, F.lit(0.0)))

@@ -12,6 +12,6 @@ Result = TypeVar("Result")
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The actions' results in order. All actions end before the first failure is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

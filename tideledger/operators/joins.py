@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideledger.functions.numbers import one_bit
-
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 50_000
 # Only the largest keys are listed, which bounds the list at 16 bytes times this number. A key
@@ -21,9 +19,6 @@ MAX_SALTS = 4_096
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
-# 16 MiB of bits. With ten million wanted keys, about one in a hundred other rows gets through.
-BLOOM_WORDS = 1 << 21
-
 
 def hot_keys(rows: DataFrame, key: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``_key_hash`` and ``_key_rows`` of the largest keys with more than ``hot_key_rows`` rows."""
@@ -84,20 +79,15 @@ class Lookup:
         return salted_join(facts, self.rows, self.key, row_id, how)
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str, words: int = BLOOM_WORDS) -> DataFrame:
-    """The rows whose key occurs in ``wanted`` and a few others, found without shuffling the rows.
+def semi_join(rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The rows whose key occurs in ``wanted``; null is a key like any other.
 
-    This spares a following exact join or aggregation most of a large table. The wanted keys set
-    bits in a Bloom filter, which is broadcast as at most ``words`` rows however many keys there are.
+    The wanted keys are read twice, so pass stored rows. If they are measured to be few, they are
+    broadcast and the rows aren't shuffled.
     """
-    key_hash = _hash_as_in(rows, [key])
-    word = F.pmod(F.shiftright(key_hash, 18), F.lit(words))
-    bits = F.lit(0)
-    for offset in (0, 6, 12):
-        bits = bits.bitwiseOR(one_bit(F.shiftright(key_hash, offset)))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+    keys = wanted.select(F.col(key).alias("_wanted"))
+    keys = F.broadcast(keys) if fits_broadcast(keys, max_bytes) else keys
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 def with_group_totals(rows: DataFrame, key: str, row_id: str, **totals: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideledger.operators.joins import narrow_to_keys
+from tideledger.operators.joins import semi_join
 from tideledger.operators.ranking import best_per_key
 from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Marks, Table
@@ -31,35 +31,42 @@ def insert_new(
     """Add the rows whose key the table lacks; stored rows never change.
 
     ``among`` marks the stored rows that could have one of these keys, if that is known. Otherwise
-    all stored keys are scanned, but only likely matches are shuffled.
+    all stored keys are scanned.
     """
     if not table.exists():
         return load_all(table, rows, key, marks)
-    stored = narrow_to_keys(table.read(), rows, key) if among is None else table.read().where(among)
+    if among is None:
+        rows = materialize(rows, "incoming")
+        stored = semi_join(table.read(), rows, key)
+    else:
+        stored = table.read().where(among)
     return table.append(rows.join(stored.select(key), key, "left_anti"), marks)
 
 
-def upsert(table: Table, rows: DataFrame, key: str, newest_first: Sequence[Column] = ()) -> Table:
+def upsert(
+    table: Table, rows: DataFrame, key: str, newest_first: Sequence[Column] = (), marks: Marks | None = None
+) -> Table:
     """Insert rows into a partitioned table, each replacing the whole stored row with its key.
 
     With ``newest_first``, a stored row that ranks ahead of the incoming one stays. Only partitions
     that hold one of the keys or receive a row are rewritten, so a row that moves leaves no copy.
     """
     if not table.exists():
-        return load_all(table, rows, key)
+        return load_all(table, rows, key, marks)
     partition = table.layout.partition_by
     incoming = materialize(table.layout.with_partition(rows), "incoming")
     if not newest_first:
         _require_unique(incoming, key)
-    matched = narrow_to_keys(table.read(), incoming, key).join(incoming.select(key), key, "left_semi")
+    matched = semi_join(table.read(), incoming, key)
     touched = table.partitions_of(incoming.select(partition).union(matched.select(partition)))
     stored = table.read(touched)
     if newest_first:
-        merged = best_per_key(stored.unionByName(incoming, allowMissingColumns=True), [key], newest_first)
+        rivals = stored.unionByName(incoming.withColumn("_is_incoming", F.lit(True)), allowMissingColumns=True)
+        merged = best_per_key(rivals, [key], [*newest_first, F.desc("_is_incoming")]).drop("_is_incoming")
     else:
         unmatched = stored.join(incoming.select(key), key, "left_anti")
         merged = unmatched.unionByName(incoming, allowMissingColumns=True)
-    return table.replace_partitions(merged, touched)
+    return table.replace_partitions(merged, touched, marks)
 
 
 def _require_unique(rows: DataFrame, key: str) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,10 +16,10 @@ from tideledger.operators.joins import Lookup
 from tideledger.operators.merge import is_keyed
 from tideledger.quality.rules import check_tables
 from tideledger.sources.category_lookup import lookup_entries, service_categories
-from tideledger.sources.raw import RawLogs, read_raw
+from tideledger.sources.raw import EPOCH, RawLogs, read_raw
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.bookings import clean_bookings, first_versions
-from tideledger.staging.incremental import load_new_bookings, merge_work_orders
+from tideledger.staging.incremental import Coverage, load_new_bookings, merge_work_orders
 from tideledger.staging.versions import stamped
 from tideledger.staging.work_orders import categorize, clean_work_orders, latest_reports
 
@@ -33,14 +33,36 @@ CHECKED_LAYERS = ("staging", "intermediate", "marts")
 LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
 
+def stored_bookings(warehouse: Warehouse) -> DataFrame:
+    """One stored row per booking, whichever way staging was loaded."""
+    staged = warehouse["bookings"]
+    return staged.read() if is_keyed(staged) else first_versions(staged.read())
+
+
+def stored_work_orders(warehouse: Warehouse) -> DataFrame:
+    """One stored row per order, whichever way staging was loaded."""
+    staged = warehouse["work_orders"]
+    return staged.read() if is_keyed(staged) else latest_reports(staged.read())
+
+
+def build_time(warehouse: Warehouse) -> datetime:
+    """The time of the run that last built the KPIs."""
+    micros = warehouse["kpis"].read().select(F.unix_micros("calculated_at")).first()[0]
+    return EPOCH + timedelta(microseconds=micros)
+
+
 @dataclass(frozen=True)
 class FullBuild:
-    """One run that rebuilds every table. Staging keeps all raw rows, versions and copies included."""
+    """One run that rebuilds every table. Staging keeps all raw rows, versions and copies included.
+
+    ``source`` says which selection of the records ``logs`` holds.
+    """
 
     warehouse: Warehouse
     logs: RawLogs
     category_map: DataFrame
     run_time: datetime
+    source: str = "raw"
 
     @classmethod
     def from_folders(
@@ -65,12 +87,12 @@ class FullBuild:
                 staged = categorize(clean_work_orders(self.logs.work_orders), self.categories())
                 return stamped(staged, self.run_time)
             case "boats":
-                return boat_records(self.current_bookings())
+                return boat_records(stored_bookings(self.warehouse))
             case "owners":
-                return owner_records(self.current_bookings())
+                return owner_records(stored_bookings(self.warehouse))
             case "kpis":
                 owners = self.warehouse["owners"].read()
-                kpis = executive_kpis(self.subscription_events(), owners, self.current_work_orders())
+                kpis = executive_kpis(self.subscription_events(), owners, stored_work_orders(self.warehouse))
                 return stamped(kpis, self.run_time, "calculated_at")
         raise KeyError(table)
 
@@ -78,16 +100,6 @@ class FullBuild:
         """The stored lookup, ready for joining."""
         return service_categories(self.warehouse["category_lookup"].read())
 
-    def current_bookings(self) -> DataFrame:
-        """One stored row per booking, whichever way staging was loaded."""
-        staged = self.warehouse["bookings"]
-        return staged.read() if is_keyed(staged) else first_versions(staged.read())
-
-    def current_work_orders(self) -> DataFrame:
-        """One stored row per order, whichever way staging was loaded."""
-        staged = self.warehouse["work_orders"]
-        return staged.read() if is_keyed(staged) else latest_reports(staged.read())
-
     def subscription_events(self) -> DataFrame:
         """The events that this run sees. They have no staged table."""
         return self.logs.subscriptions
@@ -122,11 +134,18 @@ class FullBuild:
 class IncrementalBuild(FullBuild):
     """One run that sees what was synced before its time and keeps one staged row per id."""
 
+    def is_overtaken(self) -> bool:
+        """Whether a later run has loaded the warehouse, whose rows this one would turn back."""
+        return self.run_time < Coverage.of(self.warehouse["work_orders"]).run_time
+
     def build_table(self, table: str) -> None:
+        if self.is_overtaken():
+            return
         if table == "bookings":
             load_new_bookings(self.warehouse[table], self.logs.bookings, self.run_time)
         elif table == "work_orders":
-            merge_work_orders(self.warehouse[table], self.logs.work_orders, self.categories(), self.run_time)
+            reports = self.logs.work_orders
+            merge_work_orders(self.warehouse[table], reports, self.categories(), self.run_time, source=self.source)
         else:
             super().build_table(table)
 

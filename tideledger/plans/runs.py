@@ -26,6 +26,15 @@ def run_all_layers(build: FullBuild) -> list[Row]:
     return failed
 
 
+def catch_up(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
+    """Leave the tables of ``run_warehouse_incremental``, building the layers above staging only in the last run."""
+    build = IncrementalBuild.from_folders(spark, data_dir, warehouse_dir)
+    *earlier, last = (replace(build, run_time=time) for time in closing_runs(build.logs.horizon()))
+    for run in earlier:
+        run.build_layers("lookup", "staging")
+    last.build_all()
+
+
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """Per built table: its layer, its number of rows and the outcome of its last checks."""
     sizes = union_all(
@@ -59,9 +68,12 @@ def run_warehouse_incremental(
 ) -> DataFrame:
     """Load staging incrementally, rebuild the layers above it, and return the KPI table.
 
-    With a ``run_time`` this is one scheduled run; without, three runs up to the last sync.
+    With a ``run_time`` this is one scheduled run; without, three runs up to the last sync. Runs
+    that are earlier than the warehouse's last one are skipped.
     """
     build = IncrementalBuild.from_folders(spark, data_dir, warehouse_dir)
     for time in [run_time] if run_time else closing_runs(build.logs.horizon()):
-        run_all_layers(replace(build, run_time=time))
+        run = replace(build, run_time=time)
+        if not run.is_overtaken():
+            run_all_layers(run)
     return build.warehouse["kpis"].read()

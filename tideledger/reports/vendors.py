@@ -10,13 +10,15 @@ from tideledger.functions.times import day_number, month_number, month_start
 from tideledger.jobs import job
 from tideledger.marts.vendor_metrics import vendor_metric_rows, vendor_totals
 from tideledger.operators.joins import salted_join
+from tideledger.operators.merge import is_keyed
 from tideledger.operators.series import with_running_total
+from tideledger.sources.category_lookup import read_service_categories
 from tideledger.sources.raw import read_raw, sync_horizon
 from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Table
 from tideledger.sources.warehouse import Warehouse
-from tideledger.staging.incremental import days_before
-from tideledger.staging.work_orders import current_work_orders, is_completed, read_work_orders, turnaround_minutes
+from tideledger.staging.incremental import Coverage, days_before, merge_work_orders
+from tideledger.staging.work_orders import is_completed, latest_reports, read_work_orders, turnaround_minutes
 
 
 def scorecard(kpis: DataFrame) -> DataFrame:
@@ -106,9 +108,14 @@ def rolling_response(orders: DataFrame) -> DataFrame:
 
 
 def vendor_activity(work_orders: Table, days: list[date]) -> DataFrame:
-    """Jobs and hours per vendor on the given created days; no other day's files are opened."""
+    """Jobs and hours per vendor on the given created days.
+
+    If the table has one row per order, no other day's files are opened. One with all reports has to
+    be read whole, since an order's latest report may lie under any day.
+    """
+    orders = work_orders.read(days) if is_keyed(work_orders) else latest_reports(work_orders.read())
     return (
-        work_orders.read(days)
+        orders.where(F.col("created_day").isin(days))
         .groupBy("created_day", "vendor_name")
         .agg(
             F.count("*").alias("jobs"),
@@ -143,8 +150,14 @@ def rolling_vendor_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def read_recent_vendor_days(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Store the current orders by created day, and serve the last days' vendor activity from them."""
-    raw = read_raw(spark, data_dir, "raw_work_orders")
-    table = Warehouse(spark)["work_orders"].replace(current_work_orders(raw))
-    return vendor_activity(table, days_before(sync_horizon(raw), days))
+def read_recent_vendor_days(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: int = 30
+) -> DataFrame:
+    """The last days' vendor activity from the work orders stored by created day, storing them first if absent."""
+    table = Warehouse(spark, warehouse_dir)["work_orders"]
+    if not table.exists():
+        raw = read_raw(spark, data_dir, "raw_work_orders")
+        merge_work_orders(table, raw, read_service_categories(spark, data_dir), sync_horizon(raw))
+    coverage = Coverage.of(table)
+    horizon = coverage.run_time if coverage.source else sync_horizon(table.read())
+    return vendor_activity(table, days_before(horizon, days))

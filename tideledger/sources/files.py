@@ -2,20 +2,28 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made for Spark to write to. Nothing else is ever deleted.
+_claimed: set[str] = set()
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __getitem__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder doesn't exist."""
         if not self._files.exists(self._location):
@@ -25,6 +33,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def modified_at(self, name: str) -> datetime:
+        return datetime.fromtimestamp(self._files.getFileStatus(self._child(name)).getModificationTime() / 1_000, UTC)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -33,7 +44,11 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all; fail if the name is taken."""
+        """Create a file that readers see whole or not at all; fail if the name is taken.
+
+        Two writers that come at the same moment are told apart only where a rename never
+        overwrites, as on HDFS. On an object store, the scheduler has to keep them apart.
+        """
         draft = self._child(f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
@@ -43,6 +58,36 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
+    def claim(self) -> "Folder":
+        """Note that this process is about to make the folder, which must not exist yet."""
+        if self._files.exists(self._location):
+            raise FileExistsError(self.path)
+        _claimed.add(self.path)
+        return self
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a name that is free. A claim on it moves along, and none is gained."""
+        if self._files.exists(target._location) or not self._files.rename(self._location, target._location):
+            raise FileExistsError(f"can't rename {self.path} to {target.path}")
+        if self.path in _claimed:
+            _claimed.remove(self.path)
+            _claimed.add(target.path)
+
+    def discard_if_own(self) -> bool:
+        """Delete what Spark wrote here, if this is a claimed folder or a partition of one; tell if it is.
+
+        Files that someone else has put there stay, and the folder with them.
+        """
+        parent = self.path.rpartition("/")[0]
+        if self.path not in _claimed and parent not in _claimed:
+            return False
+        for name in self.names():
+            if name == "_SUCCESS" or name.startswith("part-"):
+                self._files.delete(self._child(name), False)
+        if not self.names():
+            self._files.delete(self._location, True)
+        return True
+
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         self._create_new()

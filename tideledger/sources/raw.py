@@ -24,6 +24,8 @@ SCHEMAS = {
     ),
     "sync_feed": "record_id bigint, stream_name string, payload string, synced_at timestamp",
     "service_category_map": "raw_service_type string, standard_category string",
+    "revised_category_map": "raw_service_type string, standard_category string",
+    "erasure_requests": "request_id bigint, raw_contact string",
     "service_type_reviews": "review_id bigint, raw_service_type string, reviewed_category string",
     "owner_pair_reviews": "review_id bigint, booking_id_a bigint, booking_id_b bigint, same_owner boolean",
 }
@@ -39,6 +41,11 @@ def synced_before(log: DataFrame, moment: datetime) -> DataFrame:
     return log.where(F.col("synced_at") < F.lit(moment))
 
 
+def synced_since(log: DataFrame, moment: datetime) -> DataFrame:
+    """The log's tail. The condition reaches the scan, so older files and row groups aren't read."""
+    return log.where(F.col("synced_at") >= F.lit(moment))
+
+
 def sync_period(*logs: DataFrame) -> tuple[datetime, datetime]:
     """The whole UTC days in which the logs were synced, as a start and an exclusive end.
 

@@ -7,13 +7,13 @@ change to a new folder, and a small version file, published last, lists the fold
     work_orders/write=w3f9c.../created_day=2025-08-30/part-....parquet
     work_orders/_versions/0000000002.json
 
-Nothing is ever overwritten or deleted. A table has one writer at a time.
+A write overwrites and deletes nothing. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,13 +35,15 @@ class Layout:
 
     ``partition_by`` names a column with few values, such as days, which ``partition_value``
     derives unless the rows have it. Rows equal in ``gather_by`` are written together; adaptive
-    execution splits a group that is too large for one task. ``cluster_by`` sorts each file.
+    execution splits a group that is too large for one task. ``cluster_by`` sorts each file, and
+    a filter on those columns skips pages of ``page_rows`` rows at a time.
     """
 
     partition_by: str | None = None
     partition_value: Callable[[], Column] | None = None
     gather_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    page_rows: int = 20_000
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column."""
@@ -56,7 +58,7 @@ class Layout:
             rows = rows.hint("rebalance", *self.gather_by)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.cluster_by)
-        rows.write.partitionBy(*partitioning).parquet(path)
+        rows.write.option("parquet.page.row.count.limit", self.page_rows).partitionBy(*partitioning).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ class Table:
         while self._versions.has(_version_file(number + 1)):
             number += 1
         if number != seen.number:
-            seen = self._last_seen = Version(**json.loads(self._versions.read_text(_version_file(number))))
+            seen = self._last_seen = self._read_version(number)
         return seen
 
     def exists(self) -> bool:
@@ -115,6 +117,11 @@ class Table:
             last_read = self._last_read = (wanted, rows)
         return last_read[1]
 
+    def partitions(self) -> list[str | None]:
+        """The values that the table's partition column has, without reading any rows."""
+        values = sorted({folder.rpartition("=")[2] for folder in self.version().folders})
+        return [None if value == _NULL_PARTITION else value for value in values]
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The distinct values that the rows have in this table's partition column."""
         values = rows.select(F.col(self.layout.partition_by)).distinct()
@@ -144,16 +151,26 @@ class Table:
         """Rewrite the table, merging the small files that many appends leave."""
         return self.replace(self.read(), self.version().marks)
 
-    def unused_folders(self) -> list[str]:
-        """Paths of replaced or unfinished data, which may go once nothing reads or writes them."""
-        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
-        written = {folder for write in writes for folder in self._folders_in(write)}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(self.version().folders))]
+    def unused_folders(self, retention: timedelta = timedelta(0)) -> list[str]:
+        """Paths of data that was replaced, or begun and never published, longer ago than the retention time."""
+        cutoff, root = datetime.now(UTC) - retention, Folder(self.spark, self.path)
+        version = self.version()
+        needed = set(version.folders)
+        while retention and version.number > 1 and self._versions.modified_at(_version_file(version.number)) > cutoff:
+            version = self._read_version(version.number - 1)
+            needed.update(version.folders)
+        writes = [name for name in root.names() if name.startswith("write=")]
+        old_writes = [write for write in writes if not retention or root.modified_at(write) <= cutoff]
+        written = {folder for write in old_writes for folder in self._folders_in(write)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - needed)]
+
+    def _read_version(self, number: int) -> Version:
+        return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def _write(self, rows: DataFrame, number: int, kept: list[str], marks: Marks) -> "Table":
         rows = self.layout.with_partition(rows)
         write = f"write=w{uuid4().hex}"
-        self.layout.write(rows, f"{self.path}/{write}")
+        self.layout.write(rows, Folder(self.spark, self.path)[write].claim().path)
         version = Version(number, rows.schema.jsonValue(), kept + self._folders_in(write), marks)
         self._versions.publish_text(_version_file(number), json.dumps(asdict(version)))
         return self

@@ -14,7 +14,6 @@ from tideledger.sources.tables import Layout, Table
 _SYNC_LOG = Layout("synced_month", lambda: utc_month("synced_at"), cluster_by=("synced_at",))
 _BY_CREATED_MONTH = Layout("created_month", lambda: F.trunc("created_day", "month"), cluster_by=("created_day",))
 _SCREENED = Layout("verdict")
-_LEDGER = Layout("batch_id")
 _METRICS = Layout(gather_by=("metric_group", "dimension_type"), cluster_by=("metric_group", "dimension_type"))
 
 # Tables that are not listed are plain Parquet folders.
@@ -43,8 +42,11 @@ LAYOUTS = {
     "screened_work_orders": _SCREENED,
     "screened_subscriptions": _SCREENED,
     "check_results": Layout("layer"),
-    "subscription_ledger": _LEDGER,
-    "work_order_ledger": _LEDGER,
+    "owner_components": Layout("kind"),
+    "subscription_ledger": Layout("batch_id", cluster_by=("sub_id",), page_rows=1_000),
+    "owner_mrr": Layout("batch_id", cluster_by=("owner_id",), page_rows=1_000),
+    "work_order_ledger": Layout("batch_id", cluster_by=("work_order_id",), page_rows=1_000),
+    "status_ledger": Layout("batch_id", cluster_by=("work_order_id",), page_rows=1_000),
     "status_changes": _SYNC_LOG,
     "uncounted_reports": _SYNC_LOG,
     "on_time_reports": Layout("created_day", gather_by=("created_day",)),

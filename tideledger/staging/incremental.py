@@ -5,25 +5,68 @@ late reports on older orders wait for a repair of their days or for a full refre
 a table with all raw rows, as a full build leaves it, starts over with one row per id.
 """
 
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.functions.times import may_be_since, micros_between, parse_instant, utc_day
+from tideledger.functions.times import micros_between, utc_day
 from tideledger.jobs import job
-from tideledger.operators.joins import Lookup, narrow_to_keys
+from tideledger.operators.joins import Lookup
 from tideledger.operators.merge import insert_new, is_keyed, load_all, upsert
+from tideledger.operators.reshape import union_all
 from tideledger.sources.category_lookup import read_service_categories
-from tideledger.sources.raw import read_raw, sync_horizon, synced_before
-from tideledger.sources.tables import Table
+from tideledger.sources.raw import EPOCH, read_raw, sync_horizon, synced_before, synced_since
+from tideledger.sources.tables import Marks, Table
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.bookings import current_bookings
-from tideledger.staging.versions import stamped
-from tideledger.staging.work_orders import WORK_ORDER_COLUMNS, categorize, current_work_orders
+from tideledger.staging.versions import newest_first, stamped
+from tideledger.staging.work_orders import WORK_ORDER_COLUMNS, categorize, current_work_orders, latest_reports
 
 LOOKBACK = timedelta(days=3)
 
+_EVER = datetime.min.replace(tzinfo=UTC)
+
+
+@dataclass(frozen=True)
+class Coverage:
+    """What the runs so far have seen of their ``source``. It is published with the work orders.
+
+    At the last ``run_time``, all orders created from ``current_since`` on were up to date. Reports
+    synced before ``complete_until`` are all accounted for. ``longest_gap`` is the longest stretch of
+    creation times that fell between one run and the lookback of the next.
+    """
+
+    source: str | None = None
+    run_time: datetime = _EVER
+    current_since: datetime = _EVER
+    complete_until: datetime = _EVER
+    longest_gap: timedelta = timedelta(0)
+
+    @classmethod
+    def of(cls, table: Table) -> "Coverage":
+        marks = table.version().marks
+        if "source" not in marks:
+            return cls()
+        times = (datetime.fromisoformat(marks[name]) for name in ("run_time", "current_since", "complete_until"))
+        return cls(marks["source"], *times, timedelta(microseconds=marks["longest_gap_micros"]))
+
+    def after(self, source: str, run_time: datetime, start: datetime) -> "Coverage":
+        """The coverage once a run has looked back to ``start``."""
+        if source != self.source:
+            return Coverage(source, run_time, start)
+        return Coverage(source, run_time, start, self.complete_until, max(self.longest_gap, start - self.run_time))
+
+    def marks(self) -> Marks:
+        return {
+            "source": self.source,
+            "run_time": self.run_time.isoformat(),
+            "current_since": self.current_since.isoformat(),
+            "complete_until": self.complete_until.isoformat(),
+            "longest_gap_micros": self.longest_gap // timedelta(microseconds=1),
+        }
+
 
 def closing_runs(horizon: datetime) -> list[datetime]:
     """Three run times, two days apart, of which the last sees everything synced."""
@@ -44,12 +87,15 @@ def load_new_bookings(table: Table, raw: DataFrame, run_time: datetime, full_ref
     """One run of the bookings load: insert the first version of each id that the table lacks.
 
     Each run notes how many log rows it saw. If the log still has just that many up to the last
-    run's time, they are skipped; if rows have landed with an earlier time, all are read again.
+    run's time, they are skipped; if rows have landed with an earlier time, all are read again. A
+    run that is earlier than the table's last one does nothing.
     """
     visible = synced_before(raw, run_time)
     starts_over = full_refresh or not is_keyed(table)
     last_run = {} if starts_over else table.version().marks
     seen_until = datetime.fromisoformat(last_run.get("seen_until", run_time.isoformat()))
+    if run_time < seen_until:
+        return table
     was_seen = F.col("synced_at") < F.lit(seen_until)
     earlier_rows, visible_rows = visible.agg(F.count_if(was_seen), F.count("*")).first()
     unseen = visible.where(~was_seen) if earlier_rows == last_run.get("seen_rows") else visible
@@ -59,17 +105,6 @@ def load_new_bookings(table: Table, raw: DataFrame, run_time: datetime, full_ref
     return load(table, stamped(current_bookings(unseen), run_time), "booking_id", marks)
 
 
-def deciding_reports(raw: DataFrame, start: datetime) -> DataFrame:
-    """Enough of the log to find the latest report of every order ever dated ``start`` or later.
-
-    That is the log's tail and, of the rest, only the few orders that were dated ahead of their sync.
-    """
-    tail, older = raw.where(F.col("synced_at") >= F.lit(start)), synced_before(raw, start)
-    maybe_ahead = older.where(may_be_since("created_at", start.astimezone(UTC).date()))
-    dated_ahead = maybe_ahead.where(parse_instant("created_at") >= F.lit(start))
-    return tail.unionByName(narrow_to_keys(older, dated_ahead, "work_order_id"))
-
-
 def merge_work_orders(
     table: Table,
     raw: DataFrame,
@@ -77,35 +112,65 @@ def merge_work_orders(
     run_time: datetime,
     lookback: timedelta = LOOKBACK,
     full_refresh: bool = False,
+    source: str = "raw",
 ) -> Table:
-    """One run of the work order load: upsert the orders whose latest report is in the lookback."""
-    visible = synced_before(raw, run_time)
+    """One run of the work order load: upsert the orders whose latest report is in the lookback.
+
+    It reads only what was synced since the lookback's start or the last run. An order that was
+    reported before then but dated ahead was taken by the last run, and is found in the table. The
+    whole log is read if the lookback has grown, or if ``source`` names another selection of the
+    log than last time. A run that is earlier than the table's last one does nothing.
+    """
+    visible, start = synced_before(raw, run_time), run_time - lookback
     if full_refresh or not is_keyed(table):
-        orders = categorize(current_work_orders(visible), categories)
-        return load_all(table, stamped(orders, run_time), "work_order_id")
-    start = run_time - lookback
-    recent = current_work_orders(deciding_reports(visible, start)).where(F.col("created_at_utc") >= F.lit(start))
-    return upsert(table, stamped(categorize(recent, categories), run_time), "work_order_id")
+        orders = stamped(categorize(current_work_orders(visible), categories), run_time)
+        return load_all(table, orders, "work_order_id", Coverage(source, run_time, _EVER, run_time).marks())
+    last = Coverage.of(table)
+    if run_time < last.run_time:
+        return table
+
+    if source == last.source and start >= last.current_since:
+        tail = current_work_orders(synced_since(visible, min(start, last.run_time)))
+        taken_last = table.read(_days_since(table, start)).where(F.col("loaded_at") >= F.lit(last.run_time))
+        orders = latest_reports(union_all([tail, _as_cleaned(taken_last)]))
+    else:
+        orders = current_work_orders(visible)
+    recent = stamped(categorize(orders.where(F.col("created_at_utc") >= F.lit(start)), categories), run_time)
+    return upsert(table, recent, "work_order_id", newest_first(), last.after(source, run_time, start).marks())
 
 
 def repair_created_days(
-    table: Table, raw: DataFrame, categories: Lookup, days: list[date], run_time: datetime
+    table: Table, raw: DataFrame, categories: Lookup, start: date, end: date, run_time: datetime
 ) -> Table:
-    """Bring up to date every order that is stored under one of the days or now belongs there.
+    """Bring up to date every order that is stored under a day from ``start`` to before ``end``, or belongs there.
 
-    The rows written are marked ``backfilled``. Other days are rewritten only if an order moves.
+    The rows written get the ``repair_id`` of this range and time. Other days are rewritten only if
+    an order moves, and of the log only the part is read in which the runs can have missed a report.
     """
-    stored = table.read(days).select("work_order_id")
-    reported = raw.where(may_be_since("created_at", min(days)) & utc_day(parse_instant("created_at")).isin(days))
-    reports = deciding_reports(raw, datetime.combine(min(days), time(), UTC))
-    suspects = narrow_to_keys(reports, stored.union(reported.select("work_order_id")), "work_order_id")
+    if start >= end:
+        raise ValueError("the range to repair must end after it starts")
+    days = [start + timedelta(days=number) for number in range((end - start).days)]
+    stored = _as_cleaned(table.read(days))
+    coverage = Coverage.of(table)
+    oldest_stored = stored.agg(F.unix_micros(F.min("synced_at"))).first()[0]
+    suspect_since = [coverage.run_time, datetime.combine(start, time(), UTC) - coverage.longest_gap]
+    if oldest_stored is not None:
+        suspect_since.append(EPOCH + timedelta(microseconds=oldest_stored))
+    is_known = coverage.source == "raw" and coverage.complete_until > _EVER
+    reports = synced_since(raw, max(min(suspect_since), coverage.complete_until)) if is_known else raw
+
     repaired = (
-        current_work_orders(suspects)
-        .join(stored.withColumn("backfilled", F.lit(True)), "work_order_id", "left")
-        .where(F.col("backfilled") | utc_day("created_at_utc").isin(days))
-        .fillna(True, "backfilled")
+        latest_reports(union_all([current_work_orders(reports), stored]))
+        .join(stored.select("work_order_id", F.lit(True).alias("was_in_range")), "work_order_id", "left")
+        .where(F.col("was_in_range") | utc_day("created_at_utc").between(start, days[-1]))
+        .drop("was_in_range")
+        .withColumn("repair_id", F.lit(repair_id(start, end, run_time)))
     )
-    return upsert(table, stamped(categorize(repaired, categories), run_time), "work_order_id")
+    return upsert(table, stamped(categorize(repaired, categories), run_time), "work_order_id", newest_first())
+
+
+def repair_id(start: date, end: date, run_time: datetime) -> str:
+    return f"{start}/{end} at {run_time.astimezone(UTC).isoformat()}"
 
 
 @job
@@ -132,13 +197,36 @@ def load_work_orders_incremental(
 
 
 @job
-def backfill_work_order_days(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Repair the last seven created days of the stored work orders, loading them first if absent."""
+def backfill_work_order_days(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Repair a range of created days of the stored work orders, loading them first if absent.
+
+    ``end`` is exclusive. By default the range ends with the last sync and is seven days long.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse["work_orders"]
     if not is_keyed(table):
         load_work_orders_incremental(spark, data_dir, warehouse.folder)
     raw = read_raw(spark, data_dir, "raw_work_orders")
     horizon = sync_horizon(raw)
-    repair_created_days(table, raw, read_service_categories(spark, data_dir), days_before(horizon, 7), horizon)
-    return table.read().select(*WORK_ORDER_COLUMNS, F.isnotnull("backfilled").alias("backfilled"))
+    end = end or horizon.date()
+    start = start or end - timedelta(days=7)
+    repair_created_days(table, raw, read_service_categories(spark, data_dir), start, end, horizon)
+    backfilled = F.col("repair_id").eqNullSafe(repair_id(start, end, horizon))
+    return table.read().select(*WORK_ORDER_COLUMNS, backfilled.alias("backfilled"))
+
+
+def _as_cleaned(stored: DataFrame) -> DataFrame:
+    """Stored orders without what a load adds to them."""
+    return stored.drop("service_category", "loaded_at", "created_day", "repair_id")
+
+
+def _days_since(table: Table, start: datetime) -> list[str]:
+    """The table's days from that of ``start`` on. Years after 9999 are written with a plus sign."""
+    first = start.astimezone(UTC).date().isoformat()
+    return [day for day in table.partitions() if day and (day >= first or day.startswith("+"))]

@@ -1,73 +1,102 @@
-"""Totals over each key's latest version, kept current without recomputing them.
+"""What a stream remembers per key, and totals that follow each key's latest version.
 
-When a newer version of a key arrives, an append-only ledger gets two entries: the new version with
-``sign`` 1 and the one that it replaces with ``sign`` -1. Totals then move by the batch's entries.
-The ledger and the totals each remember their last batch, so a stop between the two is harmless.
+A batch appends only the keys that it changes, sorted by key, and reads only the stretches of the
+stored files that can hold its own keys. When a newer version of a key arrives, it makes two
+entries: the new version with ``sign`` 1 and the one that it replaces with ``sign`` -1.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideledger.operators.joins import narrow_to_keys
+from tideledger.operators.joins import semi_join
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.reshape import fan_out
-from tideledger.sources.tables import Table
+from tideledger.sources.scratch import materialize
+from tideledger.sources.tables import Marks, Table
 from tideledger.streaming.batches import batch_mark, has_batch
 
-# After this many batches the ledger is folded into one entry per key.
-MAX_LEDGER_BATCHES = 100
+# Every so many batches are folded into one, and so many of those again, and so on. That keeps both
+# the number of files and the times that a row is rewritten logarithmic in the batches.
+BATCHES_PER_FOLD = 8
+# The ranges of keys that a lookup hands to the Parquet scan.
+KEY_RANGES = 32
 
 
-def post_versions(
-    ledger: Table,
-    versions: DataFrame,
-    batch_id: int,
-    key: str,
-    order: Sequence[str],
-    max_batches: int = MAX_LEDGER_BATCHES,
-) -> DataFrame:
-    """Post the batch's versions that are their key's greatest by ``order``; return its entries.
+class Ledger:
+    """The latest row of each key, null included."""
 
-    Null is a key like any other. Versions that are equal in ``order`` are taken for copies.
-    """
-    if not has_batch(ledger, batch_id):
-        if len(ledger.version().folders) >= max_batches:
-            standing = best_per_key(ledger.read().where("sign = 1"), [key], [F.desc(name) for name in order])
-            ledger.replace(standing.withColumn("batch_id", F.lit(-1)), ledger.version().marks)
-        rivals = versions.withColumn("is_posted", F.lit(False))
-        if ledger.exists():
-            posted = narrow_to_keys(ledger.read().where("sign = 1"), versions, key)
-            rivals = rivals.union(posted.select(*versions.columns, F.lit(True)))
-        entries = _replacements(rivals, key, order)
-        ledger.append(entries.withColumn("batch_id", F.lit(batch_id)), batch_mark(batch_id))
-    return ledger.read([str(batch_id)])
+    def __init__(self, table: Table, key: str):
+        self.table = table
+        self.key = key
 
+    def current(self) -> DataFrame:
+        """Every key's row."""
+        return self._latest(self.table.read())
 
-def signed(amount: Column) -> Column:
-    """An entry's amount as it moves a total. Multiplying by the sign would round long decimals."""
-    return F.when(F.col("sign") > 0, amount).otherwise(-amount)
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The rows of the stored batch's keys. A ledger that is still empty gives the batch's columns."""
+        if not self.table.exists():
+            return batch.limit(0)
+        key = F.col(self.key)
+        ranges = batch.groupBy(key.isNull(), F.pmod(F.hash(key), F.lit(KEY_RANGES))).agg(F.min(key), F.max(key))
+        in_range = (key.isNull() if is_null else key.between(low, high) for is_null, _, low, high in ranges.collect())
+        nearby = self.table.read().where(reduce(or_, in_range, F.lit(False)))
+        return self._latest(semi_join(nearby, batch, self.key))
 
+    def record(self, rows: DataFrame, batch_id: int, marks: Marks | None = None) -> None:
+        """Store a batch's changed rows, one per key, unless that has been done."""
+        if not has_batch(self.table, batch_id):
+            self._fold_before(batch_id)
+            self.table.append(rows.withColumn("batch_id", F.lit(batch_id)), {**batch_mark(batch_id), **(marks or {})})
 
-def moved_totals(totals: Table, changes: DataFrame, group: Sequence[str], count: str) -> DataFrame:
-    """The stored totals plus the changes, without the groups whose ``count`` has fallen to 0."""
-    if totals.exists():
-        changes = changes.unionByName(totals.read().select(*changes.columns))
-    sums = (F.sum(name).alias(name) for name in changes.columns if name not in group)
-    return changes.groupBy(*group).agg(*sums).where(F.col(count) > 0)
+    def _fold_before(self, batch_id: int) -> None:
+        span = 1
+        while batch_id and batch_id % (span * BATCHES_PER_FOLD) == 0:
+            span *= BATCHES_PER_FOLD
+        batches = [batch for batch in self.table.partitions() if int(batch) >= batch_id - span]
+        if len(batches) > 1:
+            folded = self._latest(self.table.read(batches)).repartitionByRange(self.key)
+            self.table.replace_partitions(folded.withColumn("batch_id", F.lit(batch_id - 1)), batches)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, [self.key], [F.desc("batch_id")]).drop("batch_id")
 
-def _replacements(rivals: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The entries of the keys whose greatest new version outranks their greatest posted one."""
-    values = [name for name in rivals.columns if name not in (key, "is_posted", *order)]
-    version = F.struct(F.struct(*order).alias("rank"), F.struct(*values).alias("content"))
-    is_posted = F.col("is_posted")
-    return (
+
+def replacements(ledger: Ledger, versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The stored entries for those of the versions, one per key, that outrank the ledger's by ``order``.
+
+    Versions that are equal in ``order`` are taken for copies. Record the entries with ``sign`` 1 last
+    of all that a batch writes: until then, a repeated batch finds the same entries.
+    """
+    key = ledger.key
+    newest = materialize(versions, "versions")
+    rivals = newest.withColumn("sign", F.lit(1)).unionByName(ledger.rows_for(newest).withColumn("sign", F.lit(-1)))
+    values = [name for name in versions.columns if name not in (key, *order)]
+    version, is_new = F.struct(F.struct(*order).alias("rank"), F.struct(*values).alias("content")), F.col("sign") > 0
+    entries = (
         rivals.groupBy(key)
-        .agg(F.max(F.when(~is_posted, version)).alias("new"), F.max(F.when(is_posted, version)).alias("old"))
+        .agg(F.max(F.when(is_new, version)).alias("new"), F.max(F.when(~is_new, version)).alias("old"))
         .where(F.isnull("old") | (F.col("new.rank") > F.col("old.rank")))
         .select(key, fan_out({"version": F.col("new"), "sign": 1}, {"version": F.col("old"), "sign": -1}))
         .where(F.isnotnull("version"))
         .select(key, "version.rank.*", "version.content.*", "sign")
     )
+    return materialize(entries, "entries")
+
+
+def new_versions(entries: DataFrame) -> DataFrame:
+    return entries.where("sign = 1").drop("sign")
+
+
+def signed(amount: Column) -> Column:
+    """An entry's amount as it moves a total. Multiplying by the sign would round long decimals."""
+    return F.when(F.col("sign") > 0, amount).otherwise(-amount)
+
+
+def summed(rows: DataFrame, *group: str) -> DataFrame:
+    """The sums of all other columns per group."""
+    return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in group))

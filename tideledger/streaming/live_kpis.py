@@ -13,73 +13,98 @@ from tideledger.marts.metrics import with_metric_id
 from tideledger.marts.revenue import UNMATCHED, annualized, billing_email, owners_by_email
 from tideledger.marts.vendor_metrics import order_measures, vendor_metric_rows
 from tideledger.operators.joins import Lookup
+from tideledger.operators.ranking import best_per_key
+from tideledger.sources.scratch import materialize
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.subscriptions import EVENT_ORDER, is_active
 from tideledger.staging.versions import SYNC_ORDER
-from tideledger.staging.work_orders import clean_work_orders
+from tideledger.staging.work_orders import current_work_orders
 from tideledger.streaming.batches import batch_mark, batch_writer, has_batch, replay
-from tideledger.streaming.ledger import moved_totals, post_versions, signed
+from tideledger.streaming.ledger import Ledger, new_versions, replacements, signed, summed
 
 
 def track_owner_mrr(events: DataFrame, warehouse: Warehouse, owners: DataFrame) -> DataStreamWriter:
-    """Keep ``owner_mrr`` at each owner's active revenue.
+    """Record in ``owner_mrr`` each owner's active revenue whenever it changes; ``live_owner_mrr`` reads it.
 
     An amount is taken back from the owner who was credited, even if ``owners`` has changed since.
     """
     versions = events.select("sub_id", *EVENT_ORDER, billing_email(), "mrr_amount", is_active().alias("is_active"))
     payers = Lookup(owners_by_email(owners).drop("owner_name"), ["email"])
-    ledger, totals = warehouse["subscription_ledger"], warehouse["owner_mrr"]
+    ledger, totals = Ledger(warehouse["subscription_ledger"], "sub_id"), Ledger(warehouse["owner_mrr"], "owner_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(totals, batch_id):
+        if has_batch(ledger.table, batch_id):
             return
-        credited = payers.join_to(batch, "record_id").fillna(UNMATCHED, "owner_id").drop("email")
-        entries = post_versions(ledger, credited, batch_id, "sub_id", EVENT_ORDER)
-        changes = entries.where("is_active").select(
-            "owner_id",
-            F.col("sign").alias("active_subscriptions"),
-            signed(F.isnotnull("mrr_amount").cast("int")).alias("priced"),
-            signed(F.col("mrr_amount")).cast(MONEY).alias("active_mrr"),
-        )
-        moved = moved_totals(totals, changes, ["owner_id"], "active_subscriptions")
-        moved = moved.withColumn("active_mrr", F.when(F.col("priced") > 0, F.col("active_mrr")))
-        totals.replace(moved.withColumn("arr", annualized()), batch_mark(batch_id))
+        latest = best_per_key(batch, ["sub_id"], [F.desc(name) for name in EVENT_ORDER])
+        credited = payers.join_to(latest, "record_id").fillna(UNMATCHED, "owner_id").drop("email")
+        entries = replacements(ledger, credited, EVENT_ORDER)
+        changes = materialize(_owner_totals(entries), "changes")
+        totals.record(summed(changes.unionByName(totals.rows_for(changes)), "owner_id"), batch_id)
+        ledger.record(new_versions(entries), batch_id)
 
     return batch_writer(versions, warehouse, "owner_mrr", apply)
 
 
+def live_owner_mrr(warehouse: Warehouse) -> DataFrame:
+    """The active subscriptions and revenue of each owner who has any, as of the stream's last batch."""
+    totals = Ledger(warehouse["owner_mrr"], "owner_id").current().where("active_subscriptions > 0")
+    priced = totals.withColumn("active_mrr", F.when(F.col("priced") > 0, F.col("active_mrr")))
+    return priced.select("owner_id", "active_subscriptions", "active_mrr", annualized().alias("arr"))
+
+
+def recount_owner_mrr(warehouse: Warehouse) -> None:
+    """Compute the totals anew from the subscriptions in the ledger. The stream must not be running."""
+    ledger = Ledger(warehouse["subscription_ledger"], "sub_id")
+    marks = ledger.table.version().marks
+    totals = _owner_totals(ledger.current().withColumn("sign", F.lit(1)))
+    warehouse["owner_mrr"].replace(totals.withColumn("batch_id", F.lit(marks["batch_id"])), marks)
+
+
 def track_vendor_kpis(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``live_vendor_kpis`` at the utilization and response metrics of the latest reports."""
     measures = order_measures()
-    ledger, totals = warehouse["work_order_ledger"], warehouse["vendor_totals"]
+    ledger, totals = Ledger(warehouse["work_order_ledger"], "work_order_id"), warehouse["vendor_totals"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(ledger.table, batch_id):
+            return
+        versions = current_work_orders(batch).select(
+            "work_order_id", *SYNC_ORDER, "vendor_name", *(value.alias(name) for name, value in measures.items())
+        )
+        entries = replacements(ledger, versions, SYNC_ORDER)
         if not has_batch(totals, batch_id):
-            versions = clean_work_orders(batch).select(
-                "work_order_id", *SYNC_ORDER, "vendor_name", *(value.alias(name) for name, value in measures.items())
-            )
-            entries = post_versions(ledger, versions, batch_id, "work_order_id", SYNC_ORDER)
             # Subtracting huge floats would leave a residue, so each has a row that vanishes with it.
             changes = entries.select(
                 "vendor_name",
-                F.col("outsize_hours").alias("outlier"),
+                F.col("overflow_hours").alias("outlier"),
                 *(signed(F.col(name)).alias(name) for name in measures),
             )
-            totals.replace(moved_totals(totals, changes, ["vendor_name", "outlier"], "jobs"), batch_mark(batch_id))
+            moved = summed(changes.unionByName(totals.read()) if totals.exists() else changes, "vendor_name", "outlier")
+            totals.replace(moved.where("jobs > 0"), batch_mark(batch_id))
         warehouse["live_vendor_kpis"].replace(with_metric_id(vendor_metric_rows(totals.read().drop("outlier"))))
+        ledger.record(new_versions(entries), batch_id)
 
-    return batch_writer(reports.where(F.isnotnull("work_order_id")), warehouse, "vendor_kpis", apply)
+    return batch_writer(reports, warehouse, "vendor_kpis", apply)
 
 
 @job
 def stream_owner_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the subscription events as a stream and return each owner's active recurring revenue."""
     job = partial(track_owner_mrr, owners=build_owners(spark, data_dir))
-    totals = replay(spark, data_dir, "raw_subscription_events", job)["owner_mrr"]
-    return totals.read().select("owner_id", "active_subscriptions", "active_mrr", "arr")
+    return live_owner_mrr(replay(spark, data_dir, "raw_subscription_events", job))
 
 
 @job
 def stream_vendor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reports as a stream and return the vendor utilization and response KPIs."""
     return replay(spark, data_dir, "raw_work_orders", track_vendor_kpis)["live_vendor_kpis"].read()
+
+
+def _owner_totals(entries: DataFrame) -> DataFrame:
+    changes = entries.where("is_active").select(
+        "owner_id",
+        F.col("sign").alias("active_subscriptions"),
+        signed(F.isnotnull("mrr_amount").cast("int")).alias("priced"),
+        signed(F.col("mrr_amount")).cast(MONEY).alias("active_mrr"),
+    )
+    return summed(changes, "owner_id")

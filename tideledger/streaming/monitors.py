@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tideledger.functions.times import utc_day
 from tideledger.jobs import job
 from tideledger.operators.concurrency import run_together
-from tideledger.operators.joins import narrow_to_keys
 from tideledger.operators.ranking import best_per_key
 from tideledger.operators.sequences import state_changes
 from tideledger.quality.quarantine import work_order_faults
@@ -18,6 +17,7 @@ from tideledger.staging.incremental import within_lookback
 from tideledger.staging.versions import SYNC_ORDER
 from tideledger.staging.work_orders import clean_work_orders
 from tideledger.streaming.batches import batch_mark, batch_writer, has_batch, replay
+from tideledger.streaming.ledger import Ledger
 
 # The monitor's column for each rule that a report can break.
 FAULT_COLUMNS = {
@@ -59,21 +59,18 @@ def count_daily_jobs(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 def emit_status_changes(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append to ``status_changes`` when an order appears or changes status.
 
-    An order's last stored change is all that must be remembered of it. Batches have to come in
+    A ledger has each order's last change, all that must be remembered. Batches have to come in
     sync order; one that doesn't stops the stream rather than number changes wrongly.
     """
-    table = warehouse["status_changes"]
+    table, last_changes = warehouse["status_changes"], Ledger(warehouse["status_ledger"], "work_order_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
+        if has_batch(last_changes.table, batch_id):
             return
-        marks = {**batch_mark(batch_id), "synced_until": _require_sync_order(table, batch)}
-        events = _status_events(batch.withColumn("change_no", F.lit(1)), is_new=True)
-        if table.exists():
-            earlier = narrow_to_keys(table.read(), batch, "work_order_id")
-            last_changes = best_per_key(earlier, ["work_order_id"], [F.desc("change_no")])
-            events = events.union(_status_events(last_changes, is_new=False))
-        events = materialize(events, "status-events")
+        marks = {"synced_until": _require_sync_order(last_changes.table, batch)}
+        arrivals = batch.withColumn("change_no", F.lit(1))
+        earlier = _status_events(last_changes.rows_for(arrivals), is_new=False)
+        events = materialize(_status_events(arrivals, is_new=True).union(earlier), "status-events")
         changes = state_changes(events, "work_order_id", prefer=["is_new"]).where("is_new")
         rows = changes.select(
             "work_order_id",
@@ -83,7 +80,9 @@ def emit_status_changes(reports: DataFrame, warehouse: Warehouse) -> DataStreamW
             "state.status",
             "position.synced_at",
         )
-        table.append(rows, marks)
+        rows = materialize(rows, "status-changes")
+        _append_once(table, rows, batch_id)
+        last_changes.record(best_per_key(rows, ["work_order_id"], [F.desc("change_no")]), batch_id, marks)
 
     with_id = clean_work_orders(reports.where(F.isnotnull("work_order_id")))
     return batch_writer(with_id.select("work_order_id", "status", *SYNC_ORDER), warehouse, "status_changes", apply)
