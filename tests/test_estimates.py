@@ -2,20 +2,24 @@
 
 import math
 from datetime import timedelta
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, bag, booking, day, duck, event, raw_frame, report, settings, values
 from tideledger.learning.churn import churn_probabilities, predict_subscription_churn, revenue_at_risk
+from tideledger.learning.evaluation import compare_resolutions
 from tideledger.learning.match_features import booking_profiles
-from tideledger.learning.owner_matching import candidate_pairs, resolve_owners_learned, score_owner_matches
+from tideledger.learning.owner_matching import block_members, matched_pairs, resolve_owners_learned, score_owner_matches
 from tideledger.learning.service_types import classify_service_types, propose_categories
 from tideledger.learning.turnaround import predict_turnaround
 from tideledger.quality.contacts import approx_frequent_contacts, frequent_contacts
 from tideledger.reports.revenue import revenue_by_plan
 from tideledger.reports.sketches import PERCENTILES, approx_response_percentiles, approx_vendor_job_counts
 from tideledger.sources.literals import literal_rows
+from tideledger.sources.raw import SCHEMAS
+from tideledger.sources.scratch import materialize
 from tideledger.staging.bookings import clean_bookings
 from tideledger.staging.subscriptions import read_subscription_events
 
@@ -137,14 +141,55 @@ def test_learned_owners_agree_with_held_out_verdicts(spark, medium_dir, warehous
     assert {(row.owner_id,): row.bookings for row in owners.collect()} == bag(resolved.select(["owner_id"]))
 
 
-def test_a_name_alone_pairs_bookings_only_while_it_seems_to_be_one_persons(spark):
-    def pairs(*contacts):
-        rows = [booking(n, n, raw_contact=contact, hull_id=f"HULL000{n}") for n, contact in enumerate(contacts)]
-        return values(candidate_pairs(booking_profiles(clean_bookings(raw_frame(spark, "raw_bookings", rows)))), "*")
+def test_bookings_that_match_each_other_but_not_the_anchor_of_a_mixed_block_are_linked(spark):
+    # Made-up contacts of people who are all called Ann Lee. Only the last two bookings have one owner.
+    contacts = [f"ann.lee.x{number}@mail.example" for number in range(40)] + ["555-0100"]
+    rows = [
+        booking(n, n + 10, raw_contact=contact, hull_id=f"HULL{n:04}", boat_name=f"Boat {n}" if n < 39 else None)
+        for n, contact in enumerate(contacts)
+    ]
+    members = block_members(booking_profiles(clean_bookings(raw_frame(spark, "raw_bookings", rows))))
+    compared = []
 
-    # Made-up contacts of people who are all called Ann Lee.
-    assert pairs("ann.lee.84@mail.example", "555-0100") == [("1", "0")]
-    assert pairs("ann.lee.84@mail.example", "555-0100", "ann.lee.x7@mail.example") == []
+    def links_among(pairs):
+        compared.extend(values(pairs, "*"))
+        return pairs.where("least(booking_a, booking_b) = '49'")
+
+    assert values(matched_pairs(materialize(members, "blocks"), links_among), "*") == [("50", "49")]
+    assert len(compared) < 2 * len(rows)
+
+
+def test_resolutions_are_measured_on_decided_pairs_of_known_bookings(spark):
+    def owners(*names):
+        return literal_rows(spark, [(str(n), name) for n, name in enumerate(names)], "booking_id string, owner string")
+
+    verdicts = [(0, 1, True), (1, 0, True), (1, 2, False), (2, 3, True), (0, 3, None), (0, 9, True)]
+    reviews = literal_rows(spark, [(n, *verdict) for n, verdict in enumerate(verdicts)], SCHEMAS["owner_pair_reviews"])
+    measured = compare_resolutions({"eager": owners("a", "a", "a", "b"), "shy": owners("a", "b", None, None)}, reviews)
+    assert {row[0]: row[1:] for row in measured.collect()} == {
+        "OWNERS": (2, 2),
+        "LARGEST_OWNER": (3, 1),
+        "TRUE_MATCHES": (2, 0),
+        "FALSE_MATCHES": (1, 0),
+        "MISSED_MATCHES": (1, 3),
+        "PRECISION": (2 / 3, None),
+        "RECALL": (2 / 3, 0),
+        "F1": (2 / 3, 0),
+    }
+
+
+def test_any_number_of_categories_can_be_learned(spark):
+    rows = [(md5(bytes(number)).hexdigest(), f"category {number}") for number in range(300)]
+    reviews = literal_rows(spark, rows, "raw_service_type string, reviewed_category string")
+    proposed = propose_categories(reviews, reviews.select("raw_service_type"))
+    assert values(proposed, "raw_service_type", "predicted_category") == sorted(rows)
+
+
+def test_a_predicted_turnaround_may_be_as_long_as_the_longest_seen(spark, data_dir_with):
+    refit = report(1, "refit", created_at="2023-07-01", completed_at="2025-07-01")
+    new = report(2, "new", created_at="2025-12-01", status="in progress", synced_at=day(160))
+    predicted = predict_turnaround(spark, data_dir_with(raw_work_orders=[refit, new]))
+    assert values(predicted, "predicted_hours") == [(731 * 24,)]
 
 
 def test_turnaround_beats_the_best_constant(spark, medium_dir):
@@ -160,8 +205,11 @@ def test_turnaround_with_little_to_learn_from(spark, data_dir_with, finished, ex
     assert values(predict_turnaround(spark, data_dir), "*") == [("new", None, expected)]
 
 
-def test_churn_ranks_what_happened_later(spark, medium_dir):
-    assert area_under_curve(predict_subscription_churn(spark, medium_dir), "churned", "churn_probability") > 0.65
+def test_churn_ranks_and_counts_what_happened_later(spark, medium_dir):
+    predicted = predict_subscription_churn(spark, medium_dir)
+    assert area_under_curve(predicted, "churned", "churn_probability") > 0.65
+    expected, actual = predicted.agg(F.sum("churn_probability"), F.count_if("churned")).first()
+    assert expected == pytest.approx(actual, abs=3 * math.sqrt(actual))
 
 
 def test_churn_never_sees_events_after_the_cutoff(spark, small_dir):

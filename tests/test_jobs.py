@@ -37,6 +37,9 @@ def test_estimating_job_answers_every_row(runs, name):
     data_dir, results = runs
     actual = results[name].result()
     [(has_input,)] = duck(data_dir).sql("SELECT count(*) > 0 FROM raw_bookings").fetchall()
+    if name == "evaluate_owner_resolution":
+        assert actual.num_rows == 8 and (actual["learned"][0].as_py() > 0) == has_input
+        return
     answer = "owner_id" if name == "resolve_owners_learned" else actual.column_names[-1]
     assert (actual.num_rows > 0) == has_input
     assert actual[answer].null_count == 0

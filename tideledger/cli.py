@@ -1,21 +1,26 @@
-"""Build, check and query a marina warehouse. The exit status is 1 if a gate or a check fails."""
+"""Build, check and query a marina warehouse. The exit status is 1 if a gate or a check fails, or work is left."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tideledger.jobs import all_jobs
 from tideledger.plans.build import CHECKED_LAYERS, LAYERS, FullBuild, IncrementalBuild, check_layers
-from tideledger.plans.gates import all_succeeded, publish_if_valid, run_gated
+from tideledger.plans.delivery import clean_up, hand_over
+from tideledger.plans.erasure import erase_owners
+from tideledger.plans.gates import FAILED, as_steps, publish_if_valid, run_gated, run_incremental_gated
 from tideledger.plans.recovery import resume_build
+from tideledger.reports.stored import REPORTS, StoredLayers
 from tideledger.session import cluster_session, local_session
 from tideledger.sources.category_lookup import read_category_csv, service_categories
+from tideledger.sources.literals import literal_rows
 from tideledger.sources.sync_feed import ingest_sync_feed, landed_logs
 from tideledger.sources.warehouse import Warehouse
+from tideledger.staging.subscriptions import read_subscription_events
 from tideledger.streaming import live_kpis, loads, monitors
 from tideledger.streaming.batches import StreamJob, read_landed
 
@@ -33,6 +38,8 @@ STREAMS: dict[str, tuple[str, StreamJob]] = {
     "status_changes": ("raw_work_orders", monitors.emit_status_changes),
     "report_quality": ("raw_work_orders", monitors.monitor_quality),
 }
+ORDERED_STREAMS = ("bookings", "status_changes")
+BUILD_MODES = ("full", "incremental", "incremental-gated", "gated", "publish", "resume")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -49,12 +56,21 @@ def _list(_options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
-    given = {name: value for name in ("warehouse_dir", "run_time") if (value := getattr(options, name))}
+    given = {name: value for name in ("warehouse_dir", "run_time", "start", "end") if (value := getattr(options, name))}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
-    result = job(_session(options), options.data_dir, **given)
-    if options.output:
-        result.write.parquet(options.output)
+    return _deliver(job(_session(options), options.data_dir, **given), options.output)
+
+
+def _report(options: argparse.Namespace) -> int:
+    spark = _session(options)
+    layers = StoredLayers(Warehouse(spark, options.warehouse_dir), read_subscription_events(spark, options.data_dir))
+    return _deliver(REPORTS[options.report].rows(layers), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
     return 0
@@ -65,8 +81,10 @@ def _build(options: argparse.Namespace) -> int:
         raise SystemExit("resuming needs --run-time, which identifies the run")
     if options.layers and options.mode not in ("full", "incremental"):
         raise SystemExit(f"a {options.mode} build always covers all layers")
+    if options.quarantine and options.mode != "incremental-gated":
+        raise SystemExit("--quarantine goes with --mode incremental-gated")
     spark = _session(options)
-    kind = IncrementalBuild if options.mode == "incremental" else FullBuild
+    kind = IncrementalBuild if options.mode.startswith("incremental") else FullBuild
     build = kind.from_folders(spark, options.data_dir, options.warehouse_dir, options.run_time)
     if options.from_feed:
         ingest_sync_feed(spark, options.data_dir, options.warehouse_dir)
@@ -74,11 +92,16 @@ def _build(options: argparse.Namespace) -> int:
     if options.lookup_csv:
         build = replace(build, category_map=read_category_csv(spark, options.lookup_csv))
 
-    if options.mode in ("gated", "publish"):
-        steps = run_gated(build) if options.mode == "gated" else publish_if_valid(build)
+    gated_runs = {
+        "gated": lambda: run_gated(build),
+        "publish": lambda: publish_if_valid(build),
+        "incremental-gated": lambda: as_steps(run_incremental_gated(build, options.quarantine)),
+    }
+    if options.mode in gated_runs:
+        steps = gated_runs[options.mode]()
         for step in steps:
             print(f"{step.name:20}{step.status}")
-        return 0 if all_succeeded(steps) else 1
+        return 1 if any(step.status == FAILED for step in steps) else 0
     if options.mode == "resume":
         built = resume_build(build)
     else:
@@ -100,7 +123,10 @@ def _check(options: argparse.Namespace) -> int:
 def _stream(options: argparse.Namespace) -> int:
     spark = _session(options)
     table, job = STREAMS[options.stream]
-    writer = job(read_landed(spark, options.landing_dir, table), Warehouse(spark, options.warehouse_dir))
+    if options.max_bytes and options.stream in ORDERED_STREAMS:
+        raise SystemExit(f"{options.stream} needs its records in sync order, which --max-bytes could break")
+    landed = read_landed(spark, options.landing_dir, table, options.max_bytes)
+    writer = job(landed, Warehouse(spark, options.warehouse_dir))
     trigger = {"processingTime": f"{options.every} seconds"} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
     return 0
@@ -110,12 +136,26 @@ def _tidy(options: argparse.Namespace) -> int:
     warehouse = Warehouse(_session(options), options.warehouse_dir)
     for name in options.compact:
         warehouse[name].compact()
-    for name in warehouse.table_names():
-        for path in warehouse[name].unused_folders():
-            print(path)
+    for path in clean_up(warehouse, timedelta(hours=options.retention_hours)):
+        print(path)
+    return 0
+
+
+def _hand_over(options: argparse.Namespace) -> int:
+    print(hand_over(Warehouse(_session(options), options.warehouse_dir)).folder.path)
     return 0
 
 
+def _erase(options: argparse.Namespace) -> int:
+    spark = _session(options)
+    requests = literal_rows(spark, [(contact,) for contact in options.contacts], "raw_contact string")
+    events = read_subscription_events(spark, options.data_dir) if options.data_dir else None
+    left_over = erase_owners(Warehouse(spark, options.warehouse_dir), requests, events)
+    for path in left_over:
+        print(path)
+    return 1 if left_over else 0
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or (local_session(options.local) if options.local else cluster_session())
 
@@ -130,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, tuned for small inputs")
     commands = parser.add_subparsers(required=True)
     run_time = {"type": _instant, "help": "ISO time of the run, UTC unless it has an offset"}
+    output = {"help": "write the result to this new Parquet folder instead of showing its top"}
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
@@ -139,13 +180,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the raw tables")
     run.add_argument("--warehouse", dest="warehouse_dir", help="keep the tables that the job stores here")
     run.add_argument("--run-time", **run_time)
-    run.add_argument("--output", help="write the result to this new Parquet folder instead of showing its top")
+    run.add_argument("--start", type=date.fromisoformat, help="the first day of a range to repair")
+    run.add_argument("--end", type=date.fromisoformat, help="the day after its last")
+    run.add_argument("--output", **output)
+
+    report = commands.add_parser("report", help="serve one report from a warehouse's stored layers")
+    report.set_defaults(command=_report)
+    report.add_argument("report", choices=REPORTS)
+    report.add_argument("data_dir", help="folder of the subscription events")
+    report.add_argument("warehouse_dir")
+    report.add_argument("--output", **output)
 
     build = commands.add_parser("build", help="build the warehouse or some of its layers")
     build.set_defaults(command=_build)
     build.add_argument("data_dir", help="folder of the raw tables")
     build.add_argument("warehouse_dir")
-    build.add_argument("--mode", choices=("full", "incremental", "gated", "publish", "resume"), default="full")
+    build.add_argument("--mode", choices=BUILD_MODES, default="full")
+    build.add_argument("--quarantine", action="store_true", help="set faulty records aside before a gated load")
     build.add_argument("--layers", nargs="+", choices=LAYERS)
     build.add_argument("--run-time", **run_time)
     build.add_argument("--from-feed", action="store_true", help="land the sync feed and build from all that has landed")
@@ -162,9 +213,21 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing_dir")
     stream.add_argument("warehouse_dir")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default, stop when caught up")
+    stream.add_argument("--max-bytes", type=int, help="work a backlog off in batches of about this size")
+
+    handover = commands.add_parser("hand-over", help="write the current boats, owners and KPIs as plain Parquet")
+    handover.set_defaults(command=_hand_over)
+    handover.add_argument("warehouse_dir")
+
+    erase = commands.add_parser("erase", help="erase owners; lists the replaced folders that must still be removed")
+    erase.set_defaults(command=_erase)
+    erase.add_argument("warehouse_dir")
+    erase.add_argument("contacts", nargs="+", metavar="contact", help="an email or a phone, in any form")
+    erase.add_argument("--data-dir", help="folder of the subscription events, if the warehouse has no copy")
 
     tidy = commands.add_parser("tidy", help="list the folders that no table uses any more; deletes nothing")
     tidy.set_defaults(command=_tidy)
     tidy.add_argument("warehouse_dir")
     tidy.add_argument("--compact", nargs="+", default=(), metavar="TABLE", help="first merge these tables' small files")
+    tidy.add_argument("--retention-hours", type=float, default=0, help="leave out what was replaced more recently")
     return parser

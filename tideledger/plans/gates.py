@@ -4,14 +4,15 @@ from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tideledger.jobs import job
 from tideledger.marts.kpis import KPI_SCHEMA
 from tideledger.operators.concurrency import run_together
-from tideledger.plans.build import CHECKED_LAYERS, FullBuild, check_layers
+from tideledger.plans.build import CHECKED_LAYERS, LAYERS, FullBuild, IncrementalBuild, check_layers
 from tideledger.quality.quarantine import screen_logs
 from tideledger.sources.literals import literal_rows
+from tideledger.staging.incremental import closing_runs
 
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 
@@ -24,16 +25,29 @@ class Step(NamedTuple):
     failed_checks: int | None = None
 
 
-def build_through_gates(build: FullBuild) -> list[Step]:
-    """Build and check layer after layer. After a failed check, nothing more is written."""
+def failures_by_layer(build: FullBuild) -> dict[str, list[Row]]:
+    """Build and check layer after layer. After a failed check, nothing more is written.
+
+    Returns the failed checks of each layer that was built.
+    """
+    failed = {}
+    for layer in CHECKED_LAYERS:
+        build.build_layers(layer)
+        failed[layer] = [check for check in check_layers(build.warehouse, [layer], build.run_time) if not check.passed]
+        if failed[layer]:
+            break
+    return failed
+
+
+def as_steps(failed: dict[str, list[Row]]) -> list[Step]:
+    """The building and the testing of each layer, from the result of ``failures_by_layer``."""
     steps: list[Step] = []
     for layer in CHECKED_LAYERS:
-        if not all_succeeded(steps):
+        if layer in failed:
+            status = FAILED if failed[layer] else SUCCESS
+            steps += [Step(layer, SUCCESS), Step(f"test_{layer}", status, len(failed[layer]))]
+        else:
             steps += [Step(layer, SKIPPED), Step(f"test_{layer}", SKIPPED)]
-            continue
-        build.build_layers(layer)
-        failed = sum(not check.passed for check in check_layers(build.warehouse, [layer], build.run_time))
-        steps += [Step(layer, SUCCESS), Step(f"test_{layer}", FAILED if failed else SUCCESS, failed)]
     return steps
 
 
@@ -44,19 +58,33 @@ def all_succeeded(steps: list[Step]) -> bool:
 def run_gated(build: FullBuild) -> list[Step]:
     """The seven steps of a gated run: ingest, then building and testing each of three layers."""
     ingested = build.ingest()
-    return [Step("ingest", SUCCESS), *build_through_gates(ingested)]
+    return [Step("ingest", SUCCESS), *as_steps(failures_by_layer(ingested))]
 
 
 def on_clean_records(build: FullBuild) -> FullBuild:
     """Write the quarantine, and return the same build on the records that passed it."""
-    return replace(build, logs=screen_logs(build.logs, build.warehouse))
+    return replace(build, logs=screen_logs(build.logs, build.warehouse), source="clean")
+
+
+def run_incremental_gated(build: IncrementalBuild, quarantine: bool = False) -> dict[str, list[Row]]:
+    """The everyday run: load staging incrementally, and build each layer only if the one below passed.
+
+    With ``quarantine``, faulty records are set aside first. Returns the failed checks of each layer
+    that was built; none is built if the warehouse has had a later run.
+    """
+    if build.is_overtaken():
+        return {}
+    if quarantine:
+        build = on_clean_records(replace(build, logs=build.logs.as_of(build.run_time)))
+    build.build_layers("lookup")
+    return failures_by_layer(build)
 
 
 def publish_if_valid(build: FullBuild) -> list[Step]:
     """Build from clean records and replace ``published_kpis``, but only if every gate is passed."""
     clean = on_clean_records(build)
     clean.build_layers("lookup")
-    steps = build_through_gates(clean)
+    steps = as_steps(failures_by_layer(clean))
     if all_succeeded(steps):
         build.warehouse["published_kpis"].replace(build.warehouse["kpis"].read())
     return steps
@@ -78,6 +106,25 @@ def run_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, rows, "scenario string, step_no int, step string, status string, failed_checks bigint")
 
 
+@job
+def run_warehouse_incremental_gated(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Three gated runs up to the last sync, two on clean records and the last on all; each table's outcome."""
+    build = IncrementalBuild.from_folders(spark, data_dir, warehouse_dir)
+    rows, last_built = [], {}
+    for run_no, run_time in enumerate(closing_runs(build.logs.horizon()), start=1):
+        failed = run_incremental_gated(replace(build, run_time=run_time), quarantine=run_no < 3)
+        for layer in CHECKED_LAYERS:
+            for table in LAYERS[layer]:
+                status, failures = SKIPPED, None
+                if layer in failed:
+                    failures = sum(check.failures for check in failed[layer] if check.table_name == table)
+                    status = FAILED if failures else SUCCESS
+                    last_built[table] = build.warehouse[table].read().count(), run_no
+                rows.append((run_no, table, status, failures, *last_built.get(table, (None, None))))
+    schema = "run_no int, table_name string, status string, failures bigint, row_count bigint, built_in_run int"
+    return literal_rows(spark, rows, schema)
+
+
 @job
 def publish_validated_kpis(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None

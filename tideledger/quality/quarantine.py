@@ -58,8 +58,13 @@ def screen_logs(logs: RawLogs, warehouse: Warehouse) -> RawLogs:
         "subscriptions": screen_subscriptions(logs.subscriptions),
     }
     writes = (partial(warehouse[f"screened_{source}"].replace, rows) for source, rows in screened.items())
-    tables = run_together(warehouse.spark, *writes)
-    return RawLogs(*(table.read([CLEAN]).drop("reasons", "verdict") for table in tables))
+    run_together(warehouse.spark, *writes)
+    return clean_logs(warehouse)
+
+
+def clean_logs(warehouse: Warehouse) -> RawLogs:
+    """The records that passed the last screening, as raw logs."""
+    return RawLogs(*(warehouse[f"screened_{source}"].read([CLEAN]).drop("reasons", "verdict") for source in SOURCES))
 
 
 @job

@@ -35,6 +35,6 @@ def _texts() -> dict[str, str]:
 
 
 def _with_used(name: str, given: str | None) -> list[str]:
-    header = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
-    used = [other for other in header[1].split(", ") if other != given] if header else []
+    headers = re.findall(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
+    used = [other for header in headers for other in header.split(", ") if other != given]
     return list(dict.fromkeys([step for other in used for step in _with_used(other, given)] + [name]))
