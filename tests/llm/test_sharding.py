@@ -48,6 +48,13 @@ def test_null_and_repeated_keys_keep_their_rows_and_columns(spark):
     assert sorted(tuples(sharded.select("shard", "slot"))) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
 
 
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_shards(spark):
+    records = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    shards = shuffle_into_shards(records, ["key"], 10, 60).groupBy("shard")
+    counts = tuples(shards.agg(F.count_distinct("slot"), F.count_distinct("record.id"), F.count("record.key")))
+    assert all(slots == rows == 3_000 and 1_850 < keyed < 2_150 for _, slots, rows, keyed in counts)
+
+
 def test_buckets_are_sized_by_bytes_and_by_rows(spark):
     assert count_buckets(spark.range(100), F.lit(10), bucket_bytes=100, bucket_rows=50) == 10
     assert count_buckets(spark.range(100), F.lit(10), bucket_bytes=1_000, bucket_rows=25) == 4

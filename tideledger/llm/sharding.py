@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideledger.llm.tasks import shuffle_partitions
+from tideledger.operators.joins import hot_keys
 from tideledger.operators.series import with_running_total
+from tideledger.sources.scratch import materialize
 
 BUCKET_BYTES = 32 * 1024 * 1024
 # Spark's arrays are immutable, so every swap copies the bucket's index array. This keeps that cheap.
@@ -35,15 +37,15 @@ def shuffle_into_shards(records: DataFrame, key: Sequence[str], shards: int, buc
     number of buckets, and not on how the input is partitioned, so a retried task repeats it.
 
     ``key`` should identify a record: then copies of a text and rows of one source scatter like any
-    others. Rows that repeat a key, null included, all get a slot of their own, in one bucket.
-    Columns may have any names and hold nulls. No records give no rows.
+    others. Rows that repeat a key, null included, each get a slot of their own. If a key has more
+    than a bucket's worth, its rows are scattered by their place in the input, and the scattered
+    records are stored so that a retry can't move them. Columns may have any names and hold nulls.
+    No records give no rows.
     """
     if shards < 1 or buckets < 1:
         raise ValueError("shards and buckets must be at least 1")
     tasks = shuffle_partitions(records.sparkSession)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(buckets))
-    scattered = records.select(bucket.alias("bucket"), F.struct(*key).alias("key"), F.struct("*").alias("record"))
-
+    scattered = _scatter(records, key, buckets, seed)
     counts = scattered.groupBy("bucket").agg(F.count("*").alias("rows"))
     plans = (
         with_running_total(counts, [], "bucket", "rows")
@@ -88,3 +90,11 @@ def fisher_yates(count: Column, seed: Column) -> Column:
         )
 
     return F.aggregate(F.sequence(F.lit(0), count.cast("int") - 1), F.array().cast("array<int>"), swap_in)
+
+
+def _scatter(records: DataFrame, key: Sequence[str], buckets: int, seed: int) -> DataFrame:
+    hot = [key_hash for key_hash, _ in hot_keys(records, key, BUCKET_ROWS).collect()]
+    salt = [F.when(F.xxhash64(*key).isin(hot), F.monotonically_increasing_id())] if hot else []
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *key, *salt), F.lit(buckets))
+    scattered = records.select(bucket.alias("bucket"), F.struct(*key).alias("key"), F.struct("*").alias("record"))
+    return materialize(scattered, "scattered") if hot else scattered
