@@ -44,6 +44,14 @@ def test_menus_case_and_punctuation_leave_the_fingerprint_alone(spark):
     assert plain == framed != changed
 
 
+def test_long_tables_with_one_footer_are_told_apart(spark):
+    def page(first_row):
+        return " | ".join(f"row{number}" for number in range(first_row, first_row + 100)) + " The end of a page."
+
+    compared = applied(spark, [page(2), page(500)], SpotSigs().compare("text", F.lit(page(0))))
+    assert [row["match"] for row in compared] == [True, False]
+
+
 def test_odd_texts_have_defined_fingerprints(spark):
     compared = applied(spark, ODD_TEXTS, SpotSigs().compare("text", F.col("text")))
     assert [row["fingerprint"] for row in compared[:3]] == ["", "", ""]

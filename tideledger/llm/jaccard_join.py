@@ -88,7 +88,7 @@ def _extended_prefixes(
 
     group = (row * widest + width) * groups + (tokens % np.uint64(groups)).astype(np.int64)
     by_group = np.argsort(group, kind="stable")
-    earlier_in_group = prefixes.holding(group[by_group]).run_positions()
+    earlier_in_group = prefixes.holding(group[by_group]).runs().positions()
     # A shingle counts towards the prefix only if it completes a combination in its group.
     completes = np.empty(len(tokens), bool)
     completes[by_group] = earlier_in_group >= width[by_group] - 1

@@ -118,9 +118,9 @@ class Ragged:
         opens[self.bounds] = True
         return opens[:-1]
 
-    def run_positions(self) -> np.ndarray:
-        """For each value, how many equal values of its row stand directly before it."""
-        return Ragged(self.values, np.append(np.flatnonzero(self.run_starts()), len(self.values))).positions()
+    def runs(self) -> "Ragged":
+        """The same values, with a row for each run of equal ones."""
+        return Ragged(self.values, np.append(np.flatnonzero(self.run_starts()), len(self.values)))
 
     def distinct(self) -> "Ragged":
         """Each row as a sorted set."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from tideledger.llm.ragged import Ragged
 from tideledger.llm.set_join import Method, Postings, SetJoin, exact_threshold, overlap, prefix_lengths
 from tideledger.llm.tasks import batched, struct_of
-from tideledger.llm.words import Words, chain, fold, shingles
+from tideledger.llm.words import Words, chain, fold
 
 # Articles and forms of 'to be' and 'to have' in English, German, French and Spanish.
 ANCHORS = (
@@ -39,15 +39,17 @@ FUNCTION_WORDS = (
 class SpotSigs:
     """A signature is an anchor and ``chain_length`` content words, each ``distance`` content words on.
 
-    A chain is cut short by the end of the text. A text without an anchor would have no signature, so
-    it takes all its runs of ``chain_length + 1`` words instead. A null text counts as empty, and
-    a text without words has the empty fingerprint. Case and punctuation don't matter.
+    A chain is cut short by the end of the text. Where more than ``longest_gap`` words in a row, or all
+    of a text's words, lack an anchor, each of them is one: otherwise all tables, and all texts in other
+    languages, would be told apart only by their footers. A null text counts as empty, and a text
+    without words has the empty fingerprint. Case and punctuation don't matter.
     """
 
     anchors: tuple[str, ...] = ANCHORS
     function_words: tuple[str, ...] = FUNCTION_WORDS
     chain_length: int = 2
     distance: int = 1
+    longest_gap: int = 40
 
     def fingerprint(self, text: Column | str) -> Column:
         """The text's sorted 64-bit signatures in base64."""
@@ -81,6 +83,8 @@ class SpotSigs:
         is_anchor = words.each(pc.is_in(words.vocabulary, pa.array(self.anchors, pa.string()))).values
         is_passed_over = words.each(pc.is_in(words.vocabulary, pa.array(self.function_words, pa.string()))).values
         is_content = ~(is_anchor | is_passed_over)
+        runs = hashes.holding(is_anchor).runs()
+        is_anchor |= runs.spread(runs.lengths) >= hashes.spread(np.minimum(hashes.lengths, self.longest_gap + 1))
 
         spots, content = hashes.where(is_anchor), hashes.where(is_content)
         content_words = np.append(content.values, np.uint64(0))
@@ -90,9 +94,8 @@ class SpotSigs:
             place = content_before + link * self.distance - 1
             chains = chain(chains, content_words[np.where(place < content_end, place, -1)])
 
-        runs = shingles(hashes.where(hashes.spread(spots.lengths == 0)), self.chain_length + 1)
-        merged = Ragged(np.insert(chains, runs.spread(spots.starts), runs.values), spots.bounds + runs.bounds).sorted()
-        return merged.holding(chain(merged.values, merged.run_positions())).distinct()
+        ordered = spots.holding(chains).sorted()
+        return ordered.holding(chain(ordered.values, ordered.runs().positions())).distinct()
 
 
 def spot_join(documents: DataFrame, scheme: SpotSigs, threshold: float = 0.8) -> SetJoin:

@@ -88,8 +88,7 @@ def code_points(strings: pa.Array) -> Ragged:
 def word_spans(folded: pa.Array) -> Ragged:
     """The start and exclusive end, in code points, of each word of folded texts."""
     characters = code_points(folded)
-    in_word = characters.holding(characters.values != ord(" "))
-    edges = np.append(np.flatnonzero(in_word.run_starts()), len(in_word.values))
-    spans = np.column_stack([edges[:-1], edges[1:]])[in_word.values[edges[:-1]]]
+    runs = characters.holding(characters.values != ord(" ")).runs()
+    spans = np.column_stack([runs.starts, runs.bounds[1:]])[runs.values[runs.starts]]
     words = Ragged(spans, np.searchsorted(spans[:, 0], characters.bounds))
     return words.holding(spans - words.spread(characters.starts)[:, None])
