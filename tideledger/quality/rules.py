@@ -13,8 +13,9 @@ from tideledger.marts.metrics import METRIC_KEY
 from tideledger.quality.checks import Check, accepted_values, not_null, run_checks, unique
 from tideledger.sources.category_lookup import read_service_categories
 from tideledger.sources.raw import RawLogs, read_raw
+from tideledger.sources.scratch import materialize
 from tideledger.staging.bookings import clean_bookings, dedupe_bookings
-from tideledger.staging.versions import stamped
+from tideledger.staging.versions import SYNC_ORDER, stamped
 from tideledger.staging.work_orders import COMPLETED, IN_PROGRESS, categorize, clean_work_orders
 
 REQUIRED_IN_BOOKINGS = ("booking_id", "customer_full_name", "hull_id", "slip_fee")
@@ -114,7 +115,7 @@ def validate_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def validate_intermediate_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each check on the owners and boats."""
-    bookings = dedupe_bookings(spark, data_dir)
+    bookings = materialize(dedupe_bookings(spark, data_dir).drop("slip_fee", "marina_code", *SYNC_ORDER), "bookings")
     return check_tables({"owners": owner_records(bookings), "boats": boat_records(bookings)})
 
 

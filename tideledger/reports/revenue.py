@@ -126,14 +126,14 @@ def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def unmatched_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UNMATCHED revenue slice explained: which emails find no owner, why, and what they pay."""
-    bookings = dedupe_bookings(spark, data_dir)
+    bookings = _stored_contacts(spark, data_dir)
     return explain_unmatched(read_subscription_events(spark, data_dir), owner_records(bookings), bookings)
 
 
 @job
 def approx_unmatched_email_matches(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
     """Suggest owners for unmatched revenue: those whose email closely resembles the billing email."""
-    bookings = dedupe_bookings(spark, data_dir)
+    bookings = _stored_contacts(spark, data_dir)
     owners = materialize(owner_records(bookings).select("owner_id", "owner_email"), "owners")
     unmatched = explain_unmatched(read_subscription_events(spark, data_dir), owners, bookings)
     return suggest_owners(unmatched, owners, threshold)
@@ -144,3 +144,9 @@ def revenue_by_transitive_owner(spark: SparkSession, data_dir: str) -> DataFrame
     """Active revenue per fully linked owner, ignoring stand-in contacts that would merge strangers."""
     identities = stored_identities(dedupe_bookings(spark, data_dir))
     return revenue_by_component(read_subscription_events(spark, data_dir), identities)
+
+
+def _stored_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What owners are made of, for jobs that need both them and their bookings."""
+    columns = ("booking_id", "customer_full_name", "customer_email", "customer_phone", "hull_id")
+    return materialize(dedupe_bookings(spark, data_dir).select(*columns), "bookings")

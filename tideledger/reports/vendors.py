@@ -10,15 +10,20 @@ from tideledger.functions.times import day_number, month_number, month_start
 from tideledger.jobs import job
 from tideledger.marts.vendor_metrics import vendor_metric_rows, vendor_totals
 from tideledger.operators.joins import salted_join
-from tideledger.operators.merge import is_keyed
+from tideledger.operators.merge import is_keyed, load_all
 from tideledger.operators.series import with_running_total
-from tideledger.sources.category_lookup import read_service_categories
 from tideledger.sources.raw import read_raw, sync_horizon
 from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Table
 from tideledger.sources.warehouse import Warehouse
-from tideledger.staging.incremental import Coverage, days_before, merge_work_orders
-from tideledger.staging.work_orders import is_completed, latest_reports, read_work_orders, turnaround_minutes
+from tideledger.staging.incremental import Coverage, days_before
+from tideledger.staging.work_orders import (
+    current_work_orders,
+    is_completed,
+    latest_reports,
+    read_work_orders,
+    turnaround_minutes,
+)
 
 
 def scorecard(kpis: DataFrame) -> DataFrame:
@@ -153,11 +158,16 @@ def rolling_vendor_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_recent_vendor_days(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: int = 30
 ) -> DataFrame:
-    """The last days' vendor activity from the work orders stored by created day, storing them first if absent."""
+    """The last days' vendor activity from the work orders stored by created day.
+
+    If no warehouse has them, the current orders are first stored in a trial one.
+    """
     table = Warehouse(spark, warehouse_dir)["work_orders"]
-    if not table.exists():
+    if table.exists():
+        coverage = Coverage.of(table)
+        horizon = coverage.run_time if coverage.source else sync_horizon(table.read())
+    else:
         raw = read_raw(spark, data_dir, "raw_work_orders")
-        merge_work_orders(table, raw, read_service_categories(spark, data_dir), sync_horizon(raw))
-    coverage = Coverage.of(table)
-    horizon = coverage.run_time if coverage.source else sync_horizon(table.read())
+        table = load_all(Warehouse(spark)["work_orders"], current_work_orders(raw), "work_order_id")
+        horizon = sync_horizon(raw)
     return vendor_activity(table, days_before(horizon, days))
