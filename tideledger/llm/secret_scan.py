@@ -46,15 +46,19 @@ _SHORTEST_SECRET = 6
 _KIND_ORDER = [*PATTERNS, LITERAL]
 # Every pattern and every assignment needs one of these.
 _CLUE = r"[:=]|</|AKIA|[0-9a-f]{32}"
-_FIELD_TYPES = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "name": pa.string(), "score": pa.float64()}
+_FIELD_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64())
 
 
 class Finding(NamedTuple):
-    """A span in code points with an exclusive end. ``name`` is the target that a literal flows into."""
+    """A whole match or literal, in code points with an exclusive end.
+
+    The secret itself begins at ``secret_start``. ``name`` is the target that a literal flows into.
+    """
 
     kind: str
     start: int
     end: int
+    secret_start: int
     name: str | None
     score: float
 
@@ -66,13 +70,14 @@ def find_secrets(text: Column | str, least_score: float = LEAST_SCORE) -> Column
         found = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(_has_clue(texts)):
             found[row] = findings(texts[row].as_py(), least_score)
-        return pa.array(found, pa.list_(pa.struct(_FIELD_TYPES)))
+        return pa.array(found, pa.list_(pa.struct(zip(Finding._fields, _FIELD_TYPES, strict=True))))
 
-    return batched(find, "array<struct<kind string, start long, end long, name string, score double>>")(text)
+    fields = "kind string, start long, end long, secret_start long, name string, score double"
+    return batched(find, f"array<struct<{fields}>>")(text)
 
 
 def redact_secrets(text: Column | str, least_score: float = LEAST_SCORE, marker: str = REDACTION) -> Column:
-    """The text with one marker in place of each run of overlapping findings. Null stays null."""
+    """The text with one marker in place of each run of overlapping secrets. Null stays null."""
 
     def redact(texts: pa.Array) -> pa.Array:
         has_clue = _has_clue(texts)
@@ -85,12 +90,12 @@ def redact_secrets(text: Column | str, least_score: float = LEAST_SCORE, marker:
 def findings(text: str, least_score: float = LEAST_SCORE) -> list[Finding]:
     """Each pattern's leftmost non-overlapping matches, and the literals that no pattern found whole."""
     found = [
-        Finding(kind, *match.span(1), None, 1.0)
+        Finding(kind, *match.span(), match.start(1), None, 1.0)
         for kind, (pattern, least_length) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least_length
     ]
-    matched = {(finding.start, finding.end) for finding in found}
+    matched = {(finding.secret_start, finding.end) for finding in found}
     found += [literal for literal in _literals(text, least_score) if (literal.start, literal.end) not in matched]
     return sorted(found, key=lambda finding: (finding.start, _KIND_ORDER.index(finding.kind), finding.end))
 
@@ -101,7 +106,7 @@ def _literals(text: str, least_score: float) -> Iterator[Finding]:
     for number, pair in reversed(list(enumerate(pairs))):
         score, name = verdicts[number]
         if score > 0 and score >= least_score:
-            yield from (Finding(LITERAL, start, end, name, round(score, 3)) for start, end in pair.literals)
+            yield from (Finding(LITERAL, start, end, start, name, round(score, 3)) for start, end in pair.literals)
             for source in pair.sources:
                 verdicts[source] = max(verdicts[source], verdicts[number])
 
@@ -125,8 +130,8 @@ def _has_clue(texts: pa.Array) -> pa.Array:
 
 def _redacted(text: str, found: list[Finding], marker: str) -> str:
     parts, kept_from = [], 0
-    for finding in found:
-        if finding.start >= kept_from:
-            parts += [text[kept_from : finding.start], marker]
-        kept_from = max(kept_from, finding.end)
+    for start, end in sorted((finding.secret_start, finding.end) for finding in found):
+        if start >= kept_from:
+            parts += [text[kept_from:start], marker]
+        kept_from = max(kept_from, end)
     return "".join([*parts, text[kept_from:]])
