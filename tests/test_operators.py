@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, bag, settings, values
-from tideledger.operators import components
+from tideledger.operators import components, similarity
 from tideledger.operators.edit_distance import one_edit_links, one_edit_pairs
-from tideledger.operators.joins import Lookup, narrow_to_keys, salted_join
+from tideledger.operators.joins import Lookup, salted_join, semi_join
 from tideledger.operators.sequences import state_changes
 from tideledger.operators.series import fill_gaps, with_running_total
 from tideledger.operators.similarity import similar_texts
@@ -75,12 +75,29 @@ def test_salted_join_finds_a_hot_key_at_its_default_threshold(spark):
     assert task_rows.agg(F.sum("rows"), F.max("rows") < 700_000).first() == (3_000_000, True)
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (64, 400)])
-def test_narrowing_never_loses_a_wanted_key_even_if_the_filter_is_full(spark, words, most_kept):
-    wanted = spark.range(200).select(F.col("id").cast("int"))
-    kept = {row.id for row in narrow_to_keys(spark.range(20_000), wanted, "id", words).collect()}
-    assert kept >= set(range(200))
-    assert len(kept) <= most_kept
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(100_000, True), (1_000, False)])
+def test_a_semi_join_is_exact_and_broadcasts_only_keys_that_fit(spark, skewed_facts, capsys, max_bytes, is_broadcast):
+    wanted = spark.range(200).select(F.nullif("id", F.lit(1)).cast("int").alias("key"))
+    kept = semi_join(skewed_facts, wanted, "key", max_bytes)
+    kept.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert bag(kept) == bag(skewed_facts.where("key IS NULL OR key BETWEEN 2 AND 199"))
+
+
+@pytest.mark.parametrize("large_side_is_left", [True, False])
+def test_a_lopsided_bucket_is_joined_by_several_tasks(spark, monkeypatch, large_side_is_left):
+    task_pairs, candidates = Counter(), similarity._candidates
+
+    def counting(members, threshold):
+        pairs = candidates(members, threshold)
+        task_pairs.update(bag(pairs.select(F.spark_partition_id())))
+        return pairs
+
+    monkeypatch.setattr(similarity, "_candidates", counting)
+    monkeypatch.setattr(similarity, "TILE_TEXTS", 5)
+    sides = [text_frame(spark, ["a" * length for length in range(4, 204)]), text_frame(spark, ["aaa"])]
+    assert similar_texts(*sides[:: 1 if large_side_is_left else -1], threshold=1).count() == 200
+    assert max(task_pairs.values()) < 80
 
 
 def test_components_of_a_long_chain_a_hub_and_noise_take_few_passes(spark, monkeypatch):
@@ -93,12 +110,16 @@ def test_components_of_a_long_chain_a_hub_and_noise_take_few_passes(spark, monke
     ]
     passes, shrink = [], components._shrink
     monkeypatch.setattr(components, "_shrink", lambda *given: passes.append(1) or shrink(*given))
-    labels = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    graph = spark.createDataFrame(edges, "a long, b long")
+    labels = components.connected_components(graph, edges_per_piece=10_000).collect()
 
     assert groups_of(labels) == groups_of(edges)
     assert len(labels) == sum(map(len, groups_of(edges)))
     assert len({row.component for row in labels}) == len(groups_of(edges))
     assert 1 < len(passes) < 15
+    passes.clear()
+    assert groups_of(components.connected_components(graph).collect()) == groups_of(edges)
+    assert len(passes) == 1
 
 
 def test_components_when_a_task_can_hold_only_some_of_its_edges(spark):

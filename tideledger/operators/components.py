@@ -23,6 +23,8 @@ from tideledger.sources.scratch import materialize
 
 # A task merges this many edges at a time, which bounds its memory whatever its partition holds.
 EDGES_PER_PIECE = 2_000_000
+# The more of the graph a task sees, the more it merges, so a shrinking graph gets ever fewer tasks.
+TASKS_PER_FULL_PIECE = 40
 
 # The task code travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,11 +34,13 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
     """``node`` and ``component`` for each node that the two-column ``edges`` link to another.
 
     A component is named after an arbitrary one of its nodes. Edges with a null end are ignored.
+    The edges are read twice: pass stored rows if they are costly to compute.
     """
     edges = edges.toDF("source", "target").where(F.col("source") != F.col("target"))
     levels = []
-    while not levels or not edges.isEmpty():
-        pieces = materialize(_shrink(edges, len(levels), edges_per_piece), "pieces")
+    while (edge_count := edges.count()) or not levels:
+        tasks = 1 + edge_count * TASKS_PER_FULL_PIECE // edges_per_piece
+        pieces = materialize(_shrink(edges, len(levels), edges_per_piece, tasks), "pieces")
         levels.append(pieces.where("is_first").select("node", "component"))
         ties = pieces.where(F.col("piece") != F.col("component"))
         edges = ties.select(F.col("piece").alias("source"), F.col("component").alias("target"))
@@ -56,7 +60,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, row_id: str) ->
     return materialize(labelled.withColumn("component", F.coalesce("component", node)), "components")
 
 
-def _shrink(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
+def _shrink(edges: DataFrame, seed: int, edges_per_piece: int, tasks: int) -> DataFrame:
     """One row per node and piece that holds it; ``component`` is the piece it follows from now on."""
     low, high = F.least("source", "target"), F.greatest("source", "target")
     both_ways = F.array(
@@ -69,6 +73,7 @@ def _shrink(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
         .distinct()
         .select(F.inline(both_ways))
         .hint("rebalance", "source")
+        .coalesce(tasks)
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
         # A task that is run again must cut the same pieces, whatever order its shuffle blocks come in.
         .sortWithinPartitions("source_priority", "target_priority", "source", "target")
