@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from tideledger.llm.ragged import Ragged
 from tideledger.llm.tasks import Shared, batched, struct_of
 from tideledger.llm.token_counts import COUNT_CELLS, SetsOf, TokenCounts, is_within
-from tideledger.operators.components import with_component
+from tideledger.operators.components import connected_components
 from tideledger.operators.joins import Lookup, salted_join, with_group_totals
 from tideledger.operators.ranking import best_per_key
 from tideledger.sources.scratch import materialize
@@ -94,7 +94,8 @@ class SetJoin:
         self._threshold = exact_threshold(threshold)
         profiles = materialize(self._profiles(count_cells), "set-profiles")
         members = with_group_totals(profiles.drop("keys", "missed"), "digest", "doc_id", first=F.min("doc_id"))
-        self.members = members.select("doc_id", "size", F.coalesce("first", "doc_id").alias("representative"))
+        representative = F.coalesce("first", "doc_id").alias("representative")
+        self.members = materialize(members.select("doc_id", "size", representative), "members")
         self._buckets = materialize(self._shared_keys(profiles), "buckets")
 
     def links(self) -> DataFrame:
@@ -113,14 +114,16 @@ class SetJoin:
         pairs = materialize(self._pairs_in(self._buckets.where(is_small)).union(to_centres).distinct(), "candidates")
         texts = self._texts_of(_ends(pairs).union(crowded.select("doc_id")))
         links = materialize(self._verified(pairs, texts), "links")
-        grouped = with_component(self.members, "representative", links, "doc_id")
+        labels = materialize(connected_components(links), "components")
 
-        unsettled = materialize(self._unsettled_pairs(crowded, grouped), "candidates")
+        unsettled = materialize(self._unsettled_pairs(crowded, labels), "candidates")
         if not unsettled.isEmpty():
-            bridges = materialize(self._verified(unsettled, texts).select("group", "other_group"), "links")
-            grouped = with_component(grouped.withColumnRenamed("component", "group"), "group", bridges, "doc_id")
-        named = with_group_totals(grouped, "component", "doc_id", component_id=F.min("doc_id"))
-        return named.select("doc_id", "size", "component_id")
+            bridges = materialize(self._verified(unsettled, texts), "links")
+            labels = materialize(connected_components(labels.union(bridges)), "components")
+        named = with_group_totals(labels, "component", "node", least=F.min("node"))
+        named = named.select(F.col("node").alias("representative"), "least")
+        grouped = salted_join(self.members, named, ["representative"], "doc_id")
+        return grouped.select("doc_id", "size", F.coalesce("least", "representative").alias("component_id"))
 
     def _profiles(self, count_cells: int) -> DataFrame:
         method, threshold = self._method, self._threshold
@@ -166,10 +169,11 @@ class SetJoin:
             .select("doc_id", "other_id")
         )
 
-    def _unsettled_pairs(self, crowded: DataFrame, grouped: DataFrame) -> DataFrame:
+    def _unsettled_pairs(self, crowded: DataFrame, labels: DataFrame) -> DataFrame:
         """The pairs in crowded buckets that could be similar and aren't connected yet."""
-        groups = grouped.select("doc_id", F.col("component").alias("group"))
-        members = materialize(crowded.select("key", "doc_id", "member").join(groups, "doc_id"), "crowded")
+        labelled = crowded.join(labels, F.col("doc_id") == F.col("node"), "left")
+        group = F.coalesce("component", "doc_id").alias("group")
+        members = materialize(labelled.select("key", "doc_id", "member", group), "crowded")
         largest = best_per_key(members.groupBy("key", "group").count(), ["key"], [F.desc("count"), "group"])
         outsiders = salted_join(members, largest.drop("count"), ["key", "group"], "doc_id", "left_anti").select(
             "key", F.col("member").alias("other"), F.col("group").alias("other_group")
@@ -177,7 +181,8 @@ class SetJoin:
         met = salted_join(members, outsiders, ["key"], "doc_id", "inner", ROWS_PER_SALT)
         return (
             met.where(_may_match("member", "other") & (F.col("group") != F.col("other_group")))
-            .select(*_pair("member", "other"), "group", "other_group")
+            .select(F.least("member.doc_id", "other.doc_id"), F.greatest("member.doc_id", "other.doc_id"))
+            .toDF("doc_id", "other_id")
             .distinct()
         )
 
