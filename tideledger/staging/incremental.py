@@ -11,13 +11,14 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.functions.times import micros_between, utc_day
+from tideledger.functions.times import micros_between, parse_instant, utc_day
 from tideledger.jobs import job
-from tideledger.operators.joins import Lookup
+from tideledger.operators.joins import Lookup, semi_join
 from tideledger.operators.merge import insert_new, is_keyed, load_all, upsert
 from tideledger.operators.reshape import union_all
 from tideledger.sources.category_lookup import read_service_categories
 from tideledger.sources.raw import EPOCH, read_raw, sync_horizon, synced_before, synced_since
+from tideledger.sources.scratch import materialize
 from tideledger.sources.tables import Marks, Table
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.bookings import current_bookings
@@ -151,14 +152,10 @@ def repair_created_days(
         raise ValueError("the range to repair must end after it starts")
     days = [start + timedelta(days=number) for number in range((end - start).days)]
     stored = _as_cleaned(table.read(days))
-    coverage = Coverage.of(table)
-    oldest_stored = stored.agg(F.unix_micros(F.min("synced_at"))).first()[0]
-    suspect_since = [coverage.run_time, datetime.combine(start, time(), UTC) - coverage.longest_gap]
-    if oldest_stored is not None:
-        suspect_since.append(EPOCH + timedelta(microseconds=oldest_stored))
-    is_known = coverage.source == "raw" and coverage.complete_until > _EVER
-    reports = synced_since(raw, max(min(suspect_since), coverage.complete_until)) if is_known else raw
-
+    reports = _possibly_missed(raw, Coverage.of(table), stored, datetime.combine(start, time(), UTC))
+    reported = reports.where(utc_day(parse_instant("created_at")).between(start, days[-1]))
+    suspects = union_all(rows.select("work_order_id") for rows in (stored, reported)).dropna().distinct()
+    reports = semi_join(reports, materialize(suspects, "suspects"), "work_order_id")
     repaired = (
         latest_reports(union_all([current_work_orders(reports), stored]))
         .join(stored.select("work_order_id", F.lit(True).alias("was_in_range")), "work_order_id", "left")
@@ -226,6 +223,16 @@ def _as_cleaned(stored: DataFrame) -> DataFrame:
     return stored.drop("service_category", "loaded_at", "created_day", "repair_id")
 
 
+def _possibly_missed(raw: DataFrame, coverage: Coverage, stored: DataFrame, start: datetime) -> DataFrame:
+    """The part of the log that can outdate the ``stored`` orders, or hold a missed one created from ``start`` on."""
+    if coverage.source != "raw" or coverage.complete_until == _EVER:
+        return raw
+    since = min(coverage.run_time, start - coverage.longest_gap)
+    if (oldest := stored.agg(F.unix_micros(F.min("synced_at"))).first()[0]) is not None:
+        since = min(since, EPOCH + timedelta(microseconds=oldest))
+    return synced_since(raw, max(since, coverage.complete_until))
+
+
 def _days_since(table: Table, start: datetime) -> list[str]:
     """The table's days from that of ``start`` on. Years after 9999 are written with a plus sign."""
     first = start.astimezone(UTC).date().isoformat()
