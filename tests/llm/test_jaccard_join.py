@@ -80,7 +80,8 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, width, threshold
     assert sorted(tuples(join.links())) == [(a, b) for a, b in links if first[a] == a and first[b] == b]
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons_per_member(spark, monkeypatch):
+@pytest.mark.parametrize("class_limits", [(64, 4_096), (0, 0)], ids=["small corpus", "no shingle seems rare"])
+def test_a_large_group_of_near_copies_costs_few_comparisons_per_member(spark, monkeypatch, class_limits):
     stored_rows = Counter()
 
     def counting(rows, label, materialize=set_join.materialize):
@@ -89,9 +90,13 @@ def test_a_large_group_of_near_copies_costs_few_comparisons_per_member(spark, mo
         return stored
 
     monkeypatch.setattr(set_join, "materialize", counting)
-    copies = [(seed, edited(prose("hot", 200), seed, seed % 3)) for seed in range(3_000)]
-    groups = shingle_join(frame(spark, copies), width=3, threshold=0.9, count_cells=1 << 18).groups()
-    assert tuples(groups.groupBy("component_id").count()) == [(0, 3_000)]
+    monkeypatch.setattr("tideledger.llm.jaccard_join.CLASS_LIMITS", class_limits)
+    original = prose("hot", 200)
+    copies = [edited(original, seed, seed % 3) for seed in range(3_000)]
+    words = original.split()
+    too_far = [" ".join(f"x{n}" if (at + n) % 40 == 0 else word for at, word in enumerate(words)) for n in range(500)]
+    groups = shingle_join(frame(spark, enumerate(copies + too_far)), 3, 0.9, count_cells=1 << 18).groups()
+    assert dict(tuples(groups.groupBy("component_id").count())) == {0: 3_000} | dict.fromkeys(range(3_000, 3_500), 1)
     assert stored_rows["candidates"] < 10 * 3_000
 
 

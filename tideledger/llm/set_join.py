@@ -8,13 +8,15 @@ reach the Jaccard threshold always share a key. The documents under one key form
 * In a crowded bucket, members are first verified against one central member only. That connects
   a large group of near copies at a cost linear in its size. Whoever stays outside the bucket's
   largest group is then verified against every member that could still match it, on salted tasks.
+  Few can, because each one's tokens that no other member has are first counted exactly.
 
 So no link is lost: a pair is skipped only if it can't be similar or is connected already.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tideledger.functions.numbers import whole_quotient
 from tideledger.llm.ragged import Ragged
-from tideledger.llm.tasks import Shared, batched, struct_of
+from tideledger.llm.tasks import Shared, batched, slices, struct_of
 from tideledger.llm.token_counts import COUNT_CELLS, SetsOf, TokenCounts, is_within
 from tideledger.operators.components import connected_components
 from tideledger.operators.joins import Lookup, salted_join, with_group_totals
@@ -116,7 +119,7 @@ class SetJoin:
         links = materialize(self._verified(pairs, texts), "links")
         labels = materialize(connected_components(links), "components")
 
-        unsettled = materialize(self._unsettled_pairs(crowded, labels), "candidates")
+        unsettled = materialize(self._unsettled_pairs(crowded, labels, texts), "candidates")
         if not unsettled.isEmpty():
             bridges = materialize(self._verified(unsettled, texts), "links")
             labels = materialize(connected_components(labels.union(bridges)), "components")
@@ -147,15 +150,14 @@ class SetJoin:
         company = F.count("*").over(Window.partitionBy("key", F.when(may_be_hot, F.col("doc_id"))))
         shared = postings.withColumn("company", company).where(may_be_hot | (F.col("company") > 1)).drop("company")
 
-        low, high = self._threshold.as_integer_ratio()
-        surely_missed = f"greatest(missed - int(size >= {LONG_SET}), 0)"
-        largest_match = F.expr(f"(size - {surely_missed}) * {low + high} div {low} - size").alias("largest_match")
+        surely_missed = F.greatest(F.col("missed") - (F.col("size") >= LONG_SET).cast("int"), F.lit(0))
+        largest_match = self._largest_match(F.col("size"), surely_missed).alias("largest_match")
         shared = materialize(shared, "postings").select(
             "key", "doc_id", F.struct("missed", "doc_id", "size", largest_match).alias("member")
         )
         totals = {"members": F.count("*"), "centre": F.min("member"), "least_size": F.min("member.size")}
         buckets = with_group_totals(shared, "key", "doc_id", **totals)
-        return buckets.where("members > 1 and member.largest_match >= least_size").drop("least_size")
+        return buckets.where("members > 1 and member.largest_match >= least_size")
 
     def _pairs_in(self, buckets: DataFrame) -> DataFrame:
         others = buckets.select("key", F.col("member").alias("other"))
@@ -169,11 +171,30 @@ class SetJoin:
             .select("doc_id", "other_id")
         )
 
-    def _unsettled_pairs(self, crowded: DataFrame, labels: DataFrame) -> DataFrame:
+    def _largest_match(self, size: Column, missed: Column) -> Column:
+        """The greatest size of a set that lacks ``missed`` of this one's tokens and is still similar."""
+        low, high = self._threshold.as_integer_ratio()
+        return whole_quotient((size - missed) * (low + high), low) - size
+
+    def _private_tokens(self, texts: DataFrame) -> DataFrame:
+        """Per ``doc_id``, the exact number of its tokens that no other of these texts has."""
+        holders = texts.mapInArrow(partial(_sole_holders, sets_of=self._method.sets_of), "token long, doc_id long")
+        tokens = holders.groupBy("token").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("slices"))
+        return tokens.where("slices = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+
+    def _unsettled_pairs(self, crowded: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs in crowded buckets that could be similar and aren't connected yet."""
-        labelled = crowded.join(labels, F.col("doc_id") == F.col("node"), "left")
-        group = F.coalesce("component", "doc_id").alias("group")
-        members = materialize(labelled.select("key", "doc_id", "member", group), "crowded")
+        private = self._private_tokens(texts.join(crowded.select("doc_id").distinct(), "doc_id"))
+        known = private.withColumnRenamed("doc_id", "node").join(labels, "node", "full")
+        tighter = F.least("member.largest_match", self._largest_match(F.col("member.size"), F.col("private")))
+        members = crowded.join(known, F.col("doc_id") == F.col("node"), "left").select(
+            "key",
+            "doc_id",
+            "least_size",
+            F.col("member").withField("largest_match", tighter).alias("member"),
+            F.coalesce("component", "doc_id").alias("group"),
+        )
+        members = materialize(members.where("member.largest_match >= least_size"), "crowded")
         largest = best_per_key(members.groupBy("key", "group").count(), ["key"], [F.desc("count"), "group"])
         outsiders = salted_join(members, largest.drop("count"), ["key", "group"], "doc_id", "left_anti").select(
             "key", F.col("member").alias("other"), F.col("group").alias("other_group")
@@ -223,6 +244,16 @@ def _profile(sets: Ragged, parts: list[Postings]) -> pa.Array:
     )
 
 
+def _sole_holders(batches: Iterator[pa.RecordBatch], sets_of: SetsOf) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of each slice of texts, with the document if only one of them has the token."""
+    for batch in batches:
+        for rows in slices(batch["text"]):
+            sets = sets_of(batch["text"][rows])
+            tokens, first, holders = np.unique(sets.values, return_index=True, return_counts=True)
+            holder = batch["doc_id"][rows].take(pa.array(sets.row_numbers()[first], mask=holders > 1))
+            yield pa.record_batch({"token": tokens.view(np.int64), "doc_id": holder.cast(pa.int64())})
+
+
 def _may_match(one: str, other: str) -> Column:
     """Whether two different members can reach the threshold, given their sizes and the tokens they have missed."""
     return F.expr(
