@@ -12,7 +12,7 @@ from itertools import cycle, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideledger.llm.adagrad import AdaGrad
@@ -20,10 +20,10 @@ from tideledger.llm.crf import cut_chains, forward_backward
 from tideledger.llm.ragged import Ragged
 from tideledger.llm.tasks import SLICE_BYTES, Shared, batched, struct_of
 from tideledger.llm.words import Words, chain, code_points, fold, shingles, word_spans
+from tideledger.operators.joins import Lookup
 
 UNDETERMINED = "und"
 
-# Up to this number, Spark picks each language's documents before the shuffle.
 DOCUMENTS_PER_LANGUAGE = 1_000
 MAX_DOCUMENTS = 50_000
 RUN_WORDS = (4, 100)
@@ -110,19 +110,14 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the ``text`` of documents with a non-null ``lang``; other columns are ignored.
 
-        The model is fitted on a sample, chosen by a hash of ``doc_id``, of at most
-        ``documents_per_language`` and ``max_documents`` in all. Each gives one run of ``RUN_WORDS``
-        words from anywhere in its text. A repeated row counts once.
+        The model is fitted on a sample, chosen by a hash of ``doc_id``, of about
+        ``documents_per_language`` and at most ``max_documents`` in all. Each gives one run of
+        ``RUN_WORDS`` words from anywhere in its text. A repeated row counts once.
         """
         labelled = documents.where(F.col("lang").isNotNull()).select(
             F.xxhash64("doc_id").alias("lot"), F.col("lang").cast("string"), "text"
         )
-        sample = (
-            labelled.select("lot", F.row_number().over(Window.partitionBy("lang").orderBy("lot")).alias("turn"))
-            .where(F.col("turn") <= documents_per_language)
-            .orderBy("turn", "lot")
-            .limit(max_documents)
-        )
+        sample = _balanced_sample(labelled.select("lot", "lang"), documents_per_language, max_documents)
         shortest, longest = RUN_WORDS
         length = shortest + F.pmod(F.hash("lot"), F.lit(longest - shortest + 1))
         start = 1 + F.pmod("lot", F.greatest(F.size("words") - length + 1, F.lit(1))).cast("int")
@@ -188,6 +183,13 @@ class LanguageModel:
         return SLICE_BYTES * 4 // max(len(self.languages), 4)
 
 
+def _balanced_sample(lots: DataFrame, per_language: int, in_all: int) -> DataFrame:
+    """The first lots of each language. A lot's rank is estimated from its language's size, so none is sorted."""
+    sizes = Lookup(lots.groupBy("lang").count(), ["lang"])
+    rank = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
+    return sizes.join_to(lots, "lot", "inner").where(rank <= per_language).orderBy(rank, "lot").limit(in_all)
+
+
 def _has_letter(words: Words) -> pa.Array:
     return pc.match_substring_regex(words.vocabulary, r"\pL")
 
