@@ -23,6 +23,7 @@ class Shared(Generic[Value]):
 
     def __init__(self, spark: SparkSession, value: Value):
         self._parcel = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+        _release_freed_memory()
 
     @property
     def value(self) -> Value:
@@ -44,7 +45,9 @@ def batched(compute: Callable[..., pa.Array], returns: str, slice_bytes: int = S
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         ranges = slices(*columns, slice_bytes=slice_bytes)
-        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in ranges])
+        parts = [compute(*(column[rows] for column in columns)) for rows in ranges]
+        _release_freed_memory()
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(in_slices, returns)
 
@@ -58,6 +61,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _release_freed_memory() -> None:
+    """Arrow and NumPy each keep what they have freed for themselves, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return pc.list_value_length(column).fill_null(0).to_numpy() * np.int64(column.type.value_type.byte_width)
