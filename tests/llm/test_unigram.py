@@ -101,6 +101,11 @@ def test_any_text_comes_back_exactly(model, texts):
     assert [row.tobytes().decode() for row in model.decode(model.encode(pa.array(texts)))] == texts
 
 
+def test_the_column_functions_undo_each_other(spark, model):
+    codec = PieceCodec(spark, model)
+    assert applied(spark, ODD_TEXTS, codec.decode(codec.encode("text"))) == ODD_TEXTS
+
+
 def test_odd_ids_decode_to_defined_text(spark, model):
     hello, broken = model.encode(pa.array(["Hello"]))[0].tolist(), int(model.byte_ids[0xC3])
     ids = F.when(F.col("text") == "", F.lit([1, *hello, None, -5, 10**6, 0, broken, 2]))

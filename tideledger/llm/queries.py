@@ -145,13 +145,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, UnigramModel.read(tokenizer_file("piece_bpe_32k.model", tokenizer_dir)))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", "text", codec.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        codec.decode("ids").eqNullSafe(F.col("text")).alias("round_trip"),
-        "ids",
-    )
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode_checked("text").alias("encoded"))
+    n_tokens = F.coalesce(F.array_size("encoded.ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "encoded.round_trip", "encoded.ids")
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tideledger.llm.ragged import Ragged
-from tideledger.llm.tasks import SLICE_BYTES, Shared, batched
+from tideledger.llm.tasks import SLICE_BYTES, Shared, batched, struct_of
 from tideledger.llm.trie import DoubleArrayTrie
 
 WHITESPACE_MARKER = "▁"
@@ -156,11 +156,24 @@ class PieceCodec:
         model = self._model
 
         def encode(texts: pa.Array) -> pa.Array:
-            ids = model.value.encode(texts)
-            return pa.ListArray.from_arrays(ids.bounds, ids.values, mask=texts.is_null())
+            return _id_lists(model.value.encode(texts), texts)
 
         return batched(encode, "array<int>", SLICE_BYTES // 2)(text)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """The text's ``ids``, and as ``round_trip`` whether decoding them gives it back.
+
+        Selecting both ``encode`` and its ``decode`` would make Spark encode every text twice.
+        """
+        model = self._model
+
+        def encode_checked(texts: pa.Array) -> pa.Array:
+            ids = model.value.encode(texts)
+            is_same = pc.equal(model.value.decode(ids).to_bytes(), texts.cast(pa.binary()).fill_null(b""))
+            return struct_of(ids=_id_lists(ids, texts), round_trip=is_same)
+
+        return batched(encode_checked, "ids array<int>, round_trip boolean", SLICE_BYTES // 2)(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text. Control, unknown and null ids give nothing, and broken byte sequences give U+FFFD."""
         model = self._model
@@ -169,3 +182,7 @@ class PieceCodec:
             return pc.if_else(lists.is_valid(), model.value.decode(Ragged.from_lists(lists)).to_bytes(), None)
 
         return F.make_valid_utf8(batched(decode, "binary")(ids).cast("string"))
+
+
+def _id_lists(ids: Ragged, texts: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(ids.bounds, ids.values, mask=texts.is_null())
