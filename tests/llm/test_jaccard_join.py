@@ -2,18 +2,20 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_sql, edited, frame, least_reachable, prose, tuples, write_corpus
 from tests.support import AS_IF_LARGE, settings
 from tideledger.llm import set_join
-from tideledger.llm.jaccard_join import combination_postings, shingle_join
+from tideledger.llm.jaccard_join import combination_postings, shingle_join, shingle_sets
 from tideledger.llm.queries import SIMILAR_DOCUMENT_GROUPS_SQL, group_similar_documents
 from tideledger.llm.ragged import Ragged
-from tideledger.llm.token_counts import TokenCounts
+from tideledger.llm.token_counts import TokenCounts, is_within
 
 
 def plain_shingles(text, width):
@@ -100,6 +102,15 @@ def test_a_large_group_of_near_copies_costs_few_comparisons_per_member(spark, mo
     assert stored_rows["candidates"] < 10 * 3_000
 
 
+def test_a_crowded_count_table_still_tells_rare_shingles_from_frequent_ones(spark):
+    own, passage = [prose(seed, 1_000) for seed in range(1_500)], prose("passage", 50)
+    sets_of = partial(shingle_sets, width=5)
+    counts = TokenCounts.of(frame(spark, enumerate(own + [passage] * 200)), sets_of, cells=1 << 12)
+    assert not is_within(counts.rarest_first(sets_of(pa.array([passage]))).values, 64).any()
+    ranked = counts.rarest_first(sets_of(pa.array(own)))
+    assert sum(len(part.key) for part in combination_postings(ranked, Fraction(4, 5))) < 0.21 * len(ranked.values)
+
+
 def test_repeated_rows_and_null_ids_have_defined_groups(spark):
     rows = [(5, "a b c"), (5, "a b c"), (None, "A b c"), (None, "other"), (7, None), (8, None)]
     groups = shingle_join(frame(spark, rows), count_cells=1 << 12).groups()

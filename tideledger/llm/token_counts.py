@@ -1,8 +1,10 @@
 """In how many documents each token occurs, summed over the whole corpus in a table of fixed size.
 
-Tokens share the table's cells by their hash, so a count is an upper bound. Similarity joins use
-the counts only to put rare tokens first: any order gives the same result, and a good one gives few
-candidates.
+Tokens share the table's cells by their hash, so in a large corpus every cell is filled by strangers
+and no token would seem rare. What nearly all cells hold is therefore taken off, as in the count-mean-min
+sketch (Deng and Rafiei, 2007); the rest seldom understates a count, and then by little. Similarity
+joins use the counts only to put rare tokens first: any order gives the same result, and a good one
+gives few candidates.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,12 +24,14 @@ SetsOf = Callable[[pa.Array], Ragged]
 COUNT_CELLS = 1 << 23
 
 _STRIPE_CELLS = 1 << 12
+# The share of cells that hold less than the background.
+_BACKGROUND_QUANTILE = 0.01
 _LEVEL_SHIFT = np.uint64(48)
 
 
 @dataclass(frozen=True)
 class TokenCounts:
-    """``levels`` holds the logarithm of each cell's count, in 1024ths of a doubling."""
+    """``levels`` holds the logarithm of each cell's count above the background, in 1024ths of a doubling."""
 
     levels: np.ndarray
 
@@ -53,7 +57,7 @@ class TokenCounts:
 
 
 def is_within(ranked_tokens: np.ndarray, documents: int) -> np.ndarray:
-    """Whether tokens from ``rarest_first`` are sure to occur in no more than about that many documents."""
+    """Whether tokens from ``rarest_first`` occur in no more than about that many documents."""
     return ranked_tokens >> _LEVEL_SHIFT <= _level(documents)
 
 
@@ -61,6 +65,10 @@ def _level(counts: np.ndarray | int) -> np.ndarray:
     return (1024 * np.log2(1 + counts)).astype(np.uint16)
 
 
+def _above_background(counts: np.ndarray) -> np.ndarray:
+    return np.maximum(counts - np.quantile(counts, _BACKGROUND_QUANTILE), 0)
+
+
 def _cells(sets: Ragged, cells: int) -> np.ndarray:
     return (sets.values.astype(np.uint32) * np.int64(cells)) >> 32
 
@@ -82,5 +90,5 @@ def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stripe, packed in zip(batch["stripe"].to_pylist(), batch["counts"].to_pylist(), strict=True):
             counts = np.frombuffer(pa.decompress(packed, 4 * _STRIPE_CELLS, "zstd"), np.uint32)
             totals[stripe] = totals.get(stripe, np.int64(0)) + counts
-    levels = pa.array([_level(counts).tobytes() for counts in totals.values()], pa.binary())
+    levels = pa.array([_level(_above_background(counts)).tobytes() for counts in totals.values()], pa.binary())
     yield pa.record_batch({"stripe": pa.array(list(totals), pa.int64()), "levels": levels})
