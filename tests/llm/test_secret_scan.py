@@ -44,6 +44,11 @@ def plain_pattern_spans(text):
         ('X=n0t!real\nAUTH_TOKEN="${X}"', [("AUTH_TOKEN", "n0t!real")]),
         ('a = "first!one"\na = "second!one"\npwd = a', [("pwd", "second!one")]),
         ('key = "Zq8!rT2#mW5$xK9@bN4%"\nkey = "colour"', [("key", "Zq8!rT2#mW5$xK9@bN4%")]),
+        ('pem = """made "up"\nk3y!"""\nprivate_key = pem', [("private_key", 'made "up"\nk3y!')]),
+        ('pwd = (\n  "ab!3"\n  "c#9z"\n)\n"unrelated"', [("pwd", "ab!3"), ("pwd", "c#9z")]),
+        ("tls:\n  psk: |-\r\n    ab!3\r\n\n    c#9z\n  host: db.example", [("psk", "ab!3"), ("psk", "c#9z")]),
+        ('pwd = os.environ.get("DB_LOGIN", "n0t!real")', [("pwd", "n0t!real")]),
+        ('const pwd = process.env.DB_LOGIN || "n0t!real";', [("pwd", "n0t!real")]),
     ],
 )
 def test_literals_that_flow_into_sensitive_names_are_found(text, expected):
@@ -57,6 +62,9 @@ def test_literals_that_flow_into_sensitive_names_are_found(text, expected):
         'password_file = "/etc/app/pw!"',
         'pwd = "<fill in>"\npwd = "********"\npwd = "${FROM_VAULT}"\npwd = "change_me"\npwd = ""',
         'pwd = read_input("Type it here")',
+        'pwd = os.getenv("DATABASE_LOGIN")',
+        "pwd: |\nhost: db.example",
+        'pwd = """never closed\nand so no string',
         'if pwd == "n0t!real": pass',
         "The secret: nobody knows, and that's the point.",
         'tokenizer = "whitespace!"\nbypass = "something!"',
@@ -70,6 +78,7 @@ def test_doubling_constants_and_very_long_lines_stay_cheap():
     doubling = 'v0 = "n0t!real"\n' + "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(500)) + "pwd = v500"
     assert literals(doubling) == [("pwd", "n0t!real")]
     assert literals("x" * 200_000 + " " + "a=" * 20_000 + "<a>" * 20_000 + " -" * 20_000) == []
+    assert literals(" a: |\n" * 20_000 + 'a = """' * 20_001 + "a = (\n" * 20_000) == []
 
 
 def test_the_query_reports_the_patterns_exactly(spark, tmp_path):

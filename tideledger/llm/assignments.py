@@ -3,11 +3,14 @@
 An assignment is a target, an operator and terms: quoted strings, bare configuration values, and
 names of constants, possibly concatenated. That covers ``a = "x"``, ``a: str = "x" + b``,
 ``a := "x"``, ``"a": "x"``, ``c["a"] = b``, ``'a' => 'x'``, ``A=x``, ``a: ${B}`` and ``<a>x</a>``.
+A value may span lines in triple quotes, in parentheses or as a YAML block, and the fallback of a
+lookup counts as its value, as in ``a = getenv("A", "x")`` and ``a = env.A || "x"``.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 # A folded value is only scored, and this much of it settles the score. Without a limit, a few
 # lines that each double a constant would fill any memory.
@@ -24,13 +27,18 @@ _TARGET = re.compile(
 )
 _TERM = re.compile(
     r"""
-      [bfru]{0,2} (?P<quote> ["'`] ) (?P<string> (?: (?!(?P=quote)) [^\\\n] | \\. )*+ ) (?P=quote)
+      [bfru]{0,2} (?P<fence> "{3} | '{3} ) (?P<lines> (?: (?!(?P=fence)) [^\\] | \\[\s\S] )*+ ) (?P=fence)
+    | [bfru]{0,2} (?P<quote> ["'`] ) (?P<string> (?: (?!(?P=quote)) [^\\\n] | \\. )*+ ) (?P=quote)
     | \$ \{? (?P<variable> [A-Za-z_]\w*+ ) \}?
     | (?P<bare> [^\s"'`,;&=:()\[\]{}<>]++ ={0,2} )
     """,
     re.VERBOSE,
 )
-_JOINER = re.compile(r"""[ \t]*+(?:\+|\.(?=[ \t"'$])|(?=["']))[ \t]*+""")
+_JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\?\?|or\b|\.(?=[ \t"'$])|(?=["']))[ \t]*+""")
+_OPENING = re.compile(r"""\(\s*+|(?:\w++\.)*+(?:get|getenv|env|fetch|getProperty)\(\s*+["'][\w.-]*+["']\s*+,\s*+""")
+_JOINER_IN_PARENTHESES = re.compile(r"""\s*+(?:\+|(?=[bfru]{0,2}["']))\s*+""")
+_BLOCK_HEADER = re.compile(r"[|>][+-]?[ \t]*+\r?\n")
+_FILLED_LINE = re.compile(r"^(?P<indent> *+)(?P<content>[^\r\n]++)", re.MULTILINE)
 _END_OF_VALUE = re.compile(r"""[;&"']|[ \t]*+(?:[\r\n]|\Z)|[ \t]++(?:#|//|--|\w++=)""")
 _PLACEHOLDER = re.compile(r"\$?\{([A-Za-z_]\w*+)\}|\$([A-Za-z_]\w*+)")
 
@@ -54,8 +62,7 @@ def assignments(text: str) -> list[Assignment]:
     constants: dict[str, int] = {}
     for target in _TARGET.finditer(text):
         assignment = Assignment(target["name"] or target["tag"])
-        terms = [target.span("content")] if target["tag"] else _terms(text, target.end(), constants)
-        for term in terms:
+        for term in _value_of(target, constants):
             if isinstance(term, int):
                 assignment.sources.append(term)
                 part = found[term].value
@@ -68,19 +75,33 @@ def assignments(text: str) -> list[Assignment]:
     return found
 
 
+def _value_of(target: re.Match, constants: dict[str, int]) -> Iterator[tuple[int, int] | int]:
+    """An element's content, the lines of a block that are indented beyond its key, or else joined terms."""
+    text = target.string
+    if target["tag"]:
+        yield target.span("content")
+    elif header := _BLOCK_HEADER.match(text, target.end()):
+        column = target.start() - text.rfind("\n", 0, target.start()) - 1
+        lines = takewhile(lambda line: len(line["indent"]) > column, _FILLED_LINE.finditer(text, header.end()))
+        yield from (line.span("content") for line in lines)
+    else:
+        yield from _terms(text, target.end(), constants)
+
+
 def _terms(text: str, start: int, constants: dict[str, int]) -> Iterator[tuple[int, int] | int]:
     """The spans of the literals and the numbers of the constants that are joined from ``start`` on."""
-    term = _TERM.match(text, start)
+    opening = _OPENING.match(text, start)
+    term = _TERM.match(text, opening.end() if opening else start)
     while term:
         name = _last_name(term["variable"] or term["bare"] or "")
-        if term["quote"]:
-            yield from _string_parts(text, *term.span("string"), constants)
+        if term["quote"] or term["fence"]:
+            yield from _string_parts(text, *term.span("string" if term["quote"] else "lines"), constants)
         elif name in constants:
             yield constants[name]
         elif term["bare"] and term.start() == start and _END_OF_VALUE.match(text, term.end()):
             yield term.span()
             return
-        joiner = _JOINER.match(text, term.end())
+        joiner = (_JOINER_IN_PARENTHESES if opening else _JOINER).match(text, term.end())
         term = joiner and _TERM.match(text, joiner.end())
 
 
