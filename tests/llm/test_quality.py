@@ -71,6 +71,20 @@ def test_junk_at_the_end_of_a_long_text_counts(spark):
     assert good > 0.7 > spoilt
 
 
+def test_repeated_rows_do_not_use_up_the_sample(spark):
+    rows = [(number, prose(number, 30).upper() if number % 2 else prose(number, 30)) for number in range(20)]
+    labels = [(number, 1 - number % 2) for number in range(20)]
+
+    def scores(copies):
+        tables = frame(spark, rows * copies), frame(spark, labels * copies, "labels")
+        model = QualityModel.fit(*tables, max_examples=20, max_feature_values=1_200)
+        return applied(spark, [text for _, text in rows[:2]], model.score())
+
+    good, junk = scores(1)
+    assert good > 0.7 > junk
+    assert scores(50) == [good, junk]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 1.0), ([(1, 1)], 1.0), ([(1, 0)], 0.0)])
 def test_one_label_or_none_gives_a_constant(spark, labels, score):
     model = QualityModel.fit(frame(spark, [(1, "text")]), frame(spark, labels, "labels"))

@@ -13,6 +13,7 @@ from tideledger.llm.factorisation_machine import FactorisationMachine
 from tideledger.llm.ragged import Ragged
 from tideledger.llm.tasks import Shared, batched, struct_of
 from tideledger.llm.words import Words, hash_strings, shingles
+from tideledger.operators.ranking import best_per_key
 
 MAX_EXAMPLES = 8_000
 # Eight bytes each. This bounds the sample's size even if its documents are very long.
@@ -48,26 +49,29 @@ class QualityModel:
 
         The model is fitted on a uniform sample, chosen by a hash of ``doc_id``, of at most
         ``max_examples`` labelled documents and ``max_feature_values`` feature values. Null labels and
-        labels without a document are ignored, and a repeated row counts once. If no junk was seen,
-        every text scores 1; if only junk was, 0.
+        labels without a document are ignored, and documents that repeat a ``doc_id`` count as one.
+        If no junk was seen, every text scores 1; if only junk was, 0.
         """
         sample = (
             labels.select("doc_id", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("lot"))
             .where(F.col("quality").isin(0, 1))
+            .distinct()
             .join(documents.select("doc_id"), "doc_id", "left_semi")
             .orderBy("lot", "quality")
             .limit(max_examples)
         )
         featurize = batched(_feature_rows, "features array<int>, values array<float>")
-        in_lot_order = Window.partitionBy(F.lit(0)).orderBy("lot", "quality", "content")
-        examples = (
+        in_lot_order = Window.partitionBy(F.lit(0)).orderBy("lot", "quality")
+        featurized = (
             documents.select("doc_id", "text", _hashed(metadata).alias("metadata"))
             .join(F.broadcast(sample), "doc_id")
             .withColumns({"content": F.xxhash64("text", "metadata"), "row": featurize("text", "metadata")})
             .select("lot", "quality", "content", "row.*")
+        )
+        examples = (
+            best_per_key(featurized, ["lot", "quality"], ["content"])
             .withColumn("values_so_far", F.sum(F.size("values")).over(in_lot_order))
-            .withColumn("is_repeat", F.row_number().over(in_lot_order) > F.rank().over(in_lot_order))
-            .where((F.col("values_so_far") <= max_feature_values) & ~F.col("is_repeat"))
+            .where(F.col("values_so_far") <= max_feature_values)
             .toArrow()
         )
         quality = examples["quality"].to_numpy()
