@@ -64,6 +64,11 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert all(row["lang"] in model.languages and 0.5 <= row["score"] <= 1 for row in predicted[4:])
 
 
+def test_repeated_rows_do_not_use_up_the_sample(spark):
+    rows = [(number, speak(lang, number, 80), lang) for number, lang in enumerate(SYLLABLES)]
+    assert LanguageModel.fit(frame(spark, rows * 100), max_documents=2).languages == ["ka", "zö"]
+
+
 @pytest.mark.parametrize(("rows", "answer"), [([], ("und", 0)), ([(1, "word", "ka")], ("ka", 1))])
 def test_one_language_or_none(spark, rows, answer):
     [predicted] = applied(spark, ["other"], LanguageModel.fit(frame(spark, rows)).predict())

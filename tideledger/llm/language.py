@@ -187,7 +187,8 @@ def _balanced_sample(lots: DataFrame, per_language: int, in_all: int) -> DataFra
     """The first lots of each language. A lot's rank is estimated from its language's size, so none is sorted."""
     sizes = Lookup(lots.groupBy("lang").count(), ["lang"])
     rank = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
-    return sizes.join_to(lots, "lot", "inner").where(rank <= per_language).orderBy(rank, "lot").limit(in_all)
+    drawn = sizes.join_to(lots, "lot", "inner").where(rank <= per_language).distinct()
+    return drawn.orderBy(rank, "lot").limit(in_all)
 
 
 def _has_letter(words: Words) -> pa.Array:
