@@ -6,9 +6,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, tuples, write_corpus
+from tests.support import AS_IF_LARGE, settings
 from tideledger.llm.corpus import tokenizer_file
 from tideledger.llm.packing import Queue, RoundRobin, assemble_sequences, pack
 from tideledger.llm.queries import pack_documents
@@ -93,6 +95,15 @@ def test_null_and_repeated_rows_are_packed_and_the_last_window_is_padded(spark,
     assert [sum(sequence[2]) for sequence in sequences] == [4, 3]
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_the_rows_of_a_hot_id_are_packed_by_many_tasks(spark, tokenizer, hot_id):
+    with settings(spark, AS_IF_LARGE):
+        pieces = pack(frame(spark, [(hot_id, "hello world")] * 3_000), tokenizer, 60, bucket_tokens=100)
+        placed = tuples(pieces.select("sequence_id", "offset", F.spark_partition_id()))
+    assert sorted(60 * window + offset for window, offset, _ in placed) == list(range(0, 9_000, 3))
+    assert max(Counter(task for *_, task in placed).values()) < 1_000
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_each_id_lies_in_exactly_one_piece_and_windows_have_no_gaps(spark, medium_dir, tmp_path, is_empty):
     rows = [(row["doc_id"], row["text"], None, row["source"]) for row in sample_rows(medium_dir)]

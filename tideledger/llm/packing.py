@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tideledger.llm.ragged import Ragged
 from tideledger.llm.tasks import SLICE_BYTES, Shared, batched
 from tideledger.llm.tokens import DocumentTokenizer
+from tideledger.operators.joins import hot_keys
 from tideledger.operators.series import with_running_total
 from tideledger.sources.scratch import materialize
 
@@ -32,6 +33,8 @@ from tideledger.sources.scratch import materialize
 LEAST_SHARE = 1 / 128
 # A queue is cut into buckets of about this size, so a large source is spread over many tasks.
 BUCKET_TOKENS = 250_000
+# The rows of a doc_id that has more than this are spread over all buckets of their queue.
+HOT_ID_ROWS = 256
 
 _WEIGHT_SCALE = 1 << 24
 _PIECE_SCHEMA = (
@@ -103,22 +106,24 @@ def pack(
     its ``sequence_id`` and ``offset``, and its ``ids`` as little-endian unsigned 32-bit numbers.
 
     A null or empty text is the end id alone, and a null source goes to the shared queue. Repeated
-    rows are packed once each, other columns are ignored, and no documents give no pieces.
+    rows and null ids are packed once each, other columns are ignored, and no documents give no pieces.
     """
     shared = Shared(documents.sparkSession, tokenizer)
     encode = batched(lambda texts: shared.value.encode(texts).to_bytes(), "binary", 2 * SLICE_BYTES)
     encoded = documents.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), encode("text").alias("ids")
     ).withColumn("doc_tokens", (F.length("ids") / tokenizer.id_type.itemsize).cast("long"))
-    encoded = materialize(encoded, "token-ids")
+    encoded = materialize(encoded.withColumn("arrival", F.monotonically_increasing_id()), "token-ids")
 
     schedule = RoundRobin(source_queues(encoded, shares or {}), window)
     buckets = F.lit([max(1, ceil(queue.tokens / bucket_tokens)) for queue in schedule.queues])
-    queued = encoded.withColumn("queue", schedule.queue_number(F.col("source"))).withColumn(
-        "bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), buckets[F.col("queue")])
+    queued = (
+        _with_lots(encoded, seed)
+        .withColumn("queue", schedule.queue_number(F.col("source")))
+        .withColumn("bucket", F.pmod("lot", buckets[F.col("queue")]))
     )
     cut = partial(_cut_pieces, schedule=schedule, id_type=tokenizer.id_type)
-    return _with_queue_start(queued, seed).mapInArrow(cut, _PIECE_SCHEMA)
+    return _with_queue_start(queued).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def source_queues(encoded: DataFrame, shares: Mapping[str, float]) -> tuple[Queue, ...]:
@@ -155,13 +160,20 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataF
     )
 
 
-def _with_queue_start(queued: DataFrame, seed: int) -> DataFrame:
-    """Line each queue's documents up in a seeded order; ``queue_start`` counts the tokens ahead of each."""
+def _with_lots(encoded: DataFrame, seed: int) -> DataFrame:
+    """Draw each document's ``lot`` by its id, or by its stored ``arrival`` if many rows have that id."""
+    hot = [id_hash for id_hash, _ in hot_keys(encoded, ["doc_id"], HOT_ID_ROWS).collect()]
+    salt = F.when(F.xxhash64("doc_id").isin(hot), F.col("arrival"))
+    return encoded.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", salt)).drop("arrival")
+
+
+def _with_queue_start(queued: DataFrame) -> DataFrame:
+    """Line each queue's documents up by their lots; ``queue_start`` counts the tokens ahead of each."""
     sizes = queued.groupBy("queue", "bucket").agg(F.sum("doc_tokens").alias("tokens"))
     bucket_starts = with_running_total(sizes, ["queue"], "bucket", "tokens").select(
         "queue", "bucket", (F.col("running_total") - F.col("tokens")).alias("bucket_start")
     )
-    in_bucket = Window.partitionBy("queue", "bucket").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "ids")
+    in_bucket = Window.partitionBy("queue", "bucket").orderBy("lot", "doc_id", "ids", "source")
     ahead = F.sum("doc_tokens").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
     return (
         queued.withColumn("ahead", ahead)
