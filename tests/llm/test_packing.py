@@ -43,6 +43,20 @@ def sequential_rounds(queues, window):
         yield sent
 
 
+def tokens_per_window(pieces, rows, window):
+    """Each source's tokens in each window, once the pieces are found to be whole and to leave no gaps."""
+    pieces = sorted(tuples(pieces.select("sequence_id", "offset", "length", "doc_id", "start", "source", "ids")))
+    sent, ids, filled = defaultdict(lambda: np.zeros(pieces[-1][0] + 1, int)), defaultdict(list), 0
+    for sequence_id, offset, length, doc_id, start, source, own in pieces:
+        assert (sequence_id, offset, start) == (*divmod(filled, window), len(ids[doc_id]))
+        assert 0 < length <= window - offset
+        filled += length
+        sent[source][sequence_id] += length
+        ids[doc_id] += np.frombuffer(own, "<u4").tolist()
+    assert [ids[row[0]] for row in rows] == library_ids(row[1] for row in rows)
+    return sent
+
+
 @pytest.mark.parametrize("name", [WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library_whatever_is_remembered(name):
     draw = random.Random(1)
@@ -80,6 +94,33 @@ def test_every_window_has_the_target_mixture_until_a_source_runs_dry(spark, toke
     assert {windows[number].total() for number in range(len(windows) - 1)} == {64}
 
 
+@pytest.mark.parametrize(("window", "sources_per_branch"), [(4_096, None), (64, None), (1_024, 16)])
+def test_each_of_many_small_sources_keeps_its_share(spark, tokenizer, monkeypatch, window, sources_per_branch):
+    if sources_per_branch:
+        monkeypatch.setattr("tideledger.llm.packing.SOURCES_PER_BRANCH", sources_per_branch)
+    sources = [*["hot"] * 100, *(f"s{number}" for number in range(199)), None]
+    rows = [(number, prose(number, 20 + number * 37 % 160), None, source) for number, source in enumerate(sources)]
+    sent = tokens_per_window(pack(frame(spark, rows), tokenizer, window, bucket_tokens=5_000), rows, window)
+    room = sum(sent.values())
+    deviations = np.array([own - room * own.sum() / room.sum() for own in sent.values()])
+    assert np.abs(deviations).max() < 3
+    assert np.abs(deviations.cumsum(axis=1)).max() < 2
+
+
+@pytest.mark.parametrize("shares", [{"a": 0.001}, {"a": 0.001, "b": 0.999}])
+def test_a_small_stated_share_is_not_raised(spark, tokenizer, shares):
+    rows = [(number, prose(number, 100), None, "abc"[number % 3]) for number in range(150)]
+    sent = tokens_per_window(pack(frame(spark, rows), tokenizer, 1_000, shares), rows, 1_000)
+    for source, share in shares.items():
+        assert np.abs((sent[source][:10] - 1_000 * share).cumsum()).max() <= 1
+
+
+def test_shares_of_trillions_of_tokens_are_exact():
+    queues = (Queue("a", 10**13, 2**50 + 1), Queue(None, 10**14, 2**52 - 3))
+    sent, _ = RoundRobin(queues, 4_096).serve(0, 10**9, 10**9 + 99)
+    assert sent.tolist() == [4_096 * (10**9 + step) * (2**50 + 1) // (2**50 + 2**52 - 2) for step in range(100)]
+
+
 def test_the_input_partitioning_changes_nothing(spark, tokenizer):
     documents = frame(spark, [(number, prose(number, 30), None, f"s{number % 150}") for number in range(300)])
     one, many = (sorted(tuples(pack(documents.repartition(count), tokenizer, 128))) for count in (1, 5))

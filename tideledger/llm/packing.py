@@ -4,17 +4,20 @@ Each window is one round. The queues take turns; a queue is credited its share o
 left, sends as many whole tokens as its credit covers, and carries the rest to the next window as
 its deficit. A queue that runs dry leaves its room to the others, so only the last window is short.
 
+The sources without a stated share take their turns together, as a pool. Inside the pool's turn each
+of them again has its own target and deficit, however many and however small they are: see ``share_tree``.
+
 A queue's deficit before any window follows from the room offered to it until then. So each
 partition starts from exactly the deficits that the windows before it leave, without waiting for
 them, and the result is that of one sequential packer however the work is split.
 """
 
-from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +25,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideledger.llm.ragged import Ragged
+from tideledger.llm.share_tree import FORKS_ARROW_TYPE, FORKS_TYPE, Routes, forks_to_leaves, scaled
 from tideledger.llm.tasks import SLICE_BYTES, Shared, batched
 from tideledger.llm.tokens import DocumentTokenizer
-from tideledger.operators.joins import hot_keys
+from tideledger.operators.joins import Lookup, hot_keys
 from tideledger.operators.series import with_running_total
 from tideledger.sources.scratch import materialize
 
-# Smaller sources share one queue. This bounds the number of queues, and keeps a rare source's
-# documents from being dealt out a token at a time.
-LEAST_SHARE = 1 / 128
-# A queue is cut into buckets of about this size, so a large source is spread over many tasks.
+# A source is cut into buckets of about this size, so a large one is spread over many tasks.
 BUCKET_TOKENS = 250_000
-# The rows of a doc_id that has more than this are spread over all buckets of their queue.
+# The rows of a doc_id that has more than this are spread over all buckets of their source.
 HOT_ID_ROWS = 256
+# The pool's tree is built in branches of about so many sources, so no task has to hold them all.
+SOURCES_PER_BRANCH = 8_192
 
-_WEIGHT_SCALE = 1 << 24
+_WEIGHT_SCALE = 1 << 52
+_TOKENS_AT_ONCE = 1 << 18
 _PIECE_SCHEMA = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 )
@@ -44,7 +48,7 @@ _PIECE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Queue:
-    """The tokens of one source; those of all small and unnamed sources if ``source`` is None."""
+    """The tokens of one source; those of the pool if ``source`` is None."""
 
     source: str | None
     tokens: int
@@ -64,24 +68,31 @@ class RoundRobin:
         Gives the tokens that it has sent in all before each window and after the final one, and
         the offset in each window at which its turn comes.
         """
+        sent, ahead = self.sent_before(queue_number, np.arange(first, last + 1))
+        return sent, np.diff(ahead)
+
+    def sent_before(self, queue_number: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens sent before each of the windows by one queue, and by the queues ahead of it."""
         waiting = sum(queue.tokens for queue in self.queues)
         rival_weight = sum(queue.weight for queue in self.queues)
-        capacity = np.minimum(np.arange(first, last + 1) * self.window, waiting)
+        capacity = np.minimum(windows * self.window, waiting)
         room, sent = capacity, 0
         for queue in self.queues[: queue_number + 1]:
             room = room - sent
             waiting -= queue.tokens
-            sent_earlier, carried_deficit = divmod(int(room[0]) * queue.weight, rival_weight)
-            credit = carried_deficit + (room - room[0]) * queue.weight
+            covered = scaled(room, queue.weight, max(rival_weight, 1))
             # A queue sends no more than it has, and no less than the later queues would leave empty.
-            sent = np.minimum(np.maximum(sent_earlier + credit // rival_weight, room - waiting), queue.tokens)
+            sent = np.minimum(np.maximum(covered, room - waiting), queue.tokens)
             rival_weight -= queue.weight
-        return sent, np.diff(capacity - room)
+        return sent, capacity - room
 
-    def window_of(self, queue_number: int, token: int) -> int:
-        """The window that takes the token at this place in the queue."""
-        windows = range(sum(queue.tokens for queue in self.queues) // self.window + 2)
-        return bisect_left(windows, token + 1, key=lambda number: self.serve(queue_number, number, number)[0][0]) - 1
+    def window_of(self, queue_number: int, places: np.ndarray) -> np.ndarray:
+        """The windows that take the tokens at these places in the queue, found by bisection."""
+        windows = np.zeros_like(places)
+        for bit in reversed(range((sum(queue.tokens for queue in self.queues) // self.window).bit_length())):
+            later = windows + (1 << bit)
+            windows = np.where(self.sent_before(queue_number, later)[0] <= places, later, windows)
+        return windows
 
     def queue_number(self, source: Column) -> Column:
         """Each source's queue."""
@@ -101,13 +112,17 @@ def pack(
     """Cut the documents' tokens into pieces and place them in windows of ``window`` tokens.
 
     ``shares`` are the target proportions of some or all sources; the others divide what is left by
-    their size. No queue gets less than ``LEAST_SHARE``, and no token is repeated or left out. A
-    piece has ``doc_id``, ``source``, ``doc_tokens``, its ``start`` and ``length`` in the document,
-    its ``sequence_id`` and ``offset``, and its ``ids`` as little-endian unsigned 32-bit numbers.
+    their size, and if nothing is left they come last. No token is repeated or left out. A piece has
+    ``doc_id``, ``source``, ``doc_tokens``, its ``start`` and ``length`` in the document, its
+    ``sequence_id`` and ``offset``, and its ``ids`` as little-endian unsigned 32-bit numbers. A piece is
+    no longer than its source's turn, which for a very rare source is a single token.
 
-    A null or empty text is the end id alone, and a null source goes to the shared queue. Repeated
-    rows and null ids are packed once each, other columns are ignored, and no documents give no pieces.
+    A null or empty text is the end id alone, and null is a source like any other. Repeated rows and
+    null ids are packed once each, other columns are ignored, and no documents give no pieces.
     """
+    shares = shares or {}
+    if min(shares.values(), default=1) <= 0 or round(sum(shares.values()), 9) > 1:
+        raise ValueError("shares must be positive and add up to at most 1")
     shared = Shared(documents.sparkSession, tokenizer)
     encode = batched(lambda texts: shared.value.encode(texts).to_bytes(), "binary", 2 * SLICE_BYTES)
     encoded = documents.select(
@@ -115,34 +130,30 @@ def pack(
     ).withColumn("doc_tokens", (F.length("ids") / tokenizer.id_type.itemsize).cast("long"))
     encoded = materialize(encoded.withColumn("arrival", F.monotonically_increasing_id()), "token-ids")
 
-    schedule = RoundRobin(source_queues(encoded, shares or {}), window)
-    buckets = F.lit([max(1, ceil(queue.tokens / bucket_tokens)) for queue in schedule.queues])
-    queued = (
-        _with_lots(encoded, seed)
-        .withColumn("queue", schedule.queue_number(F.col("source")))
-        .withColumn("bucket", F.pmod("lot", buckets[F.col("queue")]))
+    queues, sources = _plan_sources(encoded, shares)
+    schedule = RoundRobin(queues, window)
+    # As the field of a struct, a null source joins like any other.
+    origin = F.struct("source").alias("origin")
+    bucket_counts = sources.select(origin, F.ceil(F.col("tokens") / bucket_tokens).alias("buckets"))
+    bucket = F.pmod("lot", F.coalesce("buckets", F.lit(1))).alias("bucket")
+    bucketed = (
+        Lookup(bucket_counts.where("buckets > 1"), ["origin"])
+        .join_to(_with_lots(encoded, seed).select("*", origin), "lot")
+        .select("doc_id", "origin", "doc_tokens", "ids", "lot", bucket)
     )
+    lined_up = _lined_up(bucketed, Lookup(sources.select(origin, "forks"), ["origin"]))
     cut = partial(_cut_pieces, schedule=schedule, id_type=tokenizer.id_type)
-    return _with_queue_start(queued).mapInArrow(cut, _PIECE_SCHEMA)
+    return lined_up.withColumn("queue", schedule.queue_number(F.col("source"))).mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def source_queues(encoded: DataFrame, shares: Mapping[str, float]) -> tuple[Queue, ...]:
-    """The queues for rows of ``source`` and ``doc_tokens``. Those that run dry first have the first turns."""
-    if min(shares.values(), default=1) <= 0 or round(sum(shares.values()), 9) > 1:
-        raise ValueError("shares must be positive and add up to at most 1")
-    total = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
-    has_queue = (F.col("tokens") >= total * LEAST_SHARE) | F.col("source").isin(list(shares))
-    by_source = encoded.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    sizes = dict(by_source.where(has_queue).collect())
-    sizes[None] = total - sum(sizes.values())
-
-    unnamed_tokens = sum(tokens for source, tokens in sizes.items() if source not in shares)
-    share_per_token = (1 - sum(shares.values())) / max(unnamed_tokens, 1)
+def source_queues(sizes: Mapping[str | None, int], shares: Mapping[str, float]) -> tuple[Queue, ...]:
+    """The queues of the stated sources and the pool, by their tokens. Those that run dry first go first."""
+    pool_share = max(1 - sum(shares.values()), 0)
     queues = (
-        Queue(source, tokens, round(max(shares.get(source, tokens * share_per_token), LEAST_SHARE) * _WEIGHT_SCALE))
-        for source, tokens in sizes.items()
+        Queue(source, tokens, ceil(shares.get(source, pool_share) * _WEIGHT_SCALE))
+        for source, tokens in {None: 0, **sizes}.items()
     )
-    return tuple(sorted(queues, key=lambda queue: (queue.tokens / queue.weight, repr(queue.source))))
+    return tuple(sorted(queues, key=lambda own: (own.tokens / own.weight if own.weight else inf, repr(own.source))))
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -160,6 +171,32 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataF
     )
 
 
+def _plan_sources(encoded: DataFrame, shares: Mapping[str, float]) -> tuple[tuple[Queue, ...], DataFrame]:
+    """The queues, and a stored row per ``source`` with its ``tokens`` and the ``forks`` from its queue down to it."""
+    sizes = materialize(encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens")), "source-sizes")
+    branch_count = max(ceil(sizes.count() / SOURCES_PER_BRANCH), 1)
+    branches = sizes.withColumns(
+        {
+            "stated": F.when(F.col("source").isin(list(shares)), F.col("source")),
+            "branch": F.pmod(F.xxhash64("source"), F.lit(branch_count)),
+        }
+    ).groupBy("stated", "branch")
+    branch_sizes = defaultdict(dict)
+    for stated, branch, tokens in branches.agg(F.sum("tokens")).collect():
+        branch_sizes[stated][branch] = tokens
+    above = {stated: forks_to_leaves(own) for stated, own in branch_sizes.items()}
+
+    def with_forks(members: pa.Table) -> pa.Table:
+        tokens = dict(zip(members["source"].to_pylist(), members["tokens"].to_pylist(), strict=True))
+        forks = forks_to_leaves(tokens, above[members["stated"][0].as_py()][members["branch"][0].as_py()])
+        routes = pa.array([forks[source] for source in tokens], FORKS_ARROW_TYPE)
+        return members.select(["source", "tokens"]).append_column("forks", routes)
+
+    sources = branches.applyInArrow(with_forks, f"source string, tokens long, forks {FORKS_TYPE}")
+    queues = source_queues({stated: sum(own.values()) for stated, own in branch_sizes.items()}, shares)
+    return queues, materialize(sources, "source-forks")
+
+
 def _with_lots(encoded: DataFrame, seed: int) -> DataFrame:
     """Draw each document's ``lot`` by its id, or by its stored ``arrival`` if many rows have that id."""
     hot = [id_hash for id_hash, _ in hot_keys(encoded, ["doc_id"], HOT_ID_ROWS).collect()]
@@ -167,47 +204,73 @@ def _with_lots(encoded: DataFrame, seed: int) -> DataFrame:
     return encoded.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", salt)).drop("arrival")
 
 
-def _with_queue_start(queued: DataFrame) -> DataFrame:
-    """Line each queue's documents up by their lots; ``queue_start`` counts the tokens ahead of each."""
-    sizes = queued.groupBy("queue", "bucket").agg(F.sum("doc_tokens").alias("tokens"))
-    bucket_starts = with_running_total(sizes, ["queue"], "bucket", "tokens").select(
-        "queue", "bucket", (F.col("running_total") - F.col("tokens")).alias("bucket_start")
+def _lined_up(bucketed: DataFrame, forks: Lookup) -> DataFrame:
+    """Line each source's documents up by their lots; ``source_start`` counts the tokens ahead of each."""
+    sizes = bucketed.groupBy("origin", "bucket").agg(F.sum("doc_tokens").alias("tokens"))
+    bucket_starts = with_running_total(sizes, ["origin"], "bucket", "tokens").select(
+        "origin", "bucket", (F.col("running_total") - F.col("tokens")).alias("bucket_start")
     )
-    in_bucket = Window.partitionBy("queue", "bucket").orderBy("lot", "doc_id", "ids", "source")
+    in_bucket = Window.partitionBy("origin", "bucket").orderBy("lot", "doc_id", "ids")
     ahead = F.sum("doc_tokens").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
+    source_start = (F.col("bucket_start") + F.col("ahead")).alias("source_start")
     return (
-        queued.withColumn("ahead", ahead)
-        .join(bucket_starts.hint("merge"), ["queue", "bucket"])
-        .select(*queued.columns, (F.col("bucket_start") + F.col("ahead")).alias("queue_start"))
+        bucketed.withColumn("ahead", ahead)
+        .join(forks.join_to(bucket_starts, "bucket").hint("merge"), ["origin", "bucket"])
+        .select("doc_id", "origin.source", "doc_tokens", "ids", "forks", source_start)
     )
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], schedule: RoundRobin, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        queue, start, tokens = (batch[name].to_numpy() for name in ("queue", "queue_start", "doc_tokens"))
-        breaks = np.flatnonzero((np.diff(queue) != 0) | (np.diff(start) != tokens[:-1])) + 1
+        queue, tokens = (batch[name].to_numpy() for name in ("queue", "doc_tokens"))
+        breaks = np.flatnonzero((np.diff(queue) != 0) | (np.diff(tokens.cumsum() // _TOKENS_AT_ONCE) != 0)) + 1
         for first, end in pairwise([0, *breaks.tolist(), len(batch)]):
-            yield _cut_stretch(batch[first:end], schedule, id_type)
+            yield _cut_documents(batch[first:end], schedule, id_type)
+
 
+def _cut_documents(documents: pa.RecordBatch, schedule: RoundRobin, id_type: np.dtype) -> pa.RecordBatch:
+    """Cut documents of one queue wherever their sources' turns end."""
+    queue, routes = documents["queue"][0].as_py(), Routes.from_lists(documents["forks"])
+    ids, starts = Ragged.from_bytes(documents["ids"], id_type), documents["source_start"].to_numpy()
+    document, window = _windows_reached(starts, ids.lengths, routes, schedule, queue)
 
-def _cut_stretch(documents: pa.RecordBatch, schedule: RoundRobin, id_type: np.dtype) -> pa.RecordBatch:
-    """Cut documents that follow each other in one queue wherever the queue's turn ends."""
-    queue, stretch_start = documents["queue"][0].as_py(), documents["queue_start"][0].as_py()
-    ids = Ragged.from_bytes(documents["ids"], id_type)
-    first = schedule.window_of(queue, stretch_start)
-    sent, offsets = schedule.serve(queue, first, schedule.window_of(queue, stretch_start + len(ids.values) - 1) + 1)
-    turn_starts = sent[:-1] - stretch_start
+    def sent_before(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offered, ahead_of_queue = schedule.sent_before(queue, windows)
+        sent, ahead_in_queue = routes.sent(document, offered)
+        return sent - starts[document], ahead_of_queue + ahead_in_queue
 
-    pieces = Ragged(ids.values.astype("<u4"), np.union1d(ids.bounds, turn_starts[1:]))
-    document = np.searchsorted(ids.starts, pieces.starts, side="right") - 1
-    turn = np.searchsorted(turn_starts, pieces.starts, side="right") - 1
+    (turn_start, ahead_before), (turn_end, ahead_after) = sent_before(window), sent_before(window + 1)
+    start = np.maximum(turn_start, 0)
+    length = np.minimum(turn_end, ids.lengths[document]) - start
+    offset = ahead_after - ahead_before + start - turn_start
+    filled = length > 0
     return pa.record_batch(
-        {name: documents[name].take(document) for name in ("doc_id", "source", "doc_tokens")}
+        {name: documents[name].take(document[filled]) for name in ("doc_id", "source", "doc_tokens")}
         | {
-            "start": pieces.starts - ids.starts[document],
-            "length": pieces.lengths,
-            "sequence_id": first + turn,
-            "offset": offsets[turn] + pieces.starts - turn_starts[turn],
-            "ids": pieces.to_bytes(),
+            "start": start[filled],
+            "length": length[filled],
+            "sequence_id": window[filled],
+            "offset": offset[filled],
+            "ids": Ragged.from_lengths(ids.values.astype("<u4"), length[filled]).to_bytes(),
         }
     )
+
+
+def _windows_reached(
+    starts: np.ndarray, tokens: np.ndarray, routes: Routes, schedule: RoundRobin, queue: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Parallel arrays of documents and the windows that may take their tokens, in order.
+
+    A document that stretches over more windows than it has tokens is looked up token by token, so
+    the windows that a rare source sits out cost nothing.
+    """
+
+    def window_of(rows: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+        return schedule.window_of(queue, routes.place_in_queue(rows, starts[rows] + places))
+
+    first, last = (window_of(np.arange(len(starts)), places) for places in (0, tokens - 1))
+    windows = Ragged.from_ranges(first, np.minimum(last - first + 1, tokens))
+    document, is_sparse = windows.row_numbers(), windows.spread(last - first >= tokens)
+    windows.values[is_sparse] = window_of(document[is_sparse], windows.positions()[is_sparse])
+    is_new = windows.run_starts()
+    return document[is_new], windows.values[is_new]
