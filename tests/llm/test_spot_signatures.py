@@ -2,6 +2,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,25 @@ def test_long_tables_with_one_footer_are_told_apart(spark):
     assert [row["match"] for row in compared] == [True, False]
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        ("boats leave harbour before the", "prices rose sharply after the"),
+        ("boats leave harbour in the early morning", "prices rose sharply in the early morning"),
+        ("it is", "this was"),
+    ],
+)
+def test_short_texts_are_told_apart_by_all_their_words(texts):
+    one, other = (set(own) for own in SpotSigs().signatures(pa.array(texts)))
+    assert len(one) == len(texts[0].split())
+    assert len(one & other) / len(one | other) < 0.5
+
+
+def test_an_anchor_that_no_content_word_follows_is_no_signature():
+    whole, broken_off = SpotSigs().signatures(pa.array([STORY, f"{STORY} It is the"]))
+    assert whole.tolist() == broken_off.tolist()
+
+
 def test_odd_texts_have_defined_fingerprints(spark):
     compared = applied(spark, ODD_TEXTS, SpotSigs().compare("text", F.col("text")))
     assert [row["fingerprint"] for row in compared[:3]] == ["", "", ""]

@@ -39,9 +39,10 @@ FUNCTION_WORDS = (
 class SpotSigs:
     """A signature is an anchor and ``chain_length`` content words, each ``distance`` content words on.
 
-    A chain is cut short by the end of the text. Where more than ``longest_gap`` words in a row, or all
-    of a text's words, lack an anchor, each of them is one: otherwise all tables, and all texts in other
-    languages, would be told apart only by their footers. A null text counts as empty, and a text
+    A chain is cut short by the end of the text, and an anchor whose chain would be empty doesn't count.
+    Where more than ``longest_gap`` words in a row lack an anchor, each of them is one: otherwise all
+    tables, and all texts in other languages, would be told apart only by their footers. So is each word
+    of a text that would have fewer than ``least_signatures``. A null text counts as empty, and a text
     without words has the empty fingerprint. Case and punctuation don't matter.
     """
 
@@ -50,6 +51,7 @@ class SpotSigs:
     chain_length: int = 2
     distance: int = 1
     longest_gap: int = 40
+    least_signatures: int = 5
 
     def fingerprint(self, text: Column | str) -> Column:
         """The text's sorted 64-bit signatures in base64."""
@@ -83,12 +85,15 @@ class SpotSigs:
         is_anchor = words.each(pc.is_in(words.vocabulary, pa.array(self.anchors, pa.string()))).values
         is_passed_over = words.each(pc.is_in(words.vocabulary, pa.array(self.function_words, pa.string()))).values
         is_content = ~(is_anchor | is_passed_over)
+        content, content_so_far = hashes.where(is_content), np.cumsum(is_content)
+        is_anchor &= content_so_far + self.distance <= hashes.spread(content.bounds[1:])
         runs = hashes.holding(is_anchor).runs()
-        is_anchor |= runs.spread(runs.lengths) >= hashes.spread(np.minimum(hashes.lengths, self.longest_gap + 1))
+        is_anchor |= runs.spread(runs.lengths > self.longest_gap)
+        is_anchor |= hashes.spread(hashes.where(is_anchor).lengths < max(self.least_signatures, 1))
 
-        spots, content = hashes.where(is_anchor), hashes.where(is_content)
+        spots = hashes.where(is_anchor)
         content_words = np.append(content.values, np.uint64(0))
-        content_before, content_end = np.cumsum(is_content)[is_anchor], spots.spread(content.bounds[1:])
+        content_before, content_end = content_so_far[is_anchor], spots.spread(content.bounds[1:])
         chains = spots.values
         for link in range(1, self.chain_length + 1):
             place = content_before + link * self.distance - 1
