@@ -27,6 +27,24 @@ def test_each_template_is_found_as_itself_with_its_span(spark):
         assert found == [(name, wording.upper().rstrip("."), 1)]
 
 
+def test_notices_with_other_verbs_and_identifier_lines_are_found():
+    expected = {
+        "Distributed under the MIT License": ["MIT"],
+        "Available under the terms of the MIT license.": ["MIT"],
+        "license = 'Apache 2.0'": ["Apache-2.0"],
+        "License: CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Photo shared as CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "/* SPDX-License-Identifier: LGPL-2.0-only */": ["LGPL-2.0"],
+        "SPDX-License-Identifier: NOASSERTION": [],
+        "They met under the MIT dome.": [],
+    }
+    texts = [f"{prose(1, 30)}\n{wording}\n{prose(2, 30)}" for wording in expected]
+    scanned = TemplateIndex(TEMPLATES, 0.8, 1e-6).scan(pa.array(texts)).to_pylist()
+    assert [[match["license"] for match in matches] for matches in scanned] == list(expected.values())
+
+
 def test_bands_lose_no_match_that_brute_force_finds():
     draw, outcomes = random.Random(1), set()
     for template in TEMPLATES:

@@ -25,8 +25,7 @@ _BSD_CONDITIONS = (
     "materials provided with the distribution."
 )
 
-# Pairs of a license and one of its notices.
-TEMPLATES = (
+_NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -75,3 +74,26 @@ TEMPLATES = (
         )
     ),
 )
+
+# A short notice must be quoted almost word for word, so these leave out the verb that leads up to the name.
+_WITHOUT_VERB = (
+    ("MIT", "under the MIT License"),
+    ("MIT", "terms of the MIT License"),
+    ("Apache-2.0", "under the Apache License, Version 2.0"),
+    *((identifier, f"under the {name}, version {version}") for identifier, (name, version) in _GNU.items()),
+    *(
+        (f"CC-{terms}-4.0", notice)
+        for terms, name in _CREATIVE_COMMONS.items()
+        for notice in (f"CC {terms} 4.0", f"Creative Commons {name} 4.0 International License")
+    ),
+)
+
+# MIT-0 and LGPL-2.0 are listed so that they aren't taken for MIT and LGPL-2.1.
+_IDENTIFIERS = sorted({name for name, _ in _NOTICES if not name.startswith("LicenseRef")} | {"MIT-0", "LGPL-2.0"})
+
+# Pairs of a license and one of its notices.
+TEMPLATES = (
+    *_NOTICES,
+    *_WITHOUT_VERB,
+    *((name, f"{label}: {name}") for name in _IDENTIFIERS for label in ("SPDX-License-Identifier", "License")),
+)
