@@ -69,6 +69,13 @@ def test_repeated_rows_do_not_use_up_the_sample(spark):
     assert LanguageModel.fit(frame(spark, rows * 100), max_documents=2).languages == ["ka", "zö"]
 
 
+@pytest.mark.parametrize("hot_id", [None, 0])
+def test_a_row_repeated_far_beyond_the_sample_size_does_not_hide_its_language(spark, hot_id):
+    rows = [(number, speak(lang, number, 20), lang) for number, lang in enumerate([*SYLLABLES] * 5)]
+    repeated = [(hot_id, *rows[0][1:])] * 20_000
+    assert LanguageModel.fit(frame(spark, rows + repeated), documents_per_language=10).languages == ["ka", "zö"]
+
+
 @pytest.mark.parametrize(("rows", "answer"), [([], ("und", 0)), ([(1, "word", "ka")], ("ka", 1))])
 def test_one_language_or_none(spark, rows, answer):
     [predicted] = applied(spark, ["other"], LanguageModel.fit(frame(spark, rows)).predict())

@@ -184,8 +184,8 @@ class LanguageModel:
 
 
 def _balanced_sample(lots: DataFrame, per_language: int, in_all: int) -> DataFrame:
-    """The first lots of each language. A lot's rank is estimated from its language's size, so none is sorted."""
-    sizes = Lookup(lots.groupBy("lang").count(), ["lang"])
+    """The first lots of each language. A lot's rank is estimated from their distinct count, so none is sorted."""
+    sizes = Lookup(lots.distinct().groupBy("lang").count(), ["lang"])
     rank = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
     drawn = sizes.join_to(lots, "lot", "inner").where(rank <= per_language).distinct()
     return drawn.orderBy(rank, "lot").limit(in_all)
