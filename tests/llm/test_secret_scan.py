@@ -74,6 +74,25 @@ def test_harmless_assignments_are_left_alone(text):
     assert literals(text) == []
 
 
+@pytest.mark.parametrize(
+    ("name", "value", "is_secret"),
+    [
+        pytest.param("pwd", "*" * 300 + "n0t!real", True, id="after a run"),
+        pytest.param("pwd", "*" * 300 + "n0t!real" + "*" * 300, True, id="inside a run"),
+        pytest.param("pwd", "[" + "x!" * 127 + "]n0t!real", True, id="after brackets"),
+        pytest.param("key", "*" * 300 + "Zq8!rT2#mW5@xK9" + "*" * 300, True, id="weak name"),
+        pytest.param("pwd", "*" * 1_000, False, id="only a run"),
+        pytest.param("pwd", "<" + "fill in " * 100 + ">", False, id="only brackets"),
+    ],
+)
+def test_long_values_are_judged_whole(name, value, is_secret):
+    for text in (f'{name} = "{value}"', f'a = "{value}"\n{name} = a'):
+        assert literals(text) == [(name, value)] * is_secret
+    halves = value[: len(value) // 2], value[len(value) // 2 :]
+    joined = f'a = "{halves[0]}"\nb = "{halves[1]}"\n{name} = a + b'
+    assert literals(joined) == [(name, half) for half in halves] * is_secret
+
+
 def test_doubling_constants_and_very_long_lines_stay_cheap():
     doubling = 'v0 = "n0t!real"\n' + "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(500)) + "pwd = v500"
     assert literals(doubling) == [("pwd", "n0t!real")]

@@ -8,13 +8,16 @@ lookup counts as its value, as in ``a = getenv("A", "x")`` and ``a = env.A || "x
 """
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import takewhile
 
-# A folded value is only scored, and this much of it settles the score. Without a limit, a few
-# lines that each double a constant would fill any memory.
-_FOLDED_LENGTH = 256
+# A few lines that each double a constant would fill any memory. So a folded value is spelled out for
+# this many characters at each end, and those in between are counted: its score needs no more.
+_END_LENGTH = 128
+# Keeps counts within a float's range. Beside so many of one character, any other earns the full score.
+_GREATEST_COUNT = 1 << 100
 
 _TARGET = re.compile(
     r"""
@@ -47,13 +50,35 @@ _PLACEHOLDER = re.compile(r"\$?\{([A-Za-z_]\w*+)\}|\$([A-Za-z_]\w*+)")
 class Assignment:
     """``value`` is the constant that the target gets, made of its own ``literals`` and of earlier ``sources``.
 
-    Literals are spans of the text, and sources are places in the list of assignments.
+    Literals are spans of the text, and sources are places in the list of assignments. Of a long
+    constant, ``value`` has the two ends and ``middle`` counts the characters between them.
     """
 
     name: str
     value: str = ""
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list[int] = field(default_factory=list)
+    middle: Mapping[str, int] = field(default_factory=dict)
+
+    def extend(self, value: str, middle: Mapping[str, int]) -> None:
+        """Append a literal, or the ends and the middle of another constant."""
+        self.value += value
+        if len(self.value) > 2 * _END_LENGTH:
+            counts = Counter(self.value[_END_LENGTH:-_END_LENGTH])
+            counts.update(self.middle)
+            counts.update(middle)
+            self.middle = {character: min(count, _GREATEST_COUNT) for character, count in counts.items()}
+            self.value = self.value[:_END_LENGTH] + self.value[-_END_LENGTH:]
+        elif middle:
+            self.middle = middle
+
+    def outline(self) -> str:
+        """The constant with each character of its middle only once."""
+        return self.value[:_END_LENGTH] + "".join(self.middle) + self.value[_END_LENGTH:]
+
+    def character_counts(self) -> Counter[str]:
+        """How often each character occurs in the whole constant."""
+        return Counter(self.value) + Counter(self.middle)
 
 
 def assignments(text: str) -> list[Assignment]:
@@ -65,11 +90,10 @@ def assignments(text: str) -> list[Assignment]:
         for term in _value_of(target, constants):
             if isinstance(term, int):
                 assignment.sources.append(term)
-                part = found[term].value
+                assignment.extend(found[term].value, found[term].middle)
             else:
                 assignment.literals.append(term)
-                part = text[term[0] : term[1]]
-            assignment.value = (assignment.value + part)[:_FOLDED_LENGTH]
+                assignment.extend(text[term[0] : term[1]], {})
         constants[_last_name(assignment.name)] = len(found)
         found.append(assignment)
     return found

@@ -6,7 +6,6 @@ value looks like a secret, and the score is handed back to every literal that th
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from math import log2
 from typing import NamedTuple
@@ -16,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tideledger.llm.assignments import assignments
+from tideledger.llm.assignments import Assignment, assignments
 from tideledger.llm.tasks import batched
 
 REDACTION = "[SECRET]"
@@ -37,6 +36,7 @@ _NAME_WEIGHTS = [
     (r"(api|access|private|signing|encryption|auth|master|session|license)_?key_", 1.0),
     (r"_(auth|authorization|bearer|salt|cookie|key)_$", 0.55),
 ]
+# Away from a value's ends, these may only ask which characters occur: they are matched against its outline.
 _STAND_IN = re.compile(
     r"""(?ix) (.)\1* | \[.*\] | <.*> | \$?\{.*\} | %\(?\w*\)?s | (self|this|os|args|config|settings|process)\.[\w.]+
     | (your|my|example|dummy|enter|insert)[\W_].* | change_?me | redacted | password | undefined | required | string"""
@@ -102,7 +102,7 @@ def findings(text: str, least_score: float = LEAST_SCORE) -> list[Finding]:
 
 def _literals(text: str, least_score: float) -> Iterator[Finding]:
     pairs = assignments(text)
-    verdicts = [(_name_weight(pair.name) * _value_weight(pair.value), pair.name) for pair in pairs]
+    verdicts = [(_score(pair), pair.name) for pair in pairs]
     for number, pair in reversed(list(enumerate(pairs))):
         score, name = verdicts[number]
         if score > 0 and score >= least_score:
@@ -111,16 +111,23 @@ def _literals(text: str, least_score: float) -> Iterator[Finding]:
                 verdicts[source] = max(verdicts[source], verdicts[number])
 
 
+def _score(pair: Assignment) -> float:
+    weight = _name_weight(pair.name)
+    return weight * _value_weight(pair) if weight else 0.0
+
+
 def _name_weight(name: str) -> float:
     snake_case = f"_{_WORD_BREAK.sub('_', name).strip('_').lower()}_"
     return next((weight for pattern, weight in _NAME_WEIGHTS if re.search(pattern, snake_case)), 0.0)
 
 
-def _value_weight(value: str) -> float:
+def _value_weight(pair: Assignment) -> float:
     """0 for stand-ins and very short values; otherwise from a half up to 1 at 80 bits of entropy."""
-    if len(value) < _SHORTEST_SECRET or _STAND_IN.fullmatch(value):
+    if len(pair.value) < _SHORTEST_SECRET or _STAND_IN.fullmatch(pair.outline()):
         return 0.0
-    bits = sum(count * log2(len(value) / count) for count in Counter(value).values())
+    counts = pair.character_counts()
+    length = counts.total()
+    bits = sum(count * log2(length / count) for count in counts.values())
     return min(1.0, 0.5 + bits / 160)
 
 
