@@ -159,6 +159,21 @@ def test_bookings_that_match_each_other_but_not_the_anchor_of_a_mixed_block_are_
     assert len(compared) < 2 * len(rows)
 
 
+def test_members_that_miss_the_anchor_of_a_small_block_meet_all_its_other_members(spark):
+    # b and c both miss their anchor, e matches the anchor of its other block, and j matches only a matched member.
+    blocks, matches = ["abc", "de", "0ef", "hij"], ["cb", "ed", "fe", "ih", "ji"]
+    rows = [(name, block) for block, names in enumerate(blocks) for name in names]
+    members = literal_rows(spark, rows, "booking_id string, block long").withColumns(
+        {"gaps": F.lit(0), "agreed": F.lit(3), "parts": F.array_repeat(F.xxhash64("booking_id"), 6)}
+    )
+
+    def links_among(pairs):
+        return pairs.where(F.concat("booking_a", "booking_b").isin(matches))
+
+    links = values(matched_pairs(materialize(members, "blocks"), links_among), "*")
+    assert sorted(map("".join, links)) == matches
+
+
 def test_resolutions_are_measured_on_decided_pairs_of_known_bookings(spark):
     def owners(*names):
         return literal_rows(spark, [(str(n), name) for n, name in enumerate(names)], "booking_id string, owner string")

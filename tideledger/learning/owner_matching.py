@@ -13,7 +13,7 @@ from tideledger.learning.match_features import MATCH_FEATURES, MIN_PHONE_DIGITS,
 from tideledger.learning.training import OddsModel, is_held_out
 from tideledger.operators.components import with_component
 from tideledger.operators.concurrency import run_together
-from tideledger.operators.joins import with_group_totals
+from tideledger.operators.joins import Lookup, salted_join, with_group_totals
 from tideledger.operators.reshape import fan_out, union_all
 from tideledger.sources.raw import read_raw
 from tideledger.sources.scratch import materialize
@@ -27,6 +27,8 @@ PART_BITS = {name: 1 << place for place, name in enumerate(("contact", "family",
 # The pairs of parts in which bookings must agree to be compared.
 BLOCKS = (("contact", "family"), ("contact", "given"), ("contact", "hull"), ("hull", "family"), ("hull", "given"))
 NAME_BLOCKS = (("boat", "family"), ("given", "family"))
+# Up to so many members that miss their block's anchor are compared with the whole block; more are split up first.
+FEW_UNMATCHED = 32
 
 
 def compare_reviews(reviews: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -76,22 +78,29 @@ def block_members(profiles: DataFrame) -> DataFrame:
 def matched_pairs(members: DataFrame, links_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The links (``booking_a``, ``booking_b``) that are found in the stored blocks.
 
-    Each member is compared with its block's anchor, the most complete booking. Those who match no
-    anchor are split by each further part and get new anchors, until no two of them agree in more.
+    Each member is compared with its block's anchor, the most complete booking. If few miss it, they
+    are compared with all other members, which connects the block as comparing every pair would.
+    If many do, they are split by each further part and get new anchors, until they are few or no two
+    of them agree in more; a link between the resulting blocks is found only through another block.
     So the comparisons are linear in the bookings however large a block is.
     """
     anchor = F.min(F.struct("gaps", "booking_id"))["booking_id"]
     agreed = F.col("agreed")
     finer = F.explode(F.array_remove(F.array(*map(agreed.bitwiseOR, PART_BITS.values())), agreed)).alias("agreed")
-    links = []
+    links, remaining_pairs = [], []
     while True:
         anchored = with_group_totals(members, "block", "booking_id", anchor=anchor)
         followers = materialize(anchored.where("booking_id != anchor"), "followers")
         if links and followers.isEmpty():
-            return union_all(links)
+            return union_all([*links, links_among(union_all(remaining_pairs).distinct())])
         links.append(links_among(followers.select("booking_id", "anchor").distinct().toDF("booking_a", "booking_b")))
-        unmatched = followers.join(links[-1], F.col("booking_id") == F.col("booking_a"), "left_anti")
-        members = materialize(_with_block(unmatched.select("booking_id", "gaps", "parts", finer).distinct()), "blocks")
+        unmatched = followers.join(links[-1].toDF("booking_id", "anchor"), ["booking_id", "anchor"], "left_anti")
+        unmatched = materialize(unmatched, "unmatched")
+        crowded = unmatched.groupBy("block").count().where(F.col("count") > FEW_UNMATCHED).select("block")
+        crowded = Lookup(crowded, ["block"])
+        few, many = (crowded.join_to(unmatched, "booking_id", how) for how in ("left_anti", "left_semi"))
+        remaining_pairs.append(_pairs_in_blocks(followers, few))
+        members = materialize(_with_block(many.select("booking_id", "gaps", "parts", finer).distinct()), "blocks")
 
 
 def learned_assignments(bookings: DataFrame, reviews: DataFrame, threshold: float = LINK_PROBABILITY) -> DataFrame:
@@ -151,6 +160,15 @@ def resolve_owners_learned(spark: SparkSession, data_dir: str, warehouse_dir: st
     return stored.select("booking_id", "owner_id", "customer_full_name", "customer_email", "customer_phone", "hull_id")
 
 
+def _pairs_in_blocks(members: DataFrame, few: DataFrame) -> DataFrame:
+    """Each of the few with every other member of its block, the greater id first."""
+    others = few.select("block", F.col("booking_id").alias("other"))
+    pairs = salted_join(members.select("block", "booking_id"), others, ["block"], "booking_id", "inner")
+    return pairs.where("booking_id != other").select(
+        F.greatest("booking_id", "other").alias("booking_a"), F.least("booking_id", "other").alias("booking_b")
+    )
+
+
 def _with_block(members: DataFrame) -> DataFrame:
     """Name each member's block after its agreed parts; a part that two bookings both lack counts as equal."""
     bits = enumerate(PART_BITS.values())
