@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideledger.entities.owners import hull_name_key, with_identity
 from tideledger.jobs import job
 from tideledger.operators.components import with_component
-from tideledger.operators.joins import Lookup, salted_join, with_group_totals
+from tideledger.operators.joins import Lookup, salted_join, with_group_aggregates, with_group_totals
 from tideledger.operators.reshape import union_all
 from tideledger.sources.literals import literal_rows
 from tideledger.sources.raw import read_raw, sync_horizon, synced_before, synced_since
@@ -44,11 +44,19 @@ def without_stand_ins(identities: DataFrame, max_names: int = MAX_NAMES_PER_CONT
     return flagged.withColumn("contact", F.when(F.isnull("names"), F.col("contact"))).drop("names")
 
 
-def label_links(links: DataFrame) -> DataFrame:
-    """The rows of ``booking_links``, stored, with a ``component`` value shared by all linked rows."""
-    node = F.coalesce("contact_link", "hull_link", _own_link())
-    links = materialize(links.withColumn("node", node), "links")
-    return with_component(links, "node", links.select("contact_link", "hull_link"), "booking_id").drop("node")
+def label_links(links: DataFrame, keep_links: bool = True) -> DataFrame:
+    """The rows of ``booking_links``, stored, with a ``component`` value shared by all linked rows.
+
+    A value's node is named after its least booking_id. That is far shorter than the value, and
+    settles at once the many contacts and hulls that first appear in the same booking. The links
+    are read more than once.
+    """
+    for link, node in (("contact_link", "contact_node"), ("hull_link", "hull_node")):
+        links = links.withColumn("value", F.coalesce(link, _own_link()))
+        links = with_group_aggregates(links, "value", "booking_id", **{node: F.min("booking_id")}).drop("value")
+        links = materialize(links if keep_links else links.drop(link), "links")
+    nodes = ("contact_node", "hull_node")
+    return with_component(links.drop("hull_node"), "contact_node", links.select(*nodes), "booking_id").drop(*nodes)
 
 
 def owner_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tideledger.functions.identity import contact_email, contact_phone, normaliz
 from tideledger.functions.numbers import parse_currency
 from tideledger.functions.text import strip
 from tideledger.jobs import job
-from tideledger.operators.ranking import best_per_key
+from tideledger.operators.ranking import Chooser, best_in_files, best_per_key
 from tideledger.sources.raw import read_raw
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.versions import SYNC_ORDER, stamped
@@ -40,14 +40,19 @@ def clean_bookings(raw: DataFrame) -> DataFrame:
     return raw.select(*(value.alias(name) for name, value in values.items()), *gained)
 
 
-def first_versions(bookings: DataFrame) -> DataFrame:
+def first_versions(bookings: DataFrame, choose: Chooser = best_per_key) -> DataFrame:
     """Of raw or staged rows, the first synced for each non-null booking_id."""
-    return best_per_key(bookings.where(F.isnotnull("booking_id")), ["booking_id"], SYNC_ORDER)
+    return choose(bookings.where(F.isnotnull("booking_id")), ["booking_id"], SYNC_ORDER)
 
 
-def current_bookings(raw: DataFrame) -> DataFrame:
+def current_bookings(raw: DataFrame, choose: Chooser = best_per_key) -> DataFrame:
     """One cleaned row per booking. Versions are chosen first, so only the winners are parsed."""
-    return clean_bookings(first_versions(raw))
+    return clean_bookings(first_versions(raw, choose))
+
+
+def read_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``dedupe_bookings`` in the log's order, for jobs that go on to store most of their columns."""
+    return current_bookings(read_raw(spark, data_dir, "raw_bookings"), best_in_files)
 
 
 @job
