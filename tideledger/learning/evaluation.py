@@ -61,7 +61,7 @@ def evaluate_owner_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     resolutions = {
         "rules": assign_owners(bookings).select("booking_id", "owner_key"),
         "transitive": transitive.select("booking_id", "component"),
-        "learned": learned.select("booking_id", "owner_id"),
+        "learned": learned.select("booking_id", "owner_key"),
     }
     return compare_resolutions(resolutions, reviews.where(is_held_out()))
 

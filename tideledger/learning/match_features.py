@@ -1,16 +1,23 @@
 """How two bookings compare, field by field. Every comparison is symmetric and never null."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideledger.entities.boats import MIN_HULL_LENGTH
 from tideledger.functions.identity import name_words
 from tideledger.functions.text import non_empty, words
-from tideledger.operators.joins import salted_join
+from tideledger.operators.joins import partitioned_join
 
 # Fewer digits are a radio channel or the remains of a broken email, not a phone number.
 MIN_PHONE_DIGITS = 7
 
+PROFILES_PER_TASK = 1_000_000
+# No part of a profile is empty, and only the last can hold a blank.
+_PARTS = ("given", "family", "email", "handle", "phone", "hull", "boat", "marina")
+
 # A match of names means more on the same hull, and so on; a linear model needs those pairs spelled out.
 _COMBINED = (("names", "hulls"), ("names", "contacts"), ("contacts", "hulls"), ("names", "name_in_email"))
 MATCH_FEATURES = (
@@ -45,11 +52,34 @@ def booking_profiles(bookings: DataFrame) -> DataFrame:
     return parts.select("booking_id", profile.alias("profile"))
 
 
+@contextmanager
+def partitioned_profiles(bookings: DataFrame) -> Iterator[DataFrame]:
+    """The ``booking_profiles``, cached for the block and partitioned by id, so that joins move only the pairs.
+
+    Each is held as one text, ``packed``, which is much smaller than a struct in a shuffle and in the cache.
+    """
+    tasks = max(bookings.sparkSession.sparkContext.defaultParallelism, bookings.count() // PROFILES_PER_TASK)
+    text = F.array_join(F.array(*(F.col("profile")[name] for name in _PARTS)), " ", null_replacement="")
+    packed = booking_profiles(bookings).select("booking_id", text.alias("packed"))
+    packed = packed.repartition(tasks, "booking_id").sortWithinPartitions("booking_id").persist()
+    try:
+        packed.count()
+        yield _unpacked(packed, "packed", "profile")
+    finally:
+        packed.unpersist()
+
+
 def compare_pairs(pairs: DataFrame, profiles: DataFrame, row_id: str) -> DataFrame:
-    """Add the ``MATCH_FEATURES`` to the pairs whose ``booking_a`` and ``booking_b`` have profiles."""
+    """Add the ``MATCH_FEATURES`` to the stored pairs whose ``booking_a`` and ``booking_b`` have profiles.
+
+    ``profiles`` comes from ``partitioned_profiles``.
+    """
     joined = pairs
     for side in "ab":
-        joined = salted_join(joined, profiles.toDF(f"booking_{side}", side), [f"booking_{side}"], row_id, "inner")
+        key = f"booking_{side}"
+        joined = partitioned_join(joined, profiles.select("booking_id", "packed").toDF(key, side), key, row_id, pairs)
+    for side in "ab":
+        joined = _unpacked(joined, side, side)
     a, b = F.col("a"), F.col("b")
     compared = joined.select(
         *pairs.columns,
@@ -64,6 +94,12 @@ def compare_pairs(pairs: DataFrame, profiles: DataFrame, row_id: str) -> DataFra
     return compared.withColumns({"_and_".join(pair): F.concat_ws("+", *pair) for pair in _COMBINED})
 
 
+def _unpacked(rows: DataFrame, packed: str, name: str) -> DataFrame:
+    """Add the profile struct of a column of packed profiles."""
+    profile = F.struct(*(non_empty(F.col(name)[place]).alias(part) for place, part in enumerate(_PARTS)))
+    return rows.withColumn(name, F.split(packed, " ", len(_PARTS))).withColumn(name, profile)
+
+
 def _verdict(agrees: Column) -> Column:
     return F.coalesce(agrees.cast("string"), F.lit("missing"))
 
