@@ -14,6 +14,7 @@ from tideledger.marts.kpis import executive_kpis
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.joins import Lookup
 from tideledger.operators.merge import is_keyed
+from tideledger.operators.ranking import best_in_files
 from tideledger.quality.rules import check_tables
 from tideledger.sources.category_lookup import lookup_entries, service_categories
 from tideledger.sources.raw import EPOCH, RawLogs, read_raw
@@ -128,7 +129,7 @@ class FullBuild:
         """Store the lookup and a snapshot of the raw logs; the build returned reads those."""
         writes = [partial(self.warehouse[f"input_{name}"].replace, log) for name, log in self.logs.by_source().items()]
         *raw_tables, _ = run_together(self.warehouse.spark, *writes, partial(self.build_layers, "lookup"))
-        return replace(self, logs=RawLogs(*(table.read().drop("synced_month") for table in raw_tables)))
+        return replace(self, logs=RawLogs(*(table.read().drop("synced_month") for table in raw_tables), best_in_files))
 
 
 class IncrementalBuild(FullBuild):
@@ -141,11 +142,12 @@ class IncrementalBuild(FullBuild):
     def build_table(self, table: str) -> None:
         if self.is_overtaken():
             return
+        stored, choose = self.warehouse[table], self.logs.choose
         if table == "bookings":
-            load_new_bookings(self.warehouse[table], self.logs.bookings, self.run_time)
+            load_new_bookings(stored, self.logs.bookings, self.run_time, choose=choose)
         elif table == "work_orders":
             reports = self.logs.work_orders
-            merge_work_orders(self.warehouse[table], reports, self.categories(), self.run_time, source=self.source)
+            merge_work_orders(stored, reports, self.categories(), self.run_time, source=self.source, choose=choose)
         else:
             super().build_table(table)
 

@@ -15,6 +15,7 @@ from tideledger.functions.times import micros_between, parse_instant, utc_day
 from tideledger.jobs import job
 from tideledger.operators.joins import Lookup, semi_join
 from tideledger.operators.merge import insert_new, is_keyed, load_all, upsert
+from tideledger.operators.ranking import Chooser, best_per_key
 from tideledger.operators.reshape import union_all
 from tideledger.sources.category_lookup import read_service_categories
 from tideledger.sources.raw import EPOCH, read_raw, sync_horizon, synced_before, synced_since
@@ -84,7 +85,9 @@ def within_lookback(moment: str, lookback: timedelta = LOOKBACK) -> Column:
     return micros_between("created_at_utc", moment) <= lookback // timedelta(microseconds=1)
 
 
-def load_new_bookings(table: Table, raw: DataFrame, run_time: datetime, full_refresh: bool = False) -> Table:
+def load_new_bookings(
+    table: Table, raw: DataFrame, run_time: datetime, full_refresh: bool = False, choose: Chooser = best_per_key
+) -> Table:
     """One run of the bookings load: insert the first version of each id that the table lacks.
 
     Each run notes how many log rows it saw. If the log still has just that many up to the last
@@ -99,11 +102,14 @@ def load_new_bookings(table: Table, raw: DataFrame, run_time: datetime, full_ref
         return table
     was_seen = F.col("synced_at") < F.lit(seen_until)
     earlier_rows, visible_rows = visible.agg(F.count_if(was_seen), F.count("*")).first()
-    unseen = visible.where(~was_seen) if earlier_rows == last_run.get("seen_rows") else visible
+    if earlier_rows == last_run.get("seen_rows"):
+        unseen = current_bookings(visible.where(~was_seen))
+    else:
+        unseen = current_bookings(visible, choose)
 
     load = load_all if starts_over else insert_new
     marks = {"seen_until": run_time.isoformat(), "seen_rows": visible_rows}
-    return load(table, stamped(current_bookings(unseen), run_time), "booking_id", marks)
+    return load(table, stamped(unseen, run_time), "booking_id", marks)
 
 
 def merge_work_orders(
@@ -114,6 +120,7 @@ def merge_work_orders(
     lookback: timedelta = LOOKBACK,
     full_refresh: bool = False,
     source: str = "raw",
+    choose: Chooser = best_per_key,
 ) -> Table:
     """One run of the work order load: upsert the orders whose latest report is in the lookback.
 
@@ -124,7 +131,7 @@ def merge_work_orders(
     """
     visible, start = synced_before(raw, run_time), run_time - lookback
     if full_refresh or not is_keyed(table):
-        orders = stamped(categorize(current_work_orders(visible), categories), run_time)
+        orders = stamped(categorize(current_work_orders(visible, choose), categories), run_time)
         return load_all(table, orders, "work_order_id", Coverage(source, run_time, _EVER, run_time).marks())
     last = Coverage.of(table)
     if run_time < last.run_time:
@@ -135,7 +142,7 @@ def merge_work_orders(
         taken_last = table.read(_days_since(table, start)).where(F.col("loaded_at") >= F.lit(last.run_time))
         orders = latest_reports(union_all([tail, _as_cleaned(taken_last)]))
     else:
-        orders = current_work_orders(visible)
+        orders = current_work_orders(visible, choose)
     recent = stamped(categorize(orders.where(F.col("created_at_utc") >= F.lit(start)), categories), run_time)
     return upsert(table, recent, "work_order_id", newest_first(), last.after(source, run_time, start).marks())
 
