@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideledger.jobs import job
 from tideledger.operators.concurrency import run_together
-from tideledger.operators.ranking import best_per_key
+from tideledger.operators.ranking import Chooser, best_in_files, best_per_key
 from tideledger.operators.reshape import union_all
 from tideledger.quality.rules import REQUIRED_IN_BOOKINGS, REQUIRED_IN_WORK_ORDERS, has_bad_status, time_problem
 from tideledger.sources.raw import RawLogs
@@ -27,20 +27,20 @@ SOURCES = ("bookings", "work_orders", "subscriptions")
 CLEAN, QUARANTINED = "clean", "quarantined"
 
 
-def screen_bookings(raw: DataFrame) -> DataFrame:
+def screen_bookings(raw: DataFrame, choose: Chooser = best_per_key) -> DataFrame:
     """Each booking's first version, and each record without an id, with its verdict."""
     faults = {name: F.isnull(name) for name in REQUIRED_IN_BOOKINGS}
-    return _screen(_candidates(raw, "booking_id", list(SYNC_ORDER)), clean_bookings, faults)
+    return _screen(_candidates(raw, "booking_id", list(SYNC_ORDER), choose), clean_bookings, faults)
 
 
-def screen_work_orders(raw: DataFrame) -> DataFrame:
+def screen_work_orders(raw: DataFrame, choose: Chooser = best_per_key) -> DataFrame:
     """Each order's latest report, and each record without an id, with its verdict."""
-    return _screen(_candidates(raw, "work_order_id", newest_first()), clean_work_orders, work_order_faults())
+    return _screen(_candidates(raw, "work_order_id", newest_first(), choose), clean_work_orders, work_order_faults())
 
 
-def screen_subscriptions(events: DataFrame) -> DataFrame:
+def screen_subscriptions(events: DataFrame, choose: Chooser = best_per_key) -> DataFrame:
     """Each active subscription's latest event with its verdict."""
-    active = active_subscriptions(events).drop("is_active")
+    active = active_subscriptions(events, choose).drop("is_active")
     return _screen(active, lambda rows: rows, {"mrr_amount": F.isnull("mrr_amount")})
 
 
@@ -53,9 +53,9 @@ def work_order_faults() -> dict[str, Column]:
 def screen_logs(logs: RawLogs, warehouse: Warehouse) -> RawLogs:
     """Store each source's clean and quarantined records, and return the clean ones as raw logs."""
     screened = {
-        "bookings": screen_bookings(logs.bookings),
-        "work_orders": screen_work_orders(logs.work_orders),
-        "subscriptions": screen_subscriptions(logs.subscriptions),
+        "bookings": screen_bookings(logs.bookings, logs.choose),
+        "work_orders": screen_work_orders(logs.work_orders, logs.choose),
+        "subscriptions": screen_subscriptions(logs.subscriptions, logs.choose),
     }
     writes = (partial(warehouse[f"screened_{source}"].replace, rows) for source, rows in screened.items())
     run_together(warehouse.spark, *writes)
@@ -64,7 +64,8 @@ def screen_logs(logs: RawLogs, warehouse: Warehouse) -> RawLogs:
 
 def clean_logs(warehouse: Warehouse) -> RawLogs:
     """The records that passed the last screening, as raw logs."""
-    return RawLogs(*(warehouse[f"screened_{source}"].read([CLEAN]).drop("reasons", "verdict") for source in SOURCES))
+    logs = (warehouse[f"screened_{source}"].read([CLEAN]).drop("reasons", "verdict") for source in SOURCES)
+    return RawLogs(*logs, best_in_files)
 
 
 @job
@@ -80,10 +81,10 @@ def quarantine_staged_rows(spark: SparkSession, data_dir: str, warehouse_dir: st
     )
 
 
-def _candidates(raw: DataFrame, key: str, order: list) -> DataFrame:
+def _candidates(raw: DataFrame, key: str, order: list, choose: Chooser) -> DataFrame:
     """The version that counts of each key, and each record without a key once."""
     keyless = raw.withColumn("_keyless_record", F.when(F.isnull(key), F.col("record_id")))
-    return best_per_key(keyless, [key, "_keyless_record"], order).drop("_keyless_record")
+    return choose(keyless, [key, "_keyless_record"], order).drop("_keyless_record")
 
 
 def _screen(raw: DataFrame, clean: Callable[[DataFrame], DataFrame], faults: Mapping[str, Column]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.jobs import job
-from tideledger.operators.ranking import best_per_key
+from tideledger.operators.ranking import Chooser, best_per_key
 from tideledger.sources.raw import read_raw
 from tideledger.staging.versions import SYNC_ORDER
 
@@ -21,15 +21,15 @@ def is_active() -> Column:
     return F.coalesce(~F.lower("event_type").isin(*ENDING_EVENTS), F.lit(False))
 
 
-def latest_events(events: DataFrame, per: Sequence[str] = ("sub_id",)) -> DataFrame:
+def latest_events(events: DataFrame, per: Sequence[str] = ("sub_id",), choose: Chooser = best_per_key) -> DataFrame:
     """The latest event of each subscription, with ``is_active``. Null ids form one subscription."""
-    latest = best_per_key(events, per, [F.desc(name) for name in EVENT_ORDER])
+    latest = choose(events, per, [F.desc(name) for name in EVENT_ORDER])
     return latest.withColumn("is_active", is_active())
 
 
-def active_subscriptions(events: DataFrame) -> DataFrame:
+def active_subscriptions(events: DataFrame, choose: Chooser = best_per_key) -> DataFrame:
     """The latest event of each subscription that is still running."""
-    return latest_events(events).where("is_active")
+    return latest_events(events, choose=choose).where("is_active")
 
 
 def read_subscription_events(spark: SparkSession, data_dir: str) -> DataFrame:
