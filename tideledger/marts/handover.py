@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideledger.operators.concurrency import run_together
-from tideledger.sources.files import Folder
+from tideledger.sources.files import COMPRESSION, Folder
 from tideledger.sources.warehouse import Warehouse
 
 HANDED_OVER = ("boats", "owners", "kpis")
@@ -45,7 +45,8 @@ class Handover:
 
     def _publish(self, table: str, built_at: datetime) -> None:
         edition = self._aside(table).claim()
-        self.warehouse[table].read().withColumn("built_at", F.lit(built_at)).write.parquet(edition.path)
+        rows = self.warehouse[table].read().withColumn("built_at", F.lit(built_at))
+        rows.write.parquet(edition.path, compression=COMPRESSION)
         if self.folder.has(table):
             self.folder[table].move_to(self._aside(table))
         edition.move_to(self.folder[table])
