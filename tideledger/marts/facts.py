@@ -35,7 +35,12 @@ def work_order_facts(orders: DataFrame) -> DataFrame:
 
 def booking_facts(identities: DataFrame) -> DataFrame:
     """One fact per current booking, keyed to its owner and, if the hull id names one, its boat."""
-    return assign_owners(identities).select(
+    return assigned_booking_facts(assign_owners(identities))
+
+
+def assigned_booking_facts(assigned: DataFrame) -> DataFrame:
+    """``booking_facts`` of bookings that have their owners already."""
+    return assigned.select(
         "booking_id",
         "owner_id",
         F.when(F.col("hull_id") != "", boat_id()).alias("boat_id"),

@@ -22,9 +22,13 @@ from tideledger.staging.subscriptions import read_subscription_events
 
 def summarize_owners(identities: DataFrame, events: DataFrame) -> DataFrame:
     """Each owner's bookings and subscriptions, summed apart so that neither multiplies the other."""
+    return summarize_assigned_owners(assign_owners(identities), events)
+
+
+def summarize_assigned_owners(assigned: DataFrame, events: DataFrame) -> DataFrame:
+    """``summarize_owners`` for bookings that have their owners already."""
     booked = (
-        assign_owners(identities)
-        .groupBy("owner_key")
+        assigned.groupBy("owner_key")
         .agg(
             F.min(name_candidate("customer_full_name"))["name"].alias("owner_name"),
             F.max("customer_email").alias("owner_email"),

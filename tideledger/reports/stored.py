@@ -7,20 +7,21 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.entities.owners import with_identity
+from tideledger.entities.owners import assign_owners, with_identity
 from tideledger.entities.vendors import vendor_records
 from tideledger.jobs import job
-from tideledger.marts.facts import booking_facts, work_order_facts
+from tideledger.marts.facts import assigned_booking_facts, work_order_facts
 from tideledger.operators.concurrency import run_together
 from tideledger.operators.reshape import union_all
 from tideledger.plans.build import build_time, stored_bookings, stored_work_orders
 from tideledger.plans.runs import catch_up
 from tideledger.quality.relationships import Relationship, require_parents
-from tideledger.reports.bookings import ownership_periods, summarize_marinas, summarize_owners
+from tideledger.reports.bookings import ownership_periods, summarize_assigned_owners, summarize_marinas
 from tideledger.reports.categories import response_rollup
 from tideledger.reports.revenue import explain_unmatched, rank_owners, summarize_plans
 from tideledger.reports.vendors import monthly_performance, rolling_response, scorecard, vendor_activity
 from tideledger.sources.raw import synced_before
+from tideledger.sources.scratch import materialize
 from tideledger.sources.warehouse import Warehouse
 from tideledger.staging.incremental import days_before
 from tideledger.staging.subscriptions import read_subscription_events
@@ -38,6 +39,12 @@ class StoredLayers:
     def bookings(self) -> DataFrame:
         return with_identity(stored_bookings(self.warehouse))
 
+    @cached_property
+    def assigned(self) -> DataFrame:
+        """The bookings with their owners, in the columns that reports show or sum."""
+        shown = ("customer_full_name", "customer_email", "hull_id", "marina_code", "slip_fee", "synced_at")
+        return assign_owners(self.bookings).select("booking_id", "owner_key", "owner_id", *shown)
+
     @cached_property
     def orders(self) -> DataFrame:
         return stored_work_orders(self.warehouse)
@@ -60,12 +67,12 @@ REPORTS = {
     "build_work_order_facts": Report(
         lambda stored: work_order_facts(stored.orders), "work_order_facts", "turnaround_hours"
     ),
-    "build_booking_facts": Report(lambda stored: booking_facts(stored.bookings), "booking_facts", "slip_fee"),
+    "build_booking_facts": Report(lambda stored: assigned_booking_facts(stored.assigned), "booking_facts", "slip_fee"),
     "owner_overview": Report(
-        lambda stored: summarize_owners(stored.bookings, stored.events), "owner_overview", "active_mrr"
+        lambda stored: summarize_assigned_owners(stored.assigned, stored.events), "owner_overview", "active_mrr"
     ),
     "marina_fee_summary": Report(
-        lambda stored: summarize_marinas(booking_facts(stored.bookings)), "marina_fee_summary", "owners"
+        lambda stored: summarize_marinas(assigned_booking_facts(stored.assigned)), "marina_fee_summary", "owners"
     ),
     "revenue_by_plan": Report(lambda stored: summarize_plans(stored.events), "revenue_by_plan", "arr"),
     "vendor_scorecard": Report(
@@ -90,6 +97,7 @@ REPORTS = {
     ),
 }
 STORED_REPORTS = {name: report for name, report in REPORTS.items() if report.table}
+_BY_OWNER = {"build_booking_facts", "owner_overview", "marina_fee_summary"}
 
 # Each fact table's keys and the dimensions that must have them.
 _STAR = (
@@ -100,7 +108,9 @@ _STAR = (
 
 
 def store_reports(layers: StoredLayers, *names: str) -> None:
-    """Replace the named reports' tables."""
+    """Replace the named reports' tables. Bookings get their owners once, however many reports need them."""
+    if len(_BY_OWNER.intersection(names)) > 1:
+        layers.assigned = materialize(layers.assigned, "assigned-bookings")
 
     def store(report: Report) -> None:
         layers.warehouse[report.table].replace(report.rows(layers))
