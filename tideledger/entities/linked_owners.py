@@ -13,7 +13,7 @@ from tideledger.entities.owners import hull_name_key, with_identity
 from tideledger.jobs import job
 from tideledger.operators.components import with_component
 from tideledger.operators.joins import Lookup, salted_join, with_group_aggregates, with_group_totals
-from tideledger.operators.reshape import union_all
+from tideledger.operators.reshape import fan_out, union_all
 from tideledger.sources.literals import literal_rows
 from tideledger.sources.raw import read_raw, sync_horizon, synced_before, synced_since
 from tideledger.sources.scratch import materialize
@@ -88,12 +88,12 @@ def add_to_components(table: Table, bookings: DataFrame, synced_until: datetime)
     arrivals = materialize(links.join(touched, _own_link() == F.col("link"), "left_anti"), "new-links")
     if table.version().marks.get("batch") == batch and arrivals.isEmpty():
         return table
-    shrunk = touched.select(
-        F.col("before").alias("booking_id"),
-        F.col("link").alias("contact_link"),
-        F.concat(F.lit("s"), "before").alias("hull_link"),
-        "before",
-    )
+    # Links meet only within their column, so a component's own node stands in both.
+    link, own = F.col("link"), F.concat(F.lit("s"), "before")
+    is_hull = link.startswith("h")
+    edge = {"contact_link": F.when(is_hull, own).otherwise(link), "hull_link": F.when(is_hull, link).otherwise(own)}
+    edges = fan_out(edge, {"contact_link": own, "hull_link": own})
+    shrunk = touched.select(F.col("before").alias("booking_id"), edges, "before")
     resolved = materialize(owner_components(union_all([arrivals, shrunk])), "merged-components")
     merges = resolved.where(F.col("before") != F.col("component_id")).select("before", "component_id").distinct()
     rows = _table_rows(resolved.where(F.isnull("before")), _renames_after(table, merges), batch)
