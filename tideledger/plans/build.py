@@ -37,13 +37,13 @@ LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables
 def stored_bookings(warehouse: Warehouse) -> DataFrame:
     """One stored row per booking, whichever way staging was loaded."""
     staged = warehouse["bookings"]
-    return staged.read() if is_keyed(staged) else first_versions(staged.read())
+    return staged.read() if is_keyed(staged) else first_versions(staged.read(), best_in_files)
 
 
 def stored_work_orders(warehouse: Warehouse) -> DataFrame:
     """One stored row per order, whichever way staging was loaded."""
     staged = warehouse["work_orders"]
-    return staged.read() if is_keyed(staged) else latest_reports(staged.read())
+    return staged.read() if is_keyed(staged) else latest_reports(staged.read(), best_in_files)
 
 
 def build_time(warehouse: Warehouse) -> datetime:
