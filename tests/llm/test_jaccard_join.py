@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_sql, edited, frame, least_reachable, prose, tuples, write_corpus
+from tests.plans import written_plans
 from tests.support import AS_IF_LARGE, settings
 from tideledger.llm import set_join
 from tideledger.llm.jaccard_join import combination_postings, shingle_join, shingle_sets
@@ -102,6 +103,17 @@ def test_a_large_group_of_near_copies_costs_few_comparisons_per_member(spark, mo
     assert stored_rows["candidates"] < 10 * 3_000
 
 
+def test_plans_stay_small_when_buckets_and_documents_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "ROWS_PER_SALT", 4)
+    texts = tangled_texts()
+    least = least_reachable(range(len(texts)), similar_pairs([plain_shingles(own, 5) for own in texts], Fraction(4, 5)))
+    with written_plans() as plans:
+        groups = shingle_join(frame(spark, enumerate(texts)), count_cells=1 << 18).groups()
+    assert sorted(tuples(groups.drop("size"))) == [(number, least[number]) for number in range(len(texts))]
+    assert {plan.count("FileScan") for plan in plans("/links-")} == {3}
+    assert max(plan.count("FileScan") for plan in plans("")) <= 4
+
+
 def test_a_crowded_count_table_still_tells_rare_shingles_from_frequent_ones(spark):
     own, passage = [prose(seed, 1_000) for seed in range(1_500)], prose("passage", 50)
     sets_of = partial(shingle_sets, width=5)

@@ -2,12 +2,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, tuples, write_corpus
 from tests.support import AS_IF_LARGE, settings
@@ -164,3 +166,17 @@ def test_each_id_lies_in_exactly_one_piece_and_windows_have_no_gaps(spark, mediu
         filled[piece.sequence_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert all(filled[number] == 4_096 for number in range(covered.total() // 4_096))
+
+
+@pytest.mark.parametrize(("added", "id_bytes"), [("w7", 2), ("extra", 4)])
+def test_the_vocabulary_is_loaded_once_and_only_for_encoding(monkeypatch, tmp_path, added, id_bytes):
+    library = Tokenizer(WordLevel({f"w{number}": number for number in range(1 << 16)}, "w0"))
+    library.add_tokens([added])
+    library.save(path := str(tmp_path / "vocabulary.json"))
+    monkeypatch.setattr("tideledger.llm.tokens.Tokenizer", loader := Mock(wraps=Tokenizer))
+
+    tokenizer = DocumentTokenizer(path, end_id=2)
+    assert (tokenizer.id_type.itemsize, len(loader.method_calls)) == (id_bytes, 0)
+    for word in (added, "w9"):
+        assert tokenizer.encode(pa.array([word])).values.tolist() == [library.token_to_id(word), 2]
+    assert len(loader.method_calls) == 1

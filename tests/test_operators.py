@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, bag, settings, values
 from tideledger.operators import components, similarity
 from tideledger.operators.edit_distance import one_edit_links, one_edit_pairs
-from tideledger.operators.joins import Lookup, salted_join, semi_join
+from tideledger.operators.joins import Lookup, Salts, salted_join, semi_join
 from tideledger.operators.sequences import state_changes
 from tideledger.operators.series import fill_gaps, with_running_total
 from tideledger.operators.similarity import similar_texts
@@ -61,6 +61,23 @@ def test_salted_join_spreads_hot_and_null_keys(skewed_facts):
     assert max(bag(joined.select(F.spark_partition_id(), F.col("count") * 0)).values()) < 1_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+@pytest.mark.parametrize(("hot_key_rows", "is_hot"), [(50, True), (5_000, False)])
+def test_measured_salts_join_exactly_and_read_the_facts_once(spark, skewed_facts, capsys, how, hot_key_rows, is_hot):
+    dimension = spark.createDataFrame([(1, "a"), (1, "b"), (4, "c"), (None, "d"), (-1, "e")], "key int, tag string")
+    joined = Salts.measured(skewed_facts, ["key"], hot_key_rows).join(skewed_facts, dimension, ["key"], "id", how)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Range ("), "Broadcast" in plan) == (1, is_hot)
+    assert bag(joined) == bag(skewed_facts.join(dimension, "key", how))
+
+
+def test_measured_salts_spread_hot_and_null_keys(skewed_facts):
+    salts = Salts.measured(skewed_facts, ["key"], hot_key_rows=20)
+    joined = salts.join(skewed_facts, skewed_facts.groupBy("key").count(), ["key"], "id")
+    assert max(bag(joined.select(F.spark_partition_id(), F.col("count") * 0)).values()) < 1_000
+
+
 def test_lookup_is_broadcast_only_if_it_fits(spark, skewed_facts):
     rows = spark.range(100).select(F.col("id").alias("key"), F.lit("tag").alias("tag"))
     small, large = Lookup(rows, ["key"]), Lookup(rows, ["key"], max_bytes=1_000)

@@ -29,7 +29,7 @@ from tideledger.llm.ragged import Ragged
 from tideledger.llm.tasks import Shared, batched, slices, struct_of
 from tideledger.llm.token_counts import COUNT_CELLS, SetsOf, TokenCounts, is_within
 from tideledger.operators.components import connected_components
-from tideledger.operators.joins import Lookup, salted_join, with_group_totals
+from tideledger.operators.joins import Lookup, Salts
 from tideledger.operators.ranking import best_per_key
 from tideledger.sources.scratch import materialize
 
@@ -96,7 +96,7 @@ class SetJoin:
         self._method = method
         self._threshold = exact_threshold(threshold)
         profiles = materialize(self._profiles(count_cells), "set-profiles")
-        members = with_group_totals(profiles.drop("keys", "missed"), "digest", "doc_id", first=F.min("doc_id"))
+        members = _with_totals(profiles.drop("keys", "missed"), "digest", "doc_id", first=F.min("doc_id"))
         representative = F.coalesce("first", "doc_id").alias("representative")
         self.members = materialize(members.select("doc_id", "size", representative), "members")
         self._buckets = materialize(self._shared_keys(profiles), "buckets")
@@ -106,7 +106,8 @@ class SetJoin:
 
         Within a group of near copies there are quadratically many; ``groups`` avoids listing them.
         """
-        pairs = materialize(self._pairs_in(self._buckets), "candidates")
+        salts = Salts.measured(self._buckets, ["key"], ROWS_PER_SALT)
+        pairs = materialize(self._pairs_in(self._buckets, salts), "candidates")
         return self._verified(pairs, self._texts_of(_ends(pairs)))
 
     def groups(self) -> DataFrame:
@@ -114,7 +115,8 @@ class SetJoin:
         is_small = F.col("members") <= SMALL_BUCKET
         crowded = self._buckets.where(~is_small)
         to_centres = crowded.where(_may_match("member", "centre")).select(*_pair("member", "centre"))
-        pairs = materialize(self._pairs_in(self._buckets.where(is_small)).union(to_centres).distinct(), "candidates")
+        in_small_buckets = self._pairs_in(self._buckets.where(is_small), Salts())
+        pairs = materialize(in_small_buckets.union(to_centres).distinct(), "candidates")
         texts = self._texts_of(_ends(pairs).union(crowded.select("doc_id")))
         links = materialize(self._verified(pairs, texts), "links")
         labels = materialize(connected_components(links), "components")
@@ -123,9 +125,10 @@ class SetJoin:
         if not unsettled.isEmpty():
             bridges = materialize(self._verified(unsettled, texts), "links")
             labels = materialize(connected_components(labels.union(bridges)), "components")
-        named = with_group_totals(labels, "component", "node", least=F.min("node"))
+        named = _with_totals(labels, "component", "node", least=F.min("node"))
         named = named.select(F.col("node").alias("representative"), "least")
-        grouped = salted_join(self.members, named, ["representative"], "doc_id")
+        salts = Salts.measured(self.members, ["representative"])
+        grouped = salts.join(self.members, named, ["representative"], "doc_id")
         return grouped.select("doc_id", "size", F.coalesce("least", "representative").alias("component_id"))
 
     def _profiles(self, count_cells: int) -> DataFrame:
@@ -156,12 +159,12 @@ class SetJoin:
             "key", "doc_id", F.struct("missed", "doc_id", "size", largest_match).alias("member")
         )
         totals = {"members": F.count("*"), "centre": F.min("member"), "least_size": F.min("member.size")}
-        buckets = with_group_totals(shared, "key", "doc_id", **totals)
+        buckets = _with_totals(shared, "key", "doc_id", **totals)
         return buckets.where("members > 1 and member.largest_match >= least_size")
 
-    def _pairs_in(self, buckets: DataFrame) -> DataFrame:
+    def _pairs_in(self, buckets: DataFrame, salts: Salts) -> DataFrame:
         others = buckets.select("key", F.col("member").alias("other"))
-        met = salted_join(buckets.select("key", "doc_id", "member"), others, ["key"], "doc_id", "inner", ROWS_PER_SALT)
+        met = salts.join(buckets.select("key", "doc_id", "member"), others, ["key"], "doc_id", "inner")
         both_long = F.least("member.size", "other.size") >= LONG_SET
         return (
             met.where(_may_match("member", "other") & (F.col("member.doc_id") < F.col("other.doc_id")))
@@ -196,10 +199,11 @@ class SetJoin:
         )
         members = materialize(members.where("member.largest_match >= least_size"), "crowded")
         largest = best_per_key(members.groupBy("key", "group").count(), ["key"], [F.desc("count"), "group"])
-        outsiders = salted_join(members, largest.drop("count"), ["key", "group"], "doc_id", "left_anti").select(
+        by_group, by_key = Salts.measured(members, ["key", "group"]), Salts.measured(members, ["key"], ROWS_PER_SALT)
+        outsiders = by_group.join(members, largest.drop("count"), ["key", "group"], "doc_id", "left_anti").select(
             "key", F.col("member").alias("other"), F.col("group").alias("other_group")
         )
-        met = salted_join(members, outsiders, ["key"], "doc_id", "inner", ROWS_PER_SALT)
+        met = by_key.join(members, outsiders, ["key"], "doc_id", "inner")
         return (
             met.where(_may_match("member", "other") & (F.col("group") != F.col("other_group")))
             .select(F.least("member.doc_id", "other.doc_id"), F.greatest("member.doc_id", "other.doc_id"))
@@ -222,9 +226,10 @@ class SetJoin:
             common = np.array([overlap(sets[first], sets[second]) for first, second in rows.T], np.int64)
             return pa.array((common > 0) & (common * (low + high) >= sets.lengths[rows].sum(axis=0) * low))
 
-        halves = salted_join(pairs, texts, ["doc_id"], "other_id", "inner", ROWS_PER_SALT)
+        salts = Salts.measured(_ends(pairs), ["doc_id"], ROWS_PER_SALT)
+        halves = salts.join(pairs, texts, ["doc_id"], "other_id", "inner")
         others = texts.toDF("other_id", "other_text")
-        whole = salted_join(halves, others, ["other_id"], "doc_id", "inner", ROWS_PER_SALT)
+        whole = salts.join(halves, others, ["other_id"], "doc_id", "inner")
         return whole.where(batched(is_similar, "boolean")("text", "other_text")).select(*pairs.columns)
 
 
@@ -254,6 +259,12 @@ def _sole_holders(batches: Iterator[pa.RecordBatch], sets_of: SetsOf) -> Iterato
             yield pa.record_batch({"token": tokens.view(np.int64), "doc_id": holder.cast(pa.int64())})
 
 
+def _with_totals(rows: DataFrame, key: str, row_id: str, **totals: Column) -> DataFrame:
+    """Give each stored row aggregates of its group; rows with a null key get nulls."""
+    groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return Salts.measured(rows, [key]).join(rows, groups, [key], row_id)
+
+
 def _may_match(one: str, other: str) -> Column:
     """Whether two different members can reach the threshold, given their sizes and the tokens they have missed."""
     return F.expr(

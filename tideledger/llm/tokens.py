@@ -1,6 +1,8 @@
 """Token ids from a ``tokenizers`` vocabulary file, at a fraction of the library's cost per text."""
 
+import json
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +23,20 @@ class DocumentTokenizer:
 
     If the vocabulary drops white space, a text's ids are those of its words in a row. Then each
     distinct word is encoded once and remembered by its 64-bit hash. Null counts as an empty text.
+
+    The library never gives back a vocabulary's memory, so only a process that encodes loads it.
     """
 
     def __init__(self, path: str, end_id: int, remembered_words: int = REMEMBERED_WORDS):
-        self._library = Tokenizer.from_file(path)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._definition = Path(path).read_bytes()
+        self._library: Tokenizer | None = None
         self._end_id = end_id
         self._remembered_words = remembered_words
-        self.id_type = np.dtype("<u2" if max(self._library.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        whole, by_word = self._encode_each([_SPACING_PROBE]), self._encode_each(_SPACING_PROBE.split())
-        self._drops_white_space = np.array_equal(whole.values, by_word.values)
-        self._forget()
+        self.id_type = np.dtype("<u2" if max(_vocabulary_size(self._definition), end_id + 1) <= 1 << 16 else "<u4")
 
     def encode(self, texts: pa.Array) -> Ragged:
+        if self._library is None:
+            self._load()
         if self._drops_white_space:
             words = Words.split(texts)
             ids = words.codes.expand(self._recall(words.vocabulary))
@@ -42,6 +44,14 @@ class DocumentTokenizer:
             ids = self._encode_each(texts.fill_null("").to_pylist())
         return Ragged.from_lengths(np.insert(ids.values, ids.bounds[1:], self._end_id), ids.lengths + 1)
 
+    def _load(self) -> None:
+        self._library = Tokenizer.from_buffer(self._definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+        whole, by_word = self._encode_each([_SPACING_PROBE]), self._encode_each(_SPACING_PROBE.split())
+        self._drops_white_space = np.array_equal(whole.values, by_word.values)
+        self._forget()
+
     def _recall(self, words: pa.Array) -> Ragged:
         if len(self._hashes) >= self._remembered_words:
             self._forget()
@@ -72,3 +82,9 @@ class DocumentTokenizer:
                 ids += encoding.ids
                 lengths.append(len(encoding))
         return Ragged.from_lengths(np.array(ids, self.id_type), np.array(lengths, np.int64))
+
+
+def _vocabulary_size(definition: bytes) -> int:
+    """The distinct tokens of a vocabulary file, added ones included."""
+    parts = json.loads(definition)
+    return len(dict(parts["model"]["vocab"]).keys() | {token["content"] for token in parts.get("added_tokens", ())})
